@@ -63,7 +63,7 @@ def campaign_performance(
         "customers_interested": F.count_if(is_interested_customer),
     }
     figures = (
-        null_safe_join(per_customer, distinct_ids(dimension), ["customer_id"], "left_semi")
+        null_safe_join(per_customer, distinct_ids(dimension), ["customer_id"], "inner")
         .groupBy("campaign_id")
         .agg(
             *(count.alias(name) for name, count in counts.items()),

@@ -145,19 +145,19 @@ def lead_funnel(
         .groupBy("customer_id")
         .agg(F.min("interaction_date").alias("interested"))
     )
-    stages = {"interested": stage}
-    for name, kind in [
-        ("test_driven", events.is_test_drive()),
-        ("purchased", events.is_purchase()),
-        ("serviced", events.is_service()),
+    stages = [stage]
+    for previous, name, kind in [
+        ("interested", "test_driven", events.is_test_drive()),
+        ("test_driven", "purchased", events.is_purchase()),
+        ("purchased", "serviced", events.is_service()),
     ]:
-        previous = list(stages)[-1]
         stage = first_transaction_after(stage, previous, transactions, kind, name).drop(previous)
-        stages[name] = stage
-    reached = stack(stages.values()).groupBy("customer_id").agg(*(F.min(s).alias(s) for s in stages))
+        stages.append(stage)
+    customers = one_row_per_id(dimension, "segment")
+    milestones = stack(stages)
+    reached = [F.count(name).alias(name) for name in milestones.drop("customer_id").columns]
     return (
-        one_row_per_id(dimension, "segment")
-        .join(reached, "customer_id", "left")
+        stack([customers.withColumn("listed", F.lit(1)), milestones.join(customers, "customer_id")])
         .groupBy("segment")
-        .agg(F.count("*").alias("customers"), *(F.count(name).alias(name) for name in stages))
+        .agg(F.count("listed").alias("customers"), *reached)
     )

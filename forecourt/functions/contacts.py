@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import ColumnOrName
 from forecourt.rules import PHONE_DIGITS
 
-# The look-behind keeps the search linear when a long run of spaces stands inside the text.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(ord("\N{EN QUAD}"), ord("\N{HAIR SPACE}") + 1)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
+)
 _NOT_DIGITS = r"\P{Nd}+"
 
 
 def normalize_email(email: ColumnOrName) -> Column:
-    """Lower-case an email and strip outer Unicode white space, which ``trim`` would leave."""
-    return F.regexp_replace(F.lower(email), _OUTER_WHITE_SPACE, "")
+    """Lower-case an email and strip outer white space of every kind."""
+    return F.btrim(F.lower(email), F.lit(_WHITE_SPACE))
 
 
 def usable_email(email: ColumnOrName) -> Column:

@@ -26,6 +26,11 @@ MISSING_VALUE_TOKENS = (
     "-1.#QNAN",
 )
 
+# Lines end in LF or CRLF; a quoted field doubles its quotes and may hold commas and line breaks.
+# All repetition is possessive, so matching takes linear time and no stack, whatever the length.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+CSV_RECORD = rf"(?=[^\r\n]|\r(?!\n)){CSV_FIELD}(?:,{CSV_FIELD})*+"
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 DATE_WITH_OPTIONAL_CLOCK = rf"\A{_DATE}(?:[ T]{_CLOCK})?\z"

@@ -33,7 +33,7 @@ def email_crosswalk(customers: DataFrame) -> DataFrame:
 
 
 def owners(crosswalk: DataFrame) -> DataFrame:
-    """One ``owner_id`` per id: itself if it survives under any email, else its smallest survivor."""
+    """One ``owner_id`` per id: itself if it survives anywhere, else its smallest survivor."""
     itself = F.when(F.some(F.col("survivor_id") == F.col("customer_id")), F.col("customer_id"))
     owner = F.coalesce(itself, F.min("survivor_id"))
     return crosswalk.groupBy("customer_id").agg(owner.alias("owner_id"))

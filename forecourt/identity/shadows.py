@@ -11,7 +11,7 @@ from forecourt.functions.columns import zero_if_null
 from forecourt.functions.times import elapsed_days
 from forecourt.operators.frames import stack
 from forecourt.sources.schemas import CUSTOMERS
-from forecourt.warehouse.cleaning import normalize_contacts
+from forecourt.warehouse.cleaning import normalize_contacts, with_known_flag
 
 # Of two official records for one id, the greater in these columns is the newer.
 SYNC_VERSION = ("synced_at", "sync_id")
@@ -23,12 +23,12 @@ def placeholders(customers: DataFrame, interactions: DataFrame) -> DataFrame:
 
     The test is against the raw master, so a dropped duplicate never returns as a placeholder.
     """
-    return (
+    visitors = (
         interactions.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("interaction_date").alias("first_seen"), F.count("*").alias("interaction_count"))
-        .join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
     )
+    return with_known_flag(visitors, customers).where(~F.col("is_known")).drop("is_known")
 
 
 def with_shadows(dimension: DataFrame, customers: DataFrame, interactions: DataFrame) -> DataFrame:

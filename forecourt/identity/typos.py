@@ -4,13 +4,18 @@ The search is exact and never compares two emails on suspicion. Two emails meet
 one character makes them equal, so all that meet are results, bar a hash collision.
 """
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.sources.scratch import materialize
 
 _SCREENING_PARTS = 3
 
+# The planner takes an exploded table to be as small as its source, and might broadcast it.
+_NO_BROADCAST = "merge"
+
 
 def near_duplicate_emails(dimension: DataFrame) -> DataFrame:
     """Every pair of emails that differ by one inserted, deleted or replaced code point."""
@@ -24,7 +29,7 @@ def near_duplicate_emails(dimension: DataFrame) -> DataFrame:
     def side(suffix: str) -> DataFrame:
         return suspects.toDF(*(f"{name}_{suffix}" for name in suspects.columns))
 
-    def same(name: str):
+    def same(name: str) -> Column:
         return F.coalesce(F.col(f"{name}_a") == F.col(f"{name}_b"), F.lit(False))
 
     return (
@@ -52,30 +57,35 @@ def _screen(customers: DataFrame) -> DataFrame:
     """
     keys = []
     for shorter in (F.length("email"), F.length("email") - 1):
-        for part in range(_SCREENING_PARTS):
-            start, end = ((shorter * edge / _SCREENING_PARTS).cast("int") for edge in (part, part + 1))
+        edges = [(shorter * k / _SCREENING_PARTS).cast("int") for k in range(_SCREENING_PARTS + 1)]
+        for part, (start, end) in enumerate(pairwise(edges)):
             around = F.left("email", start), F.right("email", shorter - end)
             keys.append(F.xxhash64(shorter, F.lit(part), *around))
     keyed = customers.select("id", F.explode(F.array(*keys)).alias("key"))
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-    return customers.join(keyed.join(shared, "key", "left_semi"), "id", "left_semi")
+    suspects = keyed.join(shared.hint(_NO_BROADCAST), "key", "left_semi").select("id").distinct()
+    return customers.join(suspects, "id")
 
 
 def _neighbours(suspects: DataFrame) -> DataFrame:
     """Distinct pairs ``(id_a, id_b)`` of emails one edit apart, each in both orders."""
+    # Place 0 deletes nothing, and so stands for the email itself.
     place = F.col("place")
-    without = F.concat(F.left("email", place - 1), F.substr("email", place + 1))
-    deletions = suspects.withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.length("email")))
-    ).select("id", "place", F.xxhash64(without).alias("rest"))
-    replaced = deletions.join(deletions.withColumnRenamed("id", "other"), ["rest", "place"])
-    wholes = suspects.select(F.col("id").alias("other"))
-    inserted = deletions.join(wholes, F.col("rest") == F.col("other"))
+    rest = F.xxhash64(F.concat(F.left("email", place - 1), F.substr("email", place + 1)))
+    variants = suspects.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("email"))))
+    # Distinct emails with one rest differ in one character, so the alphabet bounds this window.
+    alike = Window.partitionBy("rest")
+    meeting = materialize(
+        variants.select("id", "place", rest.alias("rest"))
+        .withColumn("meets", F.min("id").over(alike) < F.max("id").over(alike))
+        .where("meets")
+    )
+    others = meeting.select("rest", "place", F.col("id").alias("other"))
+    replaced = meeting.join(others, ["rest", "place"])
+    inserted = meeting.join(others.where(place == 0).drop("place"), "rest")
     both_orders = F.array(
-        *(
-            F.struct(F.col(first).alias("id_a"), F.col(second).alias("id_b"))
-            for first, second in [("id", "other"), ("other", "id")]
-        )
+        F.struct(F.col("id").alias("id_a"), F.col("other").alias("id_b")),
+        F.struct(F.col("other").alias("id_a"), F.col("id").alias("id_b")),
     )
     pairs = replaced.unionByName(inserted).where(F.col("id") != F.col("other"))
-    return pairs.select(F.inline(both_orders)).distinct()
+    return pairs.select(F.inline(both_orders)).distinct().hint(_NO_BROADCAST)

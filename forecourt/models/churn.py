@@ -47,9 +47,9 @@ def churn_coefficients(customers: DataFrame, labels: DataFrame) -> DataFrame:
     size, lost = training.agg(F.count("*"), F.count_if("churned")).first()
     terms = {}
     if 0 < lost < size:
-        examples = standardized(training, FEATURES).withColumn("label", F.col("churned").cast("int"))
+        labelled = training.withColumn("label", F.col("churned").cast("int"))
         regression = LogisticRegression(regParam=_EXPLANATORY_PENALTY, standardization=False)
-        model = regression.setTol(1e-9).fit(examples)
+        model = regression.setTol(1e-9).fit(standardized(labelled, FEATURES))
         terms = dict(zip(FEATURES, model.coefficients), intercept=model.intercept)
     result = {
         "term": pa.array(list(terms), pa.string()),

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import stack
 
 _CATEGORY_SLOTS = 256
-_PENALTY = 0.001
+
+# Every step of the solver is a pass over the examples. These settings need about fifteen.
+PENALTY = 0.003
+TOLERANCE = 1e-3
 
 
 def log_inputs(*columns: str) -> dict[str, str]:
@@ -43,7 +46,8 @@ def fit_classifier(
     """
     labelled = examples.withColumn("label", F.col(outcome).cast("long"))
     one_of_each = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
-    stages = [*preparation(inputs, categories), LogisticRegression(regParam=_PENALTY)]
+    regression = LogisticRegression(regParam=PENALTY, tol=TOLERANCE)
+    stages = [*preparation(inputs, categories), regression]
     return Pipeline(stages=stages).fit(stack([labelled, one_of_each]))
 
 

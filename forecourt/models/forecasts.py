@@ -12,7 +12,7 @@ from forecourt.functions.columns import MONEY_TOTAL, zero_if_null
 from forecourt.functions.events import is_revenue, is_service
 from forecourt.functions.times import days, elapsed_days, instant
 from forecourt.models.churn import CHURN_INPUTS
-from forecourt.models.classifier import fit_classifier, preparation, with_probability
+from forecourt.models.classifier import PENALTY, fit_classifier, preparation, with_probability
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import of_customers, one_row_per_id
 from forecourt.warehouse.services import service_days, with_service_gaps
@@ -83,9 +83,10 @@ def value_forecast(
     """
     earlier = cutoff - timedelta(days=horizon_days)
     snapshots = feature_snapshots(dimension, interactions, transactions, [earlier, cutoff])
+    revenue = _revenue_by_period(transactions, cutoff, horizon_days)
     customers = materialize(
         snapshots.join(one_row_per_id(dimension, "segment"), "customer_id")
-        .join(_revenue_by_period(transactions, cutoff, horizon_days), ["customer_id", "as_of"], "left")
+        .join(revenue, ["customer_id", "as_of"], "left")
         .withColumn("actual_revenue", zero_if_null("actual_revenue").cast(MONEY_TOTAL))
     )
     past, present = (customers.where(F.col("as_of") == instant(at)) for at in (earlier, cutoff))
@@ -99,7 +100,8 @@ def _revenue_by_period(transactions: DataFrame, cutoff: datetime, horizon_days:
     moment, middle, horizon = F.col("transaction_date"), instant(cutoff), days(horizon_days)
     start = F.when(moment < middle, middle - horizon).otherwise(middle)
     return (
-        transactions.where(is_revenue() & (moment >= middle - horizon) & (moment < middle + horizon))
+        transactions.where(is_revenue())
+        .where((moment >= middle - horizon) & (moment < middle + horizon))
         .groupBy("customer_id", start.alias("as_of"))
         .agg(F.sum("amount").alias("actual_revenue"))
     )
@@ -111,7 +113,7 @@ def _with_expected_revenue(present: DataFrame, past: DataFrame) -> DataFrame:
     if buyers.isEmpty():
         return present.withColumn("expected_revenue", F.lit(0.0))
     buying = fit_classifier(past, "bought", CHURN_INPUTS, ["segment"])
-    regression = LinearRegression(regParam=0.01, solver="l-bfgs", predictionCol="log_spend")
+    regression = LinearRegression(regParam=PENALTY, solver="normal", predictionCol="log_spend")
     spending = Pipeline(stages=[*preparation(CHURN_INPUTS, ["segment"]), regression]).fit(buyers)
 
     def predict(rows: DataFrame) -> DataFrame:

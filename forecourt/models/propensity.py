@@ -24,15 +24,13 @@ def response_propensity(
     those that their mix of channels would lead one to expect. The factor is pulled towards 1 for
     customers with few contacts, as far as the spread between customers warrants (empirical Bayes).
     """
-    history = materialize(
-        of_customers(
-            dated_contacts(interactions)
-            .where(F.col("channel").isNotNull() & (F.col("interaction_date") < instant(learn_before)))
-            .groupBy("customer_id", "channel")
-            .agg(F.count("*").alias("contacts"), F.count_if(is_interested()).alias("responses")),
-            dimension,
-        )
+    per_channel = (
+        dated_contacts(interactions)
+        .where(F.col("channel").isNotNull() & (F.col("interaction_date") < instant(learn_before)))
+        .groupBy("customer_id", "channel")
+        .agg(F.count("*").alias("contacts"), F.count_if(is_interested()).alias("responses"))
     )
+    history = materialize(of_customers(per_channel, dimension))
     channels = collect_channels(history, (F.sum("responses") + 1) / (F.sum("contacts") + 2))
     rates = F.create_map(*(F.lit(entry) for channel in channels for entry in channel))
     rates = rates.cast("map<string, double>")

@@ -109,7 +109,8 @@ def _snapshots(raw: RawTables, *instants: datetime) -> DataFrame:
 
 
 def _segments(raw: RawTables) -> DataFrame:
-    return materialize(build_dimension(raw.customers).select("customer_id", "created_at", "segment"))
+    dimension = build_dimension(raw.customers)
+    return materialize(dimension.select("customer_id", "created_at", "segment"))
 
 
 def _report(figures: DataFrame, folder: str, name: str) -> None:

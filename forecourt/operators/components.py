@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(_simple(edges))
     moves = []
     while not remaining.isEmpty():
-        moves.append(materialize(_choose_targets(remaining, seed=len(moves))))
-        remaining = materialize(_simple(_follow(_follow(remaining, moves[-1], "a"), moves[-1], "b")))
+        move = materialize(_choose_targets(remaining, seed=len(moves)))
+        remaining = materialize(_simple(_follow(_follow(remaining, move, "a"), move, "b")))
+        moves.append(move)
     if not moves:
         return remaining.toDF("node", "component")
 

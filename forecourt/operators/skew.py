@@ -4,7 +4,9 @@ CRM data has such keys by design: a walk-in account, the null id, a standing new
 keys are found hot decides only how work is spread, never what the result is.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +21,23 @@ _SAMPLED_ROWS = 100
 _PIECES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> dict:
     """The values of ``key`` with more than about ``spark.forecourt.hotKeyRows`` rows.
 
-    This runs a job that reads the one column. It returns at most as many keys as there are
-    shuffle partitions: any smaller key holds less than an average partition's share of the rows.
+    This runs a job that samples the one column, and returns each key with its estimated rows. It
+    returns at most as many keys as there are shuffle partitions: any smaller key holds less than
+    an average partition's share of the rows.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS / threshold)
     counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.limit(_shuffle_partitions(spark)).collect()]
+    found = heaviest.limit(shuffle_partitions(spark)).collect()
+    return {value: count / fraction for value, count in found}
 
 
-def is_one_of(key: str, values: Sequence) -> Column:
+def is_one_of(key: str, values: Collection) -> Column:
     """Whether ``key`` is among ``values``, which may include None. Never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
@@ -41,7 +45,7 @@ def is_one_of(key: str, values: Sequence) -> Column:
 
 def hot_key_pieces(spark: SparkSession) -> int:
     """Into how many pieces the rows of a hot key are split."""
-    return _PIECES_PER_PARTITION * _shuffle_partitions(spark)
+    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def salted_join(
@@ -67,13 +71,27 @@ def salted_join(
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
     hot = hot_keys(rows, key)
     if hot:
-        salts = hot_key_pieces(rows.sparkSession)
-        salt = F.pmod(F.hash(*(spread_by or rows.columns)), F.lit(salts))
-        last_salt = F.when(is_one_of("_key", hot), salts - 1).otherwise(0)
-        partner = partner.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        matches &= F.when(is_one_of(key, hot), salt).otherwise(0) == F.col("_salt")
+        pieces = hot_key_pieces(rows.sparkSession)
+        salts = F.sequence(F.lit(0), _salt_count("_key", hot, pieces) - 1)
+        partner = partner.withColumn("_salt", F.explode(salts))
+        salt = F.pmod(F.hash(*(spread_by or rows.columns)), _salt_count(key, hot, pieces))
+        matches &= salt == F.col("_salt")
     return rows.join(partner, matches, how).drop("_key", "_salt")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt_count(key: str, hot: Mapping, pieces: int) -> Column:
+    """Share ``pieces`` salts among the hot keys by size, so that repeated partners stay few.
+
+    Counts are powers of two, which keeps the lookup to a handful of set tests.
+    """
+    total = sum(hot.values())
+    tiers = defaultdict(list)
+    for value, size in hot.items():
+        tiers[2 ** math.ceil(math.log2(max(pieces * size / total, 1)))].append(value)
+    counts = (F.when(is_one_of(key, values), count) for count, values in tiers.items())
+    return F.coalesce(*counts, F.lit(1))

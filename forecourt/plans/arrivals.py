@@ -35,13 +35,12 @@ def day_ranges(tables: Iterable[DataFrame], moment: str, count: int) -> list[Day
     return [DayRange(start, start + length - timedelta(days=1)) for start in starts]
 
 
-def pending_rows(facts: DataFrame, load_days: DayRange, finished: DataFrame) -> DataFrame:
-    """The facts loaded on the given days, except on those that ``finished`` has as ``load_day``.
+def is_pending(load_days: DayRange, finished: DataFrame) -> Column:
+    """Whether a fact was loaded on one of the given days that ``finished`` does not list.
 
     Skipping by day, not by batch, makes it safe to ask for a range that overlaps an earlier one.
     The days to skip, at most those of the range, become a filter on the scan.
     """
     overlap = finished.select("load_day").where(F.col("load_day").between(*load_days)).distinct()
     done = [row.load_day for row in overlap.collect()]
-    arrivals = facts.where(load_days.holds("loaded_at"))
-    return arrivals.where(~day_of("loaded_at").isin(done)) if done else arrivals
+    return load_days.holds("loaded_at") & ~day_of("loaded_at").isin(done)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import day_of
 from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack
-from forecourt.plans.arrivals import DayRange, pending_rows
+from forecourt.plans.arrivals import DayRange, is_pending
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable
 from forecourt.sources.schemas import EVENT_DATES, TABLES
@@ -44,7 +44,7 @@ class FactStore:
         batch, ledger = self._ledger.next_batch(), self.ledger()
 
         def append(name: str, facts: DataFrame) -> DataFrame:
-            arrivals = pending_rows(facts, load_days, ledger.where(F.col("table_name") == name))
+            arrivals = facts.where(is_pending(load_days, ledger.where(F.col("table_name") == name)))
             clean = _CLEANERS[name](arrivals, dimension)
             table = BatchTable(self._spark, self._path(name), clean.schema)
             table.write(clean, batch)
@@ -58,7 +58,7 @@ class FactStore:
         self._ledger.write(stack(entries), batch)
 
     def ledger(self) -> DataFrame:
-        """Per table and load day: rows read, stored and rejected, and stored rows that came late."""
+        """Per table and load day: the rows read, stored, rejected and stored late."""
         return self._ledger.read()
 
     def facts(self, name: str) -> DataFrame:
@@ -74,11 +74,11 @@ class FactStore:
 def _ledger_entries(name: str, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     load_day = day_of("loaded_at")
     is_late = day_of(EVENT_DATES[name]) < load_day
-    read = arrivals.select(load_day.alias("load_day"), F.lit(True).alias("read"))
-    kept = stored.select(load_day.alias("load_day"), F.lit(True).alias("kept"), is_late.alias("late"))
+    read = arrivals.select("loaded_at", F.lit(True).alias("read"))
+    kept = stored.select("loaded_at", F.lit(True).alias("kept"), is_late.alias("late"))
     return (
         stack([read, kept])
-        .groupBy(F.lit(name).alias("table_name"), "load_day")
+        .groupBy(F.lit(name).alias("table_name"), load_day.alias("load_day"))
         .agg(
             F.count("read").alias("rows_read"),
             F.count("kept").alias("rows_stored"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.times import day_of, instant
 from forecourt.operators.frames import null_safe_join, stack
-from forecourt.plans.arrivals import DayRange, pending_rows
+from forecourt.plans.arrivals import DayRange, is_pending
 from forecourt.rules import AS_OF
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
@@ -46,7 +46,8 @@ class FeatureStore:
         batch, finished = self._finished.next_batch(), self._finished.read()
         if not finished.where(F.col("as_of") != instant(self._as_of)).isEmpty():
             raise ValueError(f"{self._folder} holds features for another as-of time.")
-        arrivals = [pending_rows(rows, load_days, finished) for rows in (interactions, transactions)]
+        is_new = is_pending(load_days, finished)
+        arrivals = [interactions.where(is_new), transactions.where(is_new)]
 
         activity = self._absorb(summarize_activity(*arrivals, self._as_of), batch)
         touched = null_safe_join(dimension, activity, _KEY, "left_semi") if batch else dimension

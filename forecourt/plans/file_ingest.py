@@ -19,18 +19,18 @@ _SIZES = ("record_count", "short_records", "long_records")
 
 
 def validate_files(dropped: DataFrame, output_dir: str) -> DataFrame:
-    """Judge every file, and store those that cannot be loaded, with the reason, in a quarantine.
+    """Check every file, and store those that cannot be loaded, with the reason, in a quarantine.
 
     Returns one row per file: its status, missing columns, record counts and ``resend_of``.
     """
-    judged = drops.with_verdict(dropped)
-    unusable = judged.where(F.col("status") != drops.ACCEPTED).select(
+    checked = drops.with_verdict(dropped)
+    unusable = checked.where(F.col("status") != drops.ACCEPTED).select(
         *dropped.columns, drops.rejection_reason().alias("reason")
     )
     verdict = ["file_id", "feed", "status", "missing_columns", *_SIZES]
     measured, _ = concurrently(
         dropped.sparkSession,
-        lambda: materialize(drops.measure_files(judged).select(*verdict, "digest")),
+        lambda: materialize(drops.measure_files(checked).select(*verdict, "digest")),
         lambda: write_parquet(unusable, table_path(output_dir, "quarantined_files")),
     )
     return drops.with_resend_of(measured).select(*verdict, "resend_of")
@@ -61,14 +61,14 @@ class FeedStore:
         id in this one, had the same content.
         """
         self.archive.write(drops.with_verdict(dropped), batch)
-        judged = self.archive.read([batch])
-        accepted = judged.where(F.col("status") == drops.ACCEPTED)
+        checked = self.archive.read([batch])
+        accepted = checked.where(F.col("status") == drops.ACCEPTED)
         if skip_resent:
             originals = accepted.groupBy("digest").agg(F.min("file_id").alias("file_id"))
             unseen = originals.join(self._loaded(), "digest", "left_anti")
             accepted = accepted.join(unseen, "file_id", "left_semi")
 
-        bad_files = judged.where(F.col("status") != drops.ACCEPTED).select(
+        bad_files = checked.where(F.col("status") != drops.ACCEPTED).select(
             "file_id", drops.rejection_reason().alias("reason"), F.col("content").alias("text")
         )
         surplus = F.col("surplus_record")

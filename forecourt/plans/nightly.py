@@ -37,20 +37,21 @@ def run_batch(
     as_of: datetime = AS_OF,
     *,
     shadows: bool = False,
+    merge_missing_emails: bool = True,
 ) -> InputReport:
     """Profile and clean ``raw_*.csv`` in ``input_dir``, and replace the outputs in ``output_dir``.
 
     All inputs are opened before anything is written, so a missing file or column fails the run
     with the previous outputs intact. Campaigns are optional. Every output is replaced whole, so
     after a stop the run is simply repeated. With ``shadows``, unknown ids get a placeholder
-    profile and keep their events.
+    profile and keep their events. For ``merge_missing_emails`` see ``build_dimension``.
     """
     extracts = RawTables(spark, input_dir, ["csv"]).extracts()
     # Text is parsed once. Every later step reads just its columns from the typed copies.
     copies = concurrently(spark, *(partial(materialize, rows) for rows in extracts.values()))
     raw = dict(zip(extracts, copies))
 
-    dimension = build_dimension(raw["customers"])
+    dimension = build_dimension(raw["customers"], merge_missing_emails=merge_missing_emails)
     if shadows:
         dimension = with_shadows(dimension, raw["customers"], raw["interactions"])
     star = build_star(materialize(dimension), raw["interactions"], raw["transactions"], as_of)

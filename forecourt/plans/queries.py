@@ -4,6 +4,9 @@ Every function stores its tables in ``output_dir``, by default in scratch space,
 it stored. The incremental jobs work through the whole history as a backfill of several batches.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.identity.shadows import placeholders, with_shadows
@@ -74,12 +77,19 @@ def churn_features_incremental(
 
 
 def churn_feature_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    instants: Sequence[datetime] = (),
 ) -> DataFrame:
-    """Backfill the churn features for 13 month starts, with the silence that followed each."""
+    """Backfill the churn features for past midnights, with the silence that followed each.
+
+    By default these are the 13 month starts up to the as-of time.
+    """
     raw = RawTables(spark, data_dir)
     dimension = registrations(raw.customers)
-    snapshots = feature_snapshots(dimension, raw.interactions, raw.transactions, month_starts())
+    instants = instants or month_starts()
+    snapshots = feature_snapshots(dimension, raw.interactions, raw.transactions, instants)
     path = table_path(output_folder(spark, output_dir), "churn_feature_snapshots")
     return store_snapshots(snapshots, path)
 
@@ -97,7 +107,7 @@ def customer_360_upsert(
 
 
 def merge_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a placeholder per unknown id, merge the official records in, and return all profiles."""
+    """Store a placeholder per unknown id, merge the official records in, and return all."""
     raw = RawTables(spark, data_dir)
     store = ProfileStore(spark, output_folder(spark, output_dir))
     store.add_placeholders(placeholders(raw.customers, raw.interactions))

@@ -50,7 +50,7 @@ def run_reports(
 
 
 def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Each report's ``row_count`` and a sum over its rows, by which a recipient can check a copy."""
+    """Each report's ``row_count`` and a sum over its rows, to check a copy against."""
     controls = {
         "service_after_purchase": elapsed_days(
             "first_purchase_date", "first_service_after_purchase_date"

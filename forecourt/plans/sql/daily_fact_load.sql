@@ -9,7 +9,8 @@ SELECT
 FROM (
     SELECT
         *,
-        EXISTS (FROM customer_360 WHERE customer_id IS NOT DISTINCT FROM fact.customer_id) AS is_kept
+        EXISTS (FROM customer_360 WHERE customer_id IS NOT DISTINCT FROM fact.customer_id)
+            AS is_kept
     FROM raw_facts AS fact
 )
 GROUP BY ALL

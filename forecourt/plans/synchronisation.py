@@ -34,7 +34,9 @@ class DimensionStore:
         self._records = KeyedTable(
             spark, files.join(folder, "records"), CUSTOMER_SYNC, ["customer_id"]
         )
-        self._dimension = KeyedTable(spark, files.join(folder, "dimension"), CUSTOMER_360, ["email"])
+        self._dimension = KeyedTable(
+            spark, files.join(folder, "dimension"), CUSTOMER_360, ["email"]
+        )
 
     def initialize(self, customers: DataFrame) -> None:
         """Store the master and its dimension, unless the store already has them."""
@@ -55,7 +57,8 @@ class DimensionStore:
         accepted = self._records.changed_rows(batch)
         replaced = before.join(accepted, "customer_id", "left_semi")
         emails = stack([accepted, replaced]).select("email").distinct()
-        rivals = null_safe_join(self._records.read(before=batch + 1), emails, ["email"], "left_semi")
+        after = self._records.read(before=batch + 1)
+        rivals = null_safe_join(after, emails, ["email"], "left_semi")
         self._dimension.upsert(self._survivors(rivals), batch, remove=emails)
 
     def dimension(self) -> DataFrame:
@@ -82,7 +85,8 @@ class ProfileStore:
 
     def apply(self, sync: DataFrame) -> None:
         """Merge official records into the stored profiles of their ids, or add those ids."""
-        self._merge(self._profiles.read().join(distinct_ids(sync), "customer_id", "left_semi"), sync)
+        stored = self._profiles.read().join(distinct_ids(sync), "customer_id", "left_semi")
+        self._merge(stored, sync)
 
     def profiles(self) -> DataFrame:
         """Every profile, with its ``status``: 'shadow', 'merged' or 'official'."""

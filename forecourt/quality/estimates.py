@@ -83,13 +83,11 @@ def frequent_ids(facts: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch"),
         )
     )
-    table = groups.agg(
+    # Grouped by a constant, an empty table gives no row instead of a sketch without a type.
+    table = groups.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("table_rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {most_listed})")
-    return (
-        table.where(F.col("table_rows") > 0)
-        .select(F.inline(top).alias("customer_id", "approx_rows"), "table_rows")
-        .where(F.col("approx_rows") >= listed_share * F.col("table_rows"))
-    )
+    ids = table.select(F.inline(top).alias("customer_id", "approx_rows"), "table_rows")
+    return ids.where(F.col("approx_rows") >= listed_share * F.col("table_rows"))

@@ -12,7 +12,7 @@ from forecourt.functions.times import days, instant, month_of
 from forecourt.operators.frames import null_safe_join, stack
 from forecourt.operators.skew import salted_join
 from forecourt.rules import AS_OF, INACTIVE_DAYS
-from forecourt.warehouse.cleaning import distinct_ids, registrations
+from forecourt.warehouse.cleaning import distinct_ids, registrations, with_known_flag
 from forecourt.warehouse.features import interaction_totals
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,8 @@ def orphan_summary(customers: DataFrame, interactions: DataFrame) -> DataFrame:
     Interactions of a dropped duplicate are not orphans, although cleaning discards them too.
     """
     per_id = interactions.groupBy("customer_id").count()
-    known = distinct_ids(customers).withColumn("known", F.lit(True))
-    is_orphan = F.col("known").isNull()
-    return null_safe_join(per_id, known, ["customer_id"], "left").agg(
+    is_orphan = ~F.col("is_known")
+    return with_known_flag(per_id, customers).agg(
         zero_if_null(F.sum("count")).alias("interaction_count"),
         zero_if_null(F.sum(F.when(is_orphan, F.col("count")))).alias("orphan_count"),
         F.count_if(is_orphan & F.col("customer_id").isNotNull()).alias("unknown_ids"),
@@ -54,7 +53,7 @@ def warn_of_orphans(summary: Row) -> None:
 
 def dropped_facts(profiles: DataFrame, facts: DataFrame, event_date: str) -> DataFrame:
     """The whole rows that cleaning discards, with the ``reason``. Takes ``surviving_profiles``."""
-    judged = salted_join(
+    marked = salted_join(
         facts, profiles, "customer_id", "left", spread_by=[event_date], null_safe=True
     )
     reason = (
@@ -62,7 +61,7 @@ def dropped_facts(profiles: DataFrame, facts: DataFrame, event_date: str) -> Dat
         .when(F.col("profiles").isNotNull(), "dropped_duplicate")
         .otherwise("unknown_customer")
     )
-    return judged.where(zero_if_null("profiles") == 0).withColumn("reason", reason).drop("profiles")
+    return marked.where(zero_if_null("profiles") == 0).withColumn("reason", reason).drop("profiles")
 
 
 def revenue_trace(customers: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -1,28 +1,33 @@
 """Headed CSV in the usual dialect: quotes are doubled and a backslash is an ordinary character."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from forecourt.functions.columns import named
 from forecourt.functions.parsing import null_if_missing
+from forecourt.sources import large_csv
+
+MAX_TASK_BYTES = 1024**3
 
 _DIALECT = {"header": True, "escape": '"'}
 
 # Spark reads both an empty field and a quoted empty text as its null marker, unless that marker
 # is something else. With a Unicode non-character as the marker, only the empty field is null.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
-def read_extract(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
     """Read another system's CSV file, or folder of files, as text with missing values nulled.
 
     Nothing is inferred, so phones and ids keep their leading zeros. The files of a folder must
-    share one header; a file with another fails the read rather than being misread.
-
-    A file that may hold quoted line breaks is read by one task. For large files known to hold
-    none, ``multi_line=False`` lets Spark split them.
+    share one header; a file with another fails the read rather than being misread. Files larger
+    than ``max_task_bytes`` are read by many tasks, even if their fields hold line breaks.
     """
-    text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    text = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    if largest and largest > max_task_bytes:
+        text = _read_in_blocks(spark, path, text.schema)
     return text.select(*(null_if_missing(named(name)).alias(name) for name in text.columns))
 
 
@@ -43,3 +48,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         **_DIALECT,
     )
+
+
+def _read_in_blocks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    lines = large_csv.read_lines(spark, path)
+    if lines.where(F.col("toggles") == 1).isEmpty():
+        return spark.read.csv(path, schema, enforceSchema=False, **_DIALECT)
+    fields = F.from_csv("record", schema.toDDL(), {"escape": _DIALECT["escape"]})
+    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    complaint = F.raise_error(F.concat(F.lit(f"Unexpected header in {path}: "), "record"))
+    is_data = F.when(~F.col("is_header"), True).when(fields == header, False).otherwise(complaint)
+    return large_csv.join_records(lines).where(is_data).select(F.inline(F.array(fields)))

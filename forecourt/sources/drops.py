@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from forecourt.functions.parsing import null_if_missing, parse_number, parse_time
+from forecourt.functions.parsing import (
+    CSV_FIELD,
+    CSV_RECORD,
+    null_if_missing,
+    parse_number,
+    parse_time,
+)
 from forecourt.sources import files, schemas
 
 FEEDS = {
@@ -21,11 +27,7 @@ _OPTIONAL_COLUMNS = {"notes"}
 
 ACCEPTED = "accepted"
 
-# Lines end in LF or CRLF; a quoted field doubles its quotes and may hold commas and line breaks.
-# All repetition is possessive, so matching takes linear time and no stack, whatever the length.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
@@ -54,7 +56,7 @@ def with_verdict(drops: DataFrame) -> DataFrame:
     A file is 'empty' without a header, 'rejected' if its feed is unknown or a required column is
     missing, and else 'accepted'.
     """
-    first_record = F.regexp_extract(_text(), _RECORD, 0)
+    first_record = F.regexp_substr(_text(), F.lit(CSV_RECORD))
     required = F.create_map(
         *(
             F.lit(entry)
@@ -70,15 +72,15 @@ def with_verdict(drops: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     return (
-        drops.withColumn("header", F.transform(_fields(F.nullif(first_record, F.lit(""))), _unquote))
+        drops.withColumn("header", F.transform(_fields(first_record), _unquote))
         .withColumn("missing_columns", F.array_join(missing, ","))
         .withColumns({"status": status, "digest": F.sha2("content", 256)})
     )
 
 
-def measure_files(judged: DataFrame) -> DataFrame:
-    """Add each judged file's ``record_count`` and how many records are too short or too long."""
-    records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
+def measure_files(checked: DataFrame) -> DataFrame:
+    """Add each checked file's ``record_count`` and how many records are too short or too long."""
+    records = F.regexp_extract_all(_text(), F.lit(CSV_RECORD), 0)
     widths, expected = F.col("widths"), F.array_size("header")
     counts = {
         "record_count": F.greatest(F.array_size(widths) - 1, F.lit(0)),
@@ -86,21 +88,21 @@ def measure_files(judged: DataFrame) -> DataFrame:
         "long_records": F.array_size(F.filter(widths, lambda width: width > expected)),
     }
     return (
-        judged.withColumn("widths", F.transform(records, lambda text: F.array_size(_fields(text))))
+        checked.withColumn("widths", F.transform(records, lambda text: F.array_size(_fields(text))))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .drop("widths")
     )
 
 
-def with_resend_of(judged: DataFrame) -> DataFrame:
+def with_resend_of(checked: DataFrame) -> DataFrame:
     """Add ``resend_of``: the smallest lower ``file_id`` with the same feed and content, or null."""
-    originals = judged.groupBy("feed", "digest").agg(F.min("file_id").alias("resend_of"))
-    linked = judged.join(originals, ["feed", "digest"])
+    originals = checked.groupBy("feed", "digest").agg(F.min("file_id").alias("resend_of"))
+    linked = checked.join(originals, ["feed", "digest"])
     return linked.withColumn("resend_of", F.nullif("resend_of", "file_id"))
 
 
 def rejection_reason() -> Column:
-    """Why a judged file is not accepted, in words; null if it is."""
+    """Why a checked file is not accepted, in words; null if it is."""
     return (
         F.when(F.col("status") == "empty", "empty file")
         .when(~F.col("feed").isin(*FEEDS), "unknown feed")
@@ -124,7 +126,7 @@ def parse_records(accepted: DataFrame, feed: str) -> DataFrame:
     places = [F.array_position("header", name).cast("int").alias(name) for name in schema.names]
     records = (
         accepted.select("file_id", "content", F.array_size("header").alias("width"), *places)
-        .select("*", F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD), 0)))
+        .select("*", F.posexplode(F.regexp_extract_all(_text(), F.lit(CSV_RECORD), 0)))
         .where(F.col("pos") > 0)
         .withColumn("fields", _fields(F.col("col")))
         .withColumns({name: _unquote(F.get("fields", F.col(name) - 1)) for name in schema.names})
@@ -151,14 +153,12 @@ def _load_files(reader, landing: str, feed: str) -> DataFrame:
 
 
 def _text() -> Column:
-    content = F.col("content")
-    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        content
-    )
+    has_mark = F.col("content").startswith(_BYTE_ORDER_MARK)
+    return F.when(has_mark, F.substr("content", F.lit(2))).otherwise(F.col("content"))
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
 
 
 def _unquote(field: Column) -> Column:

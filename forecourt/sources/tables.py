@@ -38,18 +38,10 @@ class RawTables:
     A table that is missing, or lacks a required column, raises an ``InputError`` that names it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        formats: Sequence[str] = FORMATS,
-        *,
-        multi_line: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, formats: Sequence[str] = FORMATS):
         self._spark = spark
         self._folder = folder
         self._formats = formats
-        self._multi_line = multi_line
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -106,5 +98,5 @@ class RawTables:
     def _read(self, table: str) -> DataFrame:
         path = find_table(self._spark, self._folder, table, self._formats)
         if path.endswith(".csv"):
-            return conform(csv.read_extract(self._spark, path, multi_line=self._multi_line), table)
+            return conform(csv.read_extract(self._spark, path), table)
         return conform(self._spark.read.parquet(path), table)

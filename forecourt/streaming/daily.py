@@ -37,7 +37,7 @@ _QUALITY = """
 
 
 class CampaignResponse:
-    """The response to running campaigns per campaign channel and day. Late rows correct their day."""
+    """The response to running campaigns per channel and day. Late rows correct their day."""
 
     def __init__(self, spark: SparkSession, folder: str):
         path = files.join(folder, "campaign_response")
@@ -85,7 +85,7 @@ class QualityMonitor:
     def start(
         self, interactions: DataFrame, customers: DataFrame, every: str | None = None
     ) -> list[StreamingQuery]:
-        """Start the stream. Orphans are judged against the raw master, null matching null."""
+        """Start the stream. Orphans are tested against the raw master, null matching null."""
         known = materialize(distinct_ids(customers)).withColumn("known", F.lit(True))
         event_at = F.col("interaction_date")
         flaws = {

@@ -77,7 +77,7 @@ class DeadlineMonitor:
         )
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start the stream. It passes on each drive's first announcement and each distinct email."""
+        """Start the stream. It passes on a drive's first announcement and each email once."""
         events = (
             valid_events(deliveries)
             .where(F.col("event_type").isin(TEST_DRIVE, EMAIL_SENT))
@@ -88,12 +88,13 @@ class DeadlineMonitor:
         return [start_stream(news.drop(*ARRIVAL_ORDER), self.table, self._store_batch, every)]
 
     def _store_batch(self, news: DataFrame, batch: int) -> None:
+        is_email = F.col("sent_at").isNotNull()
         with persisted(news):
             is_near = near_time_span(news, "occurred_at", minutes(FOLLOW_UP_MINUTES))
-            new_emails = news.where(F.col("sent_at").isNotNull())
+            new_emails = news.where(is_email)
             self._emails.upsert(new_emails, batch)
 
-            new_drives = news.where(F.col("sent_at").isNull()).select("transaction_id", "occurred_at")
+            new_drives = news.where(~is_email).select("transaction_id", "occurred_at")
             reopened = (
                 self.table.read(before=batch)
                 .where(is_near("test_drive_at"))
@@ -105,7 +106,7 @@ class DeadlineMonitor:
 
 
 def deadline_verdicts(drives: DataFrame, emails: DataFrame) -> DataFrame:
-    """Judge each drive by the earliest of its emails sent from the drive to the deadline."""
+    """Match each drive with the earliest of its emails sent from the drive to the deadline."""
     drive = F.col("test_drive_at")
     in_time = (
         salted_join(emails, drives, "transaction_id")

@@ -27,7 +27,7 @@ def start_stream(
     store_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``store_batch(rows, batch)`` per micro-batch; it must write that batch of ``table`` last.
+    """Call ``store_batch(rows, batch)``, whose last write must be to ``table``, per micro-batch.
 
     With ``every``, such as '30 seconds', the stream runs until it is stopped. Without, it ends
     when the feed is drained. The checkpoint lives in the table's folder, so that the two cannot

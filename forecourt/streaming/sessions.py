@@ -1,12 +1,13 @@
 """Conversations: bursts of one customer's interactions, across channels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.events import is_interested
 from forecourt.functions.times import minute_bucket, minutes
 from forecourt.operators.intervals import merge_intervals, near_time_span
+from forecourt.operators.skew import hot_keys, is_one_of
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
 from forecourt.streaming.runner import start_stream
@@ -23,9 +24,9 @@ class ContactSessions:
     """One row per run of a customer's interactions in which none is more than the gap apart.
 
     Spark's ``session_window`` needs a watermark, which drops late rows, and gives all rows of a
-    customer to one task. Here a batch is first reduced to slots as long as the gap, which cannot
-    span two sessions, so even the busiest account has at most 48 rows a day. The slots are then
-    merged with the stored sessions near them; a late row can thus unite two of those.
+    customer to one task. Here a busy account's contacts are first reduced to slots as long as the
+    gap, which cannot span two sessions and leave it 48 rows per day and channel. A batch is then
+    merged with the stored sessions near it; a late row can thus unite two of those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES):
@@ -41,33 +42,40 @@ class ContactSessions:
 
     def _store_batch(self, contacts: DataFrame, batch: int) -> None:
         reopened = self._sessions_within_reach(contacts, batch)
-        names = F.array_distinct(F.flatten(F.collect_set("channel_names")))
         sessions = merge_intervals(
-            self._slots(contacts).unionByName(reopened.drop("channels")),
+            self._pieces(contacts).unionByName(_by_channel(reopened)),
             ["customer_id"],
             "session_start",
             "session_end",
-            F.sum("interactions").alias("interactions"),
-            F.some("any_interested").alias("any_interested"),
-            F.sort_array(names).alias("channel_names"),
+            *_totals(),
+            F.sort_array(F.collect_set("channel")).alias("channel_names"),
             gap=minutes(self._gap_minutes),
         )
         sessions = sessions.withColumn("channels", F.array_size("channel_names"))
         self.table.upsert(sessions, batch, remove=reopened)
 
-    def _slots(self, contacts: DataFrame) -> DataFrame:
-        slot = minute_bucket("interaction_date", self._gap_minutes)
-        return (
-            contacts.groupBy("customer_id", slot.alias("slot"))
+    def _pieces(self, contacts: DataFrame) -> DataFrame:
+        """Each contact as a session of its own; a busy account's as one per slot and channel."""
+        pieces = contacts.select(
+            "customer_id",
+            "channel",
+            F.col("interaction_date").alias("session_start"),
+            F.col("interaction_date").alias("session_end"),
+            F.lit(1).alias("interactions"),
+            F.coalesce(is_interested(), F.lit(False)).alias("any_interested"),
+        )
+        is_busy = is_one_of("customer_id", hot_keys(contacts, "customer_id"))
+        slot = minute_bucket("session_start", self._gap_minutes).alias("slot")
+        slots = (
+            pieces.where(is_busy)
+            .groupBy("customer_id", "channel", slot)
             .agg(
-                F.min("interaction_date").alias("session_start"),
-                F.max("interaction_date").alias("session_end"),
-                F.count("*").alias("interactions"),
-                (F.count_if(is_interested()) > 0).alias("any_interested"),
-                F.collect_set("channel").alias("channel_names"),
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                *_totals(),
             )
-            .drop("slot")
         )
+        return pieces.where(~is_busy).unionByName(slots.drop("slot"))
 
     def _sessions_within_reach(self, contacts: DataFrame, batch: int) -> DataFrame:
         stored = self.table.read(before=batch)
@@ -86,3 +94,17 @@ class ContactSessions:
             .where(F.col("session_start") <= F.col("latest"))
             .drop("earliest", "latest")
         )
+
+
+def _totals() -> list[Column]:
+    return [
+        F.sum("interactions").alias("interactions"),
+        F.some("any_interested").alias("any_interested"),
+    ]
+
+
+def _by_channel(sessions: DataFrame) -> DataFrame:
+    """Stored sessions as one row per channel, of which the first carries the count."""
+    rows = sessions.select("*", F.posexplode_outer("channel_names").alias("place", "channel"))
+    counted_once = F.when(F.col("place") > 0, 0).otherwise(F.col("interactions"))
+    return rows.withColumn("interactions", counted_once).drop("place", "channels", "channel_names")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import MONEY_TOTAL, money_total, zero_if_null
 from forecourt.functions.events import is_revenue
-from forecourt.operators.frames import null_safe_join, side_by_side, stack
-from forecourt.warehouse.cleaning import distinct_ids
+from forecourt.operators.frames import side_by_side, stack
+from forecourt.warehouse.cleaning import with_known_flag
 from forecourt.warehouse.star import Star
 
 
@@ -34,7 +34,7 @@ def check_unique(name: str, rows: DataFrame, column: str) -> DataFrame:
 def check_no_orphans(name: str, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every fact's customer is in the dimension, null matching null."""
     per_id = facts.groupBy("customer_id").count()
-    orphans = null_safe_join(per_id, distinct_ids(dimension), ["customer_id"], "left_anti")
+    orphans = with_known_flag(per_id, dimension).where(~F.col("is_known"))
     observed = zero_if_null(F.sum("count")).alias("observed")
     return _verdict(name, orphans.agg(observed, F.lit(0).alias("expected")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import named, nulls_last
 from forecourt.functions.contacts import normalize_email, normalize_phone
 from forecourt.functions.events import is_purchase
+from forecourt.operators.frames import null_safe_join
 from forecourt.operators.skew import salted_join
 
 # The earliest registration survives. The other columns only make ties come out the same each run.
@@ -68,8 +69,17 @@ def of_customers(summaries: DataFrame, dimension: DataFrame) -> DataFrame:
 
     Cleaning keeps or drops a customer's facts together. So a job may summarise raw facts per
     customer first and apply this afterwards, which shuffles summaries instead of facts.
+
+    The join is inner on purpose. Catalyst may push a semi or anti join below the aggregate, which
+    would shuffle every fact after all, and a busy account's facts to a single task.
     """
-    return summaries.join(distinct_ids(dimension), "customer_id", "left_semi")
+    return summaries.join(distinct_ids(dimension), "customer_id")
+
+
+def with_known_flag(summaries: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``is_known`` to a table with few rows per id. A null id matches a null id."""
+    known = distinct_ids(customers).withColumn("is_known", F.lit(True))
+    return null_safe_join(summaries, known, ["customer_id"], "left").fillna({"is_known": False})
 
 
 def drop_orphans(

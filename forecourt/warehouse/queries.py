@@ -71,5 +71,6 @@ def interaction_channel_response(spark: SparkSession, data_dir: str) -> DataFram
 def report_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standing report's headline beside the audit's independent figure."""
     raw = RawTables(spark, data_dir)
-    dimension = materialize(build_dimension(raw.customers).select("customer_id", "state", "segment"))
+    dimension = build_dimension(raw.customers)
+    dimension = materialize(dimension.select("customer_id", "state", "segment"))
     return evidence.cross_check(dimension, raw.interactions, raw.transactions, raw.campaigns)

@@ -1,7 +1,7 @@
 """Churn features as they stood at past instants, with the silence that followed as a label."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,8 @@ def feature_snapshots(
     snapshot adds up its stretches.
     """
     instants = sorted(set(instants))
+    if any(as_of.time() != time.min for as_of in instants):
+        raise ValueError("Snapshots are taken at midnight, because services are summed by day.")
     registered = (
         dimension.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -90,20 +92,26 @@ def _sales_stretches(transactions: DataFrame, instants: Sequence[datetime]) -> D
 def _add_up(
     stretches: DataFrame, instants: Sequence[datetime], observed_until: datetime
 ) -> DataFrame:
-    if any(as_of.time() != datetime.min.time() for as_of in instants):
-        raise ValueError("Snapshots are taken at midnight, because services are summed by day.")
     as_of, until, contacts = F.col("as_of"), F.col("until"), F.col("recent_interactions")
-    is_past = until < as_of
-    label_end = as_of + days(INACTIVE_DAYS)
+    label_end, is_past = F.col("label_end"), until < as_of
     measures = set(stretches.columns) - {"customer_id", "until"}
     as_seen = {name: F.when(is_past, F.col(name)) for name in measures} | {
-        "recent_interactions": F.when(is_past & (until >= as_of - days(ACTIVE_DAYS)), contacts),
-        "later_interactions": F.when(~is_past & (until < label_end), contacts),
+        "recent_interactions": F.when(is_past & (until >= F.col("recent_from")), contacts),
+        "later_interactions": F.when(~is_past, contacts),
     }
+    snapshots = [
+        F.struct(
+            moment.alias("as_of"),
+            (moment - days(ACTIVE_DAYS)).alias("recent_from"),
+            (moment + days(INACTIVE_DAYS)).alias("label_end"),
+        )
+        for moment in map(instant, instants)
+    ]
     # Partitioned by customer first, the stretches are multiplied and summed within their task.
     totals = (
         stretches.repartition("customer_id")
-        .withColumn("as_of", F.explode(F.array(*map(instant, instants))))
+        .select("*", F.inline(F.array(*snapshots)))
+        .where(is_past | (contacts.isNotNull() & (until < label_end)))
         .withColumns(as_seen)
         .groupBy("customer_id", "as_of")
         .agg(
@@ -113,9 +121,10 @@ def _add_up(
         )
     )
     is_silent = zero_if_null("later_interactions") == 0
+    is_observed = as_of <= instant(observed_until) - days(INACTIVE_DAYS)
     return (
         totals.where(F.col("registrations") > 0)
         .withColumns(features.feature_columns(as_of))
-        .withColumn("went_inactive", F.when(label_end <= instant(observed_until), is_silent))
+        .withColumn("went_inactive", F.when(is_observed, is_silent))
         .select("as_of", "customer_id", *features.FEATURES, "went_inactive")
     )
