@@ -3,12 +3,13 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.campaigns import dated_contacts
 from forecourt.functions.sketches import distinct_sketch, set_sketch
 from forecourt.functions.times import month_of
+from forecourt.operators.skew import shuffle_partitions
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import drop_orphans
 
@@ -16,7 +17,7 @@ from forecourt.warehouse.cleaning import drop_orphans
 def reach_summaries(dimension: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per channel and month: the number of campaign contacts and a sketch of who was contacted."""
     return (
-        drop_orphans(dated_contacts(interactions), dimension, spread_by=["interaction_date"])
+        drop_orphans(dated_contacts(interactions), dimension)
         .groupBy("channel", month_of("interaction_date").alias("month"))
         .agg(F.count("*").alias("contacts"), distinct_sketch("customer_id").alias("customers"))
     )
@@ -54,11 +55,10 @@ def audience_overlap(
     The facts are read once, into one fixed-size sketch per campaign. A customer's campaigns are
     never paired, so the work after that pass depends on the campaign calendar alone.
     """
-    contacts = interactions.where(F.col("customer_id").isNotNull()).join(
-        campaigns.select("campaign_id"), "campaign_id", "left_semi"
-    )
+    listed = campaigns.select("campaign_id").distinct()
+    contacts = lookup_join(interactions.dropna(subset="customer_id"), listed, "campaign_id")
     audiences = materialize(
-        drop_orphans(contacts, dimension, spread_by=["interaction_date"])
+        drop_orphans(contacts, dimension)
         .groupBy(F.col("campaign_id").alias("campaign"))
         .agg(set_sketch("customer_id").alias("sketch"))
         .withColumn("size", F.theta_sketch_estimate("sketch"))
@@ -79,12 +79,12 @@ def _report_cells(audiences: DataFrame) -> DataFrame:
     The report is cut into square tiles, one task each. A sketch travels to its row and its column
     of tiles, rather than once per cell, and nothing is broadcast.
     """
-    partitions = int(audiences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(audiences.sparkSession)
     side = 2 * math.isqrt(partitions)
     own = F.pmod(F.hash("campaign"), F.lit(side))
     tiled = audiences.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
 
-    def half(suffix: str, tile) -> DataFrame:
+    def half(suffix: str, tile: Column) -> DataFrame:
         renamed = (F.col(name).alias(f"{name}_{suffix}") for name in audiences.columns)
         return tiled.select(tile.alias("tile"), *renamed).repartition(partitions, "tile")
 

@@ -7,9 +7,10 @@ from forecourt.functions import events
 from forecourt.functions.times import days
 from forecourt.operators.frames import null_safe_join
 from forecourt.operators.sequences import with_history
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
+from forecourt.rules import OPT_OUT
 from forecourt.warehouse.campaigns import running_periods
-from forecourt.warehouse.cleaning import distinct_ids, valid_duration
+from forecourt.warehouse.cleaning import distinct_ids, of_customers, valid_duration
 
 MAX_CHANNELS = 2_000
 
@@ -45,7 +46,7 @@ def campaign_performance(
     shuffle, and leaves neither the largest campaign nor the busiest customer a hot key.
     """
     per_customer = (
-        interactions.join(running_periods(campaigns), "campaign_id")
+        lookup_join(interactions, running_periods(campaigns), "campaign_id")
         .where(events.in_campaign_period())
         .groupBy("campaign_id", "customer_id")
         .agg(
@@ -104,8 +105,28 @@ def contact_pressure(
         )
     )
     return (
-        salted_join(contacts, peaks, "customer_id")
+        lookup_join(contacts, peaks, "customer_id")
         .where((moment > F.col("peak_at") - span) & (moment <= F.col("peak_at")))
         .groupBy(*peaks.columns)
         .agg(F.count_distinct("campaign_id").alias("peak_campaigns"))
     )
+
+
+def contacts_after_opt_out(dimension: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per campaign, the contacts made strictly after the customer had first opted out."""
+    opt_outs = (
+        interactions.where(F.col("outcome") == OPT_OUT)
+        .groupBy("customer_id")
+        .agg(F.min("interaction_date").alias("opted_out_at"))
+    )
+    contacts = dated_contacts(interactions).select("customer_id", "interaction_date", "campaign_id")
+    return (
+        lookup_join(contacts, of_customers(opt_outs, dimension), "customer_id")
+        .where(F.col("interaction_date") > F.col("opted_out_at"))
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("contacts"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.max("interaction_date").alias("last_contact_at"),
+        )
+    )

@@ -113,6 +113,12 @@ def contact_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.contact_pressure(registrations(raw.customers), raw.interactions)
 
 
+def contacts_after_opt_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns that contacted customers who had already opted out."""
+    raw = RawTables(spark, data_dir)
+    return campaigns.contacts_after_opt_out(registrations(raw.customers), raw.interactions)
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per campaign, by the buyer's last contact in the 90 days before each purchase."""
     raw = RawTables(spark, data_dir)

@@ -22,8 +22,8 @@ from forecourt.session import get_session
 from forecourt.sources import drops
 from forecourt.sources.schemas import InputError
 from forecourt.sources.tables import RawTables, table_path, write_parquet
-from forecourt.streaming.landing import LandedFiles
-from forecourt.streaming.runner import Pace, await_all
+from forecourt.streaming.landing import load_landed_files
+from forecourt.streaming.runner import Pace
 from forecourt.warehouse.cleaning import registrations
 from forecourt.warehouse.star import read_star
 
@@ -111,8 +111,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a feed's CSV files as a stream, as they land."""
-    landed = drops.watch_landing(spark, args.landing, args.feed, args.max_files)
-    await_all(LandedFiles(spark, args.output, args.feed).start(landed, args.every))
+    load_landed_files(spark, args.landing, args.feed, args.output, Pace(args.every, args.max_files))
 
 
 def _score_churn(spark: SparkSession, args: argparse.Namespace) -> None:

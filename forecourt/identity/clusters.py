@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import nulls_last
 from forecourt.functions.contacts import normalize_phone, usable_email
 from forecourt.operators.components import connected_components
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import MAX_CONTACT_HOLDERS
 from forecourt.sources.scratch import materialize
 
@@ -46,6 +46,6 @@ def identity_clusters(customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDE
         F.min_by("customer_id", nulls_last("created_at", "customer_id")).alias("master_id"),
         F.count("*").alias("cluster_size"),
     )
-    clustered = salted_join(linked, clusters, "component").drop("component", "created_at")
+    clustered = lookup_join(linked, clusters, "component").drop("component", "created_at")
     alone = members.where(F.col("component").isNull())
     return clustered.union(alone.select("customer_id", "customer_id", F.lit(1)))

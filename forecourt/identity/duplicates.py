@@ -7,7 +7,7 @@ from forecourt.functions.columns import money_total, nulls_last, zero_if_null
 from forecourt.functions.contacts import usable_email
 from forecourt.functions.events import is_revenue
 from forecourt.operators.frames import stack
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 
 
 def email_crosswalk(customers: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def email_crosswalk(customers: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
     )
     size = F.coalesce("group_size", F.lit(1))
-    return salted_join(records, groups, "email", "left", spread_by=["customer_id"]).select(
+    return lookup_join(records, groups, "email", "left").select(
         "customer_id",
         "email",
         F.coalesce("survivor_id", "customer_id").alias("survivor_id"),
@@ -39,9 +39,9 @@ def owners(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.groupBy("customer_id").agg(owner.alias("owner_id"))
 
 
-def move_to_owners(facts: DataFrame, id_owners: DataFrame, event_date: str) -> DataFrame:
+def move_to_owners(facts: DataFrame, id_owners: DataFrame) -> DataFrame:
     """The facts of known ids under their owner's id, with ``original_customer_id`` beside it."""
-    owned = salted_join(facts, id_owners, "customer_id", spread_by=[event_date])
+    owned = lookup_join(facts, id_owners, "customer_id")
     ids = {"customer_id": F.col("owner_id"), "original_customer_id": F.col("customer_id")}
     return owned.withColumns(ids).drop("owner_id")
 

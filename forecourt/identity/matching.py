@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.contacts import phone_digits, usable_email
 from forecourt.functions.times import day_of
 from forecourt.operators.frames import side_by_side, stack
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import MAX_CONTACT_HOLDERS
 from forecourt.sources.scratch import materialize
 
@@ -138,8 +138,8 @@ def _comparable(sync: DataFrame, customers: DataFrame) -> DataFrame:
     )
     masters = records.where(F.col("sync_id").isNull())
     for field in CONTACT_FIELDS:
-        common = masters.groupBy(field).count().where(F.col("count") > MAX_CONTACT_HOLDERS)
-        flagged = salted_join(records, common, field, "left", spread_by=["customer_id"])
+        common = _placeholders(masters, field)
+        flagged = lookup_join(records, common, field, "left")
         personal = F.when(F.col("count").isNull(), F.col(field))
         records = flagged.withColumn(field, personal).drop("count")
     return materialize(records)
@@ -148,18 +148,20 @@ def _comparable(sync: DataFrame, customers: DataFrame) -> DataFrame:
 def _candidates(incoming: DataFrame, masters: DataFrame) -> DataFrame:
     local_part, width = F.substring_index("email", "@", 1), F.lit(_EMAIL_FRAGMENT)
     born = F.col("birth_date").cast("string")
-    clues = F.posexplode(
-        F.array(
-            "email",
-            "phone",
-            F.concat(born, F.left(local_part, width)),
-            F.concat(born, F.right(local_part, width)),
-        )
-    ).alias("kind", "clue")
-    held = masters.select(F.struct(*masters.columns).alias("master"), clues).dropna(subset="clue")
-    telling = held.groupBy("kind", "clue").count().where(F.col("count") <= MAX_CONTACT_HOLDERS)
-    offered = incoming.select("*", clues).join(telling, ["kind", "clue"], "left_semi")
-    return offered.join(held, ["kind", "clue"]).drop("kind", "clue").distinct()
+    clues = F.array(
+        F.concat(F.lit("email "), "email"),
+        F.concat(F.lit("phone "), "phone"),
+        F.concat(born, F.lit(" starts "), F.left(local_part, width)),
+        F.concat(born, F.lit(" ends "), F.right(local_part, width)),
+    )
+    clue = F.explode(F.array_compact(clues)).alias("clue")
+    held = masters.select(F.struct(*masters.columns).alias("master"), clue)
+    telling = materialize(lookup_join(held, _placeholders(held, "clue"), "clue", "left_anti"))
+    return lookup_join(incoming.select("*", clue), telling, "clue").drop("clue").distinct()
+
+
+def _placeholders(masters: DataFrame, column: str) -> DataFrame:
+    return masters.groupBy(column).count().where(F.col("count") > MAX_CONTACT_HOLDERS)
 
 
 def _compare(candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.identity import clusters, duplicates, matching, shadows, typos
 from forecourt.operators.actions import concurrently
-from forecourt.sources.schemas import EVENT_DATES
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse.cleaning import build_dimension
@@ -34,7 +33,7 @@ def merged_customer_history(
     owners = write_parquet(owners, table_path(folder, "id_owners"))
 
     def store(name: str, facts: DataFrame) -> DataFrame:
-        moved = duplicates.move_to_owners(facts, owners, EVENT_DATES[name])
+        moved = duplicates.move_to_owners(facts, owners)
         return write_parquet(moved, table_path(folder, f"merged_{name}"))
 
     stored = concurrently(spark, *(partial(store, *table) for table in raw.facts().items()))

@@ -11,10 +11,10 @@ from forecourt.functions.times import elapsed_days, instant
 from forecourt.models.classifier import fit_classifier, log_inputs, with_probability
 from forecourt.operators.frames import stack
 from forecourt.operators.sequences import with_history
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import CONVERSION_DAYS
 from forecourt.sources.scratch import materialize
-from forecourt.warehouse.cleaning import one_row_per_id
+from forecourt.warehouse.cleaning import distinct_ids, one_row_per_id
 
 _COUNTED = ("contacts", "responses", "purchases", "drives")
 _DATED = ("responses", "purchases", "drives")
@@ -27,8 +27,8 @@ def lead_features(
     dimension: DataFrame, interactions: DataFrame, transactions: DataFrame
 ) -> DataFrame:
     """Every test drive, whether it ``converted``, and what was known strictly before it."""
-    drives = materialize(drive_outcomes(dimension, transactions))
-    drives = salted_join(drives, one_row_per_id(dimension, "segment"), "customer_id").select(
+    outcomes = materialize(drive_outcomes(dimension, transactions))
+    drives = lookup_join(outcomes, one_row_per_id(dimension, "segment"), "customer_id").select(
         "customer_id",
         "segment",
         F.col("test_drive_at").alias("at"),
@@ -51,6 +51,7 @@ def lead_features(
         ["at", F.asc_nulls_last("drives")],
         totals={f"earlier_{kind}": F.col(kind) for kind in _COUNTED},
         latest={f"last_{kind}": F.when(F.col(kind) == 1, F.col("at")) for kind in _DATED},
+        among=distinct_ids(outcomes),
     )
     return history.where(F.col("drives") == 1).select(
         "customer_id",

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName, zero_if_null
-from forecourt.operators.skew import hot_key_pieces, hot_keys, is_one_of
+from forecourt.operators.skew import hot_keys, is_one_of, shuffle_partitions
 from forecourt.sources.scratch import materialize
 
 Measures = Mapping[str, Column]
 
+# Slices are hashed to tasks, so it takes several slices per task to load all tasks evenly.
+_SLICES_PER_PARTITION = 4
+
 
 def with_history(
     events: DataFrame,
@@ -69,11 +72,12 @@ def _scan(
 def _scan_in_slices(
     events: DataFrame, key: str, order: Sequence[ColumnOrName], totals: Measures, latest: Measures
 ) -> DataFrame:
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(events.sparkSession)
     # The source partition breaks ties, so that a mass of identical events is cut up too. Range
     # bounds come from a sample; storing the slices makes both readers below see the same ones.
     sliced = materialize(
         events.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(hot_key_pieces(events.sparkSession), key, *order, "_source")
+        .repartitionByRange(slices, key, *order, "_source")
         .drop("_source")
         .sortWithinPartitions(key, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

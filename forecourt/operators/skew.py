@@ -4,79 +4,64 @@ CRM data has such keys by design: a walk-in account, the null id, a standing new
 keys are found hot decides only how work is spread, never what the result is.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.sources.scratch import materialize
+
 HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key at the threshold leaves this many rows in the sample, which gives its size within 10%.
 _SAMPLED_ROWS = 100
 
-# Pieces are hashed to tasks, so it takes several pieces per task to load all tasks evenly.
-_PIECES_PER_PARTITION = 4
-
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` with more than about ``spark.forecourt.hotKeyRows`` rows.
 
-    This runs a job that samples the one column, and returns each key with its estimated rows. It
-    returns at most as many keys as there are shuffle partitions: any smaller key holds less than
-    an average partition's share of the rows.
+    This runs a job that samples the one column. It returns at most as many keys as there are
+    shuffle partitions: any smaller key holds less than an average partition's share of the rows.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS / threshold)
     counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    found = heaviest.limit(shuffle_partitions(spark)).collect()
-    return {value: count / fraction for value, count in found}
+    return [value for value, _ in heaviest.limit(shuffle_partitions(spark)).collect()]
 
 
-def is_one_of(key: str, values: Collection) -> Column:
+def is_one_of(key: str, values: Sequence) -> Column:
     """Whether ``key`` is among ``values``, which may include None. Never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
 
 
-def hot_key_pieces(spark: SparkSession) -> int:
-    """Into how many pieces the rows of a hot key are split."""
-    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
-
-
-def salted_join(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str] | None = None,
-    null_safe: bool = False,
+def lookup_join(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", *, null_safe: bool = False
 ) -> DataFrame:
-    """Join many ``rows`` to a table with one row per key, spreading hot keys over all tasks.
+    """Join many ``rows`` to a table with one or a few rows per key, however lopsided they are.
 
-    Rows of a hot key are salted with a hash of ``spread_by`` (by default all their columns), and
-    that key's one partner row is repeated for each salt. Other keys join as usual. The salt is
-    a function of the row, so a task that is run again sends it to the same place. Exact copies
-    share a salt; adaptive execution can split those, as nothing reuses this partitioning.
+    If ``per_key`` is within the session's broadcast limit, it is broadcast. Beyond that, only its
+    rows for the hot keys are: those keys' rows then stay spread over the tasks that read them,
+    exact copies included, and only the other keys are shuffled.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The planner stays free to
-    broadcast ``per_key`` when it is under the session's size limit.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    partner = per_key.withColumnRenamed(key, "_key")
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.withColumnRenamed(key, "_key"), matches, how).drop("_key")
+
+    if _fits_broadcast(per_key):
+        return join(rows, F.broadcast(per_key))
     hot = hot_keys(rows, key)
-    if hot:
-        pieces = hot_key_pieces(rows.sparkSession)
-        salts = F.sequence(F.lit(0), _salt_count("_key", hot, pieces) - 1)
-        partner = partner.withColumn("_salt", F.explode(salts))
-        salt = F.pmod(F.hash(*(spread_by or rows.columns)), _salt_count(key, hot, pieces))
-        matches &= salt == F.col("_salt")
-    return rows.join(partner, matches, how).drop("_key", "_salt")
+    if not hot:
+        return join(rows, per_key)
+    is_hot, partners = is_one_of(key, hot), materialize(per_key)
+    in_place = join(rows.where(is_hot), F.broadcast(partners.where(is_hot)))
+    return join(rows.where(~is_hot), partners).union(in_place)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -84,14 +69,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salt_count(key: str, hot: Mapping, pieces: int) -> Column:
-    """Share ``pieces`` salts among the hot keys by size, so that repeated partners stay few.
-
-    Counts are powers of two, which keeps the lookup to a handful of set tests.
-    """
-    total = sum(hot.values())
-    tiers = defaultdict(list)
-    for value, size in hot.items():
-        tiers[2 ** math.ceil(math.log2(max(pieces * size / total, 1)))].append(value)
-    counts = (F.when(is_one_of(key, values), count) for count, values in tiers.items())
-    return F.coalesce(*counts, F.lit(1))
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The planner's own test against ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import day_of, instant
-from forecourt.operators.frames import null_safe_join, stack
+from forecourt.operators.frames import stack
 from forecourt.plans.arrivals import DayRange, is_pending
 from forecourt.rules import AS_OF
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
 from forecourt.sources.schemas import CHURN_FEATURES
+from forecourt.sources.scratch import materialize
+from forecourt.warehouse.cleaning import drop_orphans
 from forecourt.warehouse.features import features_from_activity, merge_activity, summarize_activity
 
 _KEY = ["customer_id"]
@@ -50,7 +52,7 @@ class FeatureStore:
         arrivals = [interactions.where(is_new), transactions.where(is_new)]
 
         activity = self._absorb(summarize_activity(*arrivals, self._as_of), batch)
-        touched = null_safe_join(dimension, activity, _KEY, "left_semi") if batch else dimension
+        touched = drop_orphans(dimension, activity) if batch else dimension
         self._features.upsert(features_from_activity(touched, activity, self._as_of), batch)
 
         seen = stack(rows.select(day_of("loaded_at").alias("load_day")) for rows in arrivals)
@@ -63,8 +65,10 @@ class FeatureStore:
     def _absorb(self, new: DataFrame, batch: int) -> DataFrame:
         """Add new activity to the stored; returns all the activity of the customers it touches."""
         table = KeyedTable(self._spark, files.join(self._folder, "activity"), new.schema, _KEY)
-        earlier = null_safe_join(table.read(before=batch), new, _KEY, "left_semi")
-        table.upsert(merge_activity(stack([earlier, new])), batch)
+        if batch:
+            new = materialize(new)
+            new = merge_activity(stack([drop_orphans(table.read(before=batch), new), new]))
+        table.upsert(new, batch)
         return table.changed_rows(batch)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.actions import concurrently, persisted
 from forecourt.operators.frames import stack
+from forecourt.session import defaults
 from forecourt.sources import drops, files
 from forecourt.sources.batches import BatchTable
 from forecourt.sources.scratch import materialize
@@ -17,6 +18,9 @@ _ARCHIVE = """
 _QUARANTINE = "file_id bigint, reason string, text string"
 _SIZES = ("record_count", "short_records", "long_records")
 
+# Up to 512 small files share a task, and so a file of the archive; the default allows 32.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def validate_files(dropped: DataFrame, output_dir: str) -> DataFrame:
     """Check every file, and store those that cannot be loaded, with the reason, in a quarantine.
@@ -60,7 +64,8 @@ class FeedStore:
         With ``skip_resent``, a file is not parsed if an earlier batch, or a file with a smaller
         id in this one, had the same content.
         """
-        self.archive.write(drops.with_verdict(dropped), batch)
+        with defaults(dropped.sparkSession, _MANY_FILES_PER_TASK):
+            self.archive.write(drops.with_verdict(dropped), batch)
         checked = self.archive.read([batch])
         accepted = checked.where(F.col("status") == drops.ACCEPTED)
         if skip_resent:

@@ -35,11 +35,10 @@ def output_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def sql_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the star schema, offer it to SQL, store the four reports and return their totals."""
+    """Offer the star schema to SQL by name, store the four reports and return their totals."""
     raw = RawTables(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    reporting.register_views(publish.store_star(_star(raw), folder), raw.campaigns)
-    return reporting.control_totals(reporting.run_reports(spark, folder))
+    reporting.register_views(_star(raw), raw.campaigns)
+    return reporting.control_totals(reporting.run_reports(spark, output_folder(spark, output_dir)))
 
 
 def churn_features_with_shadows(

@@ -10,7 +10,8 @@ from forecourt.identity.shadows import (
     merge_official,
     newest_record,
 )
-from forecourt.operators.frames import empty_frame, null_safe_join, stack
+from forecourt.operators.frames import empty_frame, stack
+from forecourt.operators.skew import lookup_join
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
 from forecourt.sources.schemas import CUSTOMER_360, CUSTOMER_SYNC, CUSTOMERS
@@ -55,10 +56,10 @@ class DimensionStore:
         self._records.upsert(_newer_records(sync, before), batch)
 
         accepted = self._records.changed_rows(batch)
-        replaced = before.join(accepted, "customer_id", "left_semi")
+        replaced = lookup_join(before, accepted, "customer_id", "left_semi")
         emails = stack([accepted, replaced]).select("email").distinct()
         after = self._records.read(before=batch + 1)
-        rivals = null_safe_join(after, emails, ["email"], "left_semi")
+        rivals = lookup_join(after, emails, "email", "left_semi", null_safe=True)
         self._dimension.upsert(self._survivors(rivals), batch, remove=emails)
 
     def dimension(self) -> DataFrame:

@@ -7,7 +7,7 @@ from forecourt.functions import events
 from forecourt.functions.contacts import phone_digits
 from forecourt.functions.times import elapsed_days
 from forecourt.operators.frames import stack
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import PHONE_DIGITS
 from forecourt.warehouse.campaigns import has_period, running_periods
 
@@ -83,7 +83,7 @@ def early_events(
         ]
     )
     return (
-        salted_join(moments, registered, "customer_id")
+        lookup_join(moments, registered, "customer_id")
         .where(F.col("event_at") < F.col("registered_at"))
         .groupBy("customer_id", "registered_at")
         .agg(

@@ -10,7 +10,7 @@ from forecourt.functions import events
 from forecourt.functions.columns import money_total, zero_if_null
 from forecourt.functions.times import days, instant, month_of
 from forecourt.operators.frames import null_safe_join, stack
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import AS_OF, INACTIVE_DAYS
 from forecourt.warehouse.cleaning import distinct_ids, registrations, with_known_flag
 from forecourt.warehouse.features import interaction_totals
@@ -51,11 +51,9 @@ def warn_of_orphans(summary: Row) -> None:
         )
 
 
-def dropped_facts(profiles: DataFrame, facts: DataFrame, event_date: str) -> DataFrame:
+def dropped_facts(profiles: DataFrame, facts: DataFrame) -> DataFrame:
     """The whole rows that cleaning discards, with the ``reason``. Takes ``surviving_profiles``."""
-    marked = salted_join(
-        facts, profiles, "customer_id", "left", spread_by=[event_date], null_safe=True
-    )
+    marked = lookup_join(facts, profiles, "customer_id", "left", null_safe=True)
     reason = (
         F.when(F.col("customer_id").isNull(), "missing_id")
         .when(F.col("profiles").isNotNull(), "dropped_duplicate")

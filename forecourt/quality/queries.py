@@ -1,10 +1,13 @@
 """Data quality reports, each computed from a folder of raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack, stack_each
-from forecourt.quality import anomalies, dealers, estimates, losses, profiling
+from forecourt.quality import anomalies, dealers, estimates, losses, profiling, repairs
 from forecourt.sources.schemas import EVENT_DATES
 from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
@@ -54,7 +57,7 @@ def dropped_fact_quarantine(
     profiles = materialize(losses.surviving_profiles(raw.customers))
 
     def quarantine(name: str, facts: DataFrame) -> DataFrame:
-        dropped = losses.dropped_facts(profiles, facts, EVENT_DATES[name])
+        dropped = losses.dropped_facts(profiles, facts)
         stored = write_parquet(dropped, table_path(folder, f"dropped_{name}"), ["reason"])
         return stored.select(
             F.lit(name).alias("table_name"),
@@ -65,7 +68,7 @@ def dropped_fact_quarantine(
             "reason",
         )
 
-    return stack(quarantine(name, facts) for name, facts in raw.facts().items())
+    return stack(concurrently(spark, *(partial(quarantine, *fact) for fact in raw.facts().items())))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +112,23 @@ def dealer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.clock_skew(raw.transactions, raw.dealer_logs)
 
 
+def deduplicated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction once, in the version that arrived last."""
+    return repairs.latest_versions(RawTables(spark, data_dir).transactions, "transaction_id")
+
+
+def repairable_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned ids that are a known customer's id in another case or with outer spaces."""
+    raw = RawTables(spark, data_dir)
+    return stack_each(raw.facts(), partial(repairs.repairable_ids, raw.customers))
+
+
+def unannounced_test_drives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test drives that the webhook feed missed, and that therefore got no follow-up request."""
+    raw = RawTables(spark, data_dir)
+    return repairs.unannounced_drives(raw.transactions, raw.webhook_deliveries)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every fact column, per load month and overall."""
     return stack_each(RawTables(spark, data_dir).facts(), estimates.column_cardinality)

@@ -1,29 +1,34 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""Session settings. The library runs on any session; the command line uses this one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_STARTUP_SETTINGS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Streams remember every key they have seen, so their state belongs on disk, not on the heap.
-_DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the default cache holds, and streams reuse them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def get_session(name: str = "forecourt", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and spark-submit's options win over the defaults."""
+    """Start or join a session. Master, memory and partitions are left to spark-submit."""
     builder = SparkSession.builder.appName(name)
-    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

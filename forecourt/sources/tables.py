@@ -1,10 +1,11 @@
 """Whole tables in a folder, each stored as ``<name>.parquet`` or ``<name>.csv``."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.actions import concurrently
 from forecourt.sources import csv, files
 from forecourt.sources.schemas import InputError, conform
 
@@ -73,6 +74,11 @@ class RawTables:
         """The dealers' own record of transactions."""
         return self._read("dealer_logs")
 
+    @cached_property
+    def webhook_deliveries(self) -> DataFrame:
+        """The CRM's event feed, one row per delivery."""
+        return self._read("crm_webhooks")
+
     @cached_property
     def csv_drops(self) -> DataFrame:
         """The archive of the branches' nightly files, one row per file."""
@@ -89,11 +95,12 @@ class RawTables:
 
     def extracts(self) -> dict[str, DataFrame]:
         """The batch's inputs by their short names. Campaigns are left out if there is no file."""
-        tables = {"customers": self.customers, **self.facts()}
+        names = ["customers", "interactions", "transactions"]
         paths = (table_path(self._folder, "raw_campaigns", kind) for kind in self._formats)
         if any(files.exists(self._spark, path) for path in paths):
-            tables["campaigns"] = self.campaigns
-        return tables
+            names.append("campaigns")
+        tables = concurrently(self._spark, *(partial(getattr, self, name) for name in names))
+        return dict(zip(names, tables))
 
     def _read(self, table: str) -> DataFrame:
         path = find_table(self._spark, self._folder, table, self._formats)

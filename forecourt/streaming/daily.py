@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions import events
 from forecourt.functions.times import day_of, minutes
 from forecourt.operators.frames import stack
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
 from forecourt.sources.scratch import materialize
@@ -58,9 +58,9 @@ class CampaignResponse:
         )
 
         def store_batch(rows: DataFrame, batch: int) -> None:
+            kept = lookup_join(rows, known, "customer_id", "left_semi", null_safe=True)
             counts = (
-                salted_join(rows, known, "customer_id", "left_semi", null_safe=True)
-                .join(periods, "campaign_id")
+                lookup_join(kept, periods, "campaign_id")
                 .where(events.in_campaign_period())
                 .groupBy("channel", day_of("interaction_date").alias("event_day"))
                 .agg(
@@ -98,7 +98,7 @@ class QualityMonitor:
 
         def store_batch(rows: DataFrame, batch: int) -> None:
             counts = (
-                salted_join(rows, known, "customer_id", "left", null_safe=True)
+                lookup_join(rows, known, "customer_id", "left", null_safe=True)
                 .groupBy(day_of("loaded_at").alias("load_day"))
                 .agg(
                     F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.times import elapsed_seconds, minutes
 from forecourt.operators.actions import persisted
 from forecourt.operators.intervals import near_time_span
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import FOLLOW_UP_MINUTES, TEST_DRIVE
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
@@ -56,7 +56,7 @@ class FollowUpOutbox:
 
         def store_batch(rows: DataFrame, batch: int) -> None:
             with persisted(rows):
-                self.table.write(salted_join(rows, addresses, "customer_id", "left"), batch)
+                self.table.write(lookup_join(rows, addresses, "customer_id", "left"), batch)
 
         return [start_stream(requests, self.table, store_batch, every)]
 
@@ -109,7 +109,7 @@ def deadline_verdicts(drives: DataFrame, emails: DataFrame) -> DataFrame:
     """Match each drive with the earliest of its emails sent from the drive to the deadline."""
     drive = F.col("test_drive_at")
     in_time = (
-        salted_join(emails, drives, "transaction_id")
+        lookup_join(emails, drives, "transaction_id")
         .where(F.col("sent_at").between(drive, drive + minutes(FOLLOW_UP_MINUTES)))
         .groupBy("transaction_id")
         .agg(F.min("sent_at").alias("emailed_at"))

@@ -1,20 +1,26 @@
 """Loading a feed's CSV files continuously as they land in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
 
 from forecourt.plans.file_ingest import FeedStore
-from forecourt.streaming.runner import start_stream
+from forecourt.session import defaults
+from forecourt.sources.drops import watch_landing
+from forecourt.streaming.runner import DRAIN, Pace, await_all, start_stream
 
+# Spark would look up a backlog of small files with one task per file.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
-class LandedFiles:
-    """A feed's typed table, to which every landed file is appended exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str):
-        self._store = FeedStore(spark, folder, feed)
-        self.table = self._store.rows
-        self.quarantine = self._store.quarantine
+def load_landed_files(
+    spark: SparkSession, landing: str, feed: str, output_dir: str, pace: Pace = DRAIN
+) -> FeedStore:
+    """Append every file of ``<landing>/<feed>`` to the feed's typed table, exactly once.
 
-    def start(self, landed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start the stream over the files of ``drops.watch_landing``."""
-        return [start_stream(landed, self.table, self._store.load_batch, every)]
+    Rejected files and records with surplus fields go to the store's quarantine. Called again with
+    the same ``output_dir``, also after a stop, this resumes with the files that are not loaded.
+    """
+    store = FeedStore(spark, output_dir, feed)
+    with defaults(spark, _LISTING):
+        landed = watch_landing(spark, landing, feed, pace.max_files)
+        await_all([start_stream(landed, store.rows, store.load_batch, pace.every)])
+    return store

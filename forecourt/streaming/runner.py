@@ -6,9 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.session import defaults
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
 
+_STREAM_SETTINGS = {
+    # These streams remember every key they have seen, so state belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,13 +53,10 @@ def start_stream(
             store_batch(rows, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store_once)
-        .option("checkpointLocation", files.join(table.path, "_checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_once).trigger(**trigger)
+    # A stream copies the session's settings as it starts.
+    with defaults(stream.sparkSession, _STREAM_SETTINGS):
+        return writer.start(checkpointLocation=files.join(table.path, "_checkpoint"))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

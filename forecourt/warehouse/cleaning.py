@@ -1,7 +1,5 @@
 """From raw extracts to the customer dimension and the two fact tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from forecourt.functions.columns import named, nulls_last
 from forecourt.functions.contacts import normalize_email, normalize_phone
 from forecourt.functions.events import is_purchase
 from forecourt.operators.frames import null_safe_join
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 
 # The earliest registration survives. The other columns only make ties come out the same each run.
 _SURVIVOR_ORDER = ("created_at", "customer_id", "phone", "birth_date", "state", "segment")
@@ -82,12 +80,9 @@ def with_known_flag(summaries: DataFrame, customers: DataFrame) -> DataFrame:
     return null_safe_join(summaries, known, ["customer_id"], "left").fillna({"is_known": False})
 
 
-def drop_orphans(
-    facts: DataFrame, dimension: DataFrame, spread_by: Sequence[str] | None = None
-) -> DataFrame:
+def drop_orphans(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The facts whose id is in the dimension, null matching null. No row is multiplied."""
-    ids = distinct_ids(dimension)
-    return salted_join(facts, ids, "customer_id", "left_semi", spread_by=spread_by, null_safe=True)
+    return lookup_join(facts, distinct_ids(dimension), "customer_id", "left_semi", null_safe=True)
 
 
 def valid_duration() -> Column:
@@ -98,13 +93,12 @@ def valid_duration() -> Column:
 
 def clean_interactions(interactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """The interaction fact: events of the dimension's customers, without impossible durations."""
-    kept = drop_orphans(interactions, dimension, spread_by=["interaction_date"])
-    return kept.withColumn("duration_seconds", valid_duration())
+    return drop_orphans(interactions, dimension).withColumn("duration_seconds", valid_duration())
 
 
 def clean_transactions(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """The transaction fact: those of the dimension's customers, with free purchases flagged."""
-    kept = drop_orphans(transactions, dimension, spread_by=["transaction_date"])
+    kept = drop_orphans(transactions, dimension)
     is_free = is_purchase() & (F.col("amount") == 0)
     return kept.withColumn("amount_flag", F.coalesce(is_free, F.lit(False)))
 

@@ -12,7 +12,7 @@ from forecourt.functions import events
 from forecourt.functions.columns import MONEY_TOTAL, zero_if_null
 from forecourt.functions.times import days, elapsed_days, instant
 from forecourt.operators.frames import null_safe_join
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import AS_OF, FIRST_SERVICE_DAYS, INACTIVE_DAYS, TOP_RANK
 from forecourt.warehouse.cleaning import drop_orphans, of_customers
 
@@ -35,7 +35,7 @@ def first_transaction_after(
     """
     candidates = transactions.where(kind).select("customer_id", "transaction_date")
     return (
-        salted_join(candidates, starts, "customer_id")
+        lookup_join(candidates, starts, "customer_id")
         .where(F.col("transaction_date") > F.col(start))
         .groupBy(*starts.columns)
         .agg(F.min("transaction_date").alias(name))
@@ -71,8 +71,7 @@ def channel_response(
         F.count("*").alias("listings")
     )
     responses = (
-        drop_orphans(contacts, dimension)
-        .join(periods, "campaign_id")
+        lookup_join(drop_orphans(contacts, dimension), periods, "campaign_id")
         .where(events.in_campaign_period())
         .groupBy("channel")
         .agg(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.actions import concurrently
 from forecourt.rules import AS_OF
 from forecourt.sources import csv
 from forecourt.sources.schemas import conform
@@ -31,12 +32,13 @@ def build_star(
 ) -> Star:
     """The star around a dimension. All four tables read it, so pass one that is stored."""
     flags = [name for name in dimension.columns if name == "is_shadow"]
-    return Star(
-        dimension,
-        cleaning.clean_interactions(interactions, dimension),
-        cleaning.clean_transactions(transactions, dimension),
-        features.churn_features(dimension, interactions, transactions, as_of, keep=flags),
+    derived = concurrently(
+        dimension.sparkSession,
+        lambda: cleaning.clean_interactions(interactions, dimension),
+        lambda: cleaning.clean_transactions(transactions, dimension),
+        lambda: features.churn_features(dimension, interactions, transactions, as_of, keep=flags),
     )
+    return Star(dimension, *derived)
 
 
 def read_star(spark: SparkSession, folder: str, formats: Sequence[str] = FORMATS) -> Star:

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "forecourt tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

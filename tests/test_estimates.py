@@ -119,7 +119,7 @@ def test_overlap_of_audiences_larger_than_their_sketches(spark):
     contacts = stack(
         spark.range(*span).selectExpr(f"'{name}' AS campaign_id", "id AS customer_id")
         for name, span in spans.items()
-    ).selectExpr("*", "localtimestamp() AS interaction_date")
+    )
     campaigns = contacts.select("campaign_id").distinct()
     found = audiences.audience_overlap(contacts, contacts, campaigns)
     for first, second, combined, shared in found.collect():

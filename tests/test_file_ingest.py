@@ -8,8 +8,8 @@ import pytest
 from forecourt.plans.file_ingest import FeedStore, validate_files
 from forecourt.sources import drops
 from forecourt.sources.schemas import CSV_DROPS
-from forecourt.streaming.landing import LandedFiles
-from forecourt.streaming.runner import await_all
+from forecourt.streaming.landing import load_landed_files
+from forecourt.streaming.runner import Pace
 from tests import csv_model
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -77,11 +77,11 @@ def test_a_folder_is_loaded_in_several_runs(spark, tmp_path, files, feed, skip_r
 def test_a_stream_loads_each_file_once_and_sets_bad_ones_aside(spark, tmp_path, files):
     feed = "transactions"
     for arrivals in (files[:60], files[60:], []):
-        job = LandedFiles(spark, str(tmp_path), feed)
-        await_all(job.start(drops.watch_landing(spark, land(tmp_path, arrivals), feed, 15)))
-    assert len(job.table.batches()) >= 3
-    assert_rows(job.table.read(), csv_model.typed_rows(files, feed))
+        landing = land(tmp_path, arrivals)
+        store = load_landed_files(spark, landing, feed, str(tmp_path), Pace(max_files=15))
+    assert len(store.rows.batches()) >= 3
+    assert_rows(store.rows.read(), csv_model.typed_rows(files, feed))
 
-    quarantined = rows_of(job.quarantine.read().where("file_id < 100"))
+    quarantined = rows_of(store.quarantine.read().where("file_id < 100"))
     assert {row[0] for row in quarantined} == {1, 3, 4}
     assert quarantined[1, "surplus fields", ",,,,,"] == 1

@@ -13,7 +13,7 @@ from forecourt.operators.actions import concurrently
 from forecourt.operators.components import connected_components
 from forecourt.operators.intervals import merge_intervals
 from forecourt.operators.sequences import with_history
-from forecourt.operators.skew import hot_keys, salted_join
+from forecourt.operators.skew import hot_keys, lookup_join
 from tests.helpers import assert_rows, frame, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -48,7 +48,7 @@ def test_hot_keys_include_null(events):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_salting_changes_no_join(events, partners, null_safe):
+def test_isolating_hot_keys_changes_no_join(events, partners, null_safe):
     known = {key: partner for key, partner in PARTNERS.items() if null_safe or key is not None}
     expected = {
         "inner": [(*event, known[event[0]]) for event in EVENTS if event[0] in known],
@@ -57,11 +57,13 @@ def test_salting_changes_no_join(events, partners, null_safe):
         "left_anti": [event for event in EVENTS if event[0] not in known],
     }
     for how, rows in expected.items():
-        assert_rows(salted_join(events, partners, "key", how, null_safe=null_safe), rows)
+        assert_rows(lookup_join(events, partners, "key", how, null_safe=null_safe), rows)
 
 
-def test_salting_spreads_a_hot_key(events, partners):
-    assert largest_task_share(salted_join(events.where("key = 'hot'"), partners, "key")) < 0.4
+def test_a_hot_key_stays_spread_even_if_its_rows_are_identical(events, partners):
+    busy = events.where("key = 'hot'")
+    for rows in (busy, busy.select("key")):
+        assert largest_task_share(lookup_join(rows, partners, "key")) < 0.4
 
 
 @pytest.mark.parametrize("restricted", [False, True])

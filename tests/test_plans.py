@@ -62,9 +62,9 @@ def test_the_ranking_is_cut_before_states_are_shuffled(spark, sample_dir, explai
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_filters_and_pruning_pass_through_a_salted_clean_table(spark, sample_dir, explain):
+def test_filters_and_pruning_pass_through_the_hot_key_split(spark, sample_dir, explain):
     clean = QUERIES["clean_interactions"](spark, sample_dir)
     plan = explain(clean.where(F.col("channel") == "sms").select("outcome"), "formatted")
-    assert "_salt" in plan
-    assert "EqualTo(channel,sms)" in plan
+    assert "C000000042" in plan
+    assert plan.count("EqualTo(channel,sms)") == 2
     assert "notes" not in plan

@@ -2,9 +2,7 @@
 
 import json
 import logging
-from datetime import timedelta
 from decimal import Decimal
-from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -38,6 +36,7 @@ STORED_AS = {
     "stream_engagement_features": "engagement_features",
     "stream_campaign_response": "campaign_response",
     "stream_quality_monitor": "daily_quality",
+    "stream_contact_sessions": "contact_sessions",
 }
 
 
@@ -67,41 +66,6 @@ def test_stops_and_batch_boundaries_change_nothing(spark, tmp_path, name):
     assert_same_table(result, run_sql(data, specification(name)))
 
 
-def sessions_of(interactions):
-    order = itemgetter("customer_id", "interaction_date")
-    dated = sorted((row for row in interactions if None not in order(row)), key=order)
-    sessions = []
-    for _, history in groupby(dated, itemgetter("customer_id")):
-        previous = None
-        for row in history:
-            if previous is None or row["interaction_date"] - previous > timedelta(minutes=30):
-                sessions.append([])
-            sessions[-1].append(row)
-            previous = row["interaction_date"]
-    return [
-        (
-            *order(rows[0]),
-            rows[-1]["interaction_date"],
-            len(rows),
-            len({row["channel"] for row in rows} - {None}),
-            any(row["outcome"] == "interested" for row in rows),
-        )
-        for rows in sessions
-    ]
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_sessions_survive_stops_and_late_rows(spark, tmp_path):
-    query, tables = queries.stream_contact_sessions, datasets.awkward_tables(seed=2)
-    result, _ = run_with_stops(spark, tmp_path, query, "contact_sessions", tables)
-    assert_rows(result, sessions_of(tables["raw_interactions"]))
-
-
-def test_sessions_of_realistic_interactions(spark, sample_dir):
-    interactions = datasets.read_tables(sample_dir)["raw_interactions"]
-    assert_rows(queries.stream_contact_sessions(spark, sample_dir), sessions_of(interactions))
-
-
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
     def arrive(*contacts):
         rows = [(None, "c1", at(f"2024-01-01 {clock}"), channel) for clock, channel in contacts]
