@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics.campaigns import dated_contacts
 from forecourt.functions.sketches import distinct_sketch, set_sketch
 from forecourt.functions.times import month_of
-from forecourt.operators.skew import shuffle_partitions
+from forecourt.operators.skew import lookup_join, shuffle_partitions
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import drop_orphans
 
