@@ -1,5 +1,7 @@
 """Customer analyses, each computed from a folder of raw tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from forecourt.analytics import (
     timeline,
     workshop,
 )
+from forecourt.functions.times import month_start
 from forecourt.rules import AS_OF
 from forecourt.sources.csv import write_csv
 from forecourt.sources.scratch import output_folder
@@ -19,36 +22,37 @@ from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse.cleaning import build_dimension, registrations
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The share of each month's new customers that is in contact in each later month."""
     raw = RawTables(spark, data_dir)
-    return retention.cohort_retention(registrations(raw.customers), raw.interactions)
+    return retention.cohort_retention(registrations(raw.customers), raw.interactions, as_of)
 
 
-def inactivity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_spells(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every silence of more than 180 days, and the contact that ended it."""
     raw = RawTables(spark, data_dir)
-    return retention.inactivity_spells(registrations(raw.customers), raw.interactions)
+    return retention.inactivity_spells(registrations(raw.customers), raw.interactions, as_of)
 
 
-def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_customers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Seen, active and inactive customers on each day of the year up to the as-of time."""
     raw = RawTables(spark, data_dir)
-    last_day = AS_OF.date()
-    first_day = last_day.replace(year=last_day.year - 1)
+    first_day, last_day = month_start(as_of, months_back=12).date(), as_of.date()
     dimension = registrations(raw.customers)
     return retention.rolling_activity(dimension, raw.interactions, first_day, last_day)
 
 
 def winback_audience(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Inactive past buyers, exported as one CSV table per contact channel, most valuable first."""
     raw = RawTables(spark, data_dir)
     folder = output_folder(spark, output_dir)
     dimension = build_dimension(raw.customers)
     audience = write_parquet(
-        retention.winback_audience(dimension, raw.interactions, raw.transactions),
+        retention.winback_audience(dimension, raw.interactions, raw.transactions, as_of),
         table_path(folder, "winback_audience"),
     )
     for channel in retention.CONTACT_CHANNELS:
@@ -57,22 +61,22 @@ def winback_audience(
     return audience
 
 
-def service_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_cadence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How steadily each customer comes for service, and who is overdue by their own rhythm."""
     raw = RawTables(spark, data_dir)
-    return workshop.service_cadence(registrations(raw.customers), raw.transactions)
+    return workshop.service_cadence(registrations(raw.customers), raw.transactions, as_of)
 
 
-def service_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_return_curve(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per segment, how soon buyers come back for a first service."""
     raw = RawTables(spark, data_dir)
-    return workshop.service_return_curve(build_dimension(raw.customers), raw.transactions)
+    return workshop.service_return_curve(build_dimension(raw.customers), raw.transactions, as_of)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every buyer graded from 1 to 5 on recency, frequency and monetary value."""
     raw = RawTables(spark, data_dir)
-    return sales.rfm_scores(registrations(raw.customers), raw.transactions)
+    return sales.rfm_scores(registrations(raw.customers), raw.transactions, as_of)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def _update_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the churn features as of past midnights, leaving other snapshots alone."""
-    churn_feature_snapshots(spark, args.data, args.output, args.instants)
+    churn_feature_snapshots(spark, args.data, args.output, args.instants, args.as_of)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,7 +123,8 @@ def _score_churn(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any query or stream over a folder of raw tables and print its first rows."""
     query = catalog.queries()[args.query]
-    offered = {"output_dir": args.output, "pace": Pace(args.every, args.max_files)}
+    pace = Pace(args.every, args.max_files)
+    offered = {"output_dir": args.output, "as_of": args.as_of, "pace": pace}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     result = query(spark, args.data, **taken)
     if args.output and "output_dir" not in taken:
@@ -144,11 +145,11 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "sql": (_sql, "data star statement --rows"),
     "load-facts": (_load_facts, "data output first_day last_day"),
     "update-features": (_update_features, "data output first_day last_day --as-of"),
-    "snapshots": (_snapshots, "data output instants"),
+    "snapshots": (_snapshots, "data output instants --as-of"),
     "ingest": (_ingest, "landing feed output --skip-resent"),
     "watch": (_watch, "landing feed output --every --max-files"),
     "score-churn": (_score_churn, "star model output"),
-    "run": (_run, "query data --output --every --max-files --rows"),
+    "run": (_run, "query data --as-of --output --every --max-files --rows"),
 }
 
 

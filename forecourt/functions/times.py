@@ -15,6 +15,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def month_start(moment: datetime, months_back: int = 0) -> datetime:
+    """The first instant of a time's month, or of a month before it."""
+    year, month = divmod(moment.year * 12 + moment.month - 1 - months_back, 12)
+    return datetime(year, month + 1, 1)
+
+
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.make_dt_interval(F.lit(count))

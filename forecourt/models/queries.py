@@ -1,10 +1,15 @@
-"""The models, each trained and applied on a folder of raw tables."""
+"""The models, each trained and applied on a folder of raw tables.
+
+Forecasts are made some months before the as-of time, so that what followed can stand beside them.
+"""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.times import month_start
 from forecourt.models import churn, drift, evaluation, forecasts, leads, propensity, segmentation
 from forecourt.operators.actions import concurrently
 from forecourt.rules import ACTIVE_DAYS, AS_OF
@@ -17,16 +22,14 @@ from forecourt.warehouse.snapshots import feature_snapshots
 
 log = logging.getLogger(__name__)
 
-# Forecasts are made a year and half a year before the as-of time, so that they can be checked.
-YEAR_BACK = datetime(2023, 6, 1)
-HALF_YEAR_BACK = datetime(2023, 12, 1)
-
 
-def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Train and store the churn model, score every customer with it and report held-out quality."""
     raw = RawTables(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    customers, model_path = _customer_features(raw), files.join(folder, "churn_model")
+    customers, model_path = _customer_features(raw, as_of), files.join(folder, "churn_model")
     churn.train_churn_model(customers, raw.churn_labels, model_path)
     scores = churn.score_churn(customers, model_path).join(raw.churn_labels, "customer_id", "left")
     scores = write_parquet(scores, table_path(folder, "churn_scores"))
@@ -35,19 +38,19 @@ def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return scores
 
 
-def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_coefficients(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How strongly, and in which direction, each feature is tied to churn."""
     raw = RawTables(spark, data_dir)
-    return churn.churn_coefficients(_customer_features(raw), raw.churn_labels)
+    return churn.churn_coefficients(_customer_features(raw, as_of), raw.churn_labels)
 
 
 def churn_model_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Learn 180 days of silence from one snapshot, score a later one and report the quality."""
     folder = output_folder(spark, output_dir)
-    snapshots = _snapshots(RawTables(spark, data_dir), YEAR_BACK, HALF_YEAR_BACK)
-    risks = churn.backtest(snapshots, YEAR_BACK, HALF_YEAR_BACK)
+    instants = month_start(as_of, months_back=12), month_start(as_of, months_back=6)
+    risks = churn.backtest(_snapshots(RawTables(spark, data_dir), instants, as_of), *instants)
     risks = write_parquet(risks, table_path(folder, "backtest_risks"))
     scored = (risks, "risk", "went_inactive")
     concurrently(
@@ -58,54 +61,62 @@ def churn_model_backtest(
     return risks
 
 
-def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_feature_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How far each churn feature's distribution has moved in half a year."""
-    snapshots = _snapshots(RawTables(spark, data_dir), HALF_YEAR_BACK, AS_OF)
-    return drift.feature_drift(snapshots, HALF_YEAR_BACK, AS_OF)
+    instants = month_start(as_of, months_back=6), month_start(as_of)
+    return drift.feature_drift(_snapshots(RawTables(spark, data_dir), instants, as_of), *instants)
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Five behavioural clusters by recency, activity, purchases and revenue."""
-    return segmentation.behaviour_clusters(_customer_features(RawTables(spark, data_dir)))
+    return segmentation.behaviour_clusters(_customer_features(RawTables(spark, data_dir), as_of))
 
 
-def campaign_response_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_response_propensity(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each customer's chance of answering with interest on each channel.
 
     The last 90 days before the as-of time are kept out of training, to check it against.
     """
     raw = RawTables(spark, data_dir)
-    cutoff = AS_OF - timedelta(days=ACTIVE_DAYS)
+    cutoff = as_of - timedelta(days=ACTIVE_DAYS)
     return propensity.response_propensity(registrations(raw.customers), raw.interactions, cutoff)
 
 
-def hot_lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_lead_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last half year's test drives, scored by their chance of ending in a purchase."""
     raw = RawTables(spark, data_dir)
-    return leads.lead_scores(_segments(raw), raw.interactions, raw.transactions, HALF_YEAR_BACK)
+    score_from = month_start(as_of, months_back=6)
+    return leads.lead_scores(_segments(raw), raw.interactions, raw.transactions, score_from)
 
 
-def next_service_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_service_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The predicted days from each regular customer's last service to their next."""
     raw = RawTables(spark, data_dir)
-    dimension = registrations(raw.customers)
-    return forecasts.next_service_forecast(dimension, raw.transactions, YEAR_BACK)
+    cutoff = month_start(as_of, months_back=12)
+    return forecasts.next_service_forecast(registrations(raw.customers), raw.transactions, cutoff)
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each customer's expected revenue over a year, beside the actual."""
     raw = RawTables(spark, data_dir)
-    return forecasts.value_forecast(_segments(raw), raw.interactions, raw.transactions, YEAR_BACK)
+    cutoff = month_start(as_of, months_back=12)
+    return forecasts.value_forecast(_segments(raw), raw.interactions, raw.transactions, cutoff)
 
 
-def _customer_features(raw: RawTables) -> DataFrame:
-    features = churn_features(registrations(raw.customers), raw.interactions, raw.transactions)
+def _customer_features(raw: RawTables, as_of: datetime) -> DataFrame:
+    dimension = registrations(raw.customers)
+    features = churn_features(dimension, raw.interactions, raw.transactions, as_of)
     return materialize(churn.one_row_per_customer(features))
 
 
-def _snapshots(raw: RawTables, *instants: datetime) -> DataFrame:
+def _snapshots(raw: RawTables, instants: Sequence[datetime], as_of: datetime) -> DataFrame:
     dimension = registrations(raw.customers)
-    return materialize(feature_snapshots(dimension, raw.interactions, raw.transactions, instants))
+    snapshots = feature_snapshots(dimension, raw.interactions, raw.transactions, instants, as_of)
+    return materialize(snapshots)
 
 
 def _segments(raw: RawTables) -> DataFrame:

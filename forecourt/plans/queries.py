@@ -9,45 +9,55 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.times import month_start
 from forecourt.identity.shadows import placeholders, with_shadows
 from forecourt.plans import audit, file_ingest, publish, reporting
 from forecourt.plans.arrivals import day_ranges
 from forecourt.plans.fact_load import FactStore
 from forecourt.plans.feature_store import FeatureStore, store_snapshots
 from forecourt.plans.synchronisation import DimensionStore, ProfileStore
+from forecourt.rules import AS_OF
 from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.tables import RawTables, table_path
 from forecourt.warehouse.cleaning import build_dimension, registrations
-from forecourt.warehouse.snapshots import feature_snapshots, month_starts
+from forecourt.warehouse.snapshots import feature_snapshots
 from forecourt.warehouse.star import Star, build_star
 
 
-def parquet_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parquet_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Publish the star schema as Parquet, facts by month, and return the manifest."""
-    return publish.publish(_star(RawTables(spark, data_dir)), output_folder(spark, output_dir))
+    star = _star(RawTables(spark, data_dir), as_of)
+    return publish.publish(star, output_folder(spark, output_dir))
 
 
-def output_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def output_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Store the star schema, audit what was stored, and return the six verdicts."""
     folder = output_folder(spark, output_dir)
-    publish.store_star(_star(RawTables(spark, data_dir)), folder)
-    return audit.run_audit(spark, folder)
+    publish.store_star(_star(RawTables(spark, data_dir), as_of), folder)
+    return audit.run_audit(spark, folder, as_of)
 
 
-def sql_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sql_reports_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Offer the star schema to SQL by name, store the four reports and return their totals."""
     raw = RawTables(spark, data_dir)
-    reporting.register_views(_star(raw), raw.campaigns)
-    return reporting.control_totals(reporting.run_reports(spark, output_folder(spark, output_dir)))
+    reporting.register_views(_star(raw, as_of), raw.campaigns)
+    stored = reporting.run_reports(spark, output_folder(spark, output_dir), as_of)
+    return reporting.control_totals(stored)
 
 
 def churn_features_with_shadows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store a star schema that keeps the events of unknown ids, and return its features."""
     raw = RawTables(spark, data_dir)
     dimension = with_shadows(build_dimension(raw.customers), raw.customers, raw.interactions)
-    star = build_star(materialize(dimension), raw.interactions, raw.transactions)
+    star = build_star(materialize(dimension), raw.interactions, raw.transactions, as_of)
     return publish.store_star(star, output_folder(spark, output_dir)).churn_features
 
 
@@ -64,11 +74,15 @@ def daily_fact_load(
 
 
 def churn_features_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Build the churn features up from batches of whole load days, and return the last state."""
     raw = RawTables(spark, data_dir)
-    store = FeatureStore(spark, output_folder(spark, output_dir))
+    store = FeatureStore(spark, output_folder(spark, output_dir), as_of)
     dimension = materialize(registrations(raw.customers))
     for load_days in day_ranges(raw.facts().values(), "loaded_at", batches):
         store.update(dimension, raw.interactions, raw.transactions, load_days)
@@ -80,6 +94,7 @@ def churn_feature_snapshots(
     data_dir: str,
     output_dir: str | None = None,
     instants: Sequence[datetime] = (),
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Backfill the churn features for past midnights, with the silence that followed each.
 
@@ -87,8 +102,8 @@ def churn_feature_snapshots(
     """
     raw = RawTables(spark, data_dir)
     dimension = registrations(raw.customers)
-    instants = instants or month_starts()
-    snapshots = feature_snapshots(dimension, raw.interactions, raw.transactions, instants)
+    instants = instants or [month_start(as_of, months_back) for months_back in range(13)]
+    snapshots = feature_snapshots(dimension, raw.interactions, raw.transactions, instants, as_of)
     path = table_path(output_folder(spark, output_dir), "churn_feature_snapshots")
     return store_snapshots(snapshots, path)
 
@@ -122,6 +137,6 @@ def csv_drop_validation(
     return file_ingest.validate_files(dropped, output_folder(spark, output_dir))
 
 
-def _star(raw: RawTables) -> Star:
+def _star(raw: RawTables, as_of: datetime) -> Star:
     dimension = materialize(build_dimension(raw.customers))
-    return build_star(dimension, raw.interactions, raw.transactions)
+    return build_star(dimension, raw.interactions, raw.transactions, as_of)

@@ -1,5 +1,6 @@
 """Data quality reports, each computed from a folder of raw tables."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack, stack_each
 from forecourt.quality import anomalies, dealers, estimates, losses, profiling, repairs
+from forecourt.rules import AS_OF
 from forecourt.sources.schemas import EVENT_DATES
 from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
@@ -77,10 +79,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.revenue_trace(raw.customers, raw.transactions)
 
 
-def survivorship_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def survivorship_bias_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """How kept customers, dropped duplicates and unknown ids differ in behaviour."""
     raw = RawTables(spark, data_dir)
-    return losses.survivorship_bias(raw.customers, raw.interactions, raw.transactions)
+    return losses.survivorship_bias(raw.customers, raw.interactions, raw.transactions, as_of)
 
 
 def campaign_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,7 @@ def _locate(lines: DataFrame) -> DataFrame:
     ends_in_next_block = F.struct(F.col("next_block").alias("block"), F.lit(0).alias("number"))
     ending = F.when(number == F.count_if(ends_record).over(block), ends_in_next_block)
     return (
-        lines.repartition("file", "block")
-        # One row per block: no more than the list of tasks that Spark keeps anyway.
-        .join(F.broadcast(_blocks(lines)), ["file", "block"])
+        lines.join(_blocks(lines), ["file", "block"])
         .withColumn("starts_inside", toggled % 2 == 1)
         .withColumn("ends_inside", F.col("starts_inside") != (F.col("toggles") == 1))
         .withColumn("ending", ending.otherwise(F.struct("block", number.alias("number"))))

@@ -5,8 +5,11 @@ A function drains what has arrived and returns its stored table. Called again wi
 keeps running instead.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.rules import AS_OF
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.tables import RawTables
 from forecourt.streaming.daily import CampaignResponse, QualityMonitor
@@ -62,10 +65,14 @@ def stream_shadow_profiles(
 
 
 def stream_engagement_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = DRAIN,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Each customer's recency, 90-day activity and campaign response, kept current."""
-    job = EngagementFeatures(spark, output_folder(spark, output_dir))
+    job = EngagementFeatures(spark, output_folder(spark, output_dir), as_of)
     interactions = watch_table(spark, data_dir, "raw_interactions", pace.max_files)
     dimension = registrations(RawTables(spark, data_dir).customers)
     await_all(job.start(interactions, dimension, pace.every))

@@ -44,6 +44,9 @@ def start_stream(
     get out of step. After a restart Spark offers the last batch again under the same number, and
     it is stored only if the table lacks it.
     """
+    spark, checkpoint = stream.sparkSession, files.join(table.path, "_checkpoint")
+    if table.next_batch() > 0 and not files.exists(spark, checkpoint):
+        raise ValueError(f"{table.path} has batches but no checkpoint; use a new output folder.")
 
     def store_once(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -55,8 +58,8 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_once).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with defaults(stream.sparkSession, _STREAM_SETTINGS):
-        return writer.start(checkpointLocation=files.join(table.path, "_checkpoint"))
+    with defaults(spark, _STREAM_SETTINGS):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

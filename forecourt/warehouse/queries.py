@@ -1,7 +1,10 @@
 """The star schema and its reports, each computed from a folder of raw tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.rules import AS_OF
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import RawTables
 from forecourt.warehouse import cleaning, evidence, features, reports
@@ -25,10 +28,11 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw.transactions, registrations(raw.customers))
 
 
-def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recency, frequency, revenue, response and service features of every customer."""
     raw = RawTables(spark, data_dir)
-    return features.churn_features(registrations(raw.customers), raw.interactions, raw.transactions)
+    dimension = registrations(raw.customers)
+    return features.churn_features(dimension, raw.interactions, raw.transactions, as_of)
 
 
 def service_after_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +47,10 @@ def channel_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_response(registrations(raw.customers), raw.interactions, raw.campaigns)
 
 
-def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_customers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Customers silent for more than 180 days, longest silence first."""
     raw = RawTables(spark, data_dir)
-    return reports.inactive_customers(build_dimension(raw.customers), raw.interactions)
+    return reports.inactive_customers(build_dimension(raw.customers), raw.interactions, as_of)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +59,11 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(build_dimension(raw.customers), raw.transactions)
 
 
-def audit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_evidence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The audit's business figures: conversions, inactivity, best channel and top spender."""
     raw = RawTables(spark, data_dir)
     dimension = build_dimension(raw.customers)
-    return evidence.audit_evidence(dimension, raw.interactions, raw.transactions)
+    return evidence.audit_evidence(dimension, raw.interactions, raw.transactions, as_of)
 
 
 def interaction_channel_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +72,9 @@ def interaction_channel_response(spark: SparkSession, data_dir: str) -> DataFram
     return evidence.channel_ranking(registrations(raw.customers), raw.interactions)
 
 
-def report_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_cross_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each standing report's headline beside the audit's independent figure."""
     raw = RawTables(spark, data_dir)
     dimension = build_dimension(raw.customers)
     dimension = materialize(dimension.select("customer_id", "state", "segment"))
-    return evidence.cross_check(dimension, raw.interactions, raw.transactions, raw.campaigns)
+    return evidence.cross_check(dimension, raw.interactions, raw.transactions, raw.campaigns, as_of)

@@ -15,13 +15,6 @@ from forecourt.warehouse import features
 from forecourt.warehouse.services import service_days, with_service_gaps
 
 
-def month_starts(last: datetime = AS_OF, count: int = 13) -> list[datetime]:
-    """The first instants of ``count`` consecutive months, up to the month of ``last``."""
-    last_month = last.year * 12 + last.month - 1
-    months = range(last_month - count + 1, last_month + 1)
-    return [datetime(month // 12, month % 12 + 1, 1) for month in months]
-
-
 def feature_snapshots(
     dimension: DataFrame,
     interactions: DataFrame,

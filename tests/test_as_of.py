@@ -1,0 +1,41 @@
+"""Moving all data and the as-of time by the same span moves the results by that span, no more."""
+
+import inspect
+from datetime import date, timedelta
+
+import pyarrow as pa
+import pytest
+
+from forecourt import catalog
+from forecourt.rules import AS_OF
+from forecourt.specs import specification, specified_names
+from tests import datasets
+from tests.comparison import assert_same_table, run_sql
+
+FOUR_YEARS = timedelta(days=4 * 365 + 1)
+
+DATED_QUERIES = {
+    name: query
+    for name, query in catalog.queries().items()
+    if name in specified_names() and "as_of" in inspect.signature(query).parameters
+}
+
+
+def moved(records):
+    return [
+        {key: cell + FOUR_YEARS if isinstance(cell, date) else cell for key, cell in row.items()}
+        for row in records
+    ]
+
+
+@pytest.fixture(scope="module")
+def later_dir(tmp_path_factory):
+    tables = {name: moved(records) for name, records in datasets.awkward_tables().items()}
+    return datasets.write_tables(tmp_path_factory.mktemp("later"), tables)
+
+
+@pytest.mark.parametrize("name", DATED_QUERIES)
+def test_results_move_with_the_as_of_time(spark, awkward_dir, later_dir, name):
+    expected = run_sql(awkward_dir, specification(name))
+    result = DATED_QUERIES[name](spark, later_dir, as_of=AS_OF + FOUR_YEARS)
+    assert_same_table(result, pa.Table.from_pylist(moved(expected.to_pylist()), expected.schema))

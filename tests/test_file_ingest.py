@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt import cli
 from forecourt.plans.file_ingest import FeedStore, validate_files
 from forecourt.sources import drops
 from forecourt.sources.schemas import CSV_DROPS
@@ -85,3 +86,12 @@ def test_a_stream_loads_each_file_once_and_sets_bad_ones_aside(spark, tmp_path,
     quarantined = rows_of(store.quarantine.read().where("file_id < 100"))
     assert {row[0] for row in quarantined} == {1, 3, 4}
     assert quarantined[1, "surplus fields", ",,,,,"] == 1
+
+
+def test_a_stream_refuses_a_table_that_it_did_not_write(spark, tmp_path):
+    arguments = [land(tmp_path, ODD_FILES), "transactions", str(tmp_path)]
+    assert cli.main(["ingest", *arguments]) == 0
+    with pytest.raises(ValueError, match="no checkpoint"):
+        cli.main(["watch", *arguments])
+    stored = FeedStore(spark, str(tmp_path), "transactions").rows.read()
+    assert_rows(stored, csv_model.typed_rows(ODD_FILES, "transactions"))
