@@ -6,9 +6,12 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from forecourt.functions.columns import named
 from forecourt.functions.parsing import null_if_missing
-from forecourt.sources import large_csv
+from forecourt.sources import files, large_csv
 
-MAX_TASK_BYTES = 1024**3
+# Splitting a file takes several times the work of reading it whole. It pays for a large file
+# that holds more than this many times one core's share of the table.
+_SMALL_FILE_BYTES = 128 * 1024**2
+_MOST_SHARES_PER_TASK = 4
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -17,16 +20,16 @@ _DIALECT = {"header": True, "escape": '"'}
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
-def read_extract(spark: SparkSession, path: str, max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, max_task_bytes: int | None = None) -> DataFrame:
     """Read another system's CSV file, or folder of files, as text with missing values nulled.
 
     Nothing is inferred, so phones and ids keep their leading zeros. The files of a folder must
-    share one header; a file with another fails the read rather than being misread. Files larger
-    than ``max_task_bytes`` are read by many tasks, even if their fields hold line breaks.
+    share one header; a file with another fails the read rather than being misread. A file too
+    large for one task is read by many, even if its fields hold line breaks. By default that limit
+    follows from the size of the table and of the cluster.
     """
     text = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
-    if largest and largest > max_task_bytes:
+    if _has_oversized_file(spark, path, max_task_bytes):
         text = _read_in_blocks(spark, path, text.schema)
     return text.select(*(null_if_missing(named(name)).alias(name) for name in text.columns))
 
@@ -50,9 +53,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def _has_oversized_file(spark: SparkSession, path: str, max_task_bytes: int | None) -> bool:
+    total = files.total_bytes(spark, path)
+    share = total / spark.sparkContext.defaultParallelism
+    limit = max_task_bytes or max(_SMALL_FILE_BYTES, _MOST_SHARES_PER_TASK * share)
+    if total <= limit:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
 def _read_in_blocks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     lines = large_csv.read_lines(spark, path)
-    if lines.where(F.col("toggles") == 1).isEmpty():
+    if lines.where("has_odd_quotes").isEmpty():
         return spark.read.csv(path, schema, enforceSchema=False, **_DIALECT)
     fields = F.from_csv("record", schema.toDDL(), {"escape": _DIALECT["escape"]})
     header = F.struct(*(F.lit(name).alias(name) for name in schema.names))

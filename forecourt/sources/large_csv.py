@@ -1,78 +1,75 @@
 """Finding the records of a large CSV file in parallel, although fields may hold line breaks.
 
-Spark reads such a file in one task, because the middle of a file does not show whether it lies
-inside quotes. The number of quotes before it does, and blocks can count theirs independently
-(Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD 2019).
+Spark reads such a file in one task, because a line does not show whether it lies inside quotes.
+But a record that spans lines has an odd number of quotes in its first and in its last line, and
+in no other. So those few lines, paired off in order, tell which lines belong together.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import zero_if_null
 from forecourt.functions.parsing import CSV_RECORD
+from forecourt.operators.sequences import with_history
+from forecourt.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``file``, ``block`` and place, and ``toggles``: 1 for odd quotes."""
+    """Every line with its ``file``, ``block``, ``place`` in the block and ``has_odd_quotes``."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     return spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
-        (quotes % 2).alias("toggles"),
+        (quotes % 2 == 1).alias("has_odd_quotes"),
     )
 
 
 def join_records(lines: DataFrame) -> DataFrame:
-    """The text of every ``record``, and if it ``is_header``. None may be longer than a block.
+    """The text of every ``record``, and whether it ``is_header``.
 
     A stray quote would glue unrelated lines together; that fails the job instead.
     """
-    located = _locate(lines)
-    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
-    pieces = F.array_sort(F.collect_list(F.struct("block", "place", "line")))
+    numbered = _with_line_numbers(materialize(lines))
+    located = numbered.join(_continued_lines(numbered), ["file", "number"], "left")
+    complaint = F.raise_error(F.concat(F.lit("Unbalanced quotes in line "), F.col("number") + 1))
+    is_single = F.col("first_number").isNull()
+    line = F.when(is_single & F.col("has_odd_quotes"), complaint).otherwise(F.col("line"))
+    single = located.where(is_single & ~F.col("line").isin("", "\r")).select("number", line)
+    pieces = F.sort_array(F.collect_list(F.struct("number", "line")))
     well_formed = F.col("text").rlike(rf"\A{CSV_RECORD}\z")
-    complaint = F.raise_error(F.concat(F.lit("Unbalanced quotes in "), "file"))
     joined = (
-        located.where(~is_whole)
-        .groupBy("file", "ending")
-        .agg(F.array_join(pieces["line"], "\n").alias("text"))
-        .select("ending", F.when(well_formed, F.col("text")).otherwise(complaint))
-    )
-    is_header = (F.col("ending.block") == 0) & (F.col("ending.number") == 0)
-    return (
-        located.where(is_whole)
-        .select("ending", "line")
-        .union(joined)
-        .select(F.rtrim("line", F.lit("\r")).alias("record"), is_header.alias("is_header"))
-        .where(F.col("record") != "")
+        located.where(~is_single)
+        .groupBy("file", "first_number")
+        .agg(F.min("number").alias("number"), F.array_join(pieces["line"], "\n").alias("text"))
+        .select("number", F.when(well_formed, F.col("text")).otherwise(complaint))
     )
+    record, is_header = F.btrim("text", F.lit("\r")), F.col("number") == 0
+    texts = single.union(joined).toDF("number", "text")
+    return texts.select(record.alias("record"), is_header.alias("is_header"))
 
 
-def _locate(lines: DataFrame) -> DataFrame:
-    """Say of each line if it starts and ends inside quotes, and where its record ends."""
-    block = Window.partitionBy("file", "block")
-    earlier = block.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    toggled = F.col("toggles_before") + zero_if_null(F.sum("toggles").over(earlier))
-    ends_record = ~F.col("ends_inside")
-    number = F.count_if(ends_record).over(earlier)
-    ends_in_next_block = F.struct(F.col("next_block").alias("block"), F.lit(0).alias("number"))
-    ending = F.when(number == F.count_if(ends_record).over(block), ends_in_next_block)
-    return (
-        lines.join(_blocks(lines), ["file", "block"])
-        .withColumn("starts_inside", toggled % 2 == 1)
-        .withColumn("ends_inside", F.col("starts_inside") != (F.col("toggles") == 1))
-        .withColumn("ending", ending.otherwise(F.struct("block", number.alias("number"))))
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 0. Places are consecutive within a block."""
+    blocks = lines.groupBy("file", "block").agg(
+        F.count("*").alias("lines"), F.max("place").alias("last_place")
+    )
+    last_number = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - 1
+    shifts = materialize(blocks.withColumn("shift", last_number - F.col("last_place")))
+    return lines.join(shifts, ["file", "block"]).select(
+        "file", "line", "has_odd_quotes", (F.col("place") + F.col("shift")).alias("number")
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    blocks = lines.groupBy("file", "block").agg(F.sum("toggles").alias("toggles"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    return blocks.select(
+def _continued_lines(numbered: DataFrame) -> DataFrame:
+    """The lines of records that span several, each with its record's ``first_number``."""
+    marks = with_history(
+        numbered.where("has_odd_quotes").select("file", "number"),
         "file",
-        "block",
-        (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggles_before"),
-        F.coalesce(F.lead("block").over(in_file), F.col("block") + 1).alias("next_block"),
+        ["number"],
+        totals={"earlier_marks": F.lit(1)},
+        latest={"first_number": F.col("number")},
     )
+    closing = marks.where(F.col("earlier_marks") % 2 == 1)
+    members = F.explode(F.sequence("first_number", "number"))
+    return materialize(closing.select("file", "first_number", members.alias("number")))
