@@ -18,7 +18,7 @@ from forecourt.plans.file_ingest import FeedStore
 from forecourt.plans.nightly import run_batch
 from forecourt.plans.queries import churn_feature_snapshots
 from forecourt.plans.reporting import control_totals, register_views, run_reports
-from forecourt.session import get_session
+from forecourt.session import defaults, get_session
 from forecourt.sources import drops
 from forecourt.sources.schemas import InputError
 from forecourt.sources.tables import RawTables, table_path, write_parquet
@@ -85,7 +85,9 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement over the stored outputs."""
     register_views(read_star(spark, args.star), RawTables(spark, args.data).campaigns)
-    spark.sql(args.statement).show(args.rows, truncate=False)
+    # The tables hold wall-clock times, so a plain TIMESTAMP in the statement should be one too.
+    with defaults(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        spark.sql(args.statement).show(args.rows, truncate=False)
 
 
 def _load_facts(spark: SparkSession, args: argparse.Namespace) -> None:

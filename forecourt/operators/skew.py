@@ -12,24 +12,33 @@ from pyspark.sql import functions as F
 from forecourt.sources.scratch import materialize
 
 HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 40_000
 
 # A key at the threshold leaves this many rows in the sample, which gives its size within 10%.
 _SAMPLED_ROWS = 100
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with more than about ``spark.forecourt.hotKeyRows`` rows.
+    """The values of ``key`` that would each fill more than half of an average shuffle partition.
 
-    This runs a job that samples the one column. It returns at most as many keys as there are
-    shuffle partitions: any smaller key holds less than an average partition's share of the rows.
+    There are thus fewer than two per partition. A key with under ``spark.forecourt.hotKeyRows``
+    rows is never hot, as one task is through with it before a split could be set up. This runs a
+    job that samples the one column.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS / threshold)
-    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [value for value, _ in heaviest.limit(shuffle_partitions(spark)).collect()]
+    fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS / fewest_rows)
+    most_keys = 2 * shuffle_partitions(spark)
+    heaviest = (
+        rows.select(key)
+        .sample(fraction=fraction, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
+        .where(F.col("size") >= fewest_rows * fraction)
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(1 + most_keys)
+    )
+    return [row[key] for row in heaviest[1:] if row.size > heaviest[0].size / most_keys]
 
 
 def is_one_of(key: str, values: Sequence) -> Column:

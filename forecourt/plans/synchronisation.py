@@ -15,6 +15,7 @@ from forecourt.operators.skew import lookup_join
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
 from forecourt.sources.schemas import CUSTOMER_360, CUSTOMER_SYNC, CUSTOMERS
+from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import build_dimension, distinct_ids, normalize_contacts
 
 _PROFILE_HISTORY = """
@@ -57,7 +58,7 @@ class DimensionStore:
 
         accepted = self._records.changed_rows(batch)
         replaced = lookup_join(before, accepted, "customer_id", "left_semi")
-        emails = stack([accepted, replaced]).select("email").distinct()
+        emails = materialize(stack([accepted, replaced]).select("email").distinct())
         after = self._records.read(before=batch + 1)
         rivals = lookup_join(after, emails, "email", "left_semi", null_safe=True)
         self._dimension.upsert(self._survivors(rivals), batch, remove=emails)

@@ -172,8 +172,11 @@ class TestCommandLine:
 
         assert cli.main(["reports", data, star, star, "--last-rank", "1"]) == 0
         assert_rows(spark.read.parquet(f"{star}/top_customers.parquet"), [("SP", "c1", 500, 1)])
-        assert cli.main(["sql", data, star, "SELECT sum(amount) FROM clean_transactions"]) == 0
-        assert "1600.00" in capsys.readouterr().out
+        assert "top_customers" in capsys.readouterr().out
+
+        statement = "SELECT sum(amount), typeof('2024-01-01'::timestamp) FROM clean_transactions"
+        assert cli.main(["sql", data, star, statement]) == 0
+        assert "|1600.00|timestamp_ntz|" in capsys.readouterr().out.replace(" ", "")
 
     def test_a_failed_check_is_a_failure_status_with_a_full_report(self, spark, tmp_path):
         data = write_example(tmp_path, raw_campaigns=None)
