@@ -33,7 +33,8 @@ _PHONE_TRAILER = r"(?s)\.0\z|\p{L}.*"
 # The digits that stay the same with or without country code, area code and mobile prefix.
 _SUBSCRIBER_DIGITS = 8
 _CLOSE_EMAIL_EDITS = 3
-_EMAIL_FRAGMENT = 6
+_LONG_FRAGMENT = 12
+_SHORT_FRAGMENT = 6
 _EM_STEPS = 100
 
 
@@ -56,10 +57,12 @@ class LinkageModel:
 def match_profiles(sync: DataFrame, customers: DataFrame) -> DataFrame:
     """Score each synchronised record against every master id that it shares a clue with.
 
-    A clue is an email, a subscriber number, or a birth date together with the start or end of
-    the email's local part. One held by more than ``MAX_CONTACT_HOLDERS`` distinct master records
-    is a placeholder and no evidence. One row per ``sync_id`` and ``master_id``, with each field's
-    agreement, ``match_probability`` and ``is_match``.
+    A clue is an email, a subscriber number, either end of the email's local part, or a shorter
+    end together with the birth date. One held by more than ``MAX_CONTACT_HOLDERS`` distinct master
+    records is a placeholder and no evidence. Records that share a clue are compared whole.
+
+    One row per ``sync_id`` and ``master_id``, with each field's agreement, ``match_probability``
+    and ``is_match``.
     """
     records = _comparable(sync, customers)
     incoming = records.where(F.col("sync_id").isNotNull())
@@ -121,7 +124,8 @@ def _log_share(tally: Counter, level: str) -> float:
 
 def _comparable(sync: DataFrame, customers: DataFrame) -> DataFrame:
     """The distinct records of both sides, normalised, with placeholder contacts blanked."""
-    digits = phone_digits(F.regexp_replace("phone", _PHONE_TRAILER, ""))
+    number = F.regexp_replace("phone", _PHONE_TRAILER, "")
+    digits = F.translate(phone_digits(number), "０１２３４５６７８９", "0123456789")
     subscriber = F.right(digits, F.lit(_SUBSCRIBER_DIGITS))
     records = materialize(
         stack([sync, customers.where(F.col("customer_id").isNotNull())])
@@ -146,14 +150,14 @@ def _comparable(sync: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _candidates(incoming: DataFrame, masters: DataFrame) -> DataFrame:
-    local_part, width = F.substring_index("email", "@", 1), F.lit(_EMAIL_FRAGMENT)
+    local_part = F.substring_index("email", "@", 1)
     born = F.col("birth_date").cast("string")
-    clues = F.array(
-        F.concat(F.lit("email "), "email"),
-        F.concat(F.lit("phone "), "phone"),
-        F.concat(born, F.lit(" starts "), F.left(local_part, width)),
-        F.concat(born, F.lit(" ends "), F.right(local_part, width)),
-    )
+    fragments = [
+        F.concat(context, F.lit(f" {side} "), end(local_part, F.lit(length)))
+        for context, length in [(F.lit("email"), _LONG_FRAGMENT), (born, _SHORT_FRAGMENT)]
+        for side, end in [("starts", F.left), ("ends", F.right)]
+    ]
+    clues = F.array(*(F.concat(F.lit(f"{name} "), name) for name in CONTACT_FIELDS), *fragments)
     clue = F.explode(F.array_compact(clues)).alias("clue")
     held = masters.select(F.struct(*masters.columns).alias("master"), clue)
     telling = materialize(lookup_join(held, _placeholders(held, "clue"), "clue", "left_anti"))

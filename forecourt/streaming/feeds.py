@@ -30,7 +30,8 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str])
 
     ``dropDuplicates`` would keep any one of a batch's rows and send a much repeated key to one
     task. This aggregates instead. Update mode emits a key whenever a batch holds it, and the key
-    is new exactly if all its rows so far carry the same batch time.
+    is new exactly if all its rows so far carry the same batch time. What is emitted is final, so
+    batches must follow each other in ``order``, as they do when it is the order of arrival.
     """
     others = [name for name in stream.columns if name not in {*key, *order}]
     return (

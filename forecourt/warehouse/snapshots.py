@@ -27,9 +27,10 @@ def feature_snapshots(
     ``went_inactive`` says that the customer had no interaction in the 180 days from ``as_of``.
     It is null where those days reach beyond ``observed_until``.
 
-    The facts are read and shuffled once however many snapshots are asked for: they are summed
-    per customer and stretch of time between two boundaries that matter to any snapshot, and each
-    snapshot adds up its stretches.
+    More snapshots cost no more passes over the facts. They are summed per customer and stretch of
+    time between two boundaries that matter to any snapshot, and each snapshot adds up its
+    stretches. A stretch lies on one side of every boundary, so its last event, ``until``, tells
+    which snapshots it belongs to.
     """
     instants = sorted(set(instants))
     if any(as_of.time() != time.min for as_of in instants):

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.operators.skew import HOT_KEY_ROWS
 from forecourt.session import get_session
 from tests import datasets
-from tests.helpers import settings
+from tests.helpers import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +55,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths of large data: busy keys count as hot, and nothing is small enough to send."""
-    with settings(spark, {HOT_KEY_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Make small tables take the paths of large ones."""
+    with settings(spark, AS_IF_HUGE):
         yield

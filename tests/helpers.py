@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.operators.skew import HOT_KEY_ROWS
+
+# Busy keys count as hot, and no table is small enough to broadcast.
+AS_IF_HUGE = {HOT_KEY_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 at = datetime.fromisoformat
 
 

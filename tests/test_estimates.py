@@ -13,6 +13,7 @@ from forecourt.analytics import queries as analytics
 from forecourt.operators.frames import stack
 from forecourt.quality import queries as quality
 from forecourt.specs import specification
+from tests import datasets
 from tests.comparison import run_sql
 
 
@@ -156,3 +157,9 @@ def test_removal_effects_equal_solving_the_chain_once_per_channel(spark, folder)
     for name, *figures in found:
         share = effects[name] / sum(effects.values())
         assert figures == pytest.approx([touches[name], base, without[name], effects[name], share])
+
+
+def test_without_purchases_no_channel_has_an_effect(spark, tmp_path):
+    folder = datasets.write_tables(tmp_path, datasets.awkward_tables() | {"raw_transactions": []})
+    found = analytics.channel_removal_attribution(spark, folder).collect()
+    assert {row[2:] for row in found} == {(0, 0, None, None)}

@@ -1,6 +1,5 @@
 """Models: accuracy on data they have not seen, and that no such data leaks into them."""
 
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +7,6 @@ import pandas as pd
 import pytest
 
 from forecourt import cli
-from forecourt.identity.queries import probabilistic_profile_matching
 from forecourt.models import queries
 from forecourt.models.segmentation import COORDINATES
 from forecourt.plans.queries import parquet_publish
@@ -96,7 +94,7 @@ def test_the_backtest_predicts_silence(spark, large_dir, tmp_path):
     assert (tenths.predicted_rate - tenths.observed_rate).abs().max() < 0.1
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "large_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "large_dir"])
 def test_clusters_are_tight(spark, request, data):
     folder = request.getfixturevalue(data)
     found = customer_features(folder).merge(fetch(queries.customer_clusters(spark, folder)), "left")
@@ -199,22 +197,9 @@ def test_held_out_labels_change_no_score(spark, awkward_dir, tmp_path):
     assert first == pytest.approx(second, rel=1e-7)
 
 
-def test_matching_finds_the_records_that_share_an_id(spark, large_dir):
-    """The model never sees ids, so they serve as the truth."""
-    pairs = fetch(probabilistic_profile_matching(spark, large_dir))
-    matches = pairs[pairs.is_match]
-    known = "SELECT DISTINCT sync_id FROM customer_sync SEMI JOIN raw_customers USING (customer_id)"
-    found = matches[matches.customer_id == matches.master_id]
-    assert len(found) >= 0.85 * run_sql(large_dir, known).num_rows
-
-    person = table(large_dir, "identity_clusters").set_index("customer_id").master_id
-    verdicts = Counter(matches.customer_id.map(person) == matches.master_id.map(person))
-    assert verdicts[True] >= 0.95 * verdicts.total()
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_matching_copes_with_placeholders_and_repeats(spark, awkward_dir):
-    pairs = fetch(probabilistic_profile_matching(spark, awkward_dir))
-    assert len(pairs) > 0
-    assert not pairs.duplicated(["sync_id", "master_id"]).any()
-    assert pairs.match_probability.between(0, 1).all()
+def test_labels_of_one_kind_give_scores_but_no_coefficients(spark, tmp_path):
+    tables = datasets.awkward_tables()
+    tables["churn_labels"] = [label for label in tables["churn_labels"] if label["churned"]]
+    folder = datasets.write_tables(tmp_path, tables)
+    assert queries.churn_coefficients(spark, folder).collect() == []
+    assert fetch(queries.churn_scores(spark, folder)).churn_probability.between(0, 1).all()

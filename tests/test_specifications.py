@@ -1,39 +1,105 @@
 """Every query that SQL can state returns exactly the rows of its statement."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+
+import pyarrow as pa
 import pytest
 
 from forecourt import catalog
+from forecourt.rules import AS_OF
 from forecourt.specs import specification, specified_names
+from tests import datasets
 from tests.comparison import assert_same_table, run_sql
+from tests.helpers import AS_IF_HUGE, settings
 
 QUERIES = catalog.queries()
 SPECIFIED = [name for name in QUERIES if name in specified_names()]
+DATED = [name for name in SPECIFIED if "as_of" in inspect.signature(QUERIES[name]).parameters]
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FOUR_YEARS = timedelta(days=4 * 365 + 1)
+
 
-_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+def run_selected(request, check):
+    """Run ``check`` for the names of all selected tests that use the requesting fixture.
 
+    Small queries spend their time planning, on one core, so several are run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
-def check(spark, name, folder):
+
+def compare(spark, folder, name):
     result = QUERIES[name](spark, folder)
     assert_same_table(result, run_sql(folder, specification(name)))
     return result
 
 
+def four_years_later(records):
+    return [
+        {key: cell + FOUR_YEARS if isinstance(cell, date) else cell for key, cell in row.items()}
+        for row in records
+    ]
+
+
+@pytest.fixture(scope="module")
+def realistic_runs(request, spark, sample_dir):
+    return run_selected(request, lambda name: compare(spark, sample_dir, name))
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    def check(name):
+        plan = compare(spark, awkward_dir, name)._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    with settings(spark, AS_IF_HUGE):
+        return run_selected(request, check)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    def check(name):
+        if name in SPECIFIED:
+            compare(spark, empty_dir, name)
+        else:
+            assert QUERIES[name](spark, empty_dir).collect() == []
+
+    return run_selected(request, check)
+
+
+@pytest.fixture(scope="module")
+def later_runs(request, spark, awkward_dir, tmp_path_factory):
+    tables = {name: four_years_later(rows) for name, rows in datasets.awkward_tables().items()}
+    later_dir = datasets.write_tables(tmp_path_factory.mktemp("later"), tables)
+
+    def check(name):
+        original = run_sql(awkward_dir, specification(name))
+        expected = pa.Table.from_pylist(four_years_later(original.to_pylist()), original.schema)
+        assert_same_table(QUERIES[name](spark, later_dir, as_of=AS_OF + FOUR_YEARS), expected)
+
+    return run_selected(request, check)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_realistic_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_realistic_tables(realistic_runs, name):
+    realistic_runs[name].result()
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_awkward_tables_with_hot_keys(spark, awkward_dir, name, capsys):
-    check(spark, name, awkward_dir).explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+def test_awkward_tables_with_hot_keys(awkward_runs, name):
+    awkward_runs[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in SPECIFIED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables(empty_runs, name):
+    empty_runs[name].result()
+
+
+@pytest.mark.parametrize("name", DATED)
+def test_moving_the_data_and_the_as_of_time_only_moves_the_result(later_runs, name):
+    later_runs[name].result()
