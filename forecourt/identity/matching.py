@@ -105,8 +105,8 @@ def fit_linkage(patterns: list[Row], background: Row) -> LinkageModel:
                 for level in one_person
             }
         prior = math.log((sum(matched) + 1) / (all_pairs - sum(matched) + 1))
-        odds = (sum(weights[f].get(pattern[f], 0) for f in FIELDS) + prior for pattern in patterns)
-        beliefs = [1 / (1 + math.exp(-value)) for value in odds]
+        evidence = (sum(weights[name].get(row[name], 0) for name in FIELDS) for row in patterns)
+        beliefs = [1 / (1 + math.exp(-prior - total)) for total in evidence]
     return LinkageModel(prior, weights)
 
 
@@ -161,7 +161,9 @@ def _candidates(incoming: DataFrame, masters: DataFrame) -> DataFrame:
     clue = F.explode(F.array_compact(clues)).alias("clue")
     held = masters.select(F.struct(*masters.columns).alias("master"), clue)
     telling = materialize(lookup_join(held, _placeholders(held, "clue"), "clue", "left_anti"))
-    return lookup_join(incoming.select("*", clue), telling, "clue").drop("clue").distinct()
+    # Stored, the exploded rows show the planner their true size and are not broadcast by mistake.
+    offered = materialize(incoming.select("*", clue))
+    return lookup_join(offered, telling, "clue").drop("clue").distinct()
 
 
 def _placeholders(masters: DataFrame, column: str) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.identity import clusters, duplicates, matching, shadows, typos
+from forecourt.identity import clusters, duplicates, history, matching, shadows, typos
 from forecourt.operators.actions import concurrently
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
@@ -40,6 +40,11 @@ def merged_customer_history(
     return duplicates.regained_history(owners, *stored)
 
 
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's official profile, with the period in which it was valid."""
+    return history.profile_history(RawTables(spark, data_dir).customer_sync)
+
+
 def near_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving customers whose emails differ by one character: likely mistyped duplicates."""
     return typos.near_duplicate_emails(build_dimension(RawTables(spark, data_dir).customers))

@@ -95,6 +95,14 @@ def value_forecast(
     )
 
 
+def revenue_at_risk(churn_scores: DataFrame, values: DataFrame) -> DataFrame:
+    """Weigh each customer's churn score by their value forecast, to order retention work by."""
+    stake = F.col("churn_probability") * F.col("expected_revenue")
+    return churn_scores.join(values, "customer_id").select(
+        "customer_id", "churn_probability", "expected_revenue", stake.alias("revenue_at_risk")
+    )
+
+
 def _revenue_by_period(transactions: DataFrame, cutoff: datetime, horizon_days: int) -> DataFrame:
     """Each customer's revenue in the periods before and after the cutoff, by their start."""
     moment, middle, horizon = F.col("transaction_date"), instant(cutoff), days(horizon_days)

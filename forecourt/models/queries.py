@@ -107,6 +107,21 @@ def customer_value_forecast(
     return forecasts.value_forecast(_segments(raw), raw.interactions, raw.transactions, cutoff)
 
 
+def revenue_at_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each customer's chance of churn times their expected revenue in the coming year."""
+    raw = RawTables(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    scores, values = concurrently(
+        spark,
+        lambda: churn_scores(spark, data_dir, folder, as_of),
+        lambda: forecasts.value_forecast(_segments(raw), raw.interactions, raw.transactions, as_of),
+    )
+    stakes = forecasts.revenue_at_risk(scores, values)
+    return write_parquet(stakes, table_path(folder, "revenue_at_risk"))
+
+
 def _customer_features(raw: RawTables, as_of: datetime) -> DataFrame:
     dimension = registrations(raw.customers)
     features = churn_features(dimension, raw.interactions, raw.transactions, as_of)

@@ -18,9 +18,6 @@ _ARCHIVE = """
 _QUARANTINE = "file_id bigint, reason string, text string"
 _SIZES = ("record_count", "short_records", "long_records")
 
-# Up to 512 small files share a task, and so a file of the archive; the default allows 32.
-_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "256k"}
-
 
 def validate_files(dropped: DataFrame, output_dir: str) -> DataFrame:
     """Check every file, and store those that cannot be loaded, with the reason, in a quarantine.
@@ -56,7 +53,8 @@ class FeedStore:
     def load_new(self, dropped: DataFrame, *, skip_resent: bool = False) -> None:
         """Load the files whose ``file_id`` is not loaded yet."""
         new = dropped.join(self._loaded(), "file_id", "left_anti")
-        self.load_batch(new, self.rows.next_batch(), skip_resent=skip_resent)
+        with defaults(dropped.sparkSession, drops.SMALL_FILE_SETTINGS):
+            self.load_batch(new, self.rows.next_batch(), skip_resent=skip_resent)
 
     def load_batch(self, dropped: DataFrame, batch: int, *, skip_resent: bool = False) -> None:
         """Load files as the given batch, quarantining bad files and records with surplus fields.
@@ -64,8 +62,7 @@ class FeedStore:
         With ``skip_resent``, a file is not parsed if an earlier batch, or a file with a smaller
         id in this one, had the same content.
         """
-        with defaults(dropped.sparkSession, _MANY_FILES_PER_TASK):
-            self.archive.write(drops.with_verdict(dropped), batch)
+        self.archive.write(drops.with_verdict(dropped), batch)
         checked = self.archive.read([batch])
         accepted = checked.where(F.col("status") == drops.ACCEPTED)
         if skip_resent:

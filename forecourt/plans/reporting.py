@@ -1,8 +1,7 @@
 """The star schema for SQL users, and the job that stores the four standing reports."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +34,20 @@ def run_reports(
     dimension = spark.table("customer_360")
     interactions = spark.table("clean_interactions")
     transactions = spark.table("clean_transactions")
-    calls = {
-        reports.service_after_purchase: (transactions, service_days),
-        reports.channel_response: (interactions, spark.table("raw_campaigns")),
-        reports.inactive_customers: (interactions, as_of, silent_days),
-        reports.top_customers: (transactions, last_rank),
-    }
+    campaigns = spark.table("raw_campaigns")
 
-    def store(report, arguments: tuple) -> tuple[str, DataFrame]:
+    def store(report: Callable[..., DataFrame], *arguments: object) -> tuple[str, DataFrame]:
         name = report.__name__
         return name, write_parquet(report(dimension, *arguments), table_path(output_dir, name))
 
-    return dict(concurrently(spark, *(partial(store, *call) for call in calls.items())))
+    stored = concurrently(
+        spark,
+        lambda: store(reports.service_after_purchase, transactions, service_days),
+        lambda: store(reports.channel_response, interactions, campaigns),
+        lambda: store(reports.inactive_customers, interactions, as_of, silent_days),
+        lambda: store(reports.top_customers, transactions, last_rank),
+    )
+    return dict(stored)
 
 
 def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:

@@ -121,12 +121,14 @@ class KeyedTable:
         return [*map(self._snapshots.folder, snapshots[:-1]), *map(self._changes.folder, folded)]
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        def visible(table: BatchTable) -> list[int]:
-            return [batch for batch in table.batches() if before is None or batch < before]
-
-        snapshot = max(visible(self._snapshots), default=None)
-        changes = visible(self._changes)
-        return snapshot, [batch for batch in changes if snapshot is None or batch > snapshot]
+        """The last snapshot and the changes since, found without listing a long history."""
+        changes = []
+        for batch in reversed(range(self.next_batch() if before is None else before)):
+            if self._snapshots.has_batch(batch):
+                return batch, changes
+            if self._changes.has_batch(batch):
+                changes.insert(0, batch)
+        return None, changes
 
     def _merge(self, snapshot: int | None, changes: list[int]) -> DataFrame:
         rows = self._changes.read_numbered(changes).where(~F.col(_REMOVED)).drop(_REMOVED)

@@ -27,6 +27,12 @@ _OPTIONAL_COLUMNS = {"notes"}
 
 ACCEPTED = "accepted"
 
+# By default Spark would look up each small file in a task of its own, and read only 32 per task.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
@@ -158,7 +164,8 @@ def _text() -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

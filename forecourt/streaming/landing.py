@@ -4,12 +4,9 @@ from pyspark.sql import SparkSession
 
 from forecourt.plans.file_ingest import FeedStore
 from forecourt.session import defaults
-from forecourt.sources.drops import watch_landing
+from forecourt.sources.drops import SMALL_FILE_SETTINGS, watch_landing
 from forecourt.streaming.runner import DRAIN, Pace, await_all, start_stream
 
-# Spark would look up a backlog of small files with one task per file.
-_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
-
 
 def load_landed_files(
     spark: SparkSession, landing: str, feed: str, output_dir: str, pace: Pace = DRAIN
@@ -20,7 +17,7 @@ def load_landed_files(
     the same ``output_dir``, also after a stop, this resumes with the files that are not loaded.
     """
     store = FeedStore(spark, output_dir, feed)
-    with defaults(spark, _LISTING):
+    with defaults(spark, SMALL_FILE_SETTINGS):
         landed = watch_landing(spark, landing, feed, pace.max_files)
         await_all([start_stream(landed, store.rows, store.load_batch, pace.every)])
     return store

@@ -160,6 +160,14 @@ def test_value_forecasts_find_the_buyers_and_the_total(spark, large_dir):
     assert 0.5 < found.expected_revenue.sum() / float(found.actual_revenue.sum()) < 2
 
 
+def test_revenue_at_risk_is_what_held_out_churners_take_with_them(spark, large_dir):
+    stakes = fetch(queries.revenue_at_risk(spark, large_dir))
+    assert stakes.revenue_at_risk.between(0, stakes.expected_revenue).all()
+    held_out = stakes.merge(pd.read_parquet(f"{large_dir}/churn_labels.parquet").query("holdout"))
+    lost = held_out[held_out.churned].expected_revenue.sum()
+    assert held_out.revenue_at_risk.sum() == pytest.approx(lost, rel=0.15)
+
+
 @pytest.mark.parametrize(
     ("name", "prediction", "cutoff"),
     [
