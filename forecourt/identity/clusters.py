@@ -18,18 +18,20 @@ def contact_links(customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS)
     linking all pairs would. A value with more than ``max_holders`` ids is a placeholder, such as
     an all-zero phone, and says nothing about who is who.
     """
-    values = F.array(usable_email("email"), normalize_phone("phone"))
-    holdings = (
-        customers.select("customer_id", F.posexplode(values).alias("kind", "value"))
-        .dropna()
-        .distinct()
+    contacts = F.array(
+        F.concat(F.lit("email "), usable_email("email")),
+        F.concat(F.lit("phone "), normalize_phone("phone")),
+    )
+    holdings = materialize(
+        customers.select("customer_id", F.explode(contacts).alias("contact")).dropna().distinct()
     )
     shared = (
-        holdings.groupBy("kind", "value")
+        holdings.groupBy("contact")
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("a"))
         .where(F.col("holders").between(2, max_holders))
     )
-    return holdings.join(shared, ["kind", "value"]).select("a", F.col("customer_id").alias("b"))
+    links = lookup_join(holdings, materialize(shared), "contact")
+    return links.select("a", F.col("customer_id").alias("b"))
 
 
 def identity_clusters(customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS) -> DataFrame:
