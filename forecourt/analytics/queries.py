@@ -17,6 +17,7 @@ from forecourt.analytics import (
 from forecourt.functions.times import month_start
 from forecourt.rules import AS_OF
 from forecourt.sources.csv import write_csv
+from forecourt.sources.schemas import with_optional_columns
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse.cleaning import build_dimension, registrations
@@ -101,7 +102,8 @@ def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's interactions and transactions in order, with gaps and running revenue."""
     raw = RawTables(spark, data_dir)
     dimension = registrations(raw.customers)
-    return timeline.customer_timeline(dimension, raw.interactions, raw.transactions)
+    transactions = with_optional_columns(raw.transactions, "raw_transactions")
+    return timeline.customer_timeline(dimension, raw.interactions, transactions)
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:

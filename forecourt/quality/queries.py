@@ -10,7 +10,7 @@ from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack, stack_each
 from forecourt.quality import anomalies, dealers, estimates, losses, profiling, repairs
 from forecourt.rules import AS_OF
-from forecourt.sources.schemas import EVENT_DATES
+from forecourt.sources.schemas import EVENT_DATES, with_optional_columns
 from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse import cleaning
@@ -47,6 +47,7 @@ def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         profiling.key_integrity(rows, _KEYS[name]).select(F.lit(name).alias("table_name"), "*")
         for name, rows in RawTables(spark, data_dir).extracts().items()
+        if _KEYS[name] in rows.columns
     )
 
 
@@ -61,7 +62,7 @@ def dropped_fact_quarantine(
     def quarantine(name: str, facts: DataFrame) -> DataFrame:
         dropped = losses.dropped_facts(profiles, facts)
         stored = write_parquet(dropped, table_path(folder, f"dropped_{name}"), ["reason"])
-        return stored.select(
+        return with_optional_columns(stored, f"raw_{name}").select(
             F.lit(name).alias("table_name"),
             F.col(_KEYS[name]).alias("fact_id"),
             "customer_id",

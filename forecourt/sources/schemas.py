@@ -1,6 +1,7 @@
 """The columns that each table must have. Files may hold them in any order and may hold more."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -128,3 +129,9 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         if found.get(field.name, field.dataType) != field.dataType
     }
     return rows.withColumns(casts) if casts else rows
+
+
+def with_optional_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Add, as nulls, the table's optional columns that an extract lacks."""
+    absent = (field for field in TABLES[table] if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})

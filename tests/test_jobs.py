@@ -205,3 +205,11 @@ class TestCommandLine:
         assert cli.main(["load-facts", *arguments]) == 0
         ledger = FactStore(spark, str(tmp_path)).ledger()
         assert_rows(ledger.select("load_day"), [(date(2024, 3, 10),)] * 2)
+
+    def test_feature_updates_and_snapshots(self, spark, tmp_path, awkward_dir, expect):
+        folders = [awkward_dir, str(tmp_path)]
+        assert cli.main(["update-features", *folders, "2020-01-01", "2030-01-01"]) == 0
+        expect(FeatureStore(spark, str(tmp_path)).features(), "churn_features")
+        assert cli.main(["snapshots", *folders, "2024-02-15"]) == 0
+        stored = spark.read.parquet(f"{tmp_path}/churn_feature_snapshots.parquet")
+        assert set(rows_of(stored, "as_of")) == {(at("2024-02-15"),)}

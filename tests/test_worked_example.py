@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt import catalog
 from forecourt.plans.nightly import run_batch
 from forecourt.sources.tables import RawTables
 from forecourt.warehouse import checks, cleaning, evidence, features, reports
@@ -141,6 +142,14 @@ def test_the_audit_goes_by_interaction_channel_and_deducts_refunds(star):
     assert_rows(evidence.audit_evidence(*star[:3]), [(1, 1, "sms", 1.0, "c3", 400)])
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("dropped_fact_quarantine", 4), ("customer_timeline", 20), ("key_integrity_report", 3)],
+)
+def test_extracts_may_lack_arrival_times_and_transaction_ids(spark, folder, name, rows):
+    assert len(catalog.queries()[name](spark, folder).collect()) == rows
+
+
 def failing(star):
     return {row.check_name for row in checks.run_checks(star).collect() if not row.passed}
 
