@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.skew import hot_keys, lookup_join
 from forecourt.sources.scratch import materialize
 
 
@@ -18,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     while not remaining.isEmpty():
         move = materialize(_choose_targets(remaining, seed=len(moves)))
-        remaining = materialize(_simple(_follow(_follow(remaining, move, "a"), move, "b")))
+        hubs = hot_keys(remaining.select(F.explode(F.array("a", "b")).alias("node")), "node")
+        moved = _follow(_follow(remaining, move, "a", hubs), move, "b", hubs)
+        remaining = materialize(_simple(moved))
         moves.append(move)
     if not moves:
         return remaining.toDF("node", "component")
@@ -43,8 +46,8 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["node"].alias("target"))
 
 
-def _follow(rows: DataFrame, move: DataFrame, column: str) -> DataFrame:
-    """Replace the node in ``column`` by the one it moved to. Adaptive execution splits hubs."""
-    step = move.select(F.col("node").alias("_from"), F.col("target").alias("_to"))
-    moved = rows.join(step, F.col(column) == F.col("_from"), "left")
-    return moved.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+def _follow(rows: DataFrame, move: DataFrame, column: str, hubs: list | None = None) -> DataFrame:
+    """Replace the node in ``column`` by the one it moved to. A hub's rows stay where they are."""
+    step = move.select(F.col("node").alias(column), F.col("target").alias("_to"))
+    moved = lookup_join(rows, step, column, "left", hot=hubs)
+    return moved.withColumn(column, F.coalesce("_to", column)).drop("_to")

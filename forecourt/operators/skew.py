@@ -48,7 +48,13 @@ def is_one_of(key: str, values: Sequence) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", *, null_safe: bool = False
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a table with one or a few rows per key, however lopsided they are.
 
@@ -56,7 +62,8 @@ def lookup_join(
     rows for the hot keys are: those keys' rows then stay spread over the tasks that read them,
     exact copies included, and only the other keys are shuffled.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller who already knows the
+    ``hot`` keys can pass them.
     """
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
 
@@ -65,7 +72,7 @@ def lookup_join(
 
     if _fits_broadcast(per_key):
         return join(rows, F.broadcast(per_key))
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return join(rows, per_key)
     is_hot, partners = is_one_of(key, hot), materialize(per_key)
