@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.ragged import as_binary, as_objects, flatten, offsets_of, owners_of
@@ -65,8 +64,7 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
         return spell
 
-    ids = F.coalesce("ids", F.lit(b""))
-    return rows.withColumn("decoded", apply_kernel(rows.sparkSession, build, ids, "string"))
+    return rows.withColumn("decoded", apply_kernel(rows.sparkSession, build, rows["ids"], "string"))
 
 
 class Merges:

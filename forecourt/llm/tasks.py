@@ -50,14 +50,18 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 def apply_kernel(
     spark: SparkSession, build: Callable[[], Kernel], values: Column, result_type: str
 ) -> Column:
-    """Map non-null strings or binaries, slice by slice, with the kernel that ``build`` makes."""
+    """Map strings or binaries, null as empty, slice by slice with the kernel from ``build``.
+
+    A kernel applied directly to another's result runs in the same Python worker.
+    """
     get_kernel = per_worker(spark, build)
 
     @F.arrow_udf(result_type)
     def kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in bounded_slices(batch):
-                yield get_kernel()(batch[rows])
+            filled = batch.fill_null("") if batch.null_count else batch
+            for rows in bounded_slices(filled):
+                yield get_kernel()(filled[rows])
 
     return kernel(values)
 

@@ -127,9 +127,7 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     for labels, length in shapes:
         suffix = F.substring_index("host", ".", -labels)
         name = F.concat(suffix, F.substring("path", 1, length))
-        options.append(
-            F.struct(F.length(name).alias("size"), F.length(suffix).alias("host"), name.alias("name"))
-        )
+        options.append(F.struct(F.length(name), F.length(suffix), name.alias("name")))
     names = sorted({rule.name for rule in rules})
     return F.array_max(F.filter(F.array(*options), lambda one: one["name"].isin(names)))["name"]
 
