@@ -68,17 +68,17 @@ def train(
     *,
     bound: Bound = Bound(),
     steps: int = 20_000,
-    max_error: float = 0.005,
-    least_confidence: float = 0.6,
+    false_rejections: float = 0.002,
+    sure_enough: float = 0.6,
 ) -> LanguageModel:
     """Fit a model on a sample, within ``bound``, of the rows that have a label and a letter.
 
-    A fifth of the sample is kept back for calibration. The rejection threshold is the lowest
-    confidence, ``least_confidence`` at least, at which accepted excerpts of these texts are wrong
-    at a rate of ``max_error`` at most.
+    A fifth of the sample is kept back for calibration. The rejection threshold is the confidence
+    that all but the share ``false_rejections`` of these texts reach, or ``sure_enough`` if that is
+    lower. A target error rate would not do: mixed and mislabelled texts put it out of reach.
     """
     lettered = docs.where(whole_text().rlike(r"\p{L}"))
-    return fit(sample_by_column(lettered, label, bound), steps, max_error, least_confidence)
+    return fit(sample_by_column(lettered, label, bound), steps, false_rejections, sure_enough)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,7 +113,7 @@ def subwords(text: str) -> np.ndarray:
     return np.concatenate(found) >> (32 - _BUCKET_BITS)
 
 
-def fit(sample: Sample, steps: int, max_error: float, least_confidence: float) -> LanguageModel:
+def fit(sample: Sample, steps: int, false_rejections: float, sure_enough: float) -> LanguageModel:
     """Stochastic gradient descent, one excerpt a step, and then calibration."""
     random = np.random.default_rng(0)
     languages, targets = np.unique(sample.labels, return_inverse=True)
@@ -136,8 +136,10 @@ def fit(sample: Sample, steps: int, max_error: float, least_confidence: float) -
         embeddings[touched] = rows - np.outer(shares, (rate * output @ error).astype(np.float32))
         output -= rate / _EXCERPT_CHARACTERS[1] * np.outer(hidden, error)
 
-    excerpts = list(_excerpts(kept_back or learned, _CALIBRATION_EXCERPTS, random))
-    return _calibrate(model, excerpts, max_error, least_confidence)
+    kept_back = kept_back or learned
+    model = _with_temperature(model, list(_excerpts(kept_back, _CALIBRATION_EXCERPTS, random)))
+    reached = np.quantile([model.predict(text)[1] for text, _ in kept_back], false_rejections)
+    return replace(model, threshold=min(float(reached), sure_enough))
 
 
 def _split(examples: list[tuple[str, int]]) -> tuple[list, list]:
@@ -161,30 +163,21 @@ def _excerpts(
             yield buckets, target
 
 
-def _calibrate(
-    model: LanguageModel, excerpts: list, max_error: float, least_confidence: float
-) -> LanguageModel:
+def _with_temperature(model: LanguageModel, excerpts: list) -> LanguageModel:
+    """The scaling of the logits under which the excerpts' labels are likeliest."""
     if not excerpts:
-        return replace(model, threshold=least_confidence)
+        return model
     logits = np.array([model.logits(buckets) for buckets, _ in excerpts])
     sizes = np.array([[len(buckets)] for buckets, _ in excerpts])
     targets = np.array([target for _, target in excerpts])
 
-    def chances(sharpness: float, damping: float) -> np.ndarray:
-        return _softmax(sharpness * sizes / (sizes + damping) * logits)
-
     def loss(setting: tuple[float, float]) -> float:
-        return -np.log(chances(*setting)[np.arange(len(targets)), targets] + 1e-9).sum()
+        sharpness, damping = setting
+        chances = _softmax(sharpness * sizes / (sizes + damping) * logits)
+        return -np.log(chances[np.arange(len(targets)), targets] + 1e-9).sum()
 
     sharpness, damping = min(product(np.geomspace(0.25, 8, 16), (0, 8, 16, 32, 64, 128)), key=loss)
-    calibrated = chances(sharpness, damping)
-    confidence = calibrated.max(axis=1)
-    surest_first = np.argsort(-confidence, kind="stable")
-    errors = np.cumsum((calibrated.argmax(axis=1) != targets)[surest_first])
-    tolerable = errors <= max_error * np.arange(1, len(errors) + 1)
-    threshold = max(confidence[surest_first][tolerable].min(initial=1.0), least_confidence)
-    threshold = least_confidence if tolerable[-1] else float(threshold)
-    return replace(model, sharpness=float(sharpness), damping=damping, threshold=threshold)
+    return replace(model, sharpness=float(sharpness), damping=damping)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -126,6 +126,16 @@ def test_languages_are_told_apart_and_the_unknown_rejected(spark, language_model
     assert by_id(result, "rejected") == [False] * 4 + [True] * 3
 
 
+def test_some_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    rows = [
+        (prose(seed, 60, own), name if seed % 10 else "ka")
+        for name, own in SYLLABLES.items()
+        for seed in range(60)
+    ]
+    docs = frame(spark, "text string, lang string", rows)
+    assert language.identify(docs, language.train(docs, steps=3000)).where("rejected").isEmpty()
+
+
 def test_subwords_stay_within_words():
     assert sorted(language.subwords("Ab, c")) == sorted(language.subwords("c  ab"))
     assert len(language.subwords("ab")) == len([" a", "ab", "b ", " ab", "ab ", " ab "])
