@@ -15,8 +15,8 @@ from forecourt.llm.ragged import as_objects, offsets_of
 T = TypeVar("T")
 Kernel = Callable[[pa.Array], pa.Array]
 
-SLICE_BYTES = 4 << 20
-MEMO_BYTES = 160 << 20
+SLICE_BYTES = 2 << 20
+MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 110
 
 

@@ -41,7 +41,7 @@ def write_token_files(
     *,
     tokenizer_path: str | None = None,
     percentile: float = 90,
-    file_tokens: int = 1 << 22,
+    file_tokens: int = 1 << 21,
 ) -> None:
     """Tokenize every whole ``text``, append ``end_id`` and store all in order of ``doc_id``.
 
