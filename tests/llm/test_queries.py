@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from forecourt.llm import queries, simhash
+from forecourt.llm.__main__ import main
 from forecourt.specs import specification
 from tests.comparison import assert_same_table
 from tests.helpers import assert_rows
@@ -66,6 +68,20 @@ def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path):
         )
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_stores_a_verdict_for_every_page(sample_dir, tmp_path):
+    def verdict(url):
+        _, host, path, _, _ = urlsplit(url)
+        on_host = (rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}"))
+        fitting = [(len(rule.name), rule.verdict) for rule in on_host if path.startswith(rule.path)]
+        return max(fitting, default=(0, "allow"))[1]
+
+    main(["url_verdicts", sample_dir, str(tmp_path)])
+    found = {row["page_id"]: row["verdict"] for row in table(tmp_path, "url_verdicts").to_pylist()}
+    pages = table(sample_dir, "pages").to_pylist()
+    assert found == {page["page_id"]: verdict(page["url"].lower()) for page in pages}
+
+
 def test_token_digests(spark, sample_dir, ids_of):
     def sha(data):
         return hashlib.sha256(data).hexdigest()
