@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.llm.tasks import whole_text
@@ -54,14 +54,22 @@ def _stand_ins() -> tuple[Column, Column]:
     return F.xxhash64(whole_text()).alias("key"), F.octet_length(whole_text()).alias("size")
 
 
+def _first_in_turn(candidates: DataFrame, count: int) -> list[Row]:
+    """A text's turn is its hash, scaled to its expected rank among the texts of its label."""
+    totals = candidates.groupBy("label").agg(F.count("*").alias("total"))
+    totals = totals.orderBy(F.desc("total"), "label").limit(count).toArrow()
+    sizes, last_turn = totals["total"].to_numpy(), 64
+    # Tasks report only the turns that can matter, or each would send a whole sample of its own.
+    while np.minimum(sizes, last_turn).sum() < min(2 * count, sizes.sum()):
+        last_turn *= 2
+    turn = F.shiftrightunsigned("key", 1) / 2.0**63 * F.col("total")
+    counted = candidates.join(F.broadcast(candidates.sparkSession.createDataFrame(totals)), "label")
+    return counted.where(turn <= last_turn).orderBy(turn, "key", "label").take(count)
+
+
 def _draw(docs: DataFrame, candidates: DataFrame, bound: Bound) -> Sample:
     with persisted(candidates.select("key", "size", "label").distinct()) as distinct:
-        totals = distinct.groupBy("label").agg(F.count("*").alias("total"))
-        totals = totals.orderBy(F.desc("total"), "label").limit(bound.rows)
-        # Scaling a uniform number by the label's frequency puts the labels on an equal footing.
-        turn = F.shiftrightunsigned("key", 1).cast("double") * F.col("total")
-        drawn = distinct.join(F.broadcast(totals), "label").orderBy(turn, "key", "label")
-        drawn = drawn.take(bound.rows)
+        drawn = _first_in_turn(distinct, bound.rows)
 
     chosen, room = [], bound.text_bytes
     for row in drawn:
