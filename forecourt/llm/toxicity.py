@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from forecourt.llm.ragged import as_binary, as_objects, flatten
+from forecourt.llm.ragged import as_binary, as_objects, flatten, offsets_of
 from forecourt.llm.samples import Bound, Sample, sample_by_table
-from forecourt.llm.tasks import Kernel, Memo, apply_kernel, whole_text
+from forecourt.llm.tasks import Kernel, Memo, apply_kernel, bounded_slices, whole_text
 
 _GAP = b"  "
 # zstandard stores very short input as it is, and looks for no match in the last eight bytes.
@@ -67,13 +67,17 @@ class Windows:
     @classmethod
     def of(cls, texts: pa.Array) -> "Windows":
         """Cut texts, in lower case, at all ASCII characters but letters and digits."""
-        data, offsets = flatten(pc.utf8_lower(texts))
-        split = pc.ascii_split_whitespace(as_binary(_WORD_BYTES[data], offsets).view(pa.string()))
-        words = split.flatten().view(pa.binary())
-        present = pc.binary_length(words).to_numpy() > 0
-        encoded = words.dictionary_encode()
-        owners, places = split.value_parent_indices().to_numpy(), encoded.indices.to_numpy()
-        return cls(len(texts), owners[present], places[present], encoded.dictionary)
+        words, counts = [], [np.zeros(0, int)]
+        for rows in bounded_slices(texts):
+            data, offsets = flatten(pc.utf8_lower(texts[rows]))
+            spaced = as_binary(_WORD_BYTES[data], offsets).view(pa.string())
+            split = pc.ascii_split_whitespace(spaced)
+            present = pc.binary_length(split.values).to_numpy() > 0
+            words.append(split.values.filter(present).view(pa.binary()))
+            counts.append(np.diff(offsets_of(present)[split.offsets.to_numpy()]))
+        encoded = pa.chunked_array(words, pa.binary()).dictionary_encode().combine_chunks()
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
+        return cls(len(texts), owners, encoded.indices.to_numpy(), encoded.dictionary)
 
     def evidence(self, gains: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         """Per text: 1, and the logarithms of its windows and of those above each threshold."""
@@ -164,8 +168,9 @@ class _DictionaryTrainer:
 
     def __init__(self, windows: Windows, is_toxic: np.ndarray, size: int):
         self._vocabulary, self._is_toxic, self._size = windows.distinct, is_toxic, size
-        pairs = np.sort(windows.texts.astype(np.int64) << 32 | windows.places)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        pairs = windows.texts.astype(np.int64) << 32 | windows.places
+        pairs.sort()
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
         self._texts, self._words = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         ended = pc.binary_join_element_wise(windows.distinct.cast(pa.string()), " ", "")
         stems = [pc.utf8_slice_codeunits(ended, 0, letters) for letters in _STEM_LETTERS]
