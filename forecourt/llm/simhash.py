@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from forecourt.llm.ragged import as_objects
 from forecourt.llm.tasks import apply_kernel, whole_text
 from forecourt.operators.components import connected_components
-from forecourt.operators.skew import lookup_join
+from forecourt.operators.skew import lookup_join, shuffle_partitions
 from forecourt.sources.scratch import materialize
 
 BITS = 64
@@ -84,7 +84,10 @@ def close_pairs(fingerprints: DataFrame, radius: int) -> DataFrame:
     radius, balls are rounded up and the verification removes the pairs that are a bit too far.
     """
     variant = F.col("fingerprint").bitwiseXOR(F.col("flipped")).alias("variant")
-    balls = fingerprints.select("fingerprint", F.explode(_ball((radius + 1) // 2)).alias("flipped"))
+    # Stored fingerprints are so compact that few tasks would read them and emit all variants.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    balls = spread.select("fingerprint", F.explode(_ball((radius + 1) // 2)).alias("flipped"))
     bucket = Window.partitionBy("variant").orderBy(F.bit_count("flipped"), "flipped")
     nearest = F.first("flipped").over(bucket.rowsBetween(Window.unboundedPreceding, 0))
     return (
