@@ -79,7 +79,7 @@ class QualityModel:
             "b": by_logit.sum(keepdims=True),
         }
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score and the attention on each of its passages."""
         features, bags = describe(texts)
         result = self.forward(features, bags)
@@ -111,8 +111,8 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     scores. A null text is scored like the empty one, as a single passage without features.
     """
     kind = "struct<score: double, attention: array<float>>"
-    judged = apply_kernel(docs.sparkSession, lambda: model.judge, whole_text(), kind)
-    return docs.withColumns({"score": judged["score"], "attention": judged["attention"]})
+    assessed = apply_kernel(docs.sparkSession, lambda: model.assess, whole_text(), kind)
+    return docs.withColumns({"score": assessed["score"], "attention": assessed["attention"]})
 
 
 def fit(sample: Sample, steps: int) -> QualityModel:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import bpe, language, packing, quality, simhash, top_k, toxicity
 from forecourt.llm.samples import in_fold
 from forecourt.llm.token_files import read_token_files, write_token_files
-from forecourt.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls, page_links
+from forecourt.llm.url_filters import ALLOW, BLOCK, Rule, screen_urls, page_links
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.tables import table_path
 
@@ -60,8 +60,8 @@ def language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL and by the aliases that the pages' links reveal."""
     pages = read_table(spark, data_dir, "pages")
-    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, page_links(pages))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
+    screened = screen_urls(pages.select("page_id", "url"), URL_RULES, page_links(pages))
+    return screened.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

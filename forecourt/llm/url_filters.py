@@ -44,7 +44,7 @@ class Rule:
         return self.host + self.path
 
 
-def judge_urls(rows: DataFrame, rules: Sequence[Rule], links: DataFrame) -> DataFrame:
+def screen_urls(rows: DataFrame, rules: Sequence[Rule], links: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` for each row's ``url``.
 
     ``links`` has the absolute URLs ``source`` and ``target`` of redirects and canonical links, from

@@ -6,7 +6,7 @@ from urllib.parse import urljoin
 import pytest
 
 from forecourt.llm.queries import URL_RULES
-from forecourt.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls, page_links
+from forecourt.llm.url_filters import ALLOW, BLOCK, Rule, screen_urls, page_links
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import documents, smallest_connected
 
@@ -14,9 +14,9 @@ LINKS = "source string, target string"
 LONG_PATH = "/fr/" + "x" * 100_000
 
 
-def judged(spark, urls, links=(), rules=URL_RULES):
+def screened(spark, urls, links=(), rules=URL_RULES):
     rows = documents(spark, enumerate(urls)).withColumnRenamed("text", "url")
-    return judge_urls(rows, rules, frame(spark, LINKS, links))
+    return screen_urls(rows, rules, frame(spark, LINKS, links))
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -37,14 +37,14 @@ def test_the_longest_fitting_rule_decides(spark):
         ("http://net/es/\n://b", "net", "/es/\n://b", "net/es/", BLOCK),
         ("http://a.net" + LONG_PATH, "a.net", LONG_PATH, "net/fr/", BLOCK),
     ]
-    result = judged(spark, [case[0] for case in cases])
+    result = screened(spark, [case[0] for case in cases])
     assert_rows(result.select("url", "host", "path", "rule", "verdict"), cases)
     assert_rows(result.select("node", "row", "_key").distinct(), [("node", "row", "_key")])
 
 
 def test_ties_go_to_the_longer_host_and_then_to_allow(spark):
     rules = [Rule(BLOCK, "a.org"), Rule(ALLOW, "org", "/x/"), Rule(BLOCK, "io"), Rule(ALLOW, "io")]
-    result = judged(spark, ["http://a.org/x/", "http://b.io/"], rules=rules)
+    result = screened(spark, ["http://a.org/x/", "http://b.io/"], rules=rules)
     assert_rows(result.select("rule", "verdict"), [("a.org/", BLOCK), ("io/", ALLOW)])
 
 
@@ -64,7 +64,7 @@ def test_a_block_reaches_all_aliases_but_the_allowed(spark):
         ("http://short.org/2", ALLOW, None),
         (None, ALLOW, None),
     ]
-    result = judged(spark, [case[0] for case in expected], links)
+    result = screened(spark, [case[0] for case in expected], links)
     assert_rows(result.select("url", "verdict", "blocked_alias"), expected)
 
 
@@ -79,7 +79,7 @@ def test_chains_cycles_and_a_hub_against_brute_force(spark):
     tainted = {group[url] for url in urls if ".net" in url}
     blocked = {url for url in urls if group[url] in tainted and ".com" not in url}
     expected = [(url, BLOCK if url in blocked else ALLOW) for url in urls]
-    assert_rows(judged(spark, urls, links).select("url", "verdict"), expected)
+    assert_rows(screened(spark, urls, links).select("url", "verdict"), expected)
 
 
 def test_links_are_read_from_html(spark):
@@ -105,8 +105,8 @@ def test_links_are_read_from_html(spark):
 
 
 def test_no_rows_no_rules_and_bad_rules(spark):
-    assert judged(spark, []).collect() == []
-    assert_rows(judged(spark, ["http://a.net/es/"], rules=[]).select("verdict"), [(ALLOW,)])
+    assert screened(spark, []).collect() == []
+    assert_rows(screened(spark, ["http://a.net/es/"], rules=[]).select("verdict"), [(ALLOW,)])
     for fields in [("deny", "a.org"), (BLOCK, "A.org"), (BLOCK, "a.org", "x")]:
         with pytest.raises(ValueError):
             Rule(*fields)
