@@ -31,6 +31,12 @@ MISSING_VALUE_TOKENS = (
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 CSV_RECORD = rf"(?=[^\r\n]|\r(?!\n)){CSV_FIELD}(?:,{CSV_FIELD})*+"
 
+# A record with the CR of its line end, or all the rest if a quote is never closed. It looks only
+# at quotes and line feeds, which is several times faster than going field by field.
+CSV_LINE = r'(?:[^"\n]+|(?<![^,\n])"(?:[^"]+|"")*+(?:"|\z)|")++'
+_CLOSED_QUOTES = r'\A(?:[^"]+|(?<![^,])"(?:[^"]+|"")*+"|(?<=[^,])")*+\z'
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 DATE_WITH_OPTIONAL_CLOCK = rf"\A{_DATE}(?:[ T]{_CLOCK})?\z"
@@ -38,6 +44,22 @@ ISO_SECONDS = rf"\A{_DATE}T{_CLOCK}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some programs put first."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def ends_in_quotes(record: Column) -> Column:
+    """Whether the start of a CSV record leaves a quoted field open."""
+    return ~record.rlike(_CLOSED_QUOTES)
+
+
+def csv_fields(record: Column) -> Column:
+    """A record's fields, still in their quotes."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+
 def null_if_missing(text: Column) -> Column:
     """Null for an empty field or a missing-value token; other text is left as it is."""
     return F.when(~text.isin("", *MISSING_VALUE_TOKENS), text)

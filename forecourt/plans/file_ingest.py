@@ -51,10 +51,15 @@ class FeedStore:
         self.rows = BatchTable(spark, files.join(folder, feed, "rows"), drops.typed_schema(feed))
 
     def load_new(self, dropped: DataFrame, *, skip_resent: bool = False) -> None:
-        """Load the files whose ``file_id`` is not loaded yet."""
-        new = dropped.join(self._loaded(), "file_id", "left_anti")
+        """Load the files that are not loaded yet."""
         with defaults(dropped.sparkSession, drops.SMALL_FILE_SETTINGS):
-            self.load_batch(new, self.rows.next_batch(), skip_resent=skip_resent)
+            self.load_batch(self.unloaded(dropped), self.rows.next_batch(), skip_resent=skip_resent)
+
+    def unloaded(self, dropped: DataFrame) -> DataFrame:
+        """The files with a new ``file_id``, or with new content under an old one."""
+        digested = dropped.withColumn("digest", drops.content_digest())
+        new = digested.join(self._loaded(), ["file_id", "digest"], "left_anti")
+        return new.select(*dropped.columns)
 
     def load_batch(self, dropped: DataFrame, batch: int, *, skip_resent: bool = False) -> None:
         """Load files as the given batch, quarantining bad files and records with surplus fields.

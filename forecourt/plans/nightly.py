@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.identity.shadows import with_shadows
 from forecourt.operators.actions import concurrently
@@ -13,9 +14,9 @@ from forecourt.operators.frames import stack_each
 from forecourt.quality.losses import orphan_summary, warn_of_orphans
 from forecourt.quality.profiling import table_summary
 from forecourt.rules import AS_OF
-from forecourt.sources.csv import write_csv
+from forecourt.sources.csv import SURPLUS_RECORD, write_csv
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import RawTables, table_path
+from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse.cleaning import build_dimension
 from forecourt.warehouse.star import build_star
 
@@ -45,11 +46,13 @@ def run_batch(
     with the previous outputs intact. Campaigns are optional. Every output is replaced whole, so
     after a stop the run is simply repeated. With ``shadows``, unknown ids get a placeholder
     profile and keep their events. For ``merge_missing_emails`` see ``build_dimension``.
+    Records with more fields than their header are counted and set aside in ``surplus_records``.
     """
-    extracts = RawTables(spark, input_dir, ["csv"]).extracts()
+    extracts = RawTables(spark, input_dir, ["csv"], lenient=True).extracts()
     # Text is parsed once. Every later step reads just its columns from the typed copies.
     copies = concurrently(spark, *(partial(materialize, rows) for rows in extracts.values()))
-    raw = dict(zip(extracts, copies))
+    parsed, fits = dict(zip(extracts, copies)), F.col(SURPLUS_RECORD).isNull()
+    raw = {name: rows.where(fits).drop(SURPLUS_RECORD) for name, rows in parsed.items()}
 
     dimension = build_dimension(raw["customers"], merge_missing_emails=merge_missing_emails)
     if shadows:
@@ -59,7 +62,15 @@ def run_batch(
         partial(write_csv, rows, table_path(output_dir, name, "csv"))
         for name, rows in star.tables().items()
     ]
-    return concurrently(spark, partial(_report_inputs, raw), *writes)[0]
+    quarantine = partial(_set_surplus_aside, parsed, output_dir)
+    return concurrently(spark, partial(_report_inputs, raw), quarantine, *writes)[0]
+
+
+def _set_surplus_aside(parsed: dict[str, DataFrame], output_dir: str) -> None:
+    records = stack_each(parsed, lambda rows: rows.select(F.col(SURPLUS_RECORD).alias("record")))
+    path = table_path(output_dir, "surplus_records")
+    if count := write_parquet(records.dropna(), path).count():
+        log.warning("%d records with surplus fields were set aside in %s", count, path)
 
 
 def _report_inputs(raw: dict[str, DataFrame]) -> InputReport:

@@ -1,17 +1,23 @@
 """Headed CSV in the usual dialect: quotes are doubled and a backslash is an ordinary character."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from forecourt.functions.columns import named
-from forecourt.functions.parsing import null_if_missing
+from forecourt.functions.parsing import (
+    CSV_LINE,
+    csv_fields,
+    ends_in_quotes,
+    null_if_missing,
+    without_byte_order_mark,
+)
 from forecourt.sources import files, large_csv
 
-# Splitting a file takes several times the work of reading it whole. It pays for a large file
-# that holds more than this many times one core's share of the table.
-_SMALL_FILE_BYTES = 128 * 1024**2
-_MOST_SHARES_PER_TASK = 4
+SURPLUS_RECORD = "_surplus_record"
+MAX_TASK_BYTES = 64 * 1024**2
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -20,18 +26,33 @@ _DIALECT = {"header": True, "escape": '"'}
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
-def read_extract(spark: SparkSession, path: str, max_task_bytes: int | None = None) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, max_task_bytes: int = MAX_TASK_BYTES, *, lenient: bool = False
+) -> DataFrame:
     """Read another system's CSV file, or folder of files, as text with missing values nulled.
 
-    Nothing is inferred, so phones and ids keep their leading zeros. The files of a folder must
-    share one header; a file with another fails the read rather than being misread. A file too
-    large for one task is read by many, even if its fields hold line breaks. By default that limit
-    follows from the size of the table and of the cluster.
+    Nothing is inferred, so phones and ids keep their leading zeros. Lines end in LF or CRLF, line
+    breaks in quotes stay as they are, and a quote is special only at the start of a field. A file
+    over ``max_task_bytes`` is read by many tasks, which changes no row.
+
+    The read fails rather than misread a file whose header differs from the others', a quote that
+    is never closed, or a record with more fields than the header. With ``lenient``, such a record
+    is returned with its text in ``SURPLUS_RECORD``, which is null for all others.
     """
-    text = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    if _has_oversized_file(spark, path, max_task_bytes):
-        text = _read_in_blocks(spark, path, text.schema)
-    return text.select(*(null_if_missing(named(name)).alias(name) for name in text.columns))
+    schema = spark.read.csv(path, multiLine=True, **_DIALECT).schema
+    whole = spark.read.text(path, wholetext=True)
+    records = _records(whole.where(F.col("_metadata.file_size") <= max_task_bytes))
+    if files.total_bytes(spark, path) > max_task_bytes:
+        lines = spark.read.text(path, lineSep="\n")
+        oversized = lines.where(F.col("_metadata.file_size") > max_task_bytes)
+        records = records.union(large_csv.records(oversized))
+
+    rows = _split_fields(records, schema, path)
+    values = [null_if_missing(named(name)).alias(name) for name in schema.names]
+    if lenient:
+        return rows.select(*values, SURPLUS_RECORD)
+    complaint = F.raise_error(F.concat(F.lit(f"Surplus fields in {path}: "), SURPLUS_RECORD))
+    return rows.where(F.nvl2(SURPLUS_RECORD, complaint, F.lit(True))).select(*values)
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:
@@ -53,21 +74,35 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def _has_oversized_file(spark: SparkSession, path: str, max_task_bytes: int | None) -> bool:
-    total = files.total_bytes(spark, path)
-    share = total / spark.sparkContext.defaultParallelism
-    limit = max_task_bytes or max(_SMALL_FILE_BYTES, _MOST_SHARES_PER_TASK * share)
-    if total <= limit:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
-
-
-def _read_in_blocks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    lines = large_csv.read_lines(spark, path)
-    if lines.where("has_odd_quotes").isEmpty():
-        return spark.read.csv(path, schema, enforceSchema=False, **_DIALECT)
-    fields = F.from_csv("record", schema.toDDL(), {"escape": _DIALECT["escape"]})
-    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
-    complaint = F.raise_error(F.concat(F.lit(f"Unexpected header in {path}: "), "record"))
-    is_data = F.when(~F.col("is_header"), True).when(fields == header, False).otherwise(complaint)
-    return large_csv.join_records(lines).where(is_data).select(F.inline(F.array(fields)))
+def _records(whole_files: DataFrame) -> DataFrame:
+    """The text of every ``record`` of files that are one row each, and whether it ``is_header``."""
+    found = F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(CSV_LINE), 0)
+    listed = whole_files.select(F.explode(F.array(F.array_remove(found, "\r"))).alias("records"))
+    is_cut_off = ends_in_quotes(F.try_element_at("records", F.lit(-1)))
+    checked = F.when(is_cut_off, F.raise_error(large_csv.UNCLOSED)).otherwise(F.col("records"))
+    numbered = listed.select(F.posexplode(checked).alias("place", "record"))
+    return numbered.select("record", (F.col("place") == 0).alias("is_header"))
+
+
+def _split_fields(records: DataFrame, schema: StructType, path: str) -> DataFrame:
+    record = F.col("record")
+    record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": SURPLUS_RECORD}
+    fields = F.from_csv(record, f"{schema.toDDL()}, {SURPLUS_RECORD} string", options)
+    # A generator is evaluated once per row; a plain column would be parsed again in each filter.
+    rows = records.select(F.col("is_header").alias("_is_header"), F.inline(F.array(fields)))
+
+    complaint = F.raise_error(f"The files of {path} differ in their header.")
+    is_data = F.when(~F.col("_is_header"), True).when(_spells(schema.names), False)
+    is_long = F.array_size(csv_fields(F.col(SURPLUS_RECORD))) > len(schema)
+    surplus = F.when(is_long, F.col(SURPLUS_RECORD))
+    return rows.where(is_data.otherwise(complaint)).withColumn(SURPLUS_RECORD, surplus)
+
+
+def _spells(names: list[str]) -> Column:
+    """Whether a row is this header. Spark adds their place to empty and repeated names."""
+    spellings = (
+        F.coalesce(named(name), F.lit("_c")).isin(name, name.removesuffix(str(place)))
+        for place, name in enumerate(names)
+    )
+    return reduce(Column.__and__, spellings)

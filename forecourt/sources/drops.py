@@ -5,17 +5,20 @@ layouts vary. Here each file is a row (``file_id``, ``feed``, ``content``), cut
 fields by built-in expressions, so any number of layouts is read in one parallel pass.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from forecourt.functions.parsing import (
-    CSV_FIELD,
     CSV_RECORD,
+    csv_fields,
     null_if_missing,
     parse_number,
     parse_time,
+    without_byte_order_mark,
 )
+from forecourt.operators.skew import lookup_join
 from forecourt.sources import files, schemas
 
 FEEDS = {
@@ -33,29 +36,39 @@ SMALL_FILE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
 }
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_landed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """The files ``<landing>/<feed>/*.csv``, one row each. Spark skips files of zero bytes.
+    """The files ``<landing>/<feed>/*.csv``, one row each.
 
     A file named by a number has that as its ``file_id``; any other has a hash of its name.
     """
-    return _load_files(spark.read, landing, feed)
+    return _load_files(spark.read, landing, feed).union(empty_files(spark, landing, feed))
+
+
+def empty_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """The landed files of zero bytes, which Spark's readers pass over."""
+    paths = files.glob(spark, files.join(landing, feed, "*.csv"), only_empty=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listed.select(_file_id(), F.lit(feed).alias("feed"), F.lit("").alias("content"))
 
 
 def watch_landing(
     spark: SparkSession, landing: str, feed: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """``read_landed`` as a stream: every file once, in order of arrival."""
+    """``read_landed`` as a stream: every non-empty file once per name, in order of arrival."""
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _load_files(reader, landing, feed)
 
 
+def content_digest() -> Column:
+    """What tells one file's content from another's."""
+    return F.sha2("content", 256)
+
+
 def with_verdict(drops: DataFrame) -> DataFrame:
     """Add each file's ``header``, ``missing_columns``, ``status`` and a ``digest`` of its content.
 
@@ -78,9 +91,9 @@ def with_verdict(drops: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     return (
-        drops.withColumn("header", F.transform(_fields(first_record), _unquote))
+        drops.withColumn("header", F.transform(csv_fields(first_record), _unquote))
         .withColumn("missing_columns", F.array_join(missing, ","))
-        .withColumns({"status": status, "digest": F.sha2("content", 256)})
+        .withColumns({"status": status, "digest": content_digest()})
     )
 
 
@@ -93,8 +106,9 @@ def measure_files(checked: DataFrame) -> DataFrame:
         "short_records": F.array_size(F.filter(widths, lambda width: width < expected)),
         "long_records": F.array_size(F.filter(widths, lambda width: width > expected)),
     }
+    field_counts = F.transform(records, lambda text: F.array_size(csv_fields(text)))
     return (
-        checked.withColumn("widths", F.transform(records, lambda text: F.array_size(_fields(text))))
+        checked.withColumn("widths", field_counts)
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .drop("widths")
     )
@@ -102,8 +116,9 @@ def measure_files(checked: DataFrame) -> DataFrame:
 
 def with_resend_of(checked: DataFrame) -> DataFrame:
     """Add ``resend_of``: the smallest lower ``file_id`` with the same feed and content, or null."""
-    originals = checked.groupBy("feed", "digest").agg(F.min("file_id").alias("resend_of"))
-    linked = checked.join(originals, ["feed", "digest"])
+    keyed = checked.withColumn("version", F.concat("digest", "feed"))
+    originals = keyed.groupBy("version").agg(F.min("file_id").alias("resend_of"))
+    linked = lookup_join(keyed, originals, "version").drop("version")
     return linked.withColumn("resend_of", F.nullif("resend_of", "file_id"))
 
 
@@ -134,7 +149,7 @@ def parse_records(accepted: DataFrame, feed: str) -> DataFrame:
         accepted.select("file_id", "content", F.array_size("header").alias("width"), *places)
         .select("*", F.posexplode(F.regexp_extract_all(_text(), F.lit(CSV_RECORD), 0)))
         .where(F.col("pos") > 0)
-        .withColumn("fields", _fields(F.col("col")))
+        .withColumn("fields", csv_fields(F.col("col")))
         .withColumns({name: _unquote(F.get("fields", F.col(name) - 1)) for name in schema.names})
         .withColumns({name: null_if_missing(F.col(name)) for name in schema.names})
     )
@@ -150,22 +165,20 @@ def parse_records(accepted: DataFrame, feed: str) -> DataFrame:
 
 def _load_files(reader, landing: str, feed: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FILE_COLUMNS).option("pathGlobFilter", "*.csv")
-    name = F.regexp_extract("path", r"([^/]*)\.csv\z", 1)
     return reader.load(files.join(landing, feed)).select(
-        F.coalesce(name.try_cast("long"), F.xxhash64(name)).alias("file_id"),
+        _file_id(),
         F.lit(feed).alias("feed"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
-def _text() -> Column:
-    has_mark = F.col("content").startswith(_BYTE_ORDER_MARK)
-    return F.when(has_mark, F.substr("content", F.lit(2))).otherwise(F.col("content"))
+def _file_id() -> Column:
+    name = F.regexp_extract("path", r"([^/]*)\.csv\z", 1)
+    return F.coalesce(name.try_cast("long"), F.xxhash64(name)).alias("file_id")
 
 
-def _fields(record: Column) -> Column:
-    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+def _text() -> Column:
+    return without_byte_order_mark(F.col("content"))
 
 
 def _unquote(field: Column) -> Column:

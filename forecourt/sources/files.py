@@ -1,5 +1,8 @@
 """The few file system calls that the DataFrame API lacks, on any file system that Spark reads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +23,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
+def glob(spark: SparkSession, pattern: str, *, only_empty: bool = False) -> list[str]:
+    """The paths that match a Hadoop glob pattern, or just the files of zero bytes among them."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    found = file_system.globStatus(location) or []
+    if only_empty:
+        found = [status for status in found if status.getLen() == 0 and status.isFile()]
+    return [status.getPath().toString() for status in found]
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
@@ -36,6 +42,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder for the length of a block. An existing one is refused, not removed."""
+    made = make_temporary_folder(spark, path)
+    try:
+        yield made
+    finally:
+        file_system, location = _resolve(spark, made)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

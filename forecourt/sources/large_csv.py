@@ -1,75 +1,134 @@
 """Finding the records of a large CSV file in parallel, although fields may hold line breaks.
 
-Spark reads such a file in one task, because a line does not show whether it lies inside quotes.
-But a record that spans lines has an odd number of quotes in its first and in its last line, and
-in no other. So those few lines, paired off in order, tell which lines belong together.
+Spark reads such a file in one task, because a line does not show whether it starts inside quotes.
+But it does show how it ends in either case: it keeps that state, flips it, or settles it. A first
+pass sums this up per block, which tells how each block starts. Tasks then join lines where they
+lie, and only the pieces of records that cross a boundary are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import CSV_RECORD
-from forecourt.operators.sequences import with_history
+from forecourt.functions.parsing import ends_in_quotes
 from forecourt.sources.scratch import materialize
 
+UNCLOSED = "A CSV file ends inside a quoted field."
+
+_BLOCK = ["file", "start", "length"]
+_PIECES = """
+    file long, start long, number long, record string,
+    is_header boolean, continues boolean, unfinished boolean
+"""
+
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``file``, ``block``, ``place`` in the block and ``has_odd_quotes``."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"),
+def records(text: DataFrame) -> DataFrame:
+    """From a scan of files' lines, the text of every ``record`` and whether it ``is_header``."""
+    line = F.col("value")
+    lines = text.select(
+        line,
         F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        (quotes % 2 == 1).alias("has_odd_quotes"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+        line.isin("", "\r").alias("is_blank"),
+        (line.contains('"') & ends_in_quotes(line)).alias("opens"),
+        (~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
     )
+    # One row per input split.
+    blocks = materialize(_block_starts(lines))
+    recut = F.raise_error("Splits changed between passes; set spark.sql.files.minPartitionNum.")
+    placed = lines.join(F.broadcast(blocks), _BLOCK, "left")
+    pieces = _join_lines(placed.withColumn("starts_inside", F.coalesce("starts_inside", recut)))
 
-
-def join_records(lines: DataFrame) -> DataFrame:
-    """The text of every ``record``, and whether it ``is_header``.
-
-    A stray quote would glue unrelated lines together; that fails the job instead.
-    """
-    numbered = _with_line_numbers(materialize(lines))
-    located = numbered.join(_continued_lines(numbered), ["file", "number"], "left")
-    complaint = F.raise_error(F.concat(F.lit("Unbalanced quotes in line "), F.col("number") + 1))
-    is_single = F.col("first_number").isNull()
-    line = F.when(is_single & F.col("has_odd_quotes"), complaint).otherwise(F.col("line"))
-    single = located.where(is_single & ~F.col("line").isin("", "\r")).select("number", line)
-    pieces = F.sort_array(F.collect_list(F.struct("number", "line")))
-    well_formed = F.col("text").rlike(rf"\A{CSV_RECORD}\z")
-    joined = (
-        located.where(~is_single)
-        .groupBy("file", "first_number")
-        .agg(F.min("number").alias("number"), F.array_join(pieces["line"], "\n").alias("text"))
-        .select("number", F.when(well_formed, F.col("text")).otherwise(complaint))
+    is_partial = F.col("continues") | F.col("unfinished")
+    whole = pieces.where(~is_partial).select("record", "is_header")
+    if blocks.where("has_breaks").isEmpty():
+        return whole
+    # A file has two such pieces per batch of lines at most.
+    in_order = Window.partitionBy("file").orderBy("start", "number")
+    parts = F.sort_array(F.collect_list(F.struct("start", "number", "record")))
+    mended = (
+        pieces.where(is_partial)
+        .withColumn("whole", F.count_if(~F.col("continues")).over(in_order))
+        .groupBy("file", "whole")
+        .agg(F.array_join(parts["record"], "\n"), F.some("is_header"))
     )
-    record, is_header = F.btrim("text", F.lit("\r")), F.col("number") == 0
-    texts = single.union(joined).toDF("number", "text")
-    return texts.select(record.alias("record"), is_header.alias("is_header"))
+    return whole.union(mended.drop("file", "whole"))
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 0. Places are consecutive within a block."""
-    blocks = lines.groupBy("file", "block").agg(
-        F.count("*").alias("lines"), F.max("place").alias("last_place")
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """The state after some lines is that of the last settling one, flipped by those after it."""
+    opens, stays_open, place = F.col("opens"), F.col("stays_open"), F.col("place")
+    blocks = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*_BLOCK)
+        .agg(
+            F.max(F.when(opens == stays_open, place)).alias("settled_at"),
+            F.collect_list(F.when(opens, place)).alias("openings"),
+            F.every("is_blank").alias("all_blank"),
+        )
+    )
+    since = F.filter("openings", lambda at: at >= F.coalesce("settled_at", F.lit(0)))
+    in_order = Window.partitionBy("file").orderBy("start")
+    stretch = Window.partitionBy("file", "settlements").orderBy("start")
+    ended = (
+        blocks.withColumns({"flips": F.size(since), "has_breaks": F.size("openings") > 0})
+        .withColumn("settlements", F.count("settled_at").over(in_order))
+        .withColumn("ends_inside", F.sum("flips").over(stretch) % 2 == 1)
     )
-    last_number = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - 1
-    shifts = materialize(blocks.withColumn("shift", last_number - F.col("last_place")))
-    return lines.join(shifts, ["file", "block"]).select(
-        "file", "line", "has_odd_quotes", (F.col("place") + F.col("shift")).alias("number")
+    is_cut_off = F.col("ends_inside") & F.lead("start").over(in_order).isNull()
+    inside = F.lag("ends_inside", default=False).over(in_order)
+    has_header = ~F.col("all_blank") & (F.count_if(~F.col("all_blank")).over(in_order) == 1)
+    return ended.select(
+        *_BLOCK,
+        "has_breaks",
+        has_header.alias("has_header"),
+        F.when(is_cut_off, F.raise_error(UNCLOSED)).otherwise(inside).alias("starts_inside"),
     )
 
 
-def _continued_lines(numbered: DataFrame) -> DataFrame:
-    """The lines of records that span several, each with its record's ``first_number``."""
-    marks = with_history(
-        numbered.where("has_odd_quotes").select("file", "number"),
-        "file",
-        ["number"],
-        totals={"earlier_marks": F.lit(1)},
-        latest={"first_number": F.col("number")},
-    )
-    closing = marks.where(F.col("earlier_marks") % 2 == 1)
-    members = F.explode(F.sequence("first_number", "number"))
-    return materialize(closing.select("file", "first_number", members.alias("number")))
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The functions are nested so that they travel with the tasks."""
+
+    def states(run: pa.RecordBatch, inside: bool) -> np.ndarray:
+        """Whether each line starts inside quotes, and whether the last one ends there."""
+        opens = np.append(inside, run["opens"])
+        settles = np.append(True, opens[1:] == np.asarray(run["stays_open"]))
+        openings = np.cumsum(opens)
+        return (openings - np.maximum.accumulate((openings - opens) * settles)) % 2 == 1
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["file"]) | np.diff(batch["start"])) + 1
+            yield from (batch[first:end] for first, end in pairwise([0, *changes, len(batch)]))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, number = None, 0
+        for run in runs(batches):
+            (head,) = run[:1].to_pylist()
+            if block != (head["file"], head["start"]):
+                block = (head["file"], head["start"])
+                inside, awaits_header = head["starts_inside"], head["has_header"]
+            state = states(run, inside)
+            bounds = np.flatnonzero(np.concatenate([[True], ~state[1:-1], [True]]))
+            firsts, ends = bounds[:-1], bounds[1:]
+            kept = state[firsts] | ~np.asarray(run["is_blank"])[firsts]
+            pieces = {
+                "file": run["file"].take(firsts),
+                "start": run["start"].take(firsts),
+                "number": number + firsts,
+                "record": pc.binary_join(pa.ListArray.from_arrays(bounds, run["value"]), "\n"),
+                "is_header": awaits_header & (np.cumsum(kept) == 1),
+                "continues": state[firsts],
+                "unfinished": state[ends],
+            }
+            yield pa.record_batch(pieces).filter(pa.array(kept))
+            inside, awaits_header = state[-1], awaits_header and not kept.any()
+            number += len(run)
+
+    return lines.mapInArrow(join, _PIECES)

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.actions import concurrently
+from forecourt.operators.frames import empty_frame
 from forecourt.sources import csv, files
 from forecourt.sources.schemas import InputError, conform
 
@@ -26,23 +27,46 @@ def find_table(spark: SparkSession, folder: str, table: str, formats: Sequence[s
     raise InputError(f"{table} not found: looked for {' and '.join(candidates)}")
 
 
+def has_table(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a folder holds a Parquet table of this name."""
+    return files.exists(spark, table_path(folder, table))
+
+
+def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored Parquet table. If it is missing, an ``InputError`` names it."""
+    return spark.read.parquet(find_table(spark, folder, table, ["parquet"]))
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path``, all partitions included, and return what is stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    spark = rows.sparkSession
+    if partition_by and not files.glob(spark, files.join(path, f"{partition_by[0]}=*")):
+        # Without rows Spark writes no partition, and the table would lose its columns.
+        empty_frame(spark, rows.schema).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 class RawTables:
     """The CRM's raw tables in one folder, typed and opened on first use.
 
     A table that is missing, or lacks a required column, raises an ``InputError`` that names it.
+    For ``lenient`` see ``csv.read_extract``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, formats: Sequence[str] = FORMATS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        formats: Sequence[str] = FORMATS,
+        *,
+        lenient: bool = False,
+    ):
         self._spark = spark
         self._folder = folder
         self._formats = formats
+        self._lenient = lenient
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -105,5 +129,5 @@ class RawTables:
     def _read(self, table: str) -> DataFrame:
         path = find_table(self._spark, self._folder, table, self._formats)
         if path.endswith(".csv"):
-            return conform(csv.read_extract(self._spark, path), table)
+            return conform(csv.read_extract(self._spark, path, lenient=self._lenient), table)
         return conform(self._spark.read.parquet(path), table)

@@ -1,10 +1,10 @@
 """Loading a feed's CSV files continuously as they land in a folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.file_ingest import FeedStore
 from forecourt.session import defaults
-from forecourt.sources.drops import SMALL_FILE_SETTINGS, watch_landing
+from forecourt.sources.drops import SMALL_FILE_SETTINGS, empty_files, watch_landing
 from forecourt.streaming.runner import DRAIN, Pace, await_all, start_stream
 
 
@@ -15,9 +15,14 @@ def load_landed_files(
 
     Rejected files and records with surplus fields go to the store's quarantine. Called again with
     the same ``output_dir``, also after a stop, this resumes with the files that are not loaded.
+    Spark's file stream knows files by name; where names are reused, use ``FeedStore.load_new``.
     """
     store = FeedStore(spark, output_dir, feed)
+
+    def store_batch(dropped: DataFrame, batch: int) -> None:
+        store.load_batch(dropped.union(store.unloaded(empty_files(spark, landing, feed))), batch)
+
     with defaults(spark, SMALL_FILE_SETTINGS):
         landed = watch_landing(spark, landing, feed, pace.max_files)
-        await_all([start_stream(landed, store.rows, store.load_batch, pace.every)])
+        await_all([start_stream(landed, store.rows, store_batch, pace.every)])
     return store

@@ -95,3 +95,15 @@ def test_a_stream_refuses_a_table_that_it_did_not_write(spark, tmp_path):
         cli.main(["watch", *arguments])
     stored = FeedStore(spark, str(tmp_path), "transactions").rows.read()
     assert_rows(stored, csv_model.typed_rows(ODD_FILES, "transactions"))
+
+
+def test_a_reused_name_loads_again_and_a_file_of_zero_bytes_is_set_aside(spark, tmp_path):
+    feed, store = "transactions", FeedStore(spark, str(tmp_path), "transactions")
+    for record in ("t1", "t2", "t2"):
+        contents = {7: f"{TRANSACTIONS}\n{record}", 8: ""}
+        arrivals = [{"file_id": key, "feed": feed, "content": contents[key]} for key in contents]
+        landing = land(tmp_path, arrivals)
+        store.load_new(drops.read_landed(spark, landing, feed))
+    assert_rows(store.rows.read().select("transaction_id"), [("t1",), ("t2",)])
+    for loaded in (store, load_landed_files(spark, landing, feed, str(tmp_path / "streamed"))):
+        assert_rows(loaded.quarantine.read(), [(8, "empty file", "")])
