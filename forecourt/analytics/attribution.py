@@ -2,17 +2,17 @@
 
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.analytics.campaigns import collect_channels, dated_contacts
+from forecourt.analytics.campaigns import dated_contacts
 from forecourt.functions import events
 from forecourt.functions.columns import money_total
 from forecourt.functions.times import days, instant
+from forecourt.operators.chains import expected_visits
 from forecourt.operators.frames import stack
 from forecourt.operators.sequences import with_history
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import ATTRIBUTION_DAYS
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import distinct_ids
@@ -96,31 +96,43 @@ def channel_moves(
 def removal_effects(moves: DataFrame) -> DataFrame:
     """Per channel, how much of the chance to buy a Markov chain of ``channel_moves`` loses with it.
 
-    One matrix inversion serves all channels: the walks lost with a channel are those that reach
-    it and would have gone on to buy. Only the counts of moves leave the cluster, a matrix of at
-    most 32 MB.
+    One solution of the chain serves all channels: the walks lost with a channel are those that
+    reach it and would have gone on to buy.
     """
     moves = materialize(moves)
-    channels = [row.channel for row in collect_channels(moves, F.sum("moves"))]
-    start, bought, lost = len(channels), len(channels) + 1, len(channels) + 2
-    places = {channel: place for place, channel in enumerate(channels)}
-    counts = np.zeros((start + 1, lost + 1))
-    for move in moves.collect():
-        target = places.get(move.channel, bought if move.bought else lost)
-        counts[places.get(move.origin, start), target] = move.moves
+    start, bought, own = F.lit("start"), F.lit("bought"), _state("channel")
+    edges = moves.select(
+        F.coalesce(_state("origin"), start).alias("origin"),
+        F.when(F.col("bought"), bought).otherwise(own).alias("target"),
+        "moves",
+    )
+    leaving = edges.groupBy("origin").agg(F.sum("moves").alias("leaving"))
+    steps = lookup_join(edges.dropna(), leaving, "origin")
+    steps = steps.withColumn("chance", F.col("moves") / F.col("leaving"))
+
+    walks = {"base": (start, bought), "to": (start, own), "back": (own, own), "on": (own, bought)}
+    questions = [
+        F.struct(F.lit(walk).alias("walk"), origin.alias("origin"), target.alias("target"))
+        for walk, (origin, target) in walks.items()
+    ]
+    channels = moves.groupBy("channel").agg(F.sum("moves").alias("touches")).dropna()
+    losses = materialize(
+        expected_visits(steps, channels.select("*", F.inline(F.array(*questions))))
+        .groupBy("channel", "touches")
+        .pivot("walk", list(walks))
+        .sum("visits")
+        .withColumn("loss", F.least(F.col("to") / F.col("back") * F.col("on"), "base"))
+    )
+    (all_losses,) = losses.agg(F.sum("loss")).first()
+    return losses.select(
+        "channel",
+        "touches",
+        F.col("base").alias("base_probability"),
+        (F.col("base") - F.col("loss")).alias("probability_without"),
+        F.try_divide("loss", "base").alias("removal_effect"),
+        F.try_divide("loss", F.lit(all_losses)).alias("credit_share"),
+    )
+
 
-    chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.inv(np.eye(start + 1) - chances[:, : start + 1])
-    buys_from = visits @ chances[:, bought]
-    reaches = visits[start] / visits.diagonal()
-    base, losses = buys_from[start], np.minimum(reaches * buys_from, buys_from[start])[:start]
-    undefined = pa.nulls(start, pa.float64())
-    result = {
-        "channel": pa.array(channels, pa.string()),
-        "touches": counts.sum(axis=0)[:start].astype("int64"),
-        "base_probability": np.full(start, base),
-        "probability_without": base - losses,
-        "removal_effect": losses / base if base else undefined,
-        "credit_share": losses / losses.sum() if base else undefined,
-    }
-    return moves.sparkSession.createDataFrame(pa.table(result))
+def _state(channel: str) -> Column:
+    return F.concat(F.lit("channel "), channel)

@@ -1,18 +1,21 @@
 """How likely each customer is to answer a campaign with interest, on each channel."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.analytics.campaigns import collect_channels, dated_contacts
+from forecourt.analytics.campaigns import dated_contacts
 from forecourt.functions.columns import zero_if_null
 from forecourt.functions.events import is_interested
 from forecourt.functions.times import instant
+from forecourt.operators.skew import lookup_join
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import distinct_ids, of_customers
 
 _HIGHEST_PROPENSITY = 0.99
+_CHANNELS_PER_BUNDLE = 128
 
 
 def response_propensity(
@@ -31,29 +34,44 @@ def response_propensity(
         .agg(F.count("*").alias("contacts"), F.count_if(is_interested()).alias("responses"))
     )
     history = materialize(of_customers(per_channel, dimension))
-    channels = collect_channels(history, (F.sum("responses") + 1) / (F.sum("contacts") + 2))
-    rates = F.create_map(*(F.lit(entry) for channel in channels for entry in channel))
-    rates = rates.cast("map<string, double>")
-    rate = rates[F.col("channel")]
-    customers = history.groupBy("customer_id").agg(
+    smoothed = (F.sum("responses") + 1) / (F.sum("contacts") + 2)
+    rates, rate = materialize(history.groupBy("channel").agg(smoothed.alias("rate"))), F.col("rate")
+    rated = lookup_join(history, rates, "channel")
+    customers = rated.groupBy("customer_id").agg(
         F.sum("responses").alias("observed"),
         F.sum(F.col("contacts") * rate).alias("expected"),
         F.sum(F.col("contacts") * rate * (1 - rate)).alias("chance_variance"),
-        F.map_from_entries(F.collect_list(F.struct("channel", "contacts"))).alias("contacts"),
     )
     spread = _factor_variance(customers)
     factor = (1 + spread * zero_if_null("observed")) / (1 + spread * zero_if_null("expected"))
+    everyone = distinct_ids(dimension).dropna().join(customers, "customer_id", "left")
+    return _on_every_channel(everyone, rates, history).select(
+        "customer_id",
+        "channel",
+        "past_contacts",
+        F.least(rate * factor, F.lit(_HIGHEST_PROPENSITY)).alias("propensity"),
+    )
+
+
+def _on_every_channel(customers: DataFrame, rates: DataFrame, history: DataFrame) -> DataFrame:
+    """Each customer with each ``channel``, its ``rate`` and their ``past_contacts`` on it.
+
+    Channels travel in bundles that are opened last, so the full product is never shuffled and no
+    row grows with the number of channels.
+    """
+    count = max(math.ceil(rates.count() / _CHANNELS_PER_BUNDLE), 1)
+    bundle = F.pmod(F.hash("channel"), F.lit(count)).alias("bundle")
+
+    def by_channel(value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("channel", value)))
+
+    bundles = materialize(rates.groupBy(bundle).agg(by_channel("rate").alias("rates")))
+    contacts = history.groupBy("customer_id", bundle).agg(by_channel("contacts").alias("contacts"))
+    offered = customers.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     return (
-        distinct_ids(dimension)
-        .dropna()
-        .join(customers, "customer_id", "left")
-        .select("*", F.explode(rates).alias("channel", "rate"))
-        .select(
-            "customer_id",
-            "channel",
-            zero_if_null(F.try_element_at("contacts", "channel")).alias("past_contacts"),
-            F.least(F.col("rate") * factor, F.lit(_HIGHEST_PROPENSITY)).alias("propensity"),
-        )
+        lookup_join(offered.join(contacts, ["customer_id", "bundle"], "left"), bundles, "bundle")
+        .select("*", F.explode("rates").alias("channel", "rate"))
+        .withColumn("past_contacts", zero_if_null(F.try_element_at("contacts", "channel")))
     )
 
 

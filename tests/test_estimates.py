@@ -10,11 +10,14 @@ import pytest
 
 from forecourt.analytics import audiences
 from forecourt.analytics import queries as analytics
+from forecourt.models.queries import campaign_response_propensity
+from forecourt.operators.chains import expected_visits
 from forecourt.operators.frames import stack
 from forecourt.quality import queries as quality
 from forecourt.specs import specification
 from tests import datasets
 from tests.comparison import run_sql
+from tests.helpers import frame
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -163,3 +166,28 @@ def test_without_purchases_no_channel_has_an_effect(spark, tmp_path):
     folder = datasets.write_tables(tmp_path, datasets.awkward_tables() | {"raw_transactions": []})
     found = analytics.channel_removal_attribution(spark, folder).collect()
     assert {row[2:] for row in found} == {(0, 0, None, None)}
+
+
+def test_thousands_of_channels_all_get_their_row(spark, tmp_path):
+    """Ten customers pass through 250 channels of their own, and the first four then buy."""
+    moment = datetime(2023, 1, 1)
+    tables = {
+        "raw_customers": [(f"c{n}", f"{n}@example.test") for n in range(10)],
+        "raw_interactions": [(None, f"c{n // 250}", moment, f"{n:04}", "k") for n in range(2500)],
+        "raw_transactions": [(None, f"c{n}", datetime(2024, 1, 1), "purchase") for n in range(4)],
+    }
+    folder = datasets.write_tables(tmp_path, tables)
+    found = sorted(analytics.channel_removal_attribution(spark, folder).collect())
+    assert [row.removal_effect for row in found] == pytest.approx([0.25] * 1000 + [0] * 1500)
+    propensities = campaign_response_propensity(spark, folder)
+    assert propensities.selectExpr("count(*)", "sum(past_contacts)").first() == (25_000, 2500)
+
+
+def test_a_chain_in_many_tiles_equals_the_inverse_of_its_matrix(spark):
+    chances = np.random.default_rng(0).random((30, 30)) ** 4
+    chances *= 0.999 / chances.sum(axis=1, keepdims=True)
+    cells = [(origin, target, chance) for (origin, target), chance in np.ndenumerate(chances)]
+    steps = frame(spark, "origin int, target int, chance double", cells)
+    found = sorted(expected_visits(steps, steps.drop("chance"), tile_states=8).collect())
+    expected = np.linalg.inv(np.eye(30) - chances).ravel()
+    assert [row.visits for row in found] == pytest.approx(expected)
