@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ _PHONE_TRAILER = r"(?s)\.0\z|\p{L}.*"
 # The digits that stay the same with or without country code, area code and mobile prefix.
 _SUBSCRIBER_DIGITS = 8
 _CLOSE_EMAIL_EDITS = 3
-_LONG_FRAGMENT = 12
-_SHORT_FRAGMENT = 6
+# Characters from one end of an email's local part. The first is a clue only with a birth date.
+_FRAGMENTS = (6, 12, 15, 18, 22, 28)
 _EM_STEPS = 100
 
 
@@ -58,8 +59,10 @@ def match_profiles(sync: DataFrame, customers: DataFrame) -> DataFrame:
     """Score each synchronised record against every master id that it shares a clue with.
 
     A clue is an email, a subscriber number, either end of the email's local part, or a shorter
-    end together with the birth date. One held by more than ``MAX_CONTACT_HOLDERS`` distinct master
-    records is a placeholder and no evidence. Records that share a clue are compared whole.
+    end together with the birth date. Where more than ``MAX_CONTACT_HOLDERS`` master records share
+    one, their block is split by longer fragments, birth date and state, and never dropped. Only a
+    whole email or phone with that many holders is a placeholder and no evidence. Records that
+    share a block are compared whole.
 
     One row per ``sync_id`` and ``master_id``, with each field's agreement, ``match_probability``
     and ``is_match``.
@@ -67,7 +70,7 @@ def match_profiles(sync: DataFrame, customers: DataFrame) -> DataFrame:
     records = _comparable(sync, customers)
     incoming = records.where(F.col("sync_id").isNotNull())
     masters = records.where(F.col("sync_id").isNull()).drop("sync_id")
-    pairs = materialize(_compare(_candidates(incoming, masters)))
+    pairs = materialize(_compare(_candidates(records)))
     model = fit_linkage(pairs.groupBy(*FIELDS).count().collect(), _background(incoming, masters))
 
     scored = pairs.withColumn("match_probability", 1 / (1 + F.exp(-model.log_odds())))
@@ -141,32 +144,57 @@ def _comparable(sync: DataFrame, customers: DataFrame) -> DataFrame:
         .distinct()
     )
     masters = records.where(F.col("sync_id").isNull())
-    for field in CONTACT_FIELDS:
-        common = _placeholders(masters, field)
-        flagged = lookup_join(records, common, field, "left")
+    for field, whole in [("email", "email"), ("phone", "digits")]:
+        flagged = lookup_join(records, _crowded(masters, whole), whole, "left")
         personal = F.when(F.col("count").isNull(), F.col(field))
         records = flagged.withColumn(field, personal).drop("count")
     return materialize(records)
 
 
-def _candidates(incoming: DataFrame, masters: DataFrame) -> DataFrame:
+def _candidates(records: DataFrame) -> DataFrame:
+    """Each incoming record with each ``master`` of its blocks, which are split until small."""
+    is_master, pairs = F.col("sync_id").isNull(), []
+    pending = records.select("*", F.explode(_clues()).alias("details"))
+    for depth in count(1):
+        keyed = pending.withColumn("block", F.xxhash64(F.slice("details", 1, depth)))
+        # Stored, exploded rows show the planner their true size and are not broadcast by mistake.
+        crowded = materialize(_crowded(keyed.where(is_master), "block"))
+        marked = materialize(lookup_join(keyed, crowded, "block", "left"))
+        is_final = F.col("count").isNull() | (F.size("details") == depth)
+        held = marked.where(is_final & is_master)
+        held = held.select(F.struct(*records.columns).alias("master"), "block")
+        offered = marked.where(is_final & ~is_master).select(*records.columns, "block")
+        pairs.append(lookup_join(offered, held, "block").drop("block"))
+        pending = marked.where(~is_final).drop("block", "count")
+        if pending.isEmpty():
+            return stack(pairs).distinct()
+
+
+def _clues() -> Column:
+    """A record's clues, each followed by the details that split its block if that is crowded.
+
+    Every list ends with a whole email or phone, of which few masters hold the same.
+    """
     local_part = F.substring_index("email", "@", 1)
     born = F.col("birth_date").cast("string")
-    fragments = [
-        F.concat(context, F.lit(f" {side} "), end(local_part, F.lit(length)))
-        for context, length in [(F.lit("email"), _LONG_FRAGMENT), (born, _SHORT_FRAGMENT)]
-        for side, end in [("starts", F.left), ("ends", F.right)]
-    ]
-    clues = F.array(*(F.concat(F.lit(f"{name} "), name) for name in CONTACT_FIELDS), *fragments)
-    clue = F.explode(F.array_compact(clues)).alias("clue")
-    held = masters.select(F.struct(*masters.columns).alias("master"), clue)
-    telling = materialize(lookup_join(held, _placeholders(held, "clue"), "clue", "left_anti"))
-    # Stored, the exploded rows show the planner their true size and are not broadcast by mistake.
-    offered = materialize(incoming.select("*", clue))
-    return lookup_join(offered, telling, "clue").drop("clue").distinct()
+    person = [F.coalesce(born, F.lit("")), F.coalesce("state", F.lit(""))]
+    clues = {
+        "email": [F.col("email")],
+        "number": [F.col("phone"), F.col("digits")],
+        "subscriber": [F.col("phone"), *person, F.col("digits")],
+    }
+    for side, end in [("start", F.left), ("end", F.right)]:
+        short, *longer = (end(local_part, F.lit(length)) for length in _FRAGMENTS)
+        clues[side] = [*longer, *person, F.col("email")]
+        clues[f"birth and {side}"] = [F.concat(born, short), *person[1:], *longer, F.col("email")]
+    lists = (
+        F.when(first.isNotNull(), F.array(F.concat(F.lit(f"{kind} "), first), *details))
+        for kind, (first, *details) in clues.items()
+    )
+    return F.array_compact(F.array(*lists))
 
 
-def _placeholders(masters: DataFrame, column: str) -> DataFrame:
+def _crowded(masters: DataFrame, column: str) -> DataFrame:
     return masters.groupBy(column).count().where(F.col("count") > MAX_CONTACT_HOLDERS)
 
 

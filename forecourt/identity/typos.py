@@ -2,6 +2,7 @@
 
 The search is exact and never compares two emails on suspicion. Two emails meet only if deleting
 one character makes them equal, so all that meet are results, bar a hash collision.
+The work is linear in the length of an email.
 """
 
 from itertools import pairwise
@@ -29,6 +30,10 @@ def near_duplicate_emails(dimension: DataFrame) -> DataFrame:
     def side(suffix: str) -> DataFrame:
         return suspects.toDF(*(f"{name}_{suffix}" for name in suspects.columns))
 
+    def rest(suffix: str) -> Column:
+        email, place = f"email_{suffix}", F.col(f"place_{suffix}")
+        return F.concat(F.left(email, place - 1), F.substr(email, place + 1))
+
     def same(name: str) -> Column:
         return F.coalesce(F.col(f"{name}_a") == F.col(f"{name}_b"), F.lit(False))
 
@@ -37,7 +42,7 @@ def near_duplicate_emails(dimension: DataFrame) -> DataFrame:
         .join(side("a"), "id_a")
         .join(side("b"), "id_b")
         .where(F.col("email_a") < F.col("email_b"))
-        .where(F.levenshtein("email_a", "email_b", threshold=1) == 1)
+        .where(rest("a") == rest("b"))
         .select(
             "email_a",
             "email_b",
@@ -67,25 +72,47 @@ def _screen(customers: DataFrame) -> DataFrame:
     return customers.join(suspects, "id")
 
 
+def _variants(suspects: DataFrame) -> DataFrame:
+    """For each ``place`` of an email, a hash of the ``rest`` without it. Place 0 deletes nothing.
+
+    A text's hash is the exclusive or of a hash per character and position. Running totals thus give
+    the part before a place, and the part after it, moved up by one.
+    """
+    characters = F.array_prepend(F.regexp_extract_all("email", F.lit("(?s)."), 0), "")
+    emails = suspects.repartition("id")
+    spelled = emails.select("id", F.posexplode(characters).alias("place", "one"))
+    place, email = F.col("place"), Window.partitionBy("id").orderBy("place")
+    so_far = email.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = email.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    here = F.when(place > 0, F.xxhash64("one", place)).otherwise(0)
+    moved = F.xxhash64("one", place - 1)
+    before = F.bit_xor(here).over(so_far).bitwiseXOR(here)
+    after = F.bit_xor(moved).over(overall).bitwiseXOR(F.bit_xor(moved).over(so_far))
+    rest = F.when(place > 0, before.bitwiseXOR(after)).otherwise(F.bit_xor(here).over(overall))
+    return spelled.select("id", "place", rest.alias("rest"))
+
+
 def _neighbours(suspects: DataFrame) -> DataFrame:
-    """Distinct pairs ``(id_a, id_b)`` of emails one edit apart, each in both orders."""
-    # Place 0 deletes nothing, and so stands for the email itself.
-    place = F.col("place")
-    rest = F.xxhash64(F.concat(F.left("email", place - 1), F.substr("email", place + 1)))
-    variants = suspects.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("email"))))
+    """Distinct pairs of emails one edit apart, in both orders: each side's id and edited place."""
     # Distinct emails with one rest differ in one character, so the alphabet bounds this window.
     alike = Window.partitionBy("rest")
     meeting = materialize(
-        variants.select("id", "place", rest.alias("rest"))
+        _variants(suspects)
         .withColumn("meets", F.min("id").over(alike) < F.max("id").over(alike))
         .where("meets")
     )
-    others = meeting.select("rest", "place", F.col("id").alias("other"))
-    replaced = meeting.join(others, ["rest", "place"])
-    inserted = meeting.join(others.where(place == 0).drop("place"), "rest")
-    both_orders = F.array(
-        F.struct(F.col("id").alias("id_a"), F.col("other").alias("id_b")),
-        F.struct(F.col("other").alias("id_a"), F.col("id").alias("id_b")),
+    edit = F.struct("id", "place")
+    own, others = (meeting.select("rest", "place", edit.alias(side)) for side in ("own", "other"))
+    replaced = own.join(others, ["rest", "place"])
+    inserted = own.join(others.where(F.col("place") == 0).drop("place"), "rest")
+    pairs = replaced.unionByName(inserted).where(F.col("own.id") != F.col("other.id"))
+    a, b = F.col("pair")[0], F.col("pair")[1]
+    both_orders = F.array(F.array("own", "other"), F.array("other", "own"))
+    places = F.struct(a["place"].alias("place_a"), b["place"].alias("place_b"))
+    return (
+        pairs.select(F.explode(both_orders).alias("pair"))
+        .groupBy(a["id"].alias("id_a"), b["id"].alias("id_b"))
+        .agg(F.min(places).alias("places"))
+        .select("id_a", "id_b", "places.*")
+        .hint(_NO_BROADCAST)
     )
-    pairs = replaced.unionByName(inserted).where(F.col("id") != F.col("other"))
-    return pairs.select(F.inline(both_orders)).distinct().hint(_NO_BROADCAST)

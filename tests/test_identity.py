@@ -1,6 +1,7 @@
 """Mistyped emails, identity clusters and probabilistic matching. All records are made up."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations, product
 
 import pytest
@@ -68,6 +69,30 @@ def test_matching_sees_through_typos_and_ignores_placeholders(spark):
     assert_rows(matches, [(0, "c1"), (1, "c2"), (2, "c3"), (3, "c40")])
 
 
+def test_a_true_pair_is_found_among_a_thousand_similar_names(spark):
+    def person(number, name="maria.da.silva.{:03}.dos.santos.neta", **changes):
+        born = at("1950-01-01") + timedelta(days=7 * number)
+        record = {"customer_id": f"c{number}", "birth_date": born, "state": "SP"}
+        return record | {"email": name.format(number) + "@example.test"} | changes
+
+    incoming = [
+        person(500, "maria.da.silva.x00.dos.santos.neta"),
+        person(600, "maria.da.silva.600.dos.santos.net", birth_date=None),
+        person(700, "mari.da.silva.700.dos.santos.neta", birth_date=None),
+    ]
+    sync = frame(spark, CUSTOMER_SYNC, [row | {"sync_id": n} for n, row in enumerate(incoming)])
+    pairs = match_profiles(sync, frame(spark, CUSTOMERS, [*map(person, range(1000))])).collect()
+    assert sum(pair.customer_id == pair.master_id for pair in pairs) == 3
+    assert len(pairs) < 100
+
+
+def test_very_long_emails_are_compared_whole(spark):
+    emails = ["ab" * 100_000 + middle + "c" * 100_000 for middle in ("", "x", "yz")]
+    dimension = frame(spark, CUSTOMERS, [(str(len(email) % 10), email) for email in emails])
+    pairs = near_duplicate_emails(dimension)
+    assert_rows(pairs.select("customer_id_a", "customer_id_b"), [("0", "1")])
+
+
 def test_matching_finds_the_records_that_share_an_id(spark, large_dir):
     """The model never sees ids, so they serve as the truth."""
     matches = probabilistic_profile_matching(spark, large_dir).where("is_match").collect()
