@@ -21,16 +21,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add the payload's fields to each delivery, and a ``reason`` if the delivery is not valid."""
-    # from_json stops at the end of the first object and overlooks what follows. Inside an
-    # envelope, anything but exactly one complete value keeps the parser from reaching "closed".
-    envelope = F.from_json(
-        F.concat(F.lit('{"events":['), "payload", F.lit('],"closed":true}')),
-        f"events array<{PAYLOAD}>, closed boolean",
-        _STRICT_JSON,
-    )
+    # from_json stops at the end of the first object and overlooks what follows. So the payload is
+    # put into a list before a seal, which the parser reaches as the second element only after
+    # exactly one complete value. No payload can forge the seal, as it is the payload's own hash.
+    seal = F.sha2("payload", 256)
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"event_id":"'), seal, F.lit('"}]'))
+    listed = F.from_json(sealed, f"array<{PAYLOAD}>", _STRICT_JSON)
     # A generator is evaluated once per row; a plain column would be parsed again in each filter.
-    opened = deliveries.select("*", F.inline_outer(F.array(envelope)))
-    event = F.when(F.col("closed") & (F.array_size("events") == 1), F.get("events", 0))
+    opened = deliveries.select("*", F.explode_outer(F.array(listed)).alias("_events"))
+    is_sealed = (F.array_size("_events") == 2) & (F.get("_events", 1)["event_id"] == seal)
+    event = F.when(is_sealed, F.get("_events", 0))
     typed = opened.select(
         *deliveries.columns,
         event.isNotNull().alias("is_object"),
