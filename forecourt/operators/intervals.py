@@ -1,11 +1,12 @@
 """Time intervals that overlap or nearly touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import instant
+from forecourt.functions.times import day_of
 
 
 def merge_intervals(
@@ -34,18 +35,6 @@ def merge_intervals(
     )
 
 
-def near_time_span(rows: DataFrame, moment: str, margin: Column) -> Callable[..., Column]:
-    """Find the span of a time column, and return a test for being within ``margin`` of it.
-
-    The test takes the name of a time, or of an interval's start and end. It compares with
-    literals, so a scan of a long history skips the files that a new batch cannot affect.
-    """
-    earliest, latest = rows.agg(F.min(moment), F.max(moment)).first()
-
-    def is_near(start: str, end: str | None = None) -> Column:
-        if earliest is None:
-            return F.lit(False)
-        starts_in_time = F.col(start) <= instant(latest) + margin
-        return starts_in_time & (F.col(end or start) >= instant(earliest) - margin)
-
-    return is_near
+def first_day_near(rows: DataFrame, moment: str, margin: Column) -> date | None:
+    """The first day that comes within ``margin`` of any of the rows' times; None without any."""
+    return rows.agg(day_of(F.min(moment) - margin)).first()[0]

@@ -17,15 +17,19 @@ _DEFAULT_HOT_KEY_ROWS = 40_000
 # A key at the threshold leaves this many rows in the sample, which gives its size within 10%.
 _SAMPLED_ROWS = 100
 
+_SIEVE_HOLES = 1 << 22
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that would each fill more than half of an average shuffle partition.
 
     There are thus fewer than two per partition. A key with under ``spark.forecourt.hotKeyRows``
     rows is never hot, as one task is through with it before a split could be set up. This runs a
-    job that samples the one column.
+    job that samples the one column, unless the whole table is small enough to broadcast.
     """
     spark = rows.sparkSession
+    if _fits_broadcast(rows):
+        return []
     fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS / fewest_rows)
     most_keys = 2 * shuffle_partitions(spark)
@@ -80,6 +84,17 @@ def lookup_join(
     return join(rows.where(~is_hot), partners).union(in_place)
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table with a batch's keys, and a few more, without shuffling the table.
+
+    Keys are hashed to one of four million numbers. Only the batch's numbers are broadcast, which
+    bounds the broadcast however large the batch is.
+    """
+    hole = F.pmod(F.xxhash64(key), F.lit(_SIEVE_HOLES))
+    sieve = F.broadcast(batch.select(hole.alias("_hole")).distinct())
+    return table.join(sieve, hole == F.col("_hole"), "left_semi")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

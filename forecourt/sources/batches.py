@@ -5,18 +5,23 @@ Readers therefore see a table as it was before or after a batch, never in betwee
 batch again replaces it. One job writes a table at a time.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.frames import empty_frame
+from forecourt.operators.skew import lookup_join, narrowed
 from forecourt.sources import files
 
 _BATCH = "load_batch"
 _REMOVED = "_removed"
+_PART = "table_part"
+_HASH_PARTS = 64
+_EPOCH = date(1970, 1, 1)
 
 
 class BatchTable:
@@ -67,8 +72,12 @@ class KeyedTable:
     """A table in which each batch replaces all rows of the keys that it names.
 
     An upsert writes only the changed keys, so its cost follows the batch, not the table. After
-    ``snapshot_every`` batches the changes are folded into a snapshot, which keeps reads short.
-    A key may be null and may have several rows.
+    ``snapshot_every`` batches the changes are folded into snapshots, which keeps reads short. A key
+    may be null and may have several rows.
+
+    Snapshots are kept per *part*: the day of the time ``by_day_of``, or else a hash bucket of the
+    first key column. Only parts with changes are written again, and a manifest says which snapshot
+    of each is current. If a key moves to another day, its old row must be passed as ``remove``.
     """
 
     def __init__(
@@ -78,14 +87,25 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         snapshot_every: int = 32,
+        by_day_of: str | None = None,
     ):
-        self._snapshots = BatchTable(spark, files.join(path, "snapshots"), schema)
-        self.schema = self._snapshots.schema
-        change_schema = StructType(list(self.schema)).add(_REMOVED, "boolean")
-        self._changes = BatchTable(spark, files.join(path, "changes"), change_schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.path = path
         self.key = list(key)
+        change_schema = StructType(list(self.schema)).add(_REMOVED, "boolean")
+        self._changes = BatchTable(spark, files.join(path, "changes"), change_schema)
+        self._manifests = BatchTable(spark, files.join(path, "manifests"), "part long, batch long")
+        self._spark = spark
         self._snapshot_every = snapshot_every
+        self._by_day_of = by_day_of
+
+    @staticmethod
+    def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+        """The columns of the table at ``path``; None if it has no complete batch."""
+        changes = BatchTable(spark, files.join(path, "changes"), StructType())
+        if not (batches := changes.batches()):
+            return None
+        return spark.read.parquet(changes.folder(batches[-1])).drop(_REMOVED).schema
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
@@ -97,18 +117,44 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int, remove: DataFrame | None = None) -> None:
         """Replace the keys of ``rows``. Keys in ``remove`` go, unless ``rows`` has them too."""
-        snapshot, changes = self._parts(before=batch)
+        snapshots, changes = self._state(before=batch)
         if len(changes) >= self._snapshot_every:
-            self._snapshots.write(self._merge(snapshot, changes), changes[-1])
+            self._fold(snapshots, changes)
         change = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
-            markers = remove.select(*self.key).withColumn(_REMOVED, F.lit(True))
+            placing = dict.fromkeys([*self.key, self._by_day_of or self.key[0]])
+            markers = remove.select(*placing).withColumn(_REMOVED, F.lit(True))
             change = change.unionByName(markers, allowMissingColumns=True)
         self._changes.write(change, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        return self._merge(*self._parts(before))
+        return self._merge(*self._state(before))
+
+    def lookup(
+        self, wanted: DataFrame, column: str, before: int | None = None, since: date | None = None
+    ) -> DataFrame:
+        """The rows with one of the values that ``wanted`` has in ``column``, null included.
+
+        Parts that cannot hold any are not opened, and the others are cut down before changes are
+        merged. In a table by day, ``since`` leaves out the earlier days.
+        """
+        snapshots, changes = self._state(before)
+        if not snapshots and not changes:
+            return empty_frame(self._spark, self.schema)
+        is_recent = F.lit(True)
+        if since:
+            is_recent = F.col(self._by_day_of) >= F.lit(since).cast("timestamp_ntz")
+            snapshots = {day: at for day, at in snapshots.items() if day >= (since - _EPOCH).days}
+        elif snapshots and column == self.key[0] and not self._by_day_of:
+            parts = self._parts_of(wanted)
+            snapshots = {part: at for part, at in snapshots.items() if part in parts}
+
+        near = self._merge(
+            snapshots, changes, lambda rows: narrowed(rows.where(is_recent), wanted, column), column
+        )
+        values = wanted.select(column).distinct()
+        return lookup_join(near, values, column, "left_semi", null_safe=True)
 
     def changed_rows(self, batch: int) -> DataFrame:
         """The rows that a batch stored."""
@@ -116,33 +162,78 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention job to remove."""
-        snapshots = self._snapshots.batches()
-        folded = [batch for batch in self._changes.batches() if batch < max(snapshots, default=0)]
-        return [*map(self._snapshots.folder, snapshots[:-1]), *map(self._changes.folder, folded)]
+        *earlier, last = self._manifests.batches() or [0]
+        folded = [batch for batch in self._changes.batches() if batch < last]
+        stored = {(part, batch) for batch in earlier for part in self._written_parts(batch)}
+        stale = sorted(stored - self._state(None)[0].items())
+        return [*(self._snapshot(*entry) for entry in stale), *map(self._changes.folder, folded)]
 
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The last snapshot and the changes since, found without listing a long history."""
+    def _part(self) -> Column:
+        if self._by_day_of:
+            return F.coalesce(F.unix_date(F.col(self._by_day_of).cast("date")), F.lit(0))
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(_HASH_PARTS))
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._part()).distinct().collect()}
+
+    def _snapshot(self, part: int | str, batch: int) -> str:
+        return files.join(self._snapshots(batch), f"{_PART}={part}")
+
+    def _snapshots(self, batch: int) -> str:
+        return files.join(self.path, "snapshots", str(batch))
+
+    def _written_parts(self, batch: int) -> list[int]:
+        folders = files.glob(self._spark, self._snapshot("*", batch))
+        return [int(folder.rpartition("=")[2]) for folder in folders]
+
+    def _state(self, before: int | None) -> tuple[dict[int, int], list[int]]:
+        """Each part's last snapshot and the changes since, found without listing a long history."""
         changes = []
         for batch in reversed(range(self.next_batch() if before is None else before)):
-            if self._snapshots.has_batch(batch):
-                return batch, changes
+            if self._manifests.has_batch(batch):
+                return dict(self._manifests.read([batch]).collect()), changes
             if self._changes.has_batch(batch):
                 changes.insert(0, batch)
-        return None, changes
-
-    def _merge(self, snapshot: int | None, changes: list[int]) -> DataFrame:
+        return {}, changes
+
+    def _fold(self, snapshots: dict[int, int], changes: list[int]) -> None:
+        batch, touched = changes[-1], self._parts_of(self._changes.read(changes))
+        rows = self._merge({part: snapshots[part] for part in touched & snapshots.keys()}, changes)
+        writer = rows.withColumn(_PART, self._part()).hint("rebalance", _PART).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_PART).parquet(self._snapshots(batch))
+
+        current = {part: snapshots[part] for part in snapshots.keys() - touched}
+        current |= dict.fromkeys(self._written_parts(batch), batch)
+        columns = [pa.array(list(side), pa.int64()) for side in (current, current.values())]
+        manifest = self._spark.createDataFrame(pa.table(columns, self._manifests.schema.names))
+        self._manifests.write(manifest.coalesce(1), batch)
+
+    def _merge(
+        self,
+        snapshots: dict[int, int],
+        changes: list[int],
+        cut: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        cut_by: str | None = None,
+    ) -> DataFrame:
         rows = self._changes.read_numbered(changes).where(~F.col(_REMOVED)).drop(_REMOVED)
-        if snapshot is not None:
-            rows = rows.unionByName(self._snapshots.read_numbered([snapshot]))
-        # The oldest part replaces nothing, so its keys, the bulk of the table, are not gathered.
-        later = changes[1:] if snapshot is None else changes
+        if snapshots:
+            folders = (self._snapshot(*entry) for entry in snapshots.items())
+            folded = self._spark.read.schema(self.schema).parquet(*folders)
+            rows = rows.unionByName(folded.withColumn(_BATCH, F.lit(-1)))
+        rows = cut(rows)
+        # The oldest layer replaces nothing, so its keys, the bulk of the table, are not gathered.
+        later = changes if snapshots else changes[1:]
         if not later:
             return rows.drop(_BATCH)
+
+        news = self._changes.read_numbered(later)
+        key = F.to_json(F.array(*(F.col(name).cast("string") for name in self.key)))
         newest = (
-            self._changes.read_numbered(later)
-            .groupBy(*(F.col(name).alias(f"_new_{name}") for name in self.key))
+            (cut(news) if cut_by in self.key else news)
+            .groupBy(key.alias("_whole_key"))
             .agg(F.max(_BATCH).alias("_new_batch"))
         )
-        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.key]
-        replaced = reduce(Column.__and__, same_key, F.col(_BATCH) < F.col("_new_batch"))
-        return rows.join(newest, replaced, "left_anti").drop(_BATCH)
+        marked = lookup_join(rows.withColumn("_whole_key", key), newest, "_whole_key", "left")
+        is_current = F.coalesce(F.col(_BATCH) >= F.col("_new_batch"), F.lit(True))
+        return marked.where(is_current).drop(_BATCH, "_whole_key", "_new_batch")

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +15,23 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return files.join(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A new path under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
+    return files.join(_scope.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when a block ends, all the scratch space taken within it, such as by one batch."""
+    with files.temporary_folder(spark, scratch_folder(spark, "scope")) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

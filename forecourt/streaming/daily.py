@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions import events
 from forecourt.functions.times import day_of, minutes
 from forecourt.operators.frames import stack
-from forecourt.operators.skew import lookup_join
+from forecourt.operators.skew import lookup_join, narrowed
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
 from forecourt.sources.scratch import materialize
@@ -58,7 +58,8 @@ class CampaignResponse:
         )
 
         def store_batch(rows: DataFrame, batch: int) -> None:
-            kept = lookup_join(rows, known, "customer_id", "left_semi", null_safe=True)
+            near = narrowed(known, rows, "customer_id")
+            kept = lookup_join(rows, near, "customer_id", "left_semi", null_safe=True)
             counts = (
                 lookup_join(kept, periods, "campaign_id")
                 .where(events.in_campaign_period())
@@ -97,8 +98,9 @@ class QualityMonitor:
         flagged = interactions.withColumns(flaws).select("customer_id", "loaded_at", *flaws)
 
         def store_batch(rows: DataFrame, batch: int) -> None:
+            near = narrowed(known, rows, "customer_id")
             counts = (
-                lookup_join(rows, known, "customer_id", "left", null_safe=True)
+                lookup_join(rows, near, "customer_id", "left", null_safe=True)
                 .groupBy(day_of("loaded_at").alias("load_day"))
                 .agg(
                     F.count("*").alias("row_count"),

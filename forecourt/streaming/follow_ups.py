@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.times import elapsed_seconds, minutes
 from forecourt.operators.actions import persisted
-from forecourt.operators.intervals import near_time_span
-from forecourt.operators.skew import lookup_join
+from forecourt.operators.intervals import first_day_near
+from forecourt.operators.skew import lookup_join, narrowed
 from forecourt.rules import FOLLOW_UP_MINUTES, TEST_DRIVE
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
@@ -42,21 +42,13 @@ class FollowUpOutbox:
     ) -> list[StreamingQuery]:
         """Start the stream. A drive whose customer has no known email is still listed."""
         addresses = materialize(one_row_per_id(dimension.where(F.col("email") != ""), "email"))
-        drives = (
-            valid_events(deliveries)
-            .where(F.col("event_type") == TEST_DRIVE)
-            .withColumnRenamed("occurred_at", "test_drive_at")
-            .select("transaction_id", "customer_id", "test_drive_at", *ARRIVAL_ORDER)
-        )
-        requests = (
-            first_arrivals(drives, ["transaction_id"], ARRIVAL_ORDER)
-            .withColumn("due_at", F.col("test_drive_at") + minutes(FOLLOW_UP_MINUTES))
-            .withColumn("already_late", F.col("received_at") > F.col("due_at"))
-        )
+        drives = first_arrivals(announced_drives(deliveries), ["transaction_id"], ARRIVAL_ORDER)
+        requests = drives.withColumn("already_late", F.col("received_at") > F.col("due_at"))
 
         def store_batch(rows: DataFrame, batch: int) -> None:
             with persisted(rows):
-                self.table.write(lookup_join(rows, addresses, "customer_id", "left"), batch)
+                near = narrowed(addresses, rows, "customer_id")
+                self.table.write(lookup_join(rows, near, "customer_id", "left"), batch)
 
         return [start_stream(requests, self.table, store_batch, every)]
 
@@ -69,12 +61,12 @@ class DeadlineMonitor:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(
-            spark, files.join(folder, "follow_up_verdicts"), _VERDICTS, ["transaction_id"]
-        )
-        self._emails = KeyedTable(
-            spark, files.join(folder, "sent_emails"), _EMAILS, ["transaction_id", "sent_at"]
-        )
+        def by_day(name: str, schema: str, moment: str) -> KeyedTable:
+            key = ["transaction_id", moment]
+            return KeyedTable(spark, files.join(folder, name), schema, key, by_day_of=moment)
+
+        self.table = by_day("follow_up_verdicts", _VERDICTS, "test_drive_at")
+        self._emails = by_day("sent_emails", _EMAILS, "sent_at")
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start the stream. It passes on a drive's first announcement and each email once."""
@@ -88,21 +80,28 @@ class DeadlineMonitor:
         return [start_stream(news.drop(*ARRIVAL_ORDER), self.table, self._store_batch, every)]
 
     def _store_batch(self, news: DataFrame, batch: int) -> None:
-        is_email = F.col("sent_at").isNotNull()
-        with persisted(news):
-            is_near = near_time_span(news, "occurred_at", minutes(FOLLOW_UP_MINUTES))
-            new_emails = news.where(is_email)
-            self._emails.upsert(new_emails, batch)
-
-            new_drives = news.where(~is_email).select("transaction_id", "occurred_at")
-            reopened = (
-                self.table.read(before=batch)
-                .where(is_near("test_drive_at"))
-                .join(new_emails.select("transaction_id").distinct(), "transaction_id", "left_semi")
-                .select("transaction_id", "test_drive_at")
-            )
-            emails = self._emails.read(before=batch + 1).where(is_near("sent_at"))
-            self.table.upsert(deadline_verdicts(reopened.union(new_drives), emails), batch)
+        is_email, key = F.col("sent_at").isNotNull(), "transaction_id"
+        news = materialize(news)
+        new_emails = news.where(is_email)
+        self._emails.upsert(new_emails, batch)
+
+        # No drive before this day can be affected, and a drive's emails never lie before it.
+        since = first_day_near(news, "occurred_at", minutes(FOLLOW_UP_MINUTES))
+        reopened = self.table.lookup(new_emails, key, batch, since).select(key, "test_drive_at")
+        drives = materialize(reopened.union(news.where(~is_email).select(key, "occurred_at")))
+        emails = self._emails.lookup(drives, key, batch + 1, since)
+        self.table.upsert(deadline_verdicts(drives, emails), batch)
+
+
+def announced_drives(deliveries: DataFrame) -> DataFrame:
+    """Every valid announcement of a test drive, with the time by which its email is due."""
+    return (
+        valid_events(deliveries)
+        .where(F.col("event_type") == TEST_DRIVE)
+        .withColumnRenamed("occurred_at", "test_drive_at")
+        .select("transaction_id", "customer_id", "test_drive_at", *ARRIVAL_ORDER)
+        .withColumn("due_at", F.col("test_drive_at") + minutes(FOLLOW_UP_MINUTES))
+    )
 
 
 def deadline_verdicts(drives: DataFrame, emails: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from forecourt.streaming.daily import CampaignResponse, QualityMonitor
 from forecourt.streaming.events import EventLog
 from forecourt.streaming.feeds import watch_table
 from forecourt.streaming.follow_ups import DeadlineMonitor, FollowUpOutbox
+from forecourt.streaming.pending import PendingFollowUps
 from forecourt.streaming.profiles import EngagementFeatures, ShadowProfiles
 from forecourt.streaming.runner import DRAIN, Pace, await_all
 from forecourt.streaming.sessions import ContactSessions
@@ -43,6 +44,18 @@ def stream_follow_up_requests(
     return job.table.read()
 
 
+def stream_pending_follow_ups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Follow-ups without an email address, each released when the synchronisation brings one."""
+    job = PendingFollowUps(spark, output_folder(spark, output_dir))
+    deliveries = watch_table(spark, data_dir, "crm_webhooks", pace.max_files)
+    sync = watch_table(spark, data_dir, "customer_sync", pace.max_files)
+    dimension = build_dimension(RawTables(spark, data_dir).customers)
+    await_all(job.start(deliveries, sync, dimension, pace.every))
+    return job.table.read()
+
+
 def stream_follow_up_deadlines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.session import defaults
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
+from forecourt.sources.scratch import scratch_scope
 
 _STREAM_SETTINGS = {
     # These streams remember every key they have seen, so state belongs on disk, not on the heap.
@@ -42,7 +43,7 @@ def start_stream(
     With ``every``, such as '30 seconds', the stream runs until it is stopped. Without, it ends
     when the feed is drained. The checkpoint lives in the table's folder, so that the two cannot
     get out of step. After a restart Spark offers the last batch again under the same number, and
-    it is stored only if the table lacks it.
+    it is stored only if the table lacks it. The scratch space that a batch takes is freed with it.
     """
     spark, checkpoint = stream.sparkSession, files.join(table.path, "_checkpoint")
     if table.next_batch() > 0 and not files.exists(spark, checkpoint):
@@ -53,7 +54,8 @@ def start_stream(
             # State is committed only as the rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            store_batch(rows, batch)
+            with scratch_scope(spark):
+                store_batch(rows, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_once).trigger(**trigger)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.events import is_interested
 from forecourt.functions.times import minute_bucket, minutes
-from forecourt.operators.intervals import merge_intervals, near_time_span
+from forecourt.operators.intervals import first_day_near, merge_intervals
 from forecourt.operators.skew import hot_keys, is_one_of
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
+from forecourt.sources.scratch import materialize
 from forecourt.streaming.runner import start_stream
 
 SESSION_GAP_MINUTES = 30
@@ -31,7 +32,8 @@ class ContactSessions:
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES):
         path = files.join(folder, "contact_sessions")
-        self.table = KeyedTable(spark, path, _SESSIONS, ["customer_id", "session_start"])
+        key = ["customer_id", "session_start", "session_end"]
+        self.table = KeyedTable(spark, path, _SESSIONS, key, by_day_of="session_end")
         self._gap_minutes = gap_minutes
 
     def start(self, interactions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -78,17 +80,16 @@ class ContactSessions:
         return pieces.where(~is_busy).unionByName(slots.drop("slot"))
 
     def _sessions_within_reach(self, contacts: DataFrame, batch: int) -> DataFrame:
-        stored = self.table.read(before=batch)
         if batch == 0:
-            return stored
+            return self.table.read(before=batch)
         gap = minutes(self._gap_minutes)
-        is_near = near_time_span(contacts, "interaction_date", gap)
+        since = first_day_near(contacts, "interaction_date", gap)
         reach = contacts.groupBy("customer_id").agg(
             (F.min("interaction_date") - gap).alias("earliest"),
             (F.max("interaction_date") + gap).alias("latest"),
         )
-        return (
-            stored.where(is_near("session_start", "session_end"))
+        return materialize(
+            self.table.lookup(reach, "customer_id", batch, since)
             .join(reach, "customer_id")
             .where(F.col("session_end") >= F.col("earliest"))
             .where(F.col("session_start") <= F.col("latest"))

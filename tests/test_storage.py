@@ -2,12 +2,14 @@
 
 import csv
 import random
+import shutil
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from forecourt.operators.actions import concurrently
 from forecourt.sources import scratch
 from forecourt.sources.batches import BatchTable, KeyedTable
 from forecourt.sources.csv import read_extract, read_written, write_csv
@@ -81,10 +83,32 @@ def test_files_of_one_table_must_share_their_header(spark, tmp_path, max_task_by
         read_extract(spark, str(tmp_path), max_task_bytes).collect()
 
 
-def test_a_stray_quote_fails_a_large_file_instead_of_joining_records(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,text\n1,17" wheel\n2,plain\n3,19" wheel\n')
-    with pytest.raises(Exception, match="Unbalanced quotes"):
-        read_extract(spark, str(tmp_path), max_task_bytes=1).collect()
+@pytest.mark.parametrize("max_task_bytes", [1, 2000, 10**6])
+def test_the_size_of_a_file_changes_no_row(spark, tmp_path, max_task_bytes):
+    long = "many\r\n1,lines\n" * 100
+    written = {'"a\r\nb"': "a\r\nb", '"a\rb"': "a\rb", '"a\r"': "a\r", '17" wheel': '17" wheel'}
+    written |= {'"\n""\n,""\n"': '\n"\n,"\n', 'a""b"': 'a""b"', '"q"': "q", f'"{long}"': long}
+    fields = [*written, *random.Random(0).choices(list(written), k=100)]
+    lines = [f"{number},{field}\r\n" for number, field in enumerate(fields)]
+    for name, part in [("a.csv", lines[:8]), ("b.csv", lines[8:])]:
+        (tmp_path / name).write_bytes("".join(["\r\nid,text\r\n\r\n", *part]).encode())
+    with settings(spark, SMALL_BLOCKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        rows = read_extract(spark, str(tmp_path), max_task_bytes)
+        assert_rows(rows, [(str(number), written[field]) for number, field in enumerate(fields)])
+
+
+@pytest.mark.parametrize("max_task_bytes", [1, 10_000])
+def test_broken_records_are_never_cut_silently(spark, tmp_path, max_task_bytes):
+    def read(name, text, **options):
+        (tmp_path / name).write_text(text)
+        return read_extract(spark, str(tmp_path / name), max_task_bytes, **options)
+
+    with pytest.raises(Exception, match="ends inside a quoted field"):
+        read("a.csv", 'id,text\n1,"open\n2,b\n').collect()
+    with pytest.raises(Exception, match="Surplus fields"):
+        read("b.csv", "id,text\n1,a,b\n").collect()
+    rows = read("c.csv", ',text\n1,a,b\n2\n3,"c,d"', lenient=True)
+    assert_rows(rows, [("1", "a", "1,a,b"), ("2", None, None), ("3", "c,d", None)])
 
 
 def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
@@ -119,13 +143,41 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     for batch, expected in enumerate(versions):
         assert_rows(table.read(before=batch), expected)
 
-    assert len(table.superseded_folders()) == 7
-    for folder in table.superseded_folders():
-        Path(folder, "_SUCCESS").unlink()
+    superseded = table.superseded_folders()
+    assert sum("changes" in Path(folder).parts for folder in superseded) == 5 < len(superseded)
+    for folder in superseded:
+        shutil.rmtree(folder)
     assert_rows(table.read(), versions[-1])
     assert table.next_batch() == 7
 
 
+def test_only_the_days_that_changed_are_folded_or_read(spark, tmp_path):
+    schema, moments = "key int, at timestamp_ntz", [at(f"2024-01-0{day}") for day in range(1, 6)]
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=1, by_day_of="at")
+    rows, moved = list(enumerate(moments)), (0, moments[4])
+    table.upsert(frame(spark, schema, rows), 0)
+    table.upsert(frame(spark, schema, [moved]), 1, remove=frame(spark, schema, rows[:1]))
+    table.upsert(frame(spark, schema, []), 2)
+    assert [len(list(tmp_path.glob(f"snapshots/{batch}/*=*"))) for batch in (0, 1)] == [5, 1]
+    assert_rows(table.read(), [moved, *rows[1:]])
+
+    # The early days' files are deliberately spoiled, so that reading one would fail.
+    for path in sorted(tmp_path.glob("snapshots/0/*/*.parquet"))[:3]:
+        path.write_text("spoiled")
+    recent = table.lookup(frame(spark, schema, rows[:4]), "key", since=moments[3].date())
+    assert_rows(recent, [moved, rows[3]])
+
+
+def test_a_scope_frees_its_own_scratch_space_only(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (passing,) = concurrently(spark, lambda: scratch.materialize(spark.range(3)))
+        paths = [Path(path.removeprefix("file:")) for path in passing.inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+    assert kept.count() == 3
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

@@ -2,21 +2,26 @@
 
 import json
 import logging
+import time
 from decimal import Decimal
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.sources import webhooks
+from forecourt.sources.batches import BatchTable
 from forecourt.sources.schemas import WEBHOOK_DELIVERIES
 from forecourt.sources.tables import RawTables
 from forecourt.specs import specification
 from forecourt.streaming import queries
+from forecourt.streaming.daily import QualityMonitor
 from forecourt.streaming.feeds import watch_table
 from forecourt.streaming.follow_ups import FollowUpOutbox
-from forecourt.streaming.runner import Pace
+from forecourt.streaming.pending import PendingFollowUps
+from forecourt.streaming.runner import Pace, await_all
 from tests import datasets
 from tests.comparison import assert_same_table, run_sql
 from tests.faults import stop_at_write
@@ -31,6 +36,7 @@ ARRIVAL = {
 STORED_AS = {
     "stream_webhook_ingest": "events",
     "stream_follow_up_requests": "follow_up_outbox",
+    "stream_pending_follow_ups": "pending_follow_ups",
     "stream_follow_up_deadlines": "follow_up_verdicts",
     "stream_shadow_profiles": "shadow_profiles",
     "stream_engagement_features": "engagement_features",
@@ -66,6 +72,65 @@ def test_stops_and_batch_boundaries_change_nothing(spark, tmp_path, name):
     assert_same_table(result, run_sql(data, specification(name)))
 
 
+@pytest.mark.parametrize("name", STORED_AS)
+def test_one_row_per_batch_changes_nothing(spark, tmp_path, name):
+    """A busy customer, a stranger, and a drive whose early email comes after its timely one."""
+    visits = [("c00", "10:00"), ("x1", "10:00"), ("c00", "11:00"), ("c00", "10:30")]
+    events = [("email_sent", "11:30"), ("test_drive", "10:00"), ("email_sent", "09:00")]
+    tables = datasets.awkward_tables() | {
+        "raw_campaigns": [("k0", "sms", at("2024-01-01"), at("2024-01-02"))],
+        "raw_interactions": [
+            (None, who, at(f"2024-01-01 {clock}"), "sms", "k0", None, None, None, at("2024-01-02"))
+            for who, clock in visits
+        ],
+        "crm_webhooks": [
+            (number, at("2024-01-02"), payload(kind, f"2024-01-01T{clock}:00", customer_id="x1"))
+            for number, (kind, clock) in enumerate(events)
+        ],
+        "customer_sync": [(n, at(f"2024-0{n}-01"), "x1", f"{n}@example.test") for n in (3, 2, 1)],
+    }
+    for table, records in tables.items():
+        for part in [[record] for record in records] if table in ARRIVAL else [records]:
+            datasets.write_part(tmp_path, table, part)
+            time.sleep(0.01)
+    result = getattr(queries, name)(spark, str(tmp_path), pace=Pace(max_files=1))
+    assert_same_table(result, run_sql(str(tmp_path), specification(name)))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_ten_batches_neither_pile_up_scratch_nor_move_all_customers(spark, tmp_path, monkeypatch):
+    for day in range(10, 20):
+        rows = [{"customer_id": who, "loaded_at": at("2024-01-01")} for who in ("0", str(day))] * 40
+        datasets.write_part(tmp_path, "raw_interactions", rows)
+    scratch, write, held = Path(spark.conf.get("spark.checkpoint.dir")), BatchTable.write, []
+
+    def observed_write(table, rows, batch):
+        write(table, rows, batch)
+        held.append(sum(pq.read_metadata(p).num_rows for p in scratch.glob("*/scope-*/*/part-*")))
+
+    monkeypatch.setattr(BatchTable, "write", observed_write)
+    before = set(scratch.glob("*/*"))
+    customers = spark.range(50_000).selectExpr("string(id) AS customer_id")
+    feed = watch_table(spark, str(tmp_path), "raw_interactions", max_files_per_batch=1)
+    await_all(QualityMonitor(spark, str(tmp_path)).start(feed, customers))
+    # With a hot key the join stores the customers that it is about to shuffle.
+    assert len(held) == 10 and 2 <= min(held) <= max(held) < 10
+    assert len(set(scratch.glob("*/*")) - before) == 1
+
+
+def test_a_waiting_request_is_released_once_and_then_corrected(spark, tmp_path):
+    def sync(number, day):
+        datasets.write_part(tmp_path, "customer_sync", [(number, at(day), "c1", f" {number}@X ")])
+        return queries.stream_pending_follow_ups(spark, data, data).select("email", "status")
+
+    delivery = (1, at("2024-01-01 10:05"), payload(customer_id="c1"))
+    data = datasets.write_tables(tmp_path, {"crm_webhooks": [delivery]})
+    assert queries.stream_pending_follow_ups(spark, data, data).first().status == "waiting"
+    assert_rows(sync(2, "2024-02-01"), [("2@x", "late")])
+    assert_rows(sync(1, "2024-01-01 12:00"), [("1@x", "in_time")])
+    assert_rows(PendingFollowUps(spark, data).outbox.read().select("email"), [("2@x",)])
+
+
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
     def arrive(*contacts):
         rows = [(None, "c1", at(f"2024-01-01 {clock}"), channel) for clock, channel in contacts]
@@ -87,6 +152,7 @@ def test_invalid_deliveries_are_quarantined_with_their_reason(spark, tmp_path):
     whole = payload()
     malformed = [whole[:-1], whole + "}", whole + " x", whole * 2, f"{whole},{whole}", f"[{whole}]"]
     malformed += [whole.replace('"', "'"), payload(amount=float("nan")), "null", '"ok"', ""]
+    malformed += [whole + '],"x":[1', whole + '],"closed":true} junk', whole + ",{}]"]
     reasons = dict.fromkeys(malformed, "not one JSON object") | {
         None: "no payload",
         whole.replace("event_id", "Event_Id"): "no event_id",
