@@ -13,6 +13,8 @@ from forecourt.operators.skew import lookup_join, shuffle_partitions
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import drop_orphans
 
+_CAMPAIGNS_PER_TILE = 48
+
 
 def reach_summaries(dimension: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per channel and month: the number of campaign contacts and a sketch of who was contacted."""
@@ -79,8 +81,8 @@ def _report_cells(audiences: DataFrame) -> DataFrame:
     The report is cut into square tiles, one task each. A sketch travels to its row and its column
     of tiles, rather than once per cell, and nothing is broadcast.
     """
-    partitions = shuffle_partitions(audiences.sparkSession)
-    side = 2 * math.isqrt(partitions)
+    side = max(math.ceil(audiences.count() / _CAMPAIGNS_PER_TILE), 1)
+    partitions = min(side * side, shuffle_partitions(audiences.sparkSession))
     own = F.pmod(F.hash("campaign"), F.lit(side))
     tiled = audiences.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
 

@@ -10,6 +10,7 @@ from forecourt.functions.columns import money_total, nulls_last, zero_if_null
 from forecourt.functions.times import day_bucket, day_of, days, elapsed_days, instant, month_of
 from forecourt.operators.frames import stack
 from forecourt.operators.ranks import value_ranks
+from forecourt.operators.skew import lookup_join
 from forecourt.rules import ACTIVE_DAYS, AS_OF, INACTIVE_DAYS, OPT_OUT
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import of_customers
@@ -135,7 +136,7 @@ def winback_audience(
     )
     richer = F.col("rows_total") - F.col("rows_below") - F.col("rows_equal")
     priorities = value_ranks(audience, "total_revenue").withColumn("priority", richer + 1)
-    return audience.join(priorities, "total_revenue").select(*audience.columns, "priority")
+    return lookup_join(audience, priorities, "total_revenue").select(*audience.columns, "priority")
 
 
 def reachable_addresses(dimension: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.actions import concurrently
 from forecourt.rules import AS_OF, AUDITED_STATE
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import table_path, write_parquet
-from forecourt.warehouse.checks import run_checks
-from forecourt.warehouse.evidence import audit_evidence
+from forecourt.warehouse.checks import revenue_by_customer, revenue_gaps, run_checks
+from forecourt.warehouse.evidence import evidence_from
 from forecourt.warehouse.star import read_star
+from forecourt.warehouse.summaries import summarize_facts
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +26,30 @@ def run_audit(
     ``audit_evidence``.
     """
     star = read_star(spark, output_dir)
-    dimension, interactions, transactions, _ = star
+    summaries = summarize_facts(star.clean_interactions, star.clean_transactions)
 
     def check() -> DataFrame:
-        return write_parquet(run_checks(star), table_path(output_dir, "audit_report"))
+        report = write_parquet(run_checks(star, summaries), table_path(output_dir, "audit_report"))
+        _, features, facts, _ = report.where("check_name = 'revenue_reconciled'").first()
+        gap = abs(facts - features)
+        log.info("revenue: facts %s, features %s, discrepancy %s", facts, features, gap)
+        return report
 
     def record() -> None:
-        figures = audit_evidence(dimension, interactions, transactions, as_of, state)
+        figures = evidence_from(star.customer_360, summaries, as_of, state)
         stored = write_parquet(figures, table_path(output_dir, "audit_evidence"))
         log.info("audit evidence: %s", stored.first().asDict())
 
     return concurrently(spark, check, record)[0]
 
 
+def trace_revenue_gap(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Store, as ``audit_revenue``, the gap between fact and feature revenue and who causes it."""
+    star = read_star(spark, output_dir)
+    by_customer = materialize(revenue_by_customer(star.clean_transactions, star.churn_features))
+    return write_parquet(revenue_gaps(by_customer), table_path(output_dir, "audit_revenue"))
+
+
 def failed_checks(report: DataFrame) -> list[str]:
     """Log every verdict of an audit report, and return the names of the checks that failed."""
     verdicts = report.collect()

@@ -9,37 +9,35 @@ from forecourt.functions.times import elapsed_days
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import lookup_join
 from forecourt.rules import PHONE_DIGITS
-from forecourt.warehouse.campaigns import has_period, running_periods
+from forecourt.sources.scratch import materialize
+from forecourt.warehouse.campaigns import running_periods
 
 
 def campaign_links(interactions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Count each campaign's interactions by how they lie to its periods.
 
-    ``other_channel`` counts those on a channel that the campaign does not use. Each join finds
-    at most one partner, so an interaction counts once however often its campaign is listed.
+    ``other_channel`` counts those on a channel that the campaign does not use. A campaign's lines
+    in the calendar become one row, so an interaction counts once however often it is listed.
     """
-    listed = campaigns.groupBy("campaign_id").agg(
-        F.lit(True).alias("is_listed"),
-        F.max(F.when(has_period(), F.col("end_date"))).alias("last_end"),
-    )
-    periods = running_periods(campaigns).withColumnRenamed("campaign_id", "period_of")
-    channels = campaigns.select("campaign_id", "channel", F.lit(True).alias("is_used")).distinct()
-    within = (F.col("campaign_id") == F.col("period_of")) & events.in_campaign_period()
+    listed = campaigns.groupBy("campaign_id").agg(F.collect_set("channel").alias("channels"))
+    spans = F.collect_list(F.struct("start_date", "end_date")).alias("periods")
+    periods = running_periods(campaigns).groupBy("campaign_id").agg(spans)
+    calendar = materialize(listed.join(periods, "campaign_id", "left"))
+    moment = F.col("interaction_date")
+    in_period = F.exists("periods", lambda span: moment.between(span.start_date, span.end_date))
     status = (
-        F.when(F.col("is_listed").isNull(), "unknown_campaign")
-        .when(F.col("last_end").isNull(), "no_period")
-        .when(F.col("interaction_date").isNull(), "undated")
-        .when(F.col("period_of").isNotNull(), "in_period")
-        .when(F.col("interaction_date") > F.col("last_end"), "after_end")
+        F.when(F.col("channels").isNull(), "unknown_campaign")
+        .when(F.col("periods").isNull(), "no_period")
+        .when(moment.isNull(), "undated")
+        .when(in_period, "in_period")
+        .when(moment > F.array_max("periods.end_date"), "after_end")
         .otherwise("before_start")
     )
-    is_elsewhere = F.col("channel").isNotNull() & F.col("is_used").isNull()
+    is_used = F.coalesce(F.array_contains("channels", F.col("channel")), F.lit(False))
+    is_elsewhere = F.col("channel").isNotNull() & ~is_used
+    contacts = interactions.select("campaign_id", "channel", moment)
     return (
-        interactions.where(events.is_campaign_contact())
-        .select("campaign_id", "channel", "interaction_date")
-        .join(listed, "campaign_id", "left")
-        .join(channels, ["campaign_id", "channel"], "left")
-        .join(periods, within, "left")
+        lookup_join(contacts.where(events.is_campaign_contact()), calendar, "campaign_id", "left")
         .groupBy("campaign_id", status.alias("status"))
         .agg(F.count("*").alias("interactions"), F.count_if(is_elsewhere).alias("other_channel"))
     )

@@ -1,71 +1,90 @@
 """Checks on the stored outputs. Each gives one row, and a failure stops no other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import MONEY_TOTAL, money_total, zero_if_null
 from forecourt.functions.events import is_revenue
 from forecourt.operators.frames import side_by_side, stack
-from forecourt.warehouse.cleaning import with_known_flag
 from forecourt.warehouse.star import Star
+from forecourt.warehouse.summaries import FactSummaries, summarize_facts
 
-
-def run_checks(star: Star) -> DataFrame:
-    """All six checks, as ``check_name``, ``observed``, ``expected`` and ``passed``."""
-    dimension, interactions, transactions, features = star
-    return stack(
-        [
-            check_unique("unique_emails", dimension, "email"),
-            check_no_orphans("interaction_orphans", interactions, dimension),
-            check_no_orphans("transaction_orphans", transactions, dimension),
-            check_none("negative_durations", interactions, F.col("duration_seconds") < 0),
-            check_same_row_count("feature_grain", features, dimension),
-            check_revenue("revenue_reconciled", features, transactions),
-        ]
-    )
-
-
-def check_unique(name: str, rows: DataFrame, column: str) -> DataFrame:
-    """Every row has a value of its own in ``column``. A null is no value, so it fails."""
-    figures = rows.agg(F.count_distinct(column).alias("observed"), F.count("*").alias("expected"))
-    return _verdict(name, figures)
-
-
-def check_no_orphans(name: str, facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every fact's customer is in the dimension, null matching null."""
-    per_id = facts.groupBy("customer_id").count()
-    orphans = with_known_flag(per_id, dimension).where(~F.col("is_known"))
-    observed = zero_if_null(F.sum("count")).alias("observed")
-    return _verdict(name, orphans.agg(observed, F.lit(0).alias("expected")))
+# The figure that each check observes, and the figure that it must equal; None stands for 0.
+_CHECKS = {
+    "unique_emails": ("emails", "profiles"),
+    "interaction_orphans": ("interaction_orphans", None),
+    "transaction_orphans": ("transaction_orphans", None),
+    "negative_durations": ("negative_durations", None),
+    "feature_grain": ("feature_rows", "profiles"),
+    "revenue_reconciled": ("feature_revenue", "revenue"),
+}
 
 
-def check_none(name: str, rows: DataFrame, is_bad: Column) -> DataFrame:
-    """No row meets the condition."""
-    figures = rows.where(is_bad).agg(F.count("*").alias("observed"), F.lit(0).alias("expected"))
-    return _verdict(name, figures)
+def run_checks(star: Star, summaries: FactSummaries | None = None) -> DataFrame:
+    """All six checks, as ``check_name``, ``observed``, ``expected`` and ``passed``.
 
-
-def check_same_row_count(name: str, rows: DataFrame, model: DataFrame) -> DataFrame:
-    """``rows`` are as many as those of ``model``."""
+    A null email is no value, so it fails the first. For orphans, a null id matches a null id. The
+    facts are read only through their ``summaries``, which a caller may have stored already.
+    """
+    dimension, interactions, transactions, features = star
     figures = side_by_side(
-        rows.agg(F.count("*").alias("observed")), model.agg(F.count("*").alias("expected"))
+        dimension.agg(F.count_distinct("email").alias("emails")),
+        _fact_figures(dimension, summaries or summarize_facts(interactions, transactions)),
+        features.agg(
+            F.count("*").alias("feature_rows"), F.sum("total_revenue").alias("feature_revenue")
+        ),
     )
-    return _verdict(name, figures)
-
-
-def check_revenue(name: str, features: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The feature table holds the facts' revenue, to the cent."""
-    figures = side_by_side(
-        features.agg(money_total("total_revenue").alias("observed")),
-        transactions.where(is_revenue()).agg(money_total("amount").alias("expected")),
+    verdicts = []
+    for name, sides in _CHECKS.items():
+        observed, expected = (zero_if_null(side or F.lit(0)).cast(MONEY_TOTAL) for side in sides)
+        label = F.lit(name).alias("check_name")
+        verdicts.append(F.struct(label, observed.alias("observed"), expected.alias("expected")))
+    report = figures.select(F.inline(F.array(*verdicts)))
+    return report.withColumn("passed", F.col("observed") == F.col("expected"))
+
+
+def revenue_by_customer(transactions: DataFrame, features: DataFrame) -> DataFrame:
+    """Each id's ``fact_revenue``, ``feature_revenue`` and ``feature_rows``; nulls form one id."""
+    facts = transactions.where(is_revenue()).select("customer_id", "amount")
+    stored = features.select("customer_id", "total_revenue", F.lit(True).alias("is_feature"))
+    return stack([facts, stored]).groupBy("customer_id").agg(
+        money_total("amount").alias("fact_revenue"),
+        money_total("total_revenue").alias("feature_revenue"),
+        F.count("is_feature").alias("feature_rows"),
     )
-    return _verdict(name, figures)
 
 
-def _verdict(name: str, figures: DataFrame) -> DataFrame:
-    return figures.select(
-        F.lit(name).alias("check_name"),
-        F.col("observed").cast(MONEY_TOTAL),
-        F.col("expected").cast(MONEY_TOTAL),
-        (F.col("observed") == F.col("expected")).alias("passed"),
+def revenue_gaps(by_customer: DataFrame) -> DataFrame:
+    """The absolute ``discrepancy`` in total, and of each customer who has one.
+
+    Opposite errors cancel in the total, but their customers stay listed.
+    """
+    total = by_customer.agg(
+        F.lit("total").alias("scope"),
+        money_total("fact_revenue").alias("fact_revenue"),
+        money_total("feature_revenue").alias("feature_revenue"),
+        zero_if_null(F.sum("feature_rows")).alias("feature_rows"),
+    )
+    gap = F.abs(F.col("fact_revenue") - F.col("feature_revenue")).cast(MONEY_TOTAL)
+    customers = by_customer.where(gap > 0).select(F.lit("customer").alias("scope"), "*")
+    return stack([customers, total]).withColumn("discrepancy", gap)
+
+
+def _fact_figures(dimension: DataFrame, summaries: FactSummaries) -> DataFrame:
+    """The dimension and both facts meet in one aggregate per id, instead of a join per check."""
+    parts = [
+        dimension.select("customer_id", F.lit(1).alias("profiles")),
+        summaries.contacts.withColumnRenamed("fact_rows", "interaction_rows"),
+        summaries.sales.withColumnRenamed("fact_rows", "transaction_rows"),
+    ]
+    totals = [F.sum(name).alias(name) for name in ("profiles", "negative_durations", "revenue")]
+    orphans = {
+        f"{kind}_orphans": F.when(F.count("profiles") == 0, F.sum(f"{kind}_rows"))
+        for kind in ("interaction", "transaction")
+    }
+    return (
+        stack(parts)
+        .groupBy("customer_id")
+        .agg(*totals, *(count.alias(name) for name, count in orphans.items()))
+        .agg(*totals, *(F.sum(name).alias(name) for name in orphans))
     )

@@ -103,6 +103,9 @@ def clean_transactions(transactions: DataFrame, dimension: DataFrame) -> DataFra
     return kept.withColumn("amount_flag", F.coalesce(is_free, F.lit(False)))
 
 
+CLEANERS = {"interactions": clean_interactions, "transactions": clean_transactions}
+
+
 def _survivors(records: DataFrame) -> DataFrame:
     attributes = [name for name in records.columns if name != "email"]
     extras = [named(name) for name in attributes if name not in _SURVIVOR_ORDER]

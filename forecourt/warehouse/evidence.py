@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import events
 from forecourt.functions.columns import money_total
-from forecourt.functions.times import day_bucket, days, instant
-from forecourt.operators.frames import side_by_side
+from forecourt.functions.times import days, instant
+from forecourt.operators.frames import null_safe_join, side_by_side
+from forecourt.operators.sequences import with_history
 from forecourt.rules import AS_OF, AUDITED_STATE, FIRST_SERVICE_DAYS, INACTIVE_DAYS
+from forecourt.sources.scratch import materialize
 from forecourt.warehouse import reports
-from forecourt.warehouse.cleaning import drop_orphans, of_customers
+from forecourt.warehouse.cleaning import distinct_ids, of_customers
+from forecourt.warehouse.summaries import FactSummaries, contact_summary, summarize_facts
 
 
 def audit_evidence(
@@ -25,93 +28,81 @@ def audit_evidence(
     state: str = AUDITED_STATE,
 ) -> DataFrame:
     """One row: service conversions, inactive customers, best channel and a state's top spender."""
+    return evidence_from(dimension, summarize_facts(interactions, transactions), as_of, state)
+
+
+def evidence_from(
+    dimension: DataFrame, summaries: FactSummaries, as_of: datetime, state: str
+) -> DataFrame:
+    """``audit_evidence`` from summaries of the facts."""
     return side_by_side(
-        conversion_count(dimension, transactions),
-        inactive_count(dimension, interactions, as_of),
-        best_channel(dimension, interactions),
-        top_spender(dimension, transactions, state),
+        conversion_count(dimension, summaries.sales),
+        inactive_count(dimension, summaries.contacts, as_of),
+        best_channel(dimension, summaries.contacts),
+        top_spender(dimension, summaries.sales, state),
     )
 
 
-def conversion_count(
-    dimension: DataFrame, transactions: DataFrame, within_days: int = FIRST_SERVICE_DAYS
-) -> DataFrame:
+def conversion_count(dimension: DataFrame, sales: DataFrame) -> DataFrame:
     """How many customers had a service within the period after their first purchase.
 
-    The calendar is cut into stretches as long as the period. The period then reaches an end of
-    every stretch that it touches, so only each stretch's first and last service need testing.
+    The summary's stretches are as long as the period. The period then reaches an end of every
+    stretch that it touches, so only each stretch's first and last service need testing.
     """
-    moment = F.col("transaction_date")
-    stretches = (
-        transactions.where((events.is_purchase() | events.is_service()) & moment.isNotNull())
-        .groupBy("customer_id", day_bucket(moment, within_days))
-        .agg(
-            F.min(F.when(events.is_purchase(), moment)).alias("purchase"),
-            F.min(F.when(events.is_service(), moment)).alias("first_service"),
-            F.max(F.when(events.is_service(), moment)).alias("last_service"),
-        )
-        .withColumn("bought", F.min("purchase").over(Window.partitionBy("customer_id")))
-    )
+    first_purchase = F.min("first_purchase").over(Window.partitionBy("customer_id"))
 
     def in_period(service: str) -> Column:
         bought = F.col("bought")
-        return (F.col(service) > bought) & (F.col(service) <= bought + days(within_days))
+        return (F.col(service) > bought) & (F.col(service) <= bought + days(FIRST_SERVICE_DAYS))
 
+    stretches = sales.withColumn("bought", first_purchase)
     converted = stretches.where(in_period("first_service") | in_period("last_service"))
     count = F.count_distinct("customer_id").alias("conversion_count")
     return of_customers(converted, dimension).agg(count)
 
 
-def inactive_count(
-    dimension: DataFrame,
-    interactions: DataFrame,
-    as_of: datetime = AS_OF,
-    silent_days: int = INACTIVE_DAYS,
-) -> DataFrame:
+def inactive_count(dimension: DataFrame, contacts: DataFrame, as_of: datetime) -> DataFrame:
     """How many customers have dated interactions, all of them older than the period."""
-    is_old = F.col("interaction_date") < instant(as_of) - days(silent_days)
-    silent = interactions.groupBy("customer_id").agg(F.every(is_old).alias("silent"))
+    is_old = F.col("last_interaction_at") < instant(as_of) - days(INACTIVE_DAYS)
+    silent = contacts.groupBy("customer_id").agg(F.every(is_old).alias("silent"))
     return of_customers(silent.where("silent"), dimension).agg(F.count("*").alias("inactive_count"))
 
 
-def channel_rates(dimension: DataFrame, interactions: DataFrame) -> DataFrame:
+def channel_rates(dimension: DataFrame, contacts: DataFrame) -> DataFrame:
     """The response to campaign contacts by the channel they really took place on.
 
     Unlike ``reports.channel_response`` this asks neither that the campaign exists nor that it ran.
     """
-    contacts = interactions.where(events.is_campaign_contact() & F.col("channel").isNotNull())
+    linked = contacts.where(F.col("channel").isNotNull() & (F.col("linked_interactions") > 0))
     return (
-        drop_orphans(contacts, dimension)
+        null_safe_join(linked, distinct_ids(dimension), ["customer_id"], "inner")
         .groupBy("channel")
-        .agg(
-            F.count("*").alias("linked_interactions"),
-            F.count_if(events.is_interested()).alias("positive_responses"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("linked_interactions", "positive_responses")))
         .withColumn("response_rate", F.col("positive_responses") / F.col("linked_interactions"))
     )
 
 
 def channel_ranking(dimension: DataFrame, interactions: DataFrame) -> DataFrame:
-    """``channel_rates`` with each channel's ``position``. The window sees one row per channel."""
-    best_first = Window.orderBy(F.desc("response_rate"), "channel")
-    rates = channel_rates(dimension, interactions)
-    return rates.withColumn("position", F.row_number().over(best_first))
+    """``channel_rates`` with each channel's ``position``, counted by many tasks if need be."""
+    contacts = contact_summary(interactions.where(events.is_campaign_contact()))
+    rates = materialize(channel_rates(dimension, contacts).withColumn("ranking", F.lit(0)))
+    best_first = [F.desc("response_rate"), "channel"]
+    ranked = with_history(rates, "ranking", best_first, totals={"position": F.lit(1)})
+    return ranked.withColumn("position", (F.col("position") + 1).cast("int")).drop("ranking")
 
 
-def best_channel(dimension: DataFrame, interactions: DataFrame) -> DataFrame:
+def best_channel(dimension: DataFrame, contacts: DataFrame) -> DataFrame:
     """The interaction channel with the highest response rate; no row without candidates."""
-    leader = _leader(channel_rates(dimension, interactions), "channel", "response_rate")
+    leader = _leader(channel_rates(dimension, contacts), "channel", "response_rate")
     return leader.toDF("best_channel", "best_channel_rate")
 
 
-def top_spender(
-    dimension: DataFrame, transactions: DataFrame, state: str = AUDITED_STATE
-) -> DataFrame:
+def top_spender(dimension: DataFrame, sales: DataFrame, state: str) -> DataFrame:
     """The state's customer with the highest purchases net of refunds; no row without buyers."""
     spend = (
-        transactions.where(events.is_purchase())
+        sales.where(F.col("purchases") > 0)
         .groupBy("customer_id")
-        .agg(money_total("amount").alias("net_amount"))
+        .agg(money_total("net_amount").alias("net_amount"))
     )
     residents = of_customers(spend, dimension.where(F.col("state") == state))
     return _leader(residents, "customer_id", "net_amount").toDF("top_spender", "top_spender_amount")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import events
 from forecourt.functions.columns import MONEY_TOTAL, money_total, zero_if_null
 from forecourt.functions.times import days, elapsed_days, instant
-from forecourt.operators.frames import null_safe_join, stack
+from forecourt.operators.frames import stack
 from forecourt.rules import ACTIVE_DAYS, AS_OF
 from forecourt.sources.schemas import CHURN_FEATURES
 from forecourt.warehouse.services import mean_service_gap, service_days, with_service_gaps
@@ -108,12 +108,13 @@ def features_from_activity(
     is_service_day = F.col("is_service_day")
     parts = [activity.where(~is_service_day), with_service_gaps(activity.where(is_service_day))]
     totals = stack(parts).groupBy("customer_id").agg(*combined_totals())
+    profiles, has_id = dimension.select("customer_id", *keep), F.col("customer_id").isNotNull()
     # Facts without an id belong to nobody. The test drive flag alone is a test of membership,
     # and matches a null id just as cleaning does.
-    personal = set(totals.columns) - {"customer_id", "test_drives"}
-    has_id = F.col("customer_id").isNotNull()
-    totals = totals.withColumns({name: F.when(has_id, F.col(name)) for name in personal})
-    rows = null_safe_join(dimension.select("customer_id", *keep), totals, ["customer_id"], "left")
+    unassigned = activity.where(~has_id & F.col("test_drives").isNotNull())
+    drives = unassigned.agg(F.sum("test_drives")).scalar()
+    identified = profiles.where(has_id).join(totals, "customer_id", "left")
+    rows = stack([identified, profiles.where(~has_id).withColumn("test_drives", drives)])
     return rows.withColumns(feature_columns(instant(as_of))).select("customer_id", *FEATURES, *keep)
 
 

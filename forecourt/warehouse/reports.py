@@ -14,7 +14,7 @@ from forecourt.functions.times import days, elapsed_days, instant
 from forecourt.operators.frames import null_safe_join
 from forecourt.operators.skew import lookup_join
 from forecourt.rules import AS_OF, FIRST_SERVICE_DAYS, INACTIVE_DAYS, TOP_RANK
-from forecourt.warehouse.cleaning import drop_orphans, of_customers
+from forecourt.warehouse.cleaning import distinct_ids, of_customers
 
 
 def first_purchases(transactions: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def channel_response(
     """The response rate per campaign channel, from interactions within a campaign's period.
 
     A campaign row that is listed twice counts its interactions twice. Such rows become one
-    period with a weight, so that they do not multiply the join.
+    period with a weight, so that they do not multiply the join. Contacts are tested against their
+    period and summed per customer before they meet the dimension.
     """
     contacts = interactions.where(events.is_campaign_contact()).select(
         "customer_id",
@@ -70,15 +71,20 @@ def channel_response(
     periods = campaigns.groupBy("campaign_id", "channel", "start_date", "end_date").agg(
         F.count("*").alias("listings")
     )
-    responses = (
-        lookup_join(drop_orphans(contacts, dimension), periods, "campaign_id")
+    per_customer = (
+        lookup_join(contacts, periods, "campaign_id")
         .where(events.in_campaign_period())
-        .groupBy("channel")
+        .groupBy("customer_id", "channel")
         .agg(
             F.sum(F.when(F.col("has_id"), F.col("listings"))).alias("linked"),
             F.sum(F.when(F.col("is_positive"), F.col("listings"))).alias("positive"),
         )
     )
+    responses = (
+        null_safe_join(per_customer, distinct_ids(dimension), ["customer_id"], "inner")
+        .groupBy("channel")
+        .agg(F.sum("linked").alias("linked"), F.sum("positive").alias("positive"))
+    )
     channels = campaigns.groupBy("channel").agg(
         F.count_distinct("campaign_id").alias("campaigns_in_channel")
     )
