@@ -96,9 +96,15 @@ def value_forecast(
 
 
 def revenue_at_risk(churn_scores: DataFrame, values: DataFrame) -> DataFrame:
-    """Weigh each customer's churn score by their value forecast, to order retention work by."""
+    """Weigh each customer's churn score by their value forecast, to order retention work by.
+
+    Every scored customer has a row. Those without a forecast, who registered only from its cutoff
+    on, are expected to bring what the forecast customers do on average.
+    """
+    (average,) = values.agg(zero_if_null(F.avg("expected_revenue"))).first()
+    valued = churn_scores.join(values, "customer_id", "left").fillna({"expected_revenue": average})
     stake = F.col("churn_probability") * F.col("expected_revenue")
-    return churn_scores.join(values, "customer_id").select(
+    return valued.select(
         "customer_id", "churn_probability", "expected_revenue", stake.alias("revenue_at_risk")
     )
 

@@ -162,6 +162,7 @@ def test_value_forecasts_find_the_buyers_and_the_total(spark, large_dir):
 
 def test_revenue_at_risk_is_what_held_out_churners_take_with_them(spark, large_dir):
     stakes = fetch(queries.revenue_at_risk(spark, large_dir))
+    assert len(stakes) == len(customer_features(large_dir))
     assert stakes.revenue_at_risk.between(0, stakes.expected_revenue).all()
     held_out = stakes.merge(pd.read_parquet(f"{large_dir}/churn_labels.parquet").query("holdout"))
     lost = held_out[held_out.churned].expected_revenue.sum()
