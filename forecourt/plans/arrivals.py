@@ -1,15 +1,19 @@
-"""Cutting the fact feeds into batches of whole load days."""
+"""Cutting the fact feeds into batches of load days, and taking each row in exactly once."""
 
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import day_of, days, instant
 from forecourt.operators.frames import stack
 from forecourt.rules import AS_OF
+from forecourt.sources import files
+from forecourt.sources.batches import BatchTable
+from forecourt.sources.schemas import TABLES
+from forecourt.sources.scratch import materialize
 
 
 class DayRange(NamedTuple):
@@ -35,12 +39,50 @@ def day_ranges(tables: Iterable[DataFrame], moment: str, count: int) -> list[Day
     return [DayRange(start, start + length - timedelta(days=1)) for start in starts]
 
 
-def is_pending(load_days: DayRange, finished: DataFrame) -> Column:
-    """Whether a fact was loaded on one of the given days that ``finished`` does not list.
+class Intake:
+    """Which rows of one fact feed a store has taken in, as a load time and a digest for each.
 
-    Skipping by day, not by batch, makes it safe to ask for a range that overlaps an earlier one.
-    The days to skip, at most those of the range, become a filter on the scan.
+    A day may therefore be loaded while it is still open. Asking for it again takes just the rows
+    that were added since, even if they repeat earlier rows or carry an earlier time.
     """
-    overlap = finished.select("load_day").where(F.col("load_day").between(*load_days)).distinct()
-    done = [row.load_day for row in overlap.collect()]
-    return load_days.holds("loaded_at") & ~day_of("loaded_at").isin(done)
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        path = files.join(folder, f"taken_{name}")
+        self._taken = BatchTable(spark, path, "loaded_at timestamp_ntz, digest bigint")
+        self._columns = TABLES[f"raw_{name}"].names
+
+    def take(self, facts: DataFrame, load_days: DayRange, batch: int) -> DataFrame:
+        """The facts of these days that no earlier batch took. They are noted under ``batch``."""
+        in_range, day = load_days.holds("loaded_at"), day_of("loaded_at")
+        offered, taken = facts.where(in_range), self._taken.read(range(batch)).where(in_range)
+        known = _day_totals(taken) if batch else {}
+        new = offered.where(~day.isin(*known))
+        if known:
+            current = _day_totals(self._marks(offered.where(day.isin(*known))))
+            if changed := [load_day for load_day, _ in current.items() - known.items()]:
+                is_changed = day.isin(changed)
+                new = new.union(self._additions(offered.where(is_changed), taken.where(is_changed)))
+        self._taken.write(self._marks(new), batch)
+        return new
+
+    def _marks(self, facts: DataFrame, *more: Column) -> DataFrame:
+        values = [F.col(name) for name in self._columns if name in facts.columns]
+        digest = F.xxhash64(*values, *(value.isNull() for value in values))
+        return facts.select("loaded_at", digest.alias("digest"), *more)
+
+    def _additions(self, offered: DataFrame, taken: DataFrame) -> DataFrame:
+        rows = self._marks(offered, F.struct("*").alias("row"), F.lit(1).alias("copies"))
+        return materialize(
+            stack([rows, taken.withColumn("copies", F.lit(-1))])
+            .groupBy("loaded_at", "digest")
+            .agg(F.first("row", ignorenulls=True).alias("row"), F.sum("copies").alias("copies"))
+            .where(F.col("copies") > 0)
+            .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*")
+        )
+
+
+def _day_totals(marks: DataFrame) -> dict[date, tuple]:
+    checksum = F.sum(F.col("digest").cast("decimal(20,0)"))
+    totals = marks.groupBy(day_of("loaded_at")).agg(F.struct(F.count("*"), checksum))
+    return dict(totals.collect())

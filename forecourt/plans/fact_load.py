@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import day_of
 from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack
-from forecourt.plans.arrivals import DayRange, is_pending
+from forecourt.plans.arrivals import DayRange, Intake
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable
 from forecourt.sources.schemas import EVENT_DATES, TABLES
-from forecourt.warehouse.cleaning import clean_interactions, clean_transactions
+from forecourt.sources.scratch import scratch_scope
+from forecourt.warehouse.cleaning import CLEANERS
 
 _LEDGER = """
     table_name string, load_day date,
     rows_read bigint, rows_stored bigint, rows_rejected bigint, late_rows bigint
 """
-_CLEANERS = {"interactions": clean_interactions, "transactions": clean_transactions}
 
 
 class FactStore:
-    """The clean fact tables in a folder, loaded in batches of whole, closed days.
+    """The clean fact tables in a folder, loaded in batches of days, which may still be open.
 
     The ledger is written last. A batch that stopped before then is not part of the tables, and
     the next load replaces it.
@@ -40,26 +40,29 @@ class FactStore:
         transactions: DataFrame,
         load_days: DayRange,
     ) -> None:
-        """Clean and append the rows that arrived on the given days, unless a day is loaded."""
-        batch, ledger = self._ledger.next_batch(), self.ledger()
+        """Clean and append the rows that arrived on the given days and are not loaded yet."""
+        batch = self._ledger.next_batch()
 
         def append(name: str, facts: DataFrame) -> DataFrame:
-            arrivals = facts.where(is_pending(load_days, ledger.where(F.col("table_name") == name)))
-            clean = _CLEANERS[name](arrivals, dimension)
+            arrivals = Intake(self._spark, self._folder, name).take(facts, load_days, batch)
+            clean = CLEANERS[name](arrivals, dimension)
             table = BatchTable(self._spark, self._path(name), clean.schema)
             table.write(clean, batch)
             return _ledger_entries(name, arrivals, table.read([batch]))
 
-        entries = concurrently(
-            self._spark,
-            partial(append, "interactions", interactions),
-            partial(append, "transactions", transactions),
-        )
-        self._ledger.write(stack(entries), batch)
+        with scratch_scope(self._spark):
+            entries = concurrently(
+                self._spark,
+                partial(append, "interactions", interactions),
+                partial(append, "transactions", transactions),
+            )
+            self._ledger.write(stack(entries), batch)
 
     def ledger(self) -> DataFrame:
         """Per table and load day: the rows read, stored, rejected and stored late."""
-        return self._ledger.read()
+        entries = self._ledger.read()
+        sums = (F.sum(name).alias(name) for name in entries.columns[2:])
+        return entries.groupBy("table_name", "load_day").agg(*sums)
 
     def facts(self, name: str) -> DataFrame:
         """The stored 'interactions' or 'transactions' of all finished batches."""

@@ -1,22 +1,28 @@
 """Keeping the stored churn features current batch by batch, and storing their past snapshots."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import day_of, instant
+from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack
-from forecourt.plans.arrivals import DayRange, is_pending
+from forecourt.operators.skew import narrowed
+from forecourt.plans.arrivals import DayRange, Intake
 from forecourt.rules import AS_OF
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable, KeyedTable
 from forecourt.sources.schemas import CHURN_FEATURES
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, scratch_folder, scratch_scope
+from forecourt.sources.tables import write_parquet
 from forecourt.warehouse.cleaning import drop_orphans
 from forecourt.warehouse.features import features_from_activity, merge_activity, summarize_activity
 
 _KEY = ["customer_id"]
+_FINISHED = "first_day date, last_day date, as_of timestamp_ntz"
 
 
 class FeatureStore:
@@ -33,9 +39,7 @@ class FeatureStore:
         self._folder = folder
         self._as_of = as_of
         self._features = KeyedTable(spark, files.join(folder, "features"), CHURN_FEATURES, _KEY)
-        self._finished = BatchTable(
-            spark, files.join(folder, "finished_days"), "load_day date, as_of timestamp_ntz"
-        )
+        self._finished = BatchTable(spark, files.join(folder, "finished_days"), _FINISHED)
 
     def update(
         self,
@@ -44,19 +48,22 @@ class FeatureStore:
         transactions: DataFrame,
         load_days: DayRange,
     ) -> None:
-        """Take in the facts that arrived on the given days, unless a day is already in."""
+        """Take in the facts that arrived on the given days and are not in yet."""
         batch, finished = self._finished.next_batch(), self._finished.read()
         if not finished.where(F.col("as_of") != instant(self._as_of)).isEmpty():
             raise ValueError(f"{self._folder} holds features for another as-of time.")
-        is_new = is_pending(load_days, finished)
-        arrivals = [interactions.where(is_new), transactions.where(is_new)]
-
-        activity = self._absorb(summarize_activity(*arrivals, self._as_of), batch)
-        touched = drop_orphans(dimension, activity) if batch else dimension
-        self._features.upsert(features_from_activity(touched, activity, self._as_of), batch)
-
-        seen = stack(rows.select(day_of("loaded_at").alias("load_day")) for rows in arrivals)
-        self._finished.write(seen.distinct().withColumn("as_of", instant(self._as_of)), batch)
+        with scratch_scope(self._spark):
+            arrivals = [
+                Intake(self._spark, self._folder, name).take(facts, load_days, batch)
+                for name, facts in [("interactions", interactions), ("transactions", transactions)]
+            ]
+            activity = self._absorb(summarize_activity(*arrivals, self._as_of), batch)
+            if batch:
+                dimension = drop_orphans(narrowed(dimension, activity, "customer_id"), activity)
+            self._features.upsert(features_from_activity(dimension, activity, self._as_of), batch)
+        days = {"first_day": F.lit(load_days.first), "last_day": F.lit(load_days.last)}
+        entry = self._spark.range(0, 1, 1, 1).withColumns(days | {"as_of": instant(self._as_of)})
+        self._finished.write(entry, batch)
 
     def features(self) -> DataFrame:
         """The feature table after the last finished batch."""
@@ -67,14 +74,19 @@ class FeatureStore:
         table = KeyedTable(self._spark, files.join(self._folder, "activity"), new.schema, _KEY)
         if batch:
             new = materialize(new)
-            new = merge_activity(stack([drop_orphans(table.read(before=batch), new), new]))
+            new = merge_activity(stack([table.lookup(new, "customer_id", before=batch), new]))
         table.upsert(new, batch)
         return table.changed_rows(batch)
 
 
-def store_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
-    """Store feature snapshots, one partition each. Snapshots of other instants are left alone."""
-    dated = snapshots.withColumn("snapshot", day_of("as_of"))
-    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("snapshot").parquet(path)
-    return snapshots.sparkSession.read.schema(dated.schema).parquet(path).drop("snapshot")
+def store_snapshots(snapshots: DataFrame, instants: Sequence[datetime], path: str) -> DataFrame:
+    """Replace the partition of each instant, also by no rows, and leave the others alone."""
+    spark, staged = snapshots.sparkSession, scratch_folder(snapshots.sparkSession, "snapshots")
+    dated = write_parquet(snapshots.withColumn("snapshot", day_of("as_of")), staged, ["snapshot"])
+
+    def replace(day: date) -> None:
+        rows = dated.where(F.col("snapshot") == day).drop("snapshot")
+        write_parquet(rows, files.join(path, f"snapshot={day}"))
+
+    concurrently(spark, *(partial(replace, day) for day in {at.date() for at in instants}))
+    return spark.read.schema(dated.schema).parquet(path).drop("snapshot")

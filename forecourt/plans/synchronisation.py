@@ -4,20 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.identity.shadows import (
-    PROFILE_ATTRIBUTES,
-    SYNC_VERSION,
-    merge_official,
-    newest_record,
-)
+from forecourt.identity.shadows import SYNC_VERSION, merge_official
 from forecourt.operators.frames import empty_frame, stack
 from forecourt.operators.skew import lookup_join
 from forecourt.sources import files
 from forecourt.sources.batches import KeyedTable
 from forecourt.sources.schemas import CUSTOMER_360, CUSTOMER_SYNC, CUSTOMERS
-from forecourt.sources.scratch import materialize
-from forecourt.warehouse.cleaning import build_dimension, distinct_ids, normalize_contacts
+from forecourt.sources.scratch import materialize, scratch_scope
+from forecourt.warehouse.cleaning import build_dimension, normalize_contacts
 
+_VERSION = "_version"
 _PROFILE_HISTORY = """
     status string, first_seen timestamp_ntz, interaction_count bigint, wait_days bigint,
     first_synced_at timestamp_ntz, synced_at timestamp_ntz, sync_id bigint
@@ -29,20 +25,19 @@ class DimensionStore:
 
     It also keeps the records that lost deduplication, because one of them takes over when its
     survivor moves to another email. The dimension is written last, so after a stop the batch is
-    applied again to the state before it.
+    applied again to the state before it. The master's extra columns are kept; an official record
+    that lacks one sets it to null.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._records = KeyedTable(
-            spark, files.join(folder, "records"), CUSTOMER_SYNC, ["customer_id"]
-        )
-        self._dimension = KeyedTable(
-            spark, files.join(folder, "dimension"), CUSTOMER_360, ["email"]
-        )
+        self._spark = spark
+        self._folder = folder
+        self._open(KeyedTable.stored_schema(spark, files.join(folder, "dimension")) or CUSTOMER_360)
 
     def initialize(self, customers: DataFrame) -> None:
         """Store the master and its dimension, unless the store already has them."""
         if self._dimension.next_batch() == 0:
+            self._open(build_dimension(customers).schema)
             self._records.upsert(normalize_contacts(customers), 0)
             self._dimension.upsert(self._survivors(self._records.changed_rows(0)), 0)
 
@@ -50,26 +45,39 @@ class DimensionStore:
         """Let each id's newest official record replace its rows, and repair the emails involved.
 
         A record that is not newer than the stored one is ignored, so batches may come in any
-        order and more than once.
+        order and more than once. The store is searched once by id and once by email.
         """
         batch = self._dimension.next_batch()
-        before = self._records.read(before=batch)
-        self._records.upsert(_newer_records(sync, before), batch)
+        with scratch_scope(self._spark):
+            held = materialize(self._records.lookup(sync, "customer_id", before=batch))
+            self._records.upsert(_newer_records(sync, held), batch)
 
-        accepted = self._records.changed_rows(batch)
-        replaced = lookup_join(before, accepted, "customer_id", "left_semi")
-        emails = materialize(stack([accepted, replaced]).select("email").distinct())
-        after = self._records.read(before=batch + 1)
-        rivals = lookup_join(after, emails, "email", "left_semi", null_safe=True)
-        self._dimension.upsert(self._survivors(rivals), batch, remove=emails)
+            accepted = self._records.changed_rows(batch)
+            replaced = lookup_join(held, accepted, "customer_id", "left_semi")
+            emails = materialize(stack([accepted, replaced]).select("email").distinct())
+            rivals = self._records.lookup(emails, "email", before=batch + 1)
+            self._dimension.upsert(self._survivors(rivals), batch, remove=emails)
 
     def dimension(self) -> DataFrame:
         """The dimension after the last finished batch."""
         return self._dimension.read()
 
+    def records(self) -> DataFrame:
+        """The current records of all ids, whether or not they survive deduplication."""
+        return self._records.read(before=self._dimension.next_batch()).drop(_VERSION)
+
+    def _open(self, dimension: StructType) -> None:
+        def table(name: str, schema: StructType, key: str) -> KeyedTable:
+            return KeyedTable(self._spark, files.join(self._folder, name), schema, [key])
+
+        version = StructType([CUSTOMER_SYNC[name] for name in SYNC_VERSION])
+        record = StructType([field for field in dimension if field.name != "is_duplicate_email"])
+        self._records = table("records", record.add(_VERSION, version), "customer_id")
+        self._dimension = table("dimension", dimension, "email")
+
     @staticmethod
     def _survivors(records: DataFrame) -> DataFrame:
-        return build_dimension(records.select(*CUSTOMERS.names))
+        return build_dimension(records.drop(_VERSION))
 
 
 class ProfileStore:
@@ -82,13 +90,12 @@ class ProfileStore:
 
     def add_placeholders(self, placeholders: DataFrame) -> None:
         """Store the rows of ``shadows.placeholders``; ids that are stored keep their record."""
-        stored = self._profiles.read().join(placeholders, "customer_id", "left_semi")
+        stored = self._profiles.lookup(placeholders, "customer_id")
         self._merge(stack([stored, placeholders]), empty_frame(self._spark, CUSTOMER_SYNC))
 
     def apply(self, sync: DataFrame) -> None:
         """Merge official records into the stored profiles of their ids, or add those ids."""
-        stored = self._profiles.read().join(distinct_ids(sync), "customer_id", "left_semi")
-        self._merge(stored, sync)
+        self._merge(self._profiles.lookup(sync, "customer_id"), sync)
 
     def profiles(self) -> DataFrame:
         """Every profile, with its ``status``: 'shadow', 'merged' or 'official'."""
@@ -99,15 +106,13 @@ class ProfileStore:
 
 
 def _newer_records(sync: DataFrame, stored: DataFrame) -> DataFrame:
-    newest = (
-        sync.groupBy("customer_id")
-        .agg(newest_record(*PROFILE_ATTRIBUTES).alias("record"))
-        .select("customer_id", "record.*")
-    )
     version = F.struct(*SYNC_VERSION)
-    official = stored.where(F.col("sync_id").isNotNull())
-    return normalize_contacts(
-        newest.join(official.select("customer_id", version.alias("held")), "customer_id", "left")
-        .where(F.col("held").isNull() | (version > F.col("held")))
-        .drop("held")
+    newest = (
+        sync.select("customer_id", F.struct("*", version.alias(_VERSION)).alias("record"))
+        .groupBy("customer_id")
+        .agg(F.max_by("record", F.col("record")[_VERSION]).alias("record"))
     )
+    held = stored.select("customer_id", F.col(_VERSION).alias("held")).dropna()
+    is_newer = F.col("held").isNull() | (F.col("record")[_VERSION] > F.col("held"))
+    newer = newest.join(held, "customer_id", "left").where(is_newer)
+    return normalize_contacts(newer.select("record.*"))
