@@ -1,3 +1,3 @@
 """Customer analytics for a dealer network's CRM data, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,22 +6,34 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from forecourt import catalog, rules
+from forecourt.identity.clusters import identity_clusters
 from forecourt.models.churn import one_row_per_customer, score_churn
 from forecourt.plans.arrivals import DayRange
-from forecourt.plans.audit import failed_checks, run_audit
+from forecourt.plans.audit import failed_checks, run_audit, trace_revenue_gap
+from forecourt.plans.erasure import erase_customers
 from forecourt.plans.fact_load import FactStore
 from forecourt.plans.feature_store import FeatureStore
 from forecourt.plans.file_ingest import FeedStore
 from forecourt.plans.nightly import run_batch
+from forecourt.plans.quarantine import replay_quarantine
 from forecourt.plans.queries import churn_feature_snapshots
-from forecourt.plans.reporting import control_totals, register_views, run_reports
-from forecourt.session import defaults, get_session
+from forecourt.plans.reporting import (
+    control_totals,
+    export_statement,
+    register_views,
+    run_reports,
+    run_statement,
+)
+from forecourt.plans.synchronisation import DimensionStore
+from forecourt.session import get_session
 from forecourt.sources import drops
+from forecourt.sources.csv import read_extract
 from forecourt.sources.schemas import InputError
-from forecourt.sources.tables import RawTables, table_path, write_parquet
+from forecourt.sources.tables import FORMATS, RawTables, table_path, write_parquet
 from forecourt.streaming.landing import load_landed_files
 from forecourt.streaming.runner import Pace
 from forecourt.warehouse.cleaning import registrations
@@ -38,6 +50,8 @@ _ARGUMENTS = {
     "query": {"choices": catalog.queries(), "metavar": "query", "help": "see 'forecourt list'"},
     "data": {"help": "folder of raw tables"},
     "star": {"help": "folder of the batch's outputs"},
+    "store": {"help": "folder that customer_360_upsert keeps the dimension in"},
+    "requests": {"help": "headed CSV with the customer_id of each request"},
     "landing": {"help": "folder with one subfolder of CSV files per feed"},
     "feed": {"choices": drops.FEEDS},
     "model": {"help": "path of a stored churn model"},
@@ -57,6 +71,8 @@ _ARGUMENTS = {
     "--every": {"help": "keep a stream running at this interval, such as '30 seconds'"},
     "--max-files": {"type": int, "help": "most files in one batch of a stream"},
     "--output": {"help": "folder to store tables in; without it nothing is kept"},
+    "--export": {"help": "path at which to store the whole result"},
+    "--format": {"choices": FORMATS, "default": "parquet"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
 }
 
@@ -72,22 +88,42 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Audit the stored outputs; the exit status is 1 if a check fails."""
     report = run_audit(spark, args.star, args.as_of, args.state)
+    trace_revenue_gap(spark, args.star)
     return CHECK_FAILED if failed_checks(report) else None
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the four standing reports."""
-    register_views(read_star(spark, args.star), RawTables(spark, args.data).campaigns)
+    inputs = *read_star(spark, args.star)[:3], RawTables(spark, args.data).campaigns
     settings = (args.as_of, args.service_days, args.silent_days, args.last_rank)
-    control_totals(run_reports(spark, args.output, *settings)).show(truncate=False)
+    control_totals(run_reports(*inputs, args.output, *settings)).show(truncate=False)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement over the stored outputs."""
+    """Run a SQL statement over the stored outputs, and print or export its result."""
     register_views(read_star(spark, args.star), RawTables(spark, args.data).campaigns)
-    # The tables hold wall-clock times, so a plain TIMESTAMP in the statement should be one too.
-    with defaults(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-        spark.sql(args.statement).show(args.rows, truncate=False)
+    try:
+        if args.export:
+            result = export_statement(spark, args.statement, args.export, args.format)
+        else:
+            result = run_statement(spark, args.statement)
+        result.show(args.rows, truncate=False)
+    except PySparkException as error:
+        raise InputError(f"The statement failed: {error}") from error
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move stored facts into or out of the quarantine, as the synchronised dimension demands."""
+    store = DimensionStore(spark, args.store)
+    if store.dimension().isEmpty():
+        raise InputError(f"{args.store} holds no synchronised dimension")
+    replay_quarantine(args.star, store.dimension(), store.records())
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase people, under all their ids, from the stored star schema and quarantine."""
+    clusters = identity_clusters(RawTables(spark, args.data).customers)
+    erase_customers(args.star, read_extract(spark, args.requests), clusters).show(args.rows)
 
 
 def _load_facts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +180,9 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "batch": (_batch, "data output --as-of --shadows --keep-missing-emails"),
     "audit": (_audit, "star --as-of --state"),
     "reports": (_reports, "data star output --as-of --service-days --silent-days --last-rank"),
-    "sql": (_sql, "data star statement --rows"),
+    "sql": (_sql, "data star statement --export --format --rows"),
+    "replay": (_replay, "star store"),
+    "erase": (_erase, "data star requests --rows"),
     "load-facts": (_load_facts, "data output first_day last_day"),
     "update-features": (_update_features, "data output first_day last_day --as-of"),
     "snapshots": (_snapshots, "data output instants --as-of"),

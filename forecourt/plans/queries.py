@@ -10,16 +10,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.times import month_start
+from forecourt.identity.clusters import identity_clusters
 from forecourt.identity.shadows import placeholders, with_shadows
-from forecourt.plans import audit, file_ingest, publish, reporting
+from forecourt.operators.actions import concurrently
+from forecourt.plans import audit, erasure, file_ingest, publish, quarantine, reporting
 from forecourt.plans.arrivals import day_ranges
 from forecourt.plans.fact_load import FactStore
 from forecourt.plans.feature_store import FeatureStore, store_snapshots
 from forecourt.plans.synchronisation import DimensionStore, ProfileStore
+from forecourt.quality.queries import dropped_fact_quarantine
 from forecourt.rules import AS_OF
+from forecourt.sources.rewrites import was_rewritten
 from forecourt.sources.scratch import materialize, output_folder
-from forecourt.sources.tables import RawTables, table_path
-from forecourt.warehouse.cleaning import build_dimension, registrations
+from forecourt.sources.tables import RawTables, table_path, write_parquet
+from forecourt.warehouse.cleaning import build_dimension, clean_transactions, registrations
 from forecourt.warehouse.snapshots import feature_snapshots
 from forecourt.warehouse.star import Star, build_star
 
@@ -46,11 +50,65 @@ def sql_reports_run(
 ) -> DataFrame:
     """Offer the star schema to SQL by name, store the four reports and return their totals."""
     raw = RawTables(spark, data_dir)
-    reporting.register_views(_star(raw, as_of), raw.campaigns)
-    stored = reporting.run_reports(spark, output_folder(spark, output_dir), as_of)
+    star = _star(raw, as_of)
+    reporting.register_views(star, raw.campaigns)
+    # The reports drop orphans after they aggregate, so raw facts spare them a shuffle each.
+    inputs = star.customer_360, raw.interactions, raw.transactions, raw.campaigns
+    stored = reporting.run_reports(*inputs, output_folder(spark, output_dir), as_of)
     return reporting.control_totals(stored)
 
 
+def sql_result_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the dimension and the transactions, and export a flat sales extract by SQL."""
+    raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir)
+    dimension = write_parquet(build_dimension(raw.customers), table_path(folder, "customer_360"))
+    sales = clean_transactions(raw.transactions, dimension)
+    sales = write_parquet(sales, table_path(folder, "clean_transactions"))
+    dimension.createOrReplaceTempView("customer_360")
+    sales.createOrReplaceTempView("clean_transactions")
+    path = table_path(folder, "sales_extract")
+    return reporting.export_statement(spark, reporting.SALES_EXTRACT, path)
+
+
+def revenue_discrepancy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the star schema, and report the gap between its two revenues and who causes it."""
+    folder = output_folder(spark, output_dir)
+    publish.store_star(_star(RawTables(spark, data_dir), AS_OF), folder)
+    return audit.trace_revenue_gap(spark, folder)
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Release quarantined facts whose customer the synchronisation has registered since."""
+    folder = output_folder(spark, output_dir)
+    concurrently(
+        spark,
+        lambda: _store_once(spark, data_dir, folder),
+        lambda: customer_360_upsert(spark, data_dir, folder, batches=1),
+    )
+    store = DimensionStore(spark, folder)
+    quarantine.replay_quarantine(folder, store.dimension(), store.records())
+    return quarantine.replay_report(spark, folder)
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Erase everybody whose last word was an opt-out from the stored tables, with a receipt."""
+    raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir)
+    _, clusters = concurrently(
+        spark,
+        lambda: _store_once(spark, data_dir, folder),
+        lambda: identity_clusters(raw.customers),
+    )
+    return erasure.erase_customers(folder, erasure.standing_opt_outs(raw.interactions), clusters)
+
+
 def churn_features_with_shadows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -105,7 +163,7 @@ def churn_feature_snapshots(
     instants = instants or [month_start(as_of, months_back) for months_back in range(13)]
     snapshots = feature_snapshots(dimension, raw.interactions, raw.transactions, instants, as_of)
     path = table_path(output_folder(spark, output_dir), "churn_feature_snapshots")
-    return store_snapshots(snapshots, path)
+    return store_snapshots(snapshots, instants, path)
 
 
 def customer_360_upsert(
@@ -137,6 +195,16 @@ def csv_drop_validation(
     return file_ingest.validate_files(dropped, output_folder(spark, output_dir))
 
 
+def _store_once(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the star schema and the quarantine, unless that would undo a replay or an erasure."""
+    if not was_rewritten(spark, folder):
+        concurrently(
+            spark,
+            lambda: publish.store_star(_star(RawTables(spark, data_dir), AS_OF), folder),
+            lambda: dropped_fact_quarantine(spark, data_dir, folder),
+        )
+
+
 def _star(raw: RawTables, as_of: datetime) -> Star:
     dimension = materialize(build_dimension(raw.customers))
     return build_star(dimension, raw.interactions, raw.transactions, as_of)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import money_total
 from forecourt.functions.times import elapsed_seconds
 from forecourt.operators.frames import stack
 from forecourt.operators.ranks import exact_median
@@ -62,3 +63,45 @@ def clock_skew(transactions: DataFrame, dealer_logs: DataFrame) -> DataFrame:
         F.col("median").alias("median_skew_seconds"),
         "off_by_over_an_hour",
     )
+
+
+def compare_entries(transactions: DataFrame, dealer_logs: DataFrame) -> DataFrame:
+    """Each dealer's last entry per transaction id beside the CRM's last version, if it has one.
+
+    Of CRM rows that arrived together, the one with the greatest amount and then type counts.
+    """
+    crm = transactions.groupBy("transaction_id").agg(
+        F.max(F.struct("loaded_at", "amount", "transaction_type")).alias("crm")
+    )
+    logged = dealer_logs.groupBy("dealer_code", "transaction_id").agg(
+        F.max(F.struct("log_id", "amount", "transaction_type")).alias("dealer")
+    )
+    fields = {"type": "transaction_type", "amount": "amount"}
+    sides = [
+        F.col(side)[field].alias(f"{side}_{name}")
+        for name, field in fields.items()
+        for side in ("dealer", "crm")
+    ]
+    same_type, same_amount = (F.equal_null(f"dealer_{name}", f"crm_{name}") for name in fields)
+    return (
+        logged.join(crm, "transaction_id", "left")
+        .select("dealer_code", "transaction_id", *sides, F.col("crm").isNotNull().alias("in_crm"))
+        .withColumn("disagrees", F.col("in_crm") & ~(same_type & same_amount))
+    )
+
+
+def disagreement_totals(entries: DataFrame) -> DataFrame:
+    """Per dealer: how many ``compare_entries`` disagree in which way, and by how much money."""
+    type_missing, amount_missing = (
+        F.isnull(f"dealer_{name}") != F.isnull(f"crm_{name}") for name in ("type", "amount")
+    )
+    difference = F.col("dealer_amount") - F.col("crm_amount")
+    return entries.groupBy("dealer_code").agg(
+        F.count_if("in_crm").alias("compared"),
+        F.count_if(F.col("dealer_type") != F.col("crm_type")).alias("type_mismatches"),
+        F.count_if(difference != 0).alias("amount_mismatches"),
+        F.count_if(F.col("in_crm") & (type_missing | amount_missing)).alias("one_sided"),
+        F.count_if("disagrees").alias("disagreeing"),
+        money_total(difference).alias("net_difference"),
+        money_total(F.abs(difference)).alias("absolute_difference"),
+    )

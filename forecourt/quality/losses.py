@@ -12,6 +12,7 @@ from forecourt.functions.times import days, instant, month_of
 from forecourt.operators.frames import null_safe_join, stack
 from forecourt.operators.skew import lookup_join
 from forecourt.rules import AS_OF, INACTIVE_DAYS
+from forecourt.sources.schemas import EVENT_DATES, with_optional_columns
 from forecourt.warehouse.cleaning import distinct_ids, registrations, with_known_flag
 from forecourt.warehouse.features import interaction_totals
 
@@ -20,8 +21,13 @@ log = logging.getLogger(__name__)
 
 def surviving_profiles(customers: DataFrame) -> DataFrame:
     """Every id of the raw master, null included, with its number of rows in the dimension."""
-    everyone = customers.select("customer_id", F.lit(0).alias("profiles"))
-    survivors = registrations(customers).select("customer_id", F.lit(1).alias("profiles"))
+    return profile_counts(customers, registrations(customers))
+
+
+def profile_counts(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every id of the records, null included, with its number of ``profiles`` in a dimension."""
+    everyone = records.select("customer_id", F.lit(0).alias("profiles"))
+    survivors = dimension.select("customer_id", F.lit(1).alias("profiles"))
     ids = stack([everyone, survivors]).groupBy("customer_id")
     return ids.agg(F.sum("profiles").alias("profiles"))
 
@@ -62,6 +68,18 @@ def dropped_facts(profiles: DataFrame, facts: DataFrame) -> DataFrame:
     return marked.where(zero_if_null("profiles") == 0).withColumn("reason", reason).drop("profiles")
 
 
+def fact_listing(facts: DataFrame, name: str, *more: str) -> DataFrame:
+    """The 'interactions' or 'transactions' under names common to both, and any further columns."""
+    return with_optional_columns(facts, f"raw_{name}").select(
+        F.lit(name).alias("table_name"),
+        F.col(f"{name.removesuffix('s')}_id").alias("fact_id"),
+        "customer_id",
+        F.col(EVENT_DATES[name]).alias("event_date"),
+        "loaded_at",
+        *more,
+    )
+
+
 def revenue_trace(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Follow each month's revenue from the raw transactions to the feature table.
 

@@ -10,7 +10,6 @@ from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack, stack_each
 from forecourt.quality import anomalies, dealers, estimates, losses, profiling, repairs
 from forecourt.rules import AS_OF
-from forecourt.sources.schemas import EVENT_DATES, with_optional_columns
 from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse import cleaning
@@ -62,14 +61,7 @@ def dropped_fact_quarantine(
     def quarantine(name: str, facts: DataFrame) -> DataFrame:
         dropped = losses.dropped_facts(profiles, facts)
         stored = write_parquet(dropped, table_path(folder, f"dropped_{name}"), ["reason"])
-        return with_optional_columns(stored, f"raw_{name}").select(
-            F.lit(name).alias("table_name"),
-            F.col(_KEYS[name]).alias("fact_id"),
-            "customer_id",
-            F.col(EVENT_DATES[name]).alias("event_date"),
-            "loaded_at",
-            "reason",
-        )
+        return losses.fact_listing(stored, name, "reason")
 
     return stack(concurrently(spark, *(partial(quarantine, *fact) for fact in raw.facts().items())))
 
@@ -117,6 +109,17 @@ def dealer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.clock_skew(raw.transactions, raw.dealer_logs)
 
 
+def dealer_amount_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per dealer, where its logs disagree with the CRM on type or amount; the cases are stored."""
+    raw = RawTables(spark, data_dir)
+    entries = materialize(dealers.compare_entries(raw.transactions, raw.dealer_logs))
+    path = table_path(output_folder(spark, output_dir), "dealer_disagreements")
+    write_parquet(entries.where("disagrees").drop("in_crm", "disagrees"), path)
+    return dealers.disagreement_totals(entries)
+
+
 def deduplicated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once, in the version that arrived last."""
     return repairs.latest_versions(RawTables(spark, data_dir).transactions, "transaction_id")

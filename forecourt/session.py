@@ -5,9 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job generates more classes than the default cache holds, and streams reuse them per batch.

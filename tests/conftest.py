@@ -10,6 +10,12 @@ from tests import datasets
 from tests.helpers import AS_IF_HUGE, settings
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
@@ -32,13 +38,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of about 2,000 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Realistic tables of about 20,000 customers, enough to measure models and sketches."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

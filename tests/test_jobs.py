@@ -21,6 +21,7 @@ from forecourt.sources.tables import RawTables
 from forecourt.specs import specification
 from forecourt.warehouse.cleaning import registrations
 from forecourt.warehouse.star import Star, read_star
+from tests import datasets
 from tests.comparison import assert_same_table, run_sql
 from tests.faults import Stopped, stop_at_write
 from tests.helpers import assert_rows, at, rows_of
@@ -74,6 +75,39 @@ def test_feature_updates_survive_a_stop_a_replay_and_an_overlap(spark, tmp_path,
         FeatureStore(spark, str(tmp_path), at("2025-01-01")).update(*inputs, EARLY)
 
 
+def test_rows_added_to_a_loaded_day_are_taken_exactly_once(spark, tmp_path):
+    tables = datasets.awkward_tables()
+    data = datasets.write_tables(tmp_path, tables)
+    for _ in range(2):
+        for name in ("daily_fact_load", "churn_features_incremental"):
+            result = getattr(queries, name)(spark, data, f"{data}/{name}", batches=1)
+            assert_same_table(result, run_sql(data, specification(name)))
+        expected = run_sql(data, specification("clean_transactions"))
+        stored = FactStore(spark, f"{data}/daily_fact_load").facts("transactions")
+        assert_same_table(stored, expected)
+        for name in ("raw_interactions", "raw_transactions"):
+            last = max(row["loaded_at"] for row in tables[name])
+            latest = [row | {"loaded_at": last} for row in tables[name][:30]]
+            datasets.write_part(tmp_path, name, latest + tables[name][:30])
+
+
+def test_the_upsert_keeps_extra_columns(spark, tmp_path, raw):
+    customers = raw.customers.withColumns({"branch": F.lit("old"), "remark": F.lit("kept")})
+    DimensionStore(spark, str(tmp_path)).initialize(customers)
+    DimensionStore(spark, str(tmp_path)).apply(raw.customer_sync.withColumn("branch", F.lit("new")))
+    stored = DimensionStore(spark, str(tmp_path)).dimension()
+    assert stored.columns == [*customers.columns, "is_duplicate_email"]
+    assert set(rows_of(stored, "branch", "remark")) == {("old", "kept"), ("new", None)}
+
+
+def test_the_audit_logs_the_revenue_gap(spark, awkward_dir, caplog):
+    with caplog.at_level(logging.INFO, "forecourt"):
+        queries.output_audit(spark, awkward_dir)
+    rows = run_sql(awkward_dir, specification("revenue_discrepancy")).to_pylist()
+    (gap,) = (row["discrepancy"] for row in rows if row["scope"] == "total")
+    assert gap > 0 and f"discrepancy {gap}" in caplog.text
+
+
 def test_official_records_may_come_newest_first_and_twice(spark, tmp_path, raw, expect):
     store = DimensionStore(spark, str(tmp_path))
     store.initialize(raw.customers)
@@ -107,7 +141,9 @@ def test_publishing_replaces_everything_and_changes_no_value(
     assert set(rows_of(march, F.month("interaction_date"))) == {(3,)}
 
 
-def test_rerunning_one_snapshot_replaces_only_that(spark, tmp_path, sample_dir, awkward_dir):
+def test_rerunning_one_snapshot_replaces_only_that(
+    spark, tmp_path, sample_dir, awkward_dir, empty_dir
+):
     def snapshots(source, output, *instants):
         return rows_of(queries.churn_feature_snapshots(spark, source, output, instants))
 
@@ -115,6 +151,7 @@ def test_rerunning_one_snapshot_replaces_only_that(spark, tmp_path, sample_dir,
     snapshots(sample_dir, str(tmp_path), june, july)
     mixed = snapshots(awkward_dir, str(tmp_path), july)
     assert mixed == snapshots(sample_dir, None, june) + snapshots(awkward_dir, None, july)
+    assert snapshots(empty_dir, str(tmp_path), june) == snapshots(awkward_dir, None, july)
 
 
 def test_quarantined_and_clean_rows_add_up_to_the_raw_ones(spark, tmp_path, awkward_dir, raw):
@@ -178,6 +215,13 @@ class TestCommandLine:
         assert cli.main(["sql", data, star, statement]) == 0
         assert "|1600.00|timestamp_ntz|" in capsys.readouterr().out.replace(" ", "")
 
+        export = ["--export", f"{star}/export", "--format", "csv"]
+        statement = "SELECT remark, '' AS blank, string(NULL) AS absent FROM customer_360"
+        assert cli.main(["sql", data, star, statement, *export]) == 0
+        for failing in ("SELECT nothing", "SELECT 1 / amount FROM clean_transactions"):
+            assert cli.main(["sql", data, star, failing, *export]) == cli.BAD_INPUT
+        assert_rows(read_written(spark, f"{star}/export"), [(' a,"b"\nc ', "", None)] * 6)
+
     def test_a_failed_check_is_a_failure_status_with_a_full_report(self, spark, tmp_path):
         data = write_example(tmp_path, raw_campaigns=None)
         assert cli.main(["batch", data, data]) == 0

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forecourt import catalog
 from forecourt.identity.shadows import placeholders
+from forecourt.plans.audit import run_audit
 from forecourt.sources.tables import RawTables
+from tests.helpers import settings
 
 QUERIES = catalog.queries()
 
@@ -68,3 +71,47 @@ def test_filters_and_pruning_pass_through_the_hot_key_split(spark, sample_dir, e
     assert "C000000042" in plan
     assert plan.count("EqualTo(channel,sms)") == 2
     assert "notes" not in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def observed_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", observed_write)
+    return plans
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_audit_scans_each_fact_table_once(spark, sample_dir, tmp_path, written_plans):
+    QUERIES["parquet_publish"](spark, sample_dir, str(tmp_path))
+    written_plans.clear()
+    run_audit(spark, str(tmp_path))
+    for column in ("interaction_date", "duration_seconds", "transaction_type"):
+        assert len(re.findall(rf"FileScan parquet \[[^\]]*{column}", "".join(written_plans))) == 1
+
+
+def test_no_report_shuffles_raw_interactions_by_customer(spark, sample_dir, written_plans):
+    """The limit lets the campaign calendar be broadcast, but no list of customers."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        QUERIES["sql_reports_run"](spark, sample_dir)
+    plans = [plan for plan in written_plans if "interaction_date" in plan]
+    assert len(plans) == 2
+    for plan in plans:
+        above_scan, _ = re.split(r"FileScan parquet \[[^\]]*interaction_date", plan)
+        assert re.findall(r"Aggregate|Exchange hash", above_scan)[-1] == "Aggregate"
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_features_join_the_dimension_on_the_plain_id(spark, sample_dir, explain):
+    assert "hashpartitioning(coalesce" not in explain(QUERIES["churn_features"](spark, sample_dir))
+
+
+def test_the_tiles_of_the_overlap_follow_the_campaigns(spark, awkward_dir, explain):
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        plan = explain(QUERIES["approx_audience_overlap"](spark, awkward_dir))
+    assert set(re.findall(r"explode\(\[(.*?)\]", plan)) == {"0"}
