@@ -34,7 +34,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``ids``, the token ids of the whole ``text``, replacing any column of that name.
 
     They equal the tokenizers library's: the string of a special token becomes its id, and nothing
-    is added. A null or empty text has no ids. Rows are encoded where they lie, each repeat again.
+    is added. A null or empty text has no ids, and a word may be of any length. Rows are encoded
+    where they lie, each repeat again; other columns pass through, and an empty table stays empty.
     """
     tokenizer = _read_byte_level(tokenizer_path)
 
@@ -49,7 +50,7 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` spell, replacing any column of that name.
 
     Special tokens are spelled out, unknown ids are skipped and bytes that are no UTF-8 become
-    U+FFFD. Null or no ids give the empty text.
+    U+FFFD. Null or no ids give the empty text. All rows and other columns pass through.
     """
     tokenizer = _read_byte_level(tokenizer_path)
 

@@ -87,6 +87,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is read, all of it, so equal texts get equal answers. A rejected text keeps its
     best guess. A null text, one without a letter, and any text if the model had nothing to learn
     from, is ``und`` with score 0, and rejected.
+    Repeated rows and other columns, nulls included, pass through. An empty table stays empty.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:

@@ -109,6 +109,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Columns of these names are replaced. Only ``text`` is read, all of it, so equal texts get equal
     scores. A null text is scored like the empty one, as a single passage without features.
+    Repeated rows and other columns, nulls included, pass through. An empty table stays empty.
     """
     kind = "struct<score: double, attention: array<float>>"
     assessed = apply_kernel(docs.sparkSession, lambda: model.assess, whole_text(), kind)

@@ -41,7 +41,7 @@ def with_anchors(
     Positions count symbols from 0. If inner runs tie, one smallest at an edge is enough. A text
     without any syncmer, as a null, empty or very short one, has a single anchor made of all its
     symbols, so that equal texts are always alike. A column named ``output`` is replaced. Every row
-    is treated on its own, and nothing is shuffled.
+    is treated on its own, repeats too, and nothing is shuffled. An empty table stays empty.
     """
     symbols = F.regexp_extract_all(whole_text(text), F.lit(scheme.symbol), 0)
     hashes = F.transform(symbols, lambda symbol: F.xxhash64(symbol))

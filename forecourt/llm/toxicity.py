@@ -128,6 +128,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the text is toxic, replacing any column of that name.
 
     Only ``text`` is read, all of it, so equal texts get equal scores. Null and empty texts score 0.
+    Repeated rows and other columns, nulls included, pass through. An empty table stays empty.
     """
     return docs.withColumn(
         "score", apply_kernel(docs.sparkSession, model.kernel, whole_text(), "double")

@@ -56,7 +56,8 @@ def screen_urls(rows: DataFrame, rules: Sequence[Rule], links: DataFrame) -> Dat
     and are also followed through allowed URLs.
 
     A null URL, or one without ``://``, has an empty host and path and no alias, and is allowed.
-    Repeated rows stay repeated. Columns of the added names are replaced and others kept.
+    Repeated rows stay repeated. Columns of the added names are replaced and others kept. Links with
+    a null end are ignored. Without links only the rules decide, and no rows give no rows.
     """
     keyed = rows.select(F.struct("*").alias("row"), _address(F.col("url")).alias("node"))
     joined = lookup_join(keyed, _blocked_aliases(links, rules), "node", "left")
