@@ -3,6 +3,9 @@
 Toxic documents go first, then those of no certain language, then all but one of each group of near
 duplicates. What is left is packed. Each stage takes (spark, docs, sf_dir); ``sf_dir`` is the folder
 of the corpus, whose ``documents`` and ``labels`` the two classifiers learn from.
+
+Every stage reads whole texts and accepts an empty table and nulls in any column. The three filters
+return the rows they keep unchanged, with all columns whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
