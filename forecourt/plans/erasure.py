@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import zero_if_null
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import lookup_join
-from forecourt.plans.quarantine import FACT_LAYOUT
+from forecourt.plans.publish import EVENT_MONTH
 from forecourt.rules import OPT_OUT
-from forecourt.sources.rewrites import finish_rewrite, rewrite_tables
+from forecourt.sources.rewrites import Replacement, finish_rewrite, rewrite_tables, where_touched
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import has_table, read_parquet
 from forecourt.warehouse.cleaning import distinct_ids
@@ -32,22 +32,28 @@ def erase_customers(folder: str, requests: DataFrame, clusters: DataFrame) -> Da
     The Parquet tables of the star schema and of the quarantine are rewritten together with the
     receipt, so a rerun after a stop completes both, and no older copy stays in the folder. Returns
     the receipt: every id erased so far, whether it was ``requested``, and its rows per table.
+    Tables, and months of facts, that hold none of the ids are not written.
     """
     spark = requests.sparkSession
     finish_rewrite(spark, folder)
     erased = materialize(_with_aliases(requests, clusters))
-    entries = [erased, _stored_rows(spark, folder, erased)]
+    found = materialize(_stored_rows(spark, folder, erased))
+    entries = [erased, found]
     if has_table(spark, folder, RECEIPT):
         entries.append(read_parquet(spark, folder, RECEIPT))
     sums = (zero_if_null(F.sum(name)).alias(name) for name in dict.fromkeys(_COUNTED_AS.values()))
     requested = F.some("requested").alias("requested")
     receipt = stack(entries).groupBy("customer_id").agg(requested, *sums)
 
-    tables = {
-        name: lookup_join(read_parquet(spark, folder, name), erased, "customer_id", "left_anti")
-        for name in _COUNTED_AS
-    }
-    rewrite_tables(spark, folder, tables | {RECEIPT: receipt}, FACT_LAYOUT)
+    tables = {RECEIPT: Replacement(receipt)}
+    for (name,) in found.select("table_name").distinct().collect():
+        stored, touched = read_parquet(spark, folder, name), found.where(found.table_name == name)
+        rest = lookup_join(stored, erased, "customer_id", "left_anti")
+        if name.startswith("dropped_"):
+            tables[name] = Replacement(rest, "reason")
+        else:
+            tables[name] = where_touched(stored, rest, EVENT_MONTH, touched)
+    rewrite_tables(spark, folder, tables)
     if not _stored_rows(spark, folder, erased).isEmpty():
         raise RuntimeError(f"Rows of erased customers remain in {folder}.")
     return read_parquet(spark, folder, RECEIPT)
@@ -74,9 +80,11 @@ def _with_aliases(requests: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
-    """One row per id and table that holds it, counted before the ids are looked up."""
-    counts = stack(
-        read_parquet(spark, folder, name).groupBy("customer_id").agg(F.count("*").alias(column))
-        for name, column in _COUNTED_AS.items()
-    )
-    return counts.join(ids.select("customer_id"), "customer_id")
+    """The ids' rows per table and month, counted before the ids are looked up."""
+
+    def count(name: str) -> DataFrame:
+        rows = read_parquet(spark, folder, name).withColumn("table_name", F.lit(name))
+        keys = [key for key in ("table_name", "customer_id", EVENT_MONTH) if key in rows.columns]
+        return rows.groupBy(*keys).agg(F.count("*").alias(_COUNTED_AS[name]))
+
+    return stack(map(count, _COUNTED_AS)).join(ids.select("customer_id"), "customer_id")

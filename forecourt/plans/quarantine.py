@@ -8,16 +8,12 @@ from forecourt.operators.frames import stack
 from forecourt.operators.skew import lookup_join
 from forecourt.plans.publish import EVENT_MONTH
 from forecourt.quality.losses import dropped_facts, fact_listing, profile_counts
-from forecourt.sources.rewrites import finish_rewrite, rewrite_tables
+from forecourt.sources.rewrites import Replacement, finish_rewrite, rewrite_tables, where_touched
 from forecourt.sources.schemas import EVENT_DATES
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import has_table, read_parquet
 from forecourt.warehouse.cleaning import CLEANERS, distinct_ids, drop_orphans, with_known_flag
 
-# The partition column of each stored fact table, where it has that column.
-FACT_LAYOUT = {f"clean_{name}": EVENT_MONTH for name in CLEANERS}
-FACT_LAYOUT |= {f"dropped_{name}": "reason" for name in CLEANERS}
-
 MOVED_IDS = "replayed_ids"
 
 _CLEAN_VALUES = {"interactions": ["duration_seconds"], "transactions": ["amount", "amount_flag"]}
@@ -29,7 +25,8 @@ def replay_quarantine(folder: str, dimension: DataFrame, records: DataFrame) ->
     Quarantined facts of its customers are cleaned and move, whole, to the clean tables. Clean facts
     whose id has left it move to the quarantine. ``records`` are all customer records ever received,
     which tell a dropped duplicate from an unknown id. All tables change together, so replaying
-    again, also after a stop, neither loses nor doubles a row. The outcome is checked.
+    again, also after a stop, neither loses nor doubles a row. The outcome is checked. Of clean
+    facts that are stored by month, only the months that gain or lose a row are written.
     """
     spark = dimension.sparkSession
     finish_rewrite(spark, folder)
@@ -40,16 +37,20 @@ def replay_quarantine(folder: str, dimension: DataFrame, records: DataFrame) ->
     if has_table(spark, folder, MOVED_IDS):
         moved.append(read_parquet(spark, folder, MOVED_IDS))
 
-    tables = {MOVED_IDS: distinct_ids(stack(moved))}
+    tables = {MOVED_IDS: Replacement(distinct_ids(stack(moved)))}
     for name, cleaner in CLEANERS.items():
         clean, held = _stored_facts(spark, folder, name)
         held = held.drop("reason")
-        if not census.where(F.col("is_misplaced") & (F.col("table_name") == name)).isEmpty():
+        moving = census.where(F.col("is_misplaced") & (F.col("table_name") == name))
+        if not moving.isEmpty():
             released = cleaner(held, members).withColumn(EVENT_MONTH, month_of(EVENT_DATES[name]))
-            tables[f"clean_{name}"] = drop_orphans(clean, members).union(released.to(clean.schema))
-            held = held.union(clean.to(held.schema))
-        tables[f"dropped_{name}"] = dropped_facts(profiles, held)
-    rewrite_tables(spark, folder, tables, FACT_LAYOUT)
+            leaving = materialize(distinct_ids(moving.where("is_clean")))
+            staying = lookup_join(clean, leaving, "customer_id", "left_anti", null_safe=True)
+            rows = staying.union(released.to(clean.schema))
+            tables[f"clean_{name}"] = where_touched(clean, rows, EVENT_MONTH, moving)
+            held = held.union(drop_orphans(clean, leaving).to(held.schema))
+        tables[f"dropped_{name}"] = Replacement(dropped_facts(profiles, held), "reason")
+    rewrite_tables(spark, folder, tables)
 
     all_in_place = census.withColumn("is_misplaced", F.lit(False))
     if _tally(_census(spark, folder, members)) != _tally(all_in_place):
@@ -80,9 +81,9 @@ def _stored_facts(spark: SparkSession, folder: str, name: str) -> list[DataFrame
 
 
 def _census(spark: SparkSession, folder: str, members: DataFrame) -> DataFrame:
-    """Each table's rows per id, and whether they are on the wrong side of the quarantine."""
+    """Each table's rows per id and month, and whether they belong on the other side."""
     counts = stack(
-        rows.groupBy("customer_id")
+        rows.groupBy("customer_id", month_of(EVENT_DATES[name]).alias(EVENT_MONTH))
         .count()
         .withColumns({"table_name": F.lit(name), "is_clean": F.lit(is_clean)})
         for name in CLEANERS

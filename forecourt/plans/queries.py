@@ -197,10 +197,11 @@ def csv_drop_validation(
 
 def _store_once(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Store the star schema and the quarantine, unless that would undo a replay or an erasure."""
+    raw = RawTables(spark, data_dir)
     if not was_rewritten(spark, folder):
         concurrently(
             spark,
-            lambda: publish.store_star(_star(RawTables(spark, data_dir), AS_OF), folder),
+            lambda: publish.store_star(_star(raw, AS_OF), folder, by_month=True),
             lambda: dropped_fact_quarantine(spark, data_dir, folder),
         )
 

@@ -7,9 +7,12 @@ completes the work from the staged rows. Jobs call that before they read the tab
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import empty_frame
@@ -17,18 +20,35 @@ from forecourt.sources import files
 from forecourt.sources.batches import BatchTable
 from forecourt.sources.tables import table_path, write_parquet
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def rewrite_tables(
-    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], layout: Mapping[str, str]
-) -> None:
-    """Replace the named tables. ``layout`` gives the partition column of those that have one."""
-    staged = (partial(write_parquet, rows, _staged(folder, name)) for name, rows in tables.items())
-    concurrently(spark, *staged)
-    entries = (
-        F.struct(F.lit(name).alias("name"), F.lit(layout.get(name, "")).alias("partition_by"))
-        for name in tables
-    )
-    _journal(spark, folder).write(spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries))), 0)
+
+class Replacement(NamedTuple):
+    """A table's new rows: all of them, or those of the named ``partitions``."""
+
+    rows: DataFrame
+    partition_by: str | None = None
+    partitions: list[str] | None = None
+
+
+def where_touched(stored: DataFrame, rows: DataFrame, day: str, touched: DataFrame) -> Replacement:
+    """Replace a table by ``rows``; if it is partitioned by a date, only the ``touched`` dates."""
+    if day not in stored.columns:
+        return Replacement(rows)
+    if stored.isEmpty():
+        return Replacement(rows, day)
+    names = [name for (name,) in touched.select(_partition_name(day)).distinct().collect()]
+    return Replacement(rows.where(_partition_name(day).isin(names)), day, names)
+
+
+def rewrite_tables(spark: SparkSession, folder: str, tables: Mapping[str, Replacement]) -> None:
+    """Stage, commit and carry out the replacements of the named tables."""
+    staging = ((new.rows, _staged(folder, name)) for name, new in tables.items())
+    concurrently(spark, *(partial(write_parquet, *staged) for staged in staging))
+    journal = _journal(spark, folder)
+    entries = [{"name": name, **new._asdict()} for name, new in tables.items()]
+    listed = spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(journal.schema)))
+    journal.write(listed.coalesce(1), 0)
     finish_rewrite(spark, folder)
 
 
@@ -36,19 +56,25 @@ def finish_rewrite(spark: SparkSession, folder: str) -> None:
     """Complete a committed rewrite, if there is one, and leave no staged row behind."""
     journal = _journal(spark, folder)
 
-    def publish(name: str, partition_by: str) -> None:
-        rows = spark.read.parquet(_staged(folder, name))
-        columns = [partition_by] if partition_by in rows.columns else []
-        write_parquet(rows, table_path(folder, name), columns)
-
-    def clear(name: str, _: str) -> None:
+    def publish(name: str, column: str | None, partitions: list[str] | None) -> None:
+        rows, path = spark.read.parquet(_staged(folder, name)), table_path(folder, name)
+        if partitions is None:
+            write_parquet(rows, path, [column] if column else [])
+            return
+        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(column).parquet(path)
+        filled = {name for (name,) in rows.select(_partition_name(column)).distinct().collect()}
+        for emptied in set(partitions) - filled:
+            write_parquet(rows.drop(column).limit(0), files.join(path, f"{column}={emptied}"))
+
+    def clear(name: str) -> None:
         path = _staged(folder, name)
         write_parquet(empty_frame(spark, spark.read.parquet(path).schema), path)
 
     if entries := journal.read().collect():
         concurrently(spark, *(partial(publish, *entry) for entry in entries))
         journal.write(journal.read([]), 0)
-        concurrently(spark, *(partial(clear, *entry) for entry in entries))
+        concurrently(spark, *(partial(clear, entry.name) for entry in entries))
 
 
 def was_rewritten(spark: SparkSession, folder: str) -> bool:
@@ -56,9 +82,13 @@ def was_rewritten(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, files.join(folder, "rewrite"))
 
 
+def _partition_name(day: str) -> Column:
+    return F.coalesce(F.col(day).cast("string"), F.lit(_NULL_PARTITION))
+
+
 def _journal(spark: SparkSession, folder: str) -> BatchTable:
     path = files.join(folder, "rewrite", "journal")
-    return BatchTable(spark, path, "name string, partition_by string")
+    return BatchTable(spark, path, "name string, partition_by string, partitions array<string>")
 
 
 def _staged(folder: str, name: str) -> str:

@@ -111,7 +111,6 @@ def test_features_join_the_dimension_on_the_plain_id(spark, sample_dir, explain)
     assert "hashpartitioning(coalesce" not in explain(QUERIES["churn_features"](spark, sample_dir))
 
 
-def test_the_tiles_of_the_overlap_follow_the_campaigns(spark, awkward_dir, explain):
-    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
-        plan = explain(QUERIES["approx_audience_overlap"](spark, awkward_dir))
-    assert set(re.findall(r"explode\(\[(.*?)\]", plan)) == {"0"}
+def test_a_few_campaigns_overlap_in_one_tile_whatever_the_cluster(spark, awkward_dir, explain):
+    plan = explain(QUERIES["approx_audience_overlap"](spark, awkward_dir))
+    assert plan.count("SinglePartition, REPARTITION_BY_NUM") == 2

@@ -26,7 +26,7 @@ TABLES = {
     ],
     "customer_sync": [(1, DAY, "new", "b@example.test", None, None, EARLIER)],
     "raw_interactions": [
-        ("i1", "kept", DAY, "sms", None, None, 5.0, None, DAY),
+        ("i1", "kept", EARLIER, "sms", None, None, 5.0, None, DAY),
         *[("i2", "new", DAY, "sms", None, None, -5.0, "a note", DAY)] * 2,
         ("i3", "twin", DAY, "sms", None, "opt_out", 5.0, None, DAY),
         ("i4", None, None, "sms", None, "opt_out", 5.0, None, DAY),
@@ -56,9 +56,10 @@ def test_a_replay_moves_whole_rows_once_despite_stops(spark, tmp_path):
     queries.parquet_publish(spark, data, output)
     dropped_fact_quarantine(spark, data, output)
     queries.customer_360_upsert(spark, data, output, batches=1)
+    untouched = list(Path(output).glob("clean_interactions.parquet/event_month=2020-01-01/part-*"))
     stops = [
         stop_at_write("journal", 0, "before"),
-        stop_half_way_through(Path(output, "clean_interactions.parquet")),
+        stop_half_way_through(Path(output, "dropped_interactions.parquet")),
     ]
     for stop in stops:
         with stop, pytest.raises(Stopped):
@@ -77,7 +78,8 @@ def test_a_replay_moves_whole_rows_once_despite_stops(spark, tmp_path):
         ],
     )
     clean = read_parquet(spark, output, "clean_interactions").where("event_month = '2024-01-01'")
-    assert_rows(clean.select("interaction_id", "notes"), [("i1", None), *[("i2", "a note")] * 2])
+    assert_rows(clean.select("interaction_id", "notes"), [("i2", "a note")] * 2)
+    assert [pq.read_table(path)["interaction_id"].to_pylist() for path in untouched] == [["i1"]]
     assert_rows(read_parquet(spark, output, "clean_transactions").select("amount"), [(0,)])
 
 
