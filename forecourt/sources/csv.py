@@ -14,11 +14,12 @@ from forecourt.functions.parsing import (
     null_if_missing,
     without_byte_order_mark,
 )
-from forecourt.sources import files, large_csv
+from forecourt.sources import large_csv
 
 SURPLUS_RECORD = "_surplus_record"
-MAX_TASK_BYTES = 64 * 1024**2
+MAX_TASK_BYTES = 32 * 1024**2
 
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 _DIALECT = {"header": True, "escape": '"'}
 
 # Spark reads both an empty field and a quoted empty text as its null marker, unless that marker
@@ -40,12 +41,12 @@ def read_extract(
     is returned with its text in ``SURPLUS_RECORD``, which is null for all others.
     """
     schema = spark.read.csv(path, multiLine=True, **_DIALECT).schema
-    whole = spark.read.text(path, wholetext=True)
-    records = _records(whole.where(F.col("_metadata.file_size") <= max_task_bytes))
-    if files.total_bytes(spark, path) > max_task_bytes:
-        lines = spark.read.text(path, lineSep="\n")
-        oversized = lines.where(F.col("_metadata.file_size") > max_task_bytes)
-        records = records.union(large_csv.records(oversized))
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_large = (F.col("_metadata.file_size") > max_task_bytes) | is_compressed
+    records = _records(spark.read.text(path, wholetext=True).where(~is_large))
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if not lines.isEmpty():
+        records = records.union(large_csv.records(lines))
 
     rows = _split_fields(records, schema, path)
     values = [null_if_missing(named(name)).alias(name) for name in schema.names]

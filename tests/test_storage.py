@@ -1,6 +1,7 @@
 """CSV and Parquet tables, tables of batches, and scratch space."""
 
 import csv
+import gzip
 import random
 import shutil
 from decimal import Decimal
@@ -90,8 +91,9 @@ def test_the_size_of_a_file_changes_no_row(spark, tmp_path, max_task_bytes):
     written |= {'"\n""\n,""\n"': '\n"\n,"\n', 'a""b"': 'a""b"', '"q"': "q", f'"{long}"': long}
     fields = [*written, *random.Random(0).choices(list(written), k=100)]
     lines = [f"{number},{field}\r\n" for number, field in enumerate(fields)]
-    for name, part in [("a.csv", lines[:8]), ("b.csv", lines[8:])]:
+    for name, part in [("a.csv", lines[:8]), ("b.csv", lines[8:90])]:
         (tmp_path / name).write_bytes("".join(["\r\nid,text\r\n\r\n", *part]).encode())
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress("".join(["id,text\n", *lines[90:]]).encode()))
     with settings(spark, SMALL_BLOCKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         rows = read_extract(spark, str(tmp_path), max_task_bytes)
         assert_rows(rows, [(str(number), written[field]) for number, field in enumerate(fields)])
