@@ -1,5 +1,6 @@
 """Running numpy and Arrow code inside Spark tasks, within a fixed amount of memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -41,6 +42,8 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
     def get() -> T:
         if not shelf.value:
+            # What an earlier job built is held by reference cycles, which Python frees too late.
+            gc.collect()
             shelf.value.append(build())
         return shelf.value[0]
 
