@@ -71,9 +71,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     fingerprint = _fingerprint(docs.sparkSession, shingle_words)
     prints = materialize(docs.select(identity, fingerprint.alias("fingerprint")))
     leaders = _leaders(prints, F.col("identity"), radius).where("leader = first")
-    # Repeats collapse before the shuffle, whose partitioning the join then uses.
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(leaders, F.col("identity") == F.col("leader"), "left_semi").select("row.*")
+    # Repeats collapse before the shuffle. The join can use its partitioning only on a plain key.
+    keyed = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
+    kept = leaders.select(F.col("leader").cast("string").alias("key"))
+    return keyed.dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, radius: int) -> DataFrame:

@@ -74,6 +74,12 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert_rows(result, [(*row, *CLASHING) for row in kept])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_dropping_shuffles_the_rows_and_the_survivors_once_each(spark, capsys):
+    drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key#") == 2
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
