@@ -17,7 +17,7 @@ T = TypeVar("T")
 Kernel = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 2 << 20
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 56 << 20
 _MEMO_ENTRY_BYTES = 110
 
 
@@ -44,6 +44,7 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
         if not shelf.value:
             # What an earlier job built is held by reference cycles, which Python frees too late.
             gc.collect()
+            pa.default_memory_pool().release_unused()
             shelf.value.append(build())
         return shelf.value[0]
 
@@ -62,6 +63,7 @@ def apply_kernel(
     @F.arrow_udf(result_type)
     def kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             filled = batch.fill_null("") if batch.null_count else batch
             for rows in bounded_slices(filled):
                 yield get_kernel()(filled[rows])

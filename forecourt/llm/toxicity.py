@@ -143,14 +143,18 @@ def fit(sample: Sample, dictionary_bytes: int) -> ToxicityModel:
     if in_toxic_text.all() or not in_toxic_text.any():
         return ToxicityModel(Dictionaries(b"", b""), np.array([np.inf]), np.zeros(3))
 
+    pa.default_memory_pool().release_unused()
     trainer = _DictionaryTrainer(windows, is_toxic, dictionary_bytes)
+    pa.default_memory_pool().release_unused()
     folds = np.arange(windows.count) % _FOLDS
     gains = np.zeros(len(windows.places), np.int32)
     for fold in range(_FOLDS):
         tested = (folds == fold)[windows.texts]
-        places, occurrences = np.unique(windows.places[tested], return_inverse=True)
+        places = np.flatnonzero(np.bincount(windows.places[tested]))
         found = trainer.train(folds != fold).gains(windows.distinct.take(places))
-        gains[tested] = np.array(found, np.int32)[occurrences]
+        gain_of = np.zeros(len(windows.distinct), np.int32)
+        gain_of[places] = found
+        gains[tested] = gain_of[windows.places[tested]]
 
     lowest, highest = np.quantile(gains[~in_toxic_text], _THRESHOLD_SPAN, method="higher")
     thresholds = np.unique(np.linspace(lowest, highest, _MOST_THRESHOLDS).round())
