@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.contacts import normalize_email
 from forecourt.functions.times import instant
 from forecourt.identity.shadows import newest_record
-from forecourt.operators.actions import persisted
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import narrowed
 from forecourt.rules import AS_OF
@@ -51,10 +50,10 @@ class EngagementFeatures:
         totals = interactions.groupBy("customer_id").agg(*interaction_totals(as_of))
 
         def store_batch(changed: DataFrame, batch: int) -> None:
-            with persisted(changed):
-                near = narrowed(known, changed, "customer_id")
-                customers = changed.join(near, "customer_id", "left_semi")
-                self.table.upsert(customers.withColumns(engagement_columns(as_of)), batch)
+            changed = materialize(changed)
+            near = narrowed(known, changed, "customer_id")
+            customers = changed.join(near, "customer_id", "left_semi")
+            self.table.upsert(customers.withColumns(engagement_columns(as_of)), batch)
 
         return [start_stream(totals, self.table, store_batch, every)]
 
@@ -93,8 +92,8 @@ class ShadowProfiles:
         )
 
         def store_batch(changed: DataFrame, batch: int) -> None:
-            with persisted(changed):
-                near = narrowed(known, changed, "customer_id")
-                self.table.upsert(changed.join(near, "customer_id", "left_anti"), batch)
+            changed = materialize(changed)
+            near = narrowed(known, changed, "customer_id")
+            self.table.upsert(changed.join(near, "customer_id", "left_anti"), batch)
 
         return [start_stream(profiles, self.table, store_batch, every)]
