@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     job that samples the one column, unless the whole table is small enough to broadcast.
     """
     spark = rows.sparkSession
-    if _fits_broadcast(rows):
+    if fits_broadcast(rows):
         return []
     fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS / fewest_rows)
@@ -74,7 +74,7 @@ def lookup_join(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.withColumnRenamed(key, "_key"), matches, how).drop("_key")
 
-    if _fits_broadcast(per_key):
+    if fits_broadcast(per_key):
         return join(rows, F.broadcast(per_key))
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
@@ -100,7 +100,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """The planner's own test against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

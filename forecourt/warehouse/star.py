@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,4 +50,4 @@ def read_star(spark: SparkSession, folder: str, formats: Sequence[str] = FORMATS
         rows = csv.read_written(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
         return conform(rows, table)
 
-    return Star(*map(read, Star._fields))
+    return Star(*concurrently(spark, *(partial(read, table) for table in Star._fields)))

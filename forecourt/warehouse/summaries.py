@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import events
 from forecourt.functions.times import day_bucket
 from forecourt.operators.actions import concurrently
+from forecourt.operators.skew import fits_broadcast
 from forecourt.rules import FIRST_SERVICE_DAYS
 from forecourt.sources.scratch import materialize
 
@@ -21,8 +22,13 @@ class FactSummaries(NamedTuple):
 
 
 def summarize_facts(interactions: DataFrame, transactions: DataFrame) -> FactSummaries:
-    """Both summaries, stored so that any number of figures costs one scan of each table."""
-    summaries = contact_summary(interactions), sales_summary(transactions)
+    """Both summaries, stored so that any number of figures costs one scan of each table.
+
+    Tables small enough to broadcast are read again sooner than a summary is stored.
+    """
+    summaries = FactSummaries(contact_summary(interactions), sales_summary(transactions))
+    if fits_broadcast(interactions) and fits_broadcast(transactions):
+        return summaries
     jobs = (partial(materialize, summary) for summary in summaries)
     return FactSummaries(*concurrently(interactions.sparkSession, *jobs))
 
