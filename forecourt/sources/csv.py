@@ -14,10 +14,11 @@ from forecourt.functions.parsing import (
     null_if_missing,
     without_byte_order_mark,
 )
-from forecourt.sources import large_csv
+from forecourt.sources import files, large_csv
 
 SURPLUS_RECORD = "_surplus_record"
 MAX_TASK_BYTES = 32 * 1024**2
+_SMALLEST_TASK_BYTES = 4 * 1024**2
 
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 _DIALECT = {"header": True, "escape": '"'}
@@ -47,6 +48,10 @@ def read_extract(
     lines = spark.read.text(path, lineSep="\n").where(is_large)
     if not lines.isEmpty():
         records = records.union(large_csv.records(lines))
+    # A table too small to occupy the cores is dealt out, as splitting fields is the larger work.
+    tasks = files.total_bytes(spark, path) // _SMALLEST_TASK_BYTES
+    if 1 < tasks <= spark.sparkContext.defaultParallelism:
+        records = records.repartition(tasks)
 
     rows = _split_fields(records, schema, path)
     values = [null_if_missing(named(name)).alias(name) for name in schema.names]
