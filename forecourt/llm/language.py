@@ -4,7 +4,7 @@ The model follows Joulin et al. (2017). Its confidence is calibrated on texts th
 trained on, by a temperature that depends on the length: an average of few subwords is noisy.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.ragged import as_objects
 from forecourt.llm.samples import Bound, Sample, sample_by_column
-from forecourt.llm.tasks import apply_kernel, whole_text
+from forecourt.llm.tasks import apply_kernel, stretch_size, whole_text
 
 UNDETERMINED = "und"
 
@@ -44,21 +44,22 @@ class LanguageModel:
     damping: float = 0.0
     threshold: float = 1.0
 
-    def logits(self, buckets: np.ndarray) -> np.ndarray:
-        """The linear layer applied to the mean embedding of these subwords."""
-        total = np.zeros(_DIMENSIONS)
-        for first in range(0, len(buckets), _SUBWORDS_AT_ONCE):
-            rows = self.embeddings.take(buckets[first : first + _SUBWORDS_AT_ONCE], axis=0)
-            total += np.ones(len(rows), np.float32) @ rows
-        return total / len(buckets) @ self.output
+    def logits(self, stretches: Iterable[np.ndarray]) -> tuple[np.ndarray, int]:
+        """The linear layer applied to the mean embedding of all these subwords, and their count."""
+        total, count = np.zeros(_DIMENSIONS), 0
+        for buckets in stretches:
+            count += len(buckets)
+            for first in range(0, len(buckets), _SUBWORDS_AT_ONCE):
+                rows = self.embeddings.take(buckets[first : first + _SUBWORDS_AT_ONCE], axis=0)
+                total += np.ones(len(rows), np.float32) @ rows
+        return total / count @ self.output, count
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language of the whole text, the first by name in a tie, and how likely."""
         if not self.languages or not _has_letter(text):
             return UNDETERMINED, 0.0
-        buckets = subwords(text)
-        scale = self.sharpness * len(buckets) / (len(buckets) + self.damping)
-        chances = _softmax(scale * self.logits(buckets))
+        logits, count = self.logits(_subwords_by_stretch(text))
+        chances = _softmax(self.sharpness * count / (count + self.damping) * logits)
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -102,16 +103,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def subwords(text: str) -> np.ndarray:
     """The hash buckets of all runs of 2 to 4 characters in words, the blanks around included."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    in_word = ((codes >= ord("a")) & (codes <= ord("z"))) | (codes >= ord("ª"))
-    codes = np.where(in_word, codes, np.uint32(_BLANK))
-    hashes = (codes[:-1] * _MIXER + codes[1:]) * _MIXER
-    found, unbroken = [hashes[in_word[:-1] | in_word[1:]]], in_word[1:]
-    for last in range(2, _LONGEST_SUBWORD):
-        hashes = (hashes[:-1] + codes[last:]) * _MIXER
-        unbroken = unbroken[:-1] & in_word[last - 1 : -1]
-        found.append(hashes[unbroken])
-    return np.concatenate(found) >> (32 - _BUCKET_BITS)
+    return np.concatenate(list(_subwords_by_stretch(text)))
 
 
 def fit(sample: Sample, steps: int, false_rejections: float, sure_enough: float) -> LanguageModel:
@@ -143,6 +135,23 @@ def fit(sample: Sample, steps: int, false_rejections: float, sure_enough: float)
     return replace(model, threshold=min(float(reached), sure_enough))
 
 
+def _subwords_by_stretch(text: str) -> Iterator[np.ndarray]:
+    """The subwords that start in each stretch, which is read a little beyond its end for them."""
+    padded, size = f" {text.lower()} ", stretch_size()
+    for start in range(0, len(padded) - 1, size):
+        stretch = padded[start : start + size + _LONGEST_SUBWORD - 1]
+        codes = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        in_word = ((codes >= ord("a")) & (codes <= ord("z"))) | (codes >= ord("ª"))
+        codes = np.where(in_word, codes, np.uint32(_BLANK))
+        hashes = (codes[:-1] * _MIXER + codes[1:]) * _MIXER
+        found, unbroken = [hashes[:size][(in_word[:-1] | in_word[1:])[:size]]], in_word[1:]
+        for last in range(2, _LONGEST_SUBWORD):
+            hashes = (hashes[:-1] + codes[last:]) * _MIXER
+            unbroken = unbroken[:-1] & in_word[last - 1 : -1]
+            found.append(hashes[:size][unbroken[:size]])
+        yield np.concatenate(found) >> (32 - _BUCKET_BITS)
+
+
 def _split(examples: list[tuple[str, int]]) -> tuple[list, list]:
     """Every fifth text of each language is kept back, so that all languages are learned."""
     learned, kept_back, seen = [], [], {}
@@ -168,7 +177,7 @@ def _with_temperature(model: LanguageModel, excerpts: list) -> LanguageModel:
     """The scaling of the logits under which the excerpts' labels are likeliest."""
     if not excerpts:
         return model
-    logits = np.array([model.logits(buckets) for buckets, _ in excerpts])
+    logits = np.array([model.logits([buckets])[0] for buckets, _ in excerpts])
     sizes = np.array([[len(buckets)] for buckets, _ in excerpts])
     targets = np.array([target for _, target in excerpts])
 

@@ -7,6 +7,8 @@ by the attention-weighted mean of their encodings::
     h = tanh(x E + e)      a = softmax((tanh(h V) * sigmoid(h U)) w)      p = sigmoid((a h) c + b)
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame
 from forecourt.llm.passages import FEATURES, describe
 from forecourt.llm.ragged import offsets_of, owners_of
 from forecourt.llm.samples import Bound, Sample, sample_by_table
-from forecourt.llm.tasks import apply_kernel, bounded_slices, whole_text
+from forecourt.llm.tasks import apply_kernel, bounded_slices, in_stretches, whole_text
+
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 
 _ENCODING = 32
 _ATTENTION = 16
@@ -47,8 +51,15 @@ class QualityModel:
 
     def forward(self, features: np.ndarray, bags: np.ndarray) -> Pass:
         """Run the network on passages, of which ``bags`` gives each document's offsets."""
+        return self.attend(self.encode(features), bags)
+
+    def encode(self, features: np.ndarray) -> np.ndarray:
+        """Each passage's encoding, which is all that has to be kept of it."""
+        return np.tanh((features - self.centre) @ self.weights["E"] + self.weights["e"])
+
+    def attend(self, encoded: np.ndarray, bags: np.ndarray) -> Pass:
+        """Weigh and pool the encoded passages of each document, and score the result."""
         weights, bag_of, firsts = self.weights, owners_of(bags), bags[:-1]
-        encoded = np.tanh((features - self.centre) @ weights["E"] + weights["e"])
         content, gate = np.tanh(encoded @ weights["V"]), _sigmoid(encoded @ weights["U"])
         relevance = (content * gate) @ weights["w"]
         odds = np.exp(relevance - np.maximum.reduceat(relevance, firsts)[bag_of])
@@ -81,8 +92,8 @@ class QualityModel:
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score and the attention on each of its passages."""
-        features, bags = describe(texts)
-        result = self.forward(features, bags)
+        encoded, bags = _passages(texts, self.encode)
+        result = self.attend(encoded, bags)
         attention = pa.ListArray.from_arrays(bags, result.attention.astype(np.float32))
         # Rounding hides the last bits, which depend on a text's place in a matrix product.
         scores = result.score.round(9)
@@ -133,7 +144,7 @@ def fit(sample: Sample, steps: int) -> QualityModel:
 
     texts, documents = pa.array(sample.texts), []
     for rows in bounded_slices(texts):
-        features, bags = describe(texts[rows])
+        features, bags = _passages(texts[rows], np.asarray)
         documents += np.split(features, bags[1:-1])
     model = QualityModel(weights, sample.weights @ [bag.mean(axis=0) for bag in documents])
 
@@ -153,5 +164,21 @@ def fit(sample: Sample, steps: int) -> QualityModel:
     return model
 
 
+def _passages(
+    texts: pa.Array, keep: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """What ``keep`` makes of every passage's features, and the offsets of each text's passages.
+
+    A very long text is described a stretch of about a megabyte at a time, which is thus as far as
+    a passage looks back for repeated words.
+    """
+    slices, offsets = in_stretches(texts, _CHARACTER_START)
+    kept, counts = [], []
+    for features, bags in map(describe, slices):
+        kept.append(keep(features))
+        counts.append(np.diff(bags))
+    return np.vstack(kept), offsets_of(np.concatenate(counts))[offsets]
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

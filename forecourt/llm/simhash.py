@@ -6,7 +6,8 @@ variant is emitted only by the fingerprints in its own ball, 65 at most for radi
 is hot whatever the corpus holds.
 """
 
-from itertools import combinations, repeat
+from collections.abc import Iterable, Iterator
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forecourt.llm.ragged import as_objects
-from forecourt.llm.tasks import apply_kernel, whole_text
+from forecourt.llm.tasks import WHITE_SPACE, apply_kernel, cut_places, whole_text
 from forecourt.operators.components import connected_components
 from forecourt.operators.skew import lookup_join, shuffle_partitions
 from forecourt.sources.scratch import materialize
@@ -34,12 +35,13 @@ def simhash(text: bytes, shingle_words: int) -> int:
     Words are separated by ASCII white space, with A-Z in lower case. Repeated shingles count
     again. Fewer words than a shingle are one shingle, and no words give 0.
     """
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    binned = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_BINS
-    votes = np.bincount(binned.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
+    votes, count = np.zeros((8, 8)), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        binned = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_BINS
+        votes += np.bincount(binned.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE
+        count += len(hashes)
+    return int(np.packbits(2 * votes > count, bitorder="little").view("<i8")[0])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -102,6 +104,18 @@ def close_pairs(fingerprints: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of one stretch after another. Each stretch hands its last words to the next."""
+    words, is_short = [], True
+    for start, end in pairwise([0, *cut_places(text, WHITE_SPACE), len(text)]):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:end].lower().split()
+        if len(words) >= shingle_words:
+            is_short = False
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def _fingerprint(spark: SparkSession, shingle_words: int) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(text, shingle_words) for text in as_objects(texts)], pa.int64())

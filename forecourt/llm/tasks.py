@@ -1,6 +1,7 @@
 """Running numpy and Arrow code inside Spark tasks, within a fixed amount of memory."""
 
 import gc
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -11,11 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.ragged import as_objects, offsets_of
+from forecourt.llm.ragged import as_binary, as_objects, flatten, offsets_of
 
 T = TypeVar("T")
 Kernel = Callable[[pa.Array], pa.Array]
 
+WHITE_SPACE = re.compile(rb"\s")
+
 SLICE_BYTES = 2 << 20
 MEMO_BYTES = 56 << 20
 _MEMO_ENTRY_BYTES = 110
@@ -33,6 +36,37 @@ def bounded_slices(values: pa.Array) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
 
 
+def stretch_size() -> int:
+    """How much of one long text is worked on at a time."""
+    return SLICE_BYTES // 2
+
+
+def cut_places(text: bytes | np.ndarray, boundary: re.Pattern[bytes]) -> Iterator[int]:
+    """Where to cut a long text into stretches: at the next ``boundary`` after each full one.
+
+    Working arrays are many times the size of their text, so a kernel that took a whole book at
+    once would exhaust its worker. The last stretch is at least half as long as a full one.
+    """
+    size, place = stretch_size(), 0
+    while found := boundary.search(text, place + size, len(text) - size // 2):
+        place = found.start()
+        yield place
+
+
+def in_stretches(texts: pa.Array, boundary: re.Pattern[bytes]) -> tuple[list[pa.Array], np.ndarray]:
+    """The texts' stretches in bounded slices, uncopied, and the offsets of each text's own."""
+    data, offsets = flatten(texts)
+    cuts = [
+        offsets[row] + place
+        for row in np.flatnonzero(np.diff(offsets) > stretch_size())
+        for place in cut_places(data[offsets[row] : offsets[row + 1]], boundary)
+    ]
+    starts = np.sort(np.append(offsets, np.array(cuts, np.int64)))
+    stretches = as_binary(data, starts).view(pa.string())
+    slices = [stretches[rows] for rows in bounded_slices(stretches)]
+    return slices, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for tasks: each Python worker calls ``build`` once and keeps it between tasks.
 

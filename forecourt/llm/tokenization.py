@@ -9,6 +9,7 @@ to punctuation after it. A text cut at those places into *chunks* thus has the i
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.ragged import as_binary, as_objects, flatten, offsets_of
-from forecourt.llm.tasks import Kernel, Memo, bounded_slices
+from forecourt.llm.tasks import Kernel, Memo, bounded_slices, in_stretches
 
 ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -37,7 +38,9 @@ _PUNCTUATION = _byte_set(b".,;:!?")
 _ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
 _VISIBLE = _byte_set(range(0x21, 0x7F))
 # The last byte but one of every white space character outside ASCII, in UTF-8.
-_IN_WIDE_BLANK = _byte_set([0x80, 0x81, 0x9A, 0xC2])
+_WIDE_BLANK_BYTES = b"\x80\x81\x9a\xc2"
+_IN_WIDE_BLANK = _byte_set(_WIDE_BLANK_BYTES)
+_BLANK_AFTER_VISIBLE = re.compile(rb"(?<=[!-~])\s|(?<=[^%b][\x80-\xff])\s" % _WIDE_BLANK_BYTES)
 # U+00C0 to U+00FF start with this byte, and are letters but for the two signs that end as given.
 _LATIN_LEAD = 0xC3
 _LATIN_SIGNS = _byte_set("×÷".encode()[1::2])
@@ -79,7 +82,13 @@ class ChunkEncoder:
         self._memo = Memo(self._encode_chunks, pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flatten(texts)
+        slices, offsets = in_stretches(texts, _BLANK_AFTER_VISIBLE)
+        encoded = pa.chunked_array(map(self._encode_stretches, slices), pa.binary())
+        ids, id_offsets = flatten(encoded.combine_chunks(), ID)
+        return as_binary(ids, id_offsets[offsets])
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        data, offsets = flatten(stretches)
         candidates = np.flatnonzero((_BLANK | _PUNCTUATION).take(data))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[candidates] = _may_cut(data, candidates)

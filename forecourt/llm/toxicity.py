@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 
 from forecourt.llm.ragged import as_binary, as_objects, flatten, offsets_of
 from forecourt.llm.samples import Bound, Sample, sample_by_table
-from forecourt.llm.tasks import Kernel, Memo, apply_kernel, bounded_slices, whole_text
+from forecourt.llm.tasks import (
+    WHITE_SPACE,
+    Kernel,
+    Memo,
+    apply_kernel,
+    bounded_slices,
+    in_stretches,
+    whole_text,
+)
 
 _GAP = b"  "
 # zstandard stores very short input as it is, and looks for no match in the last eight bytes.
@@ -79,13 +87,12 @@ class Windows:
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
         return cls(len(texts), owners, encoded.indices.to_numpy(), encoded.dictionary)
 
-    def evidence(self, gains: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-        """Per text: 1, and the logarithms of its windows and of those above each threshold."""
+    def tally(self, gains: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """Per text: the number of its windows, and of those above each threshold."""
         notable = gains > thresholds[0]
         texts, gains = self.texts[notable], gains[notable]
         groups = [self.texts, *(texts[gains > threshold] for threshold in thresholds)]
-        counts = [np.bincount(group, minlength=self.count) for group in groups]
-        return np.column_stack([np.ones(self.count), *np.log1p(counts)])
+        return np.column_stack([np.bincount(group, minlength=self.count) for group in groups])
 
 
 @dataclass(frozen=True)
@@ -100,10 +107,14 @@ class ToxicityModel:
         """From texts to scores. A text with no window above any threshold scores 0."""
         gains_of = Memo(self.dictionaries.gains, pa.int32())
 
-        def scores(texts: pa.Array) -> pa.Array:
-            windows = Windows.of(texts)
+        def tally(stretches: pa.Array) -> np.ndarray:
+            windows = Windows.of(stretches)
             gains = gains_of(windows.distinct).to_numpy()[windows.places]
-            evidence = windows.evidence(gains, self.thresholds)
+            return windows.tally(gains, self.thresholds)
+
+        def scores(texts: pa.Array) -> pa.Array:
+            slices, offsets = in_stretches(texts, WHITE_SPACE)
+            evidence = _evidence(np.add.reduceat(np.vstack([*map(tally, slices)]), offsets[:-1]))
             return pa.array(_sigmoid((evidence * self.weights).sum(axis=1)) * (evidence[:, 2] > 0))
 
         return scores
@@ -158,7 +169,7 @@ def fit(sample: Sample, dictionary_bytes: int) -> ToxicityModel:
 
     lowest, highest = np.quantile(gains[~in_toxic_text], _THRESHOLD_SPAN, method="higher")
     thresholds = np.unique(np.linspace(lowest, highest, _MOST_THRESHOLDS).round())
-    evidence = windows.evidence(gains, thresholds)
+    evidence = _evidence(windows.tally(gains, thresholds))
     weights = _logistic_fit(evidence, is_toxic, sample.weights * windows.count)
     return ToxicityModel(trainer.train(folds >= 0), thresholds, weights)
 
@@ -236,6 +247,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _evidence(tallies: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(tallies)), np.log1p(tallies)])
+
+
 def _logistic_fit(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by Newton's method, with steps cut to unit length."""
     fitted = np.zeros(evidence.shape[1])
