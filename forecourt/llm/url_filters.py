@@ -6,10 +6,10 @@ connected component. Only an explicit allow rule stands against that.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_components
@@ -18,6 +18,9 @@ from forecourt.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Up to this many rules become part of the plan, which spares all shuffles. More are joined.
+RULES_IN_PLAN = 1000
+
 # Host, path and query, after the first "://".
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched only to pass over the tags in them.
@@ -44,9 +47,15 @@ class Rule:
         return self.host + self.path
 
 
-def screen_urls(rows: DataFrame, rules: Sequence[Rule], links: DataFrame) -> DataFrame:
+Rules = Sequence[Rule] | DataFrame
+
+
+def screen_urls(rows: DataFrame, rules: Rules, links: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` for each row's ``url``.
 
+    ``rules`` is a list, or a table of any size with the fields of ``Rule``. In a table, a null path
+    is ``/``, rows with a null host or verdict are ignored, and any other that is no rule fails.
+
     ``links`` has the absolute URLs ``source`` and ``target`` of redirects and canonical links, from
     ``page_links`` or a crawler's log. Their ends need not be among ``rows``.
 
@@ -59,14 +68,15 @@ def screen_urls(rows: DataFrame, rules: Sequence[Rule], links: DataFrame) -> Dat
     Repeated rows stay repeated. Columns of the added names are replaced and others kept. Links with
     a null end are ignored. Without links only the rules decide, and no rows give no rows.
     """
+    rules = _prepared(rows.sparkSession, rules)
     keyed = rows.select(F.struct("*").alias("row"), _address(F.col("url")).alias("node"))
     joined = lookup_join(keyed, _blocked_aliases(links, rules), "node", "left")
 
     url = F.col("row.url")
     parsed = joined.withColumns({"host": host_of(url), "path": path_of(url)})
-    ruled = parsed.withColumn("rule", _fitting_rule(rules))
+    ruled = _with_rule(parsed, rules)
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
-    blocked = _blocks(F.col("rule"), rules) | inherited.isNotNull()
+    blocked = F.col("blocks") | inherited.isNotNull()
     added = {name: F.col(name) for name in ("host", "path", "rule")}
     added |= {"verdict": F.when(blocked, BLOCK).otherwise(ALLOW), "blocked_alias": inherited}
     row = F.col("row")
@@ -116,6 +126,51 @@ def _address(url: Column) -> Column:
     return F.concat(F.nullif(host_of(url), F.lit("")), path, _part(url, 3))
 
 
+def _prepared(spark: SparkSession, rules: Rules) -> Rules:
+    """A short list as it is; else a stored table of whether each ``host`` and ``path`` blocks."""
+    if not isinstance(rules, DataFrame):
+        if len(rules) <= RULES_IN_PLAN:
+            return rules
+        rules = spark.createDataFrame(list(map(astuple, rules)), ["verdict", "host", "path"])
+    path = F.coalesce("path", F.lit("/"))
+    is_rule = (
+        F.col("verdict").isin(ALLOW, BLOCK)
+        & F.col("host").rlike(r"\A[^/A-Z]+\z")
+        & path.rlike(r"\A(/|\z)")
+    )
+    complaint = F.raise_error(F.concat_ws(" ", F.lit("Not a rule:"), "verdict", "host", path))
+    blocks = F.when(is_rule, F.col("verdict") == BLOCK).otherwise(complaint)
+    stated = rules.dropna(subset=["verdict", "host"]).groupBy("host", path.alias("path"))
+    return materialize(stated.agg(F.every(blocks).alias("blocks")))
+
+
+def _with_rule(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``rule`` that decides on ``host`` and ``path``, and whether it ``blocks``."""
+    if isinstance(rules, DataFrame):
+        placed = rows.withColumn("place", F.concat("host", "path"))
+        return lookup_join(placed, materialize(_rules_by_place(placed, rules)), "place", "left")
+    ruled = rows.withColumn("rule", _fitting_rule(rules))
+    return ruled.withColumn("blocks", _blocks(F.col("rule"), rules))
+
+
+def _rules_by_place(placed: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding rule of each ``place`` that has one, by equality joins alone.
+
+    A URL is tried once per length that its host's rules have, not once per rule. So a host with a
+    million blocked pages costs each of its URLs a few lookups.
+    """
+    depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    suffixes = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)))
+    asked = placed.select("place", "path", F.explode(F.array_distinct(suffixes)).alias("suffix"))
+    lengths = rules.select(F.col("host").alias("suffix"), F.length("path").alias("length"))
+    name = F.concat("suffix", F.left("path", F.col("length"))).alias("rule")
+    tried = lookup_join(asked, lengths.distinct(), "suffix").select("place", "suffix", name)
+    named = rules.select(F.concat("host", "path").alias("rule"), "blocks")
+    rank = F.struct(F.length("rule"), F.length("suffix"), "rule", "blocks")
+    best = lookup_join(tried, named, "rule").groupBy("place").agg(F.max(rank).alias("best"))
+    return best.select("place", "best.rule", "best.blocks")
+
+
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     """The name of the rule that decides on ``host`` and ``path``.
 
@@ -138,14 +193,14 @@ def _blocks(rule_name: Column, rules: Sequence[Rule]) -> Column:
     return rule_name.isin(sorted({rule.name for rule in rules} - allowed))
 
 
-def _blocked_aliases(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _blocked_aliases(links: DataFrame, rules: Rules) -> DataFrame:
     """Each ``node`` of a component that holds a blocked address, with the smallest of these."""
     edges = links.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b"))
     members = materialize(connected_components(edges))
     url = F.concat(F.lit("://"), "node")
     causes = (
-        members.withColumns({"host": host_of(url), "path": path_of(url)})
-        .where(_blocks(_fitting_rule(rules), rules))
+        _with_rule(members.withColumns({"host": host_of(url), "path": path_of(url)}), rules)
+        .where("blocks")
         .groupBy("component")
         .agg(F.min("node").alias("blocked_alias"))
     )

@@ -1,16 +1,20 @@
 """Rules, links and inherited blocks. All sites and pages here are made up for the tests."""
 
 import random
+from dataclasses import astuple
 from urllib.parse import urljoin
 
 import pytest
+from pyspark.errors import PySparkException
 
+from forecourt.llm import url_filters
 from forecourt.llm.queries import URL_RULES
 from forecourt.llm.url_filters import ALLOW, BLOCK, Rule, screen_urls, page_links
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import documents, smallest_connected
 
 LINKS = "source string, target string"
+RULES = "verdict string, host string, path string, blocks string"
 LONG_PATH = "/fr/" + "x" * 100_000
 
 
@@ -19,7 +23,15 @@ def screened(spark, urls, links=(), rules=URL_RULES):
     return screen_urls(rows, rules, frame(spark, LINKS, links))
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.fixture(params=["list", "table"])
+def given(request, spark):
+    """Hands rules over in each of the two forms."""
+    if request.param == "list":
+        return list
+    return lambda rules: frame(spark, RULES, list(map(astuple, rules)))
+
+
+def test_the_longest_fitting_rule_decides(spark, given):
     cases = [
         (None, "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
@@ -37,18 +49,18 @@ def test_the_longest_fitting_rule_decides(spark):
         ("http://net/es/\n://b", "net", "/es/\n://b", "net/es/", BLOCK),
         ("http://a.net" + LONG_PATH, "a.net", LONG_PATH, "net/fr/", BLOCK),
     ]
-    result = screened(spark, [case[0] for case in cases])
+    result = screened(spark, [case[0] for case in cases], rules=given(URL_RULES))
     assert_rows(result.select("url", "host", "path", "rule", "verdict"), cases)
     assert_rows(result.select("node", "row", "_key").distinct(), [("node", "row", "_key")])
 
 
-def test_ties_go_to_the_longer_host_and_then_to_allow(spark):
+def test_ties_go_to_the_longer_host_and_then_to_allow(spark, given):
     rules = [Rule(BLOCK, "a.org"), Rule(ALLOW, "org", "/x/"), Rule(BLOCK, "io"), Rule(ALLOW, "io")]
-    result = screened(spark, ["http://a.org/x/", "http://b.io/"], rules=rules)
+    result = screened(spark, ["http://a.org/x/", "http://b.io/"], rules=given(rules))
     assert_rows(result.select("rule", "verdict"), [("a.org/", BLOCK), ("io/", ALLOW)])
 
 
-def test_a_block_reaches_all_aliases_but_the_allowed(spark):
+def test_a_block_reaches_all_aliases_but_the_allowed(spark, given):
     links = [
         ("http://short.org/1", "https://shop.com/"),
         ("http://SHOP.com#top", "http://uncrawled.net/es/"),
@@ -64,7 +76,7 @@ def test_a_block_reaches_all_aliases_but_the_allowed(spark):
         ("http://short.org/2", ALLOW, None),
         (None, ALLOW, None),
     ]
-    result = screened(spark, [case[0] for case in expected], links)
+    result = screened(spark, [case[0] for case in expected], links, given(URL_RULES))
     assert_rows(result.select("url", "verdict", "blocked_alias"), expected)
 
 
@@ -82,6 +94,40 @@ def test_chains_cycles_and_a_hub_against_brute_force(spark):
     assert_rows(screened(spark, urls, links).select("url", "verdict"), expected)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_long_list_with_a_hot_host_against_brute_force(spark):
+    chance = random.Random(0)
+    hosts = ["org", "big.org", "a.big.org", "b.a.big.org", "xbig.org", "io", "c.io"]
+
+    def draw(shortest):
+        path = "".join(chance.choices("ab/", k=chance.randint(shortest, 8)))
+        return chance.choices(hosts, [1, 9, 1, 1, 1, 1, 1])[0], "/" + path
+
+    count = url_filters.RULES_IN_PLAN + 1
+    rules = [Rule(chance.choice([ALLOW, BLOCK]), *draw(3)) for _ in range(count)]
+    places = [draw(0) for _ in range(200)] + [(rules[0].host, rules[0].path)] * 100
+
+    def judged(host, path):
+        fitting = [
+            (len(rule.name), len(rule.host), rule.verdict == ALLOW, rule.name, rule.verdict)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return max(fitting, default=(None, ALLOW))[-2:]
+
+    result = screened(spark, [f"http://{host}{path}" for host, path in places], rules=rules)
+    expected = [(*place, *judged(*place)) for place in places]
+    assert_rows(result.select("host", "path", "rule", "verdict"), expected)
+
+
+def test_nulls_and_mistakes_in_a_table_of_rules(spark):
+    rules = frame(spark, RULES, [(BLOCK, "a.org", None), (None, "b.org", "/"), (BLOCK, None, "/")])
+    result = screened(spark, ["http://a.org/", "http://b.org/"], rules=rules)
+    assert_rows(result.select("rule", "verdict"), [("a.org/", BLOCK), (None, ALLOW)])
+    with pytest.raises(PySparkException, match="Not a rule: deny a.org"):
+        screened(spark, [], rules=frame(spark, RULES, [("deny", "a.org", "/")]))
+
+
 def test_links_are_read_from_html(spark):
     base = "https://a.org/x/y/z?q#f"
     hrefs = ["http://b.org/", "//c.org/p", "/r?a=1", "s", "../t/./u", "../../../v"]
@@ -104,9 +150,10 @@ def test_links_are_read_from_html(spark):
     assert_rows(links, [(base, target) for target in found.values()])
 
 
-def test_no_rows_no_rules_and_bad_rules(spark):
-    assert screened(spark, []).collect() == []
-    assert_rows(screened(spark, ["http://a.net/es/"], rules=[]).select("verdict"), [(ALLOW,)])
+def test_no_rows_no_rules_and_bad_rules(spark, given):
+    assert screened(spark, [], rules=given(URL_RULES)).collect() == []
+    unruled = screened(spark, ["http://a.net/es/"], rules=given([]))
+    assert_rows(unruled.select("verdict"), [(ALLOW,)])
     for fields in [("deny", "a.org"), (BLOCK, "A.org"), (BLOCK, "a.org", "x")]:
         with pytest.raises(ValueError):
             Rule(*fields)
