@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import zero_if_null
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import lookup_join
-from forecourt.plans.publish import EVENT_MONTH
+from forecourt.plans.publish import EVENT_MONTH, refresh_manifest
 from forecourt.rules import OPT_OUT
 from forecourt.sources.rewrites import Replacement, finish_rewrite, rewrite_tables, where_touched
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import has_table, read_parquet
 from forecourt.warehouse.cleaning import distinct_ids
-
-RECEIPT = "erasure_receipt"
+from forecourt.warehouse.suppression import RECEIPT
 
 # The column of the receipt that counts each stored table's rows.
 _COUNTED_AS = {
@@ -32,7 +31,8 @@ def erase_customers(folder: str, requests: DataFrame, clusters: DataFrame) -> Da
     The Parquet tables of the star schema and of the quarantine are rewritten together with the
     receipt, so a rerun after a stop completes both, and no older copy stays in the folder. Returns
     the receipt: every id erased so far, whether it was ``requested``, and its rows per table.
-    Tables, and months of facts, that hold none of the ids are not written.
+    Tables, and months of facts, that hold none of the ids are not written. A published manifest is
+    brought up to date, and later rebuilds of ``folder`` leave out the ids of the receipt.
     """
     spark = requests.sparkSession
     finish_rewrite(spark, folder)
@@ -54,6 +54,7 @@ def erase_customers(folder: str, requests: DataFrame, clusters: DataFrame) -> Da
         else:
             tables[name] = where_touched(stored, rest, EVENT_MONTH, touched)
     rewrite_tables(spark, folder, tables)
+    refresh_manifest(spark, folder)
     if not _stored_rows(spark, folder, erased).isEmpty():
         raise RuntimeError(f"Rows of erased customers remain in {folder}.")
     return read_parquet(spark, folder, RECEIPT)

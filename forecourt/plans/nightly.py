@@ -19,6 +19,7 @@ from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse.cleaning import build_dimension
 from forecourt.warehouse.star import build_star
+from forecourt.warehouse.suppression import erasure_filter
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,8 @@ def run_batch(
     dimension = build_dimension(raw["customers"], merge_missing_emails=merge_missing_emails)
     if shadows:
         dimension = with_shadows(dimension, raw["customers"], raw["interactions"])
-    star = build_star(materialize(dimension), raw["interactions"], raw["transactions"], as_of)
+    dimension = materialize(dimension.transform(erasure_filter(spark, output_dir)))
+    star = build_star(dimension, raw["interactions"], raw["transactions"], as_of)
     writes = [
         partial(write_csv, rows, table_path(output_dir, name, "csv"))
         for name, rows in star.tables().items()

@@ -2,17 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import missing_cells, money_total
 from forecourt.functions.times import month_of
 from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import stack
-from forecourt.sources.tables import table_path, write_parquet
+from forecourt.sources.tables import has_table, read_parquet, table_path, write_parquet
 from forecourt.warehouse.star import Star
 
 EVENT_MONTH = "event_month"
+MANIFEST = "manifest"
 
 _EVENT_DATES = {"clean_interactions": "interaction_date", "clean_transactions": "transaction_date"}
 _AMOUNTS = {"clean_transactions": "amount", "churn_features": "total_revenue"}
@@ -25,9 +26,13 @@ def publish(star: Star, folder: str) -> DataFrame:
     is computed from the stored files: per table and month, the rows, distinct customers, null
     cells and total amount.
     """
-    stored = store_star(star, folder, by_month=True)
-    manifest = stack(_describe(name, rows) for name, rows in stored.tables().items())
-    return write_parquet(manifest, table_path(folder, "manifest"))
+    return _write_manifest(store_star(star, folder, by_month=True), folder)
+
+
+def refresh_manifest(spark: SparkSession, folder: str) -> None:
+    """Make the manifest of ``folder``, if it has one, describe the tables as they are now."""
+    if has_table(spark, folder, MANIFEST):
+        _write_manifest(Star(*(read_parquet(spark, folder, name) for name in Star._fields)), folder)
 
 
 def store_star(star: Star, folder: str, *, by_month: bool = False) -> Star:
@@ -45,8 +50,13 @@ def store_star(star: Star, folder: str, *, by_month: bool = False) -> Star:
     return Star(*concurrently(spark, *(partial(store, *table) for table in star.tables().items())))
 
 
+def _write_manifest(stored: Star, folder: str) -> DataFrame:
+    manifest = stack(_describe(name, rows) for name, rows in stored.tables().items())
+    return write_parquet(manifest, table_path(folder, MANIFEST))
+
+
 def _describe(name: str, rows: DataFrame) -> DataFrame:
-    month = F.col(EVENT_MONTH) if name in _EVENT_DATES else F.lit(None).cast("date")
+    month = (F.col(EVENT_MONTH) if EVENT_MONTH in rows.columns else F.lit(None)).cast("date")
     return rows.groupBy(F.lit(name).alias("table_name"), month.alias("month")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customer_count"),

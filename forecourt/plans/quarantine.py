@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import month_of
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import lookup_join
-from forecourt.plans.publish import EVENT_MONTH
+from forecourt.plans.publish import EVENT_MONTH, refresh_manifest
 from forecourt.quality.losses import dropped_facts, fact_listing, profile_counts
 from forecourt.sources.rewrites import Replacement, finish_rewrite, rewrite_tables, where_touched
 from forecourt.sources.schemas import EVENT_DATES
@@ -51,6 +51,7 @@ def replay_quarantine(folder: str, dimension: DataFrame, records: DataFrame) ->
             held = held.union(drop_orphans(clean, leaving).to(held.schema))
         tables[f"dropped_{name}"] = Replacement(dropped_facts(profiles, held), "reason")
     rewrite_tables(spark, folder, tables)
+    refresh_manifest(spark, folder)
 
     all_in_place = census.withColumn("is_misplaced", F.lit(False))
     if _tally(_census(spark, folder, members)) != _tally(all_in_place):

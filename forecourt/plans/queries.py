@@ -26,14 +26,15 @@ from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse.cleaning import build_dimension, clean_transactions, registrations
 from forecourt.warehouse.snapshots import feature_snapshots
 from forecourt.warehouse.star import Star, build_star
+from forecourt.warehouse.suppression import erasure_filter
 
 
 def parquet_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the star schema as Parquet, facts by month, and return the manifest."""
-    star = _star(RawTables(spark, data_dir), as_of)
-    return publish.publish(star, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return publish.publish(_star(RawTables(spark, data_dir), folder, as_of), folder)
 
 
 def output_audit(
@@ -41,7 +42,7 @@ def output_audit(
 ) -> DataFrame:
     """Store the star schema, audit what was stored, and return the six verdicts."""
     folder = output_folder(spark, output_dir)
-    publish.store_star(_star(RawTables(spark, data_dir), as_of), folder)
+    publish.store_star(_star(RawTables(spark, data_dir), folder, as_of), folder)
     return audit.run_audit(spark, folder, as_of)
 
 
@@ -49,12 +50,12 @@ def sql_reports_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Offer the star schema to SQL by name, store the four reports and return their totals."""
-    raw = RawTables(spark, data_dir)
-    star = _star(raw, as_of)
+    raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir)
+    star = _star(raw, folder, as_of)
     reporting.register_views(star, raw.campaigns)
     # The reports drop orphans after they aggregate, so raw facts spare them a shuffle each.
     inputs = star.customer_360, raw.interactions, raw.transactions, raw.campaigns
-    stored = reporting.run_reports(*inputs, output_folder(spark, output_dir), as_of)
+    stored = reporting.run_reports(*inputs, folder, as_of)
     return reporting.control_totals(stored)
 
 
@@ -63,7 +64,8 @@ def sql_result_export(
 ) -> DataFrame:
     """Store the dimension and the transactions, and export a flat sales extract by SQL."""
     raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir)
-    dimension = write_parquet(build_dimension(raw.customers), table_path(folder, "customer_360"))
+    dimension = build_dimension(raw.customers).transform(erasure_filter(spark, folder))
+    dimension = write_parquet(dimension, table_path(folder, "customer_360"))
     sales = clean_transactions(raw.transactions, dimension)
     sales = write_parquet(sales, table_path(folder, "clean_transactions"))
     dimension.createOrReplaceTempView("customer_360")
@@ -77,7 +79,7 @@ def revenue_discrepancy(
 ) -> DataFrame:
     """Store the star schema, and report the gap between its two revenues and who causes it."""
     folder = output_folder(spark, output_dir)
-    publish.store_star(_star(RawTables(spark, data_dir), AS_OF), folder)
+    publish.store_star(_star(RawTables(spark, data_dir), folder, AS_OF), folder)
     return audit.trace_revenue_gap(spark, folder)
 
 
@@ -113,10 +115,9 @@ def churn_features_with_shadows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store a star schema that keeps the events of unknown ids, and return its features."""
-    raw = RawTables(spark, data_dir)
-    dimension = with_shadows(build_dimension(raw.customers), raw.customers, raw.interactions)
-    star = build_star(materialize(dimension), raw.interactions, raw.transactions, as_of)
-    return publish.store_star(star, output_folder(spark, output_dir)).churn_features
+    folder = output_folder(spark, output_dir)
+    star = _star(RawTables(spark, data_dir), folder, as_of, shadows=True)
+    return publish.store_star(star, folder).churn_features
 
 
 def daily_fact_load(
@@ -201,11 +202,15 @@ def _store_once(spark: SparkSession, data_dir: str, folder: str) -> None:
     if not was_rewritten(spark, folder):
         concurrently(
             spark,
-            lambda: publish.store_star(_star(raw, AS_OF), folder, by_month=True),
+            lambda: publish.store_star(_star(raw, folder, AS_OF), folder, by_month=True),
             lambda: dropped_fact_quarantine(spark, data_dir, folder),
         )
 
 
-def _star(raw: RawTables, as_of: datetime) -> Star:
-    dimension = materialize(build_dimension(raw.customers))
+def _star(raw: RawTables, folder: str, as_of: datetime, *, shadows: bool = False) -> Star:
+    """The star schema for ``folder``, without the customers who were erased from there."""
+    dimension = build_dimension(raw.customers)
+    if shadows:
+        dimension = with_shadows(dimension, raw.customers, raw.interactions)
+    dimension = materialize(dimension.transform(erasure_filter(dimension.sparkSession, folder)))
     return build_star(dimension, raw.interactions, raw.transactions, as_of)

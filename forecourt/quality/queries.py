@@ -13,6 +13,7 @@ from forecourt.rules import AS_OF
 from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.tables import RawTables, table_path, write_parquet
 from forecourt.warehouse import cleaning
+from forecourt.warehouse.suppression import erasure_filter
 
 _KEYS = {
     "customers": "customer_id",
@@ -57,9 +58,10 @@ def dropped_fact_quarantine(
     raw = RawTables(spark, data_dir)
     folder = output_folder(spark, output_dir)
     profiles = materialize(losses.surviving_profiles(raw.customers))
+    without_erased = erasure_filter(spark, folder)
 
     def quarantine(name: str, facts: DataFrame) -> DataFrame:
-        dropped = losses.dropped_facts(profiles, facts)
+        dropped = without_erased(losses.dropped_facts(profiles, facts))
         stored = write_parquet(dropped, table_path(folder, f"dropped_{name}"), ["reason"])
         return losses.fact_listing(stored, name, "reason")
 

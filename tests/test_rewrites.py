@@ -9,13 +9,14 @@ import pytest
 
 from forecourt import cli
 from forecourt.plans import queries
+from forecourt.plans.erasure import erase_customers
 from forecourt.plans.quarantine import replay_report
 from forecourt.quality.queries import dealer_amount_reconciliation, dropped_fact_quarantine
 from forecourt.sources import rewrites
 from forecourt.sources.tables import read_parquet, write_parquet
 from tests import datasets
 from tests.faults import Stopped, stop_at_write
-from tests.helpers import assert_rows, at
+from tests.helpers import assert_rows, at, frame, rows_of
 
 DAY, EARLIER = at("2024-01-02"), at("2020-01-01")
 TABLES = {
@@ -51,6 +52,11 @@ def stop_half_way_through(table):
     return patch.object(rewrites, "write_parquet", write)
 
 
+def ids_in_any_file(output):
+    stored = (path for path in output.rglob("part-*") if "erasure_receipt" not in path.parent.name)
+    return {row.get("customer_id") for path in stored for row in pq.read_table(path).to_pylist()}
+
+
 def test_a_replay_moves_whole_rows_once_despite_stops(spark, tmp_path):
     data, output = datasets.write_tables(tmp_path / "data", TABLES), str(tmp_path / "output")
     queries.parquet_publish(spark, data, output)
@@ -81,6 +87,8 @@ def test_a_replay_moves_whole_rows_once_despite_stops(spark, tmp_path):
     assert_rows(clean.select("interaction_id", "notes"), [("i2", "a note")] * 2)
     assert [pq.read_table(path)["interaction_id"].to_pylist() for path in untouched] == [["i1"]]
     assert_rows(read_parquet(spark, output, "clean_transactions").select("amount"), [(0,)])
+    listed = read_parquet(spark, output, "manifest").where("table_name = 'clean_interactions'")
+    assert_rows(listed.select("row_count"), [(1,), (2,)])
 
 
 def test_an_erasure_is_completed_after_a_stop_and_leaves_no_copy(spark, tmp_path):
@@ -96,9 +104,22 @@ def test_an_erasure_is_completed_after_a_stop_and_leaves_no_copy(spark, tmp_path
     assert cli.main(["erase", data, str(output), str(tmp_path / "requests.csv")]) == 0
     receipt += [("new", True, 0, 0, 0, 0, 3), ("nobody", True, 0, 0, 0, 0, 0)]
     assert_rows(read_parquet(spark, str(output), "erasure_receipt"), receipt)
-    stored = (path for path in output.rglob("part-*") if "erasure_receipt" not in path.parent.name)
-    ids = {row.get("customer_id") for path in stored for row in pq.read_table(path).to_pylist()}
-    assert ids == {"ousted", "stranger", None}
+    assert ids_in_any_file(output) == {"ousted", "stranger", None}
+
+
+def test_rebuilding_from_the_raw_tables_brings_nobody_back(spark, tmp_path):
+    data, output = datasets.write_tables(tmp_path / "data", TABLES), str(tmp_path / "output")
+    queries.parquet_publish(spark, data, output)
+    dropped_fact_quarantine(spark, data, output)
+    requests = frame(spark, "customer_id string", [("kept",), ("new",)])
+    erase_customers(output, requests, frame(spark, "customer_id string, master_id string", []))
+    manifest = rows_of(read_parquet(spark, output, "manifest"))
+
+    assert rows_of(queries.parquet_publish(spark, data, output)) == manifest
+    dropped_fact_quarantine(spark, data, output)
+    assert ids_in_any_file(Path(output)) == {"twin", "ousted", "stranger", None}
+    features = queries.churn_features_with_shadows(spark, data, output)
+    assert_rows(features.select("customer_id"), [("ousted",)])
 
 
 def test_dealers_are_compared_by_the_last_version_on_both_sides(spark, tmp_path):
