@@ -169,8 +169,8 @@ def _passages(
 ) -> tuple[np.ndarray, np.ndarray]:
     """What ``keep`` makes of every passage's features, and the offsets of each text's passages.
 
-    A very long text is described a stretch of about a megabyte at a time, which is thus as far as
-    a passage looks back for repeated words.
+    A very long text is described a stretch of half a megabyte at a time, which is thus as far as a
+    passage looks back for repeated words.
     """
     slices, offsets = in_stretches(texts, _CHARACTER_START)
     kept, counts = [], []

@@ -19,8 +19,8 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 WHITE_SPACE = re.compile(rb"\s")
 
-SLICE_BYTES = 2 << 20
-MEMO_BYTES = 56 << 20
+SLICE_BYTES = 1 << 20
+MEMO_BYTES = 32 << 20
 _MEMO_ENTRY_BYTES = 110
 
 
@@ -67,6 +67,12 @@ def in_stretches(texts: pa.Array, boundary: re.Pattern[bytes]) -> tuple[list[pa.
     return slices, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's and the system's allocators hold unused; it counts against limits."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for tasks: each Python worker calls ``build`` once and keeps it between tasks.
 
@@ -78,7 +84,7 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
         if not shelf.value:
             # What an earlier job built is held by reference cycles, which Python frees too late.
             gc.collect()
-            pa.default_memory_pool().release_unused()
+            release_memory()
             shelf.value.append(build())
         return shelf.value[0]
 
@@ -97,10 +103,10 @@ def apply_kernel(
     @F.arrow_udf(result_type)
     def kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            pa.default_memory_pool().release_unused()
             filled = batch.fill_null("") if batch.null_count else batch
             for rows in bounded_slices(filled):
                 yield get_kernel()(filled[rows])
+                release_memory()
 
     return kernel(values)
 

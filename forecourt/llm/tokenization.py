@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.ragged import as_binary, as_objects, flatten, offsets_of
-from forecourt.llm.tasks import Kernel, Memo, bounded_slices, in_stretches
+from forecourt.llm.tasks import Kernel, Memo, bounded_slices, in_stretches, release_memory
 
 ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -149,6 +149,7 @@ def terminated_ids(
             encoded = as_objects(encode(batch["text"][rows]))
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
                 yield doc_id, ids + end
+            release_memory()
 
 
 def _may_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:

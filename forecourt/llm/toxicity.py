@@ -27,6 +27,7 @@ from forecourt.llm.tasks import (
     apply_kernel,
     bounded_slices,
     in_stretches,
+    release_memory,
     whole_text,
 )
 
@@ -154,9 +155,9 @@ def fit(sample: Sample, dictionary_bytes: int) -> ToxicityModel:
     if in_toxic_text.all() or not in_toxic_text.any():
         return ToxicityModel(Dictionaries(b"", b""), np.array([np.inf]), np.zeros(3))
 
-    pa.default_memory_pool().release_unused()
+    release_memory()
     trainer = _DictionaryTrainer(windows, is_toxic, dictionary_bytes)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     folds = np.arange(windows.count) % _FOLDS
     gains = np.zeros(len(windows.places), np.int32)
     for fold in range(_FOLDS):
