@@ -19,6 +19,8 @@ _UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
 WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
+_HALVING_STEPS = f"array{tuple(1 << bit for bit in reversed(range(30)))}"
+
 
 @dataclass(frozen=True)
 class Scheme:
@@ -61,30 +63,11 @@ def likeness(left: Column, right: Column) -> Column:
 def shared_passages(left: Column, right: Column, scheme: Scheme = Scheme()) -> Column:
     """Positional matching: the passages (left_start, right_start, length) that two texts share.
 
-    Anchors that occur once in each text are paired. Pairs with the same shift between the texts
-    are chained for as long as their k-mers overlap or touch. Lengths are in symbols.
+    Every occurrence of an anchor that both texts have lies in a passage, and a passage runs as far
+    as the anchors agree. Repeats are paired in their order, not each with each; the text with fewer
+    of them starts over. Lengths are in symbols.
     """
-
-    def chained(pairs: Column) -> Column:
-        def is_end(side: int) -> Callable[[Column, Column], Column]:
-            def test(pair: Column, at: Column) -> Column:
-                other = F.get(pairs, at + side)
-                near = F.abs(other["position"] - pair["position"]) <= scheme.k
-                return ~F.coalesce((other["shift"] == pair["shift"]) & near, F.lit(False))
-
-            return test
-
-        return F.zip_with(
-            F.filter(pairs, is_end(-1)),
-            F.filter(pairs, is_end(1)),
-            lambda first, last: F.struct(
-                first["position"].alias("left_start"),
-                (first["position"] + first["shift"]).alias("right_start"),
-                (last["position"] - first["position"] + scheme.k).alias("length"),
-            ),
-        )
-
-    return F.sort_array(_let(F.sort_array(_unique_matches(left, right)), chained))
+    return _let(F.array(left, right), lambda sides: _passages(sides[0], sides[1], scheme.k))
 
 
 def as_text(anchors: Column) -> Column:
@@ -121,30 +104,104 @@ def _anchors(symbols: Column, k: int, s: int) -> Column:
     return _let(_let(F.transform(starts(s), lambda at: run_hash(at, s)), closed), placed)
 
 
-def _unique_matches(left: Column, right: Column) -> Column:
-    """(shift, position in left) of the hashes that each side has once, by sorting them together."""
+def _passages(left: Column, right: Column, k: int) -> Column:
+    """Chain the matches of one shift, also over and out to repeats that were paired elsewhere."""
+
+    def agrees(match: Column, way: int, distance: Column) -> Column:
+        at = match["left"] + way * distance
+        here, there = F.get(left, at), F.get(right, match["right"] + way * distance)
+        in_step = there["position"] - here["position"] == match["shift"]
+        touches = F.abs(here["position"] - F.get(left, at - way)["position"]) <= k
+        return here["hash"].eqNullSafe(there["hash"]) & F.coalesce(in_step & touches, F.lit(False))
+
+    def spans(match: Column, way: int, near: Column, far: Column) -> Column:
+        throughout = F.forall(F.sequence(near, far), lambda distance: agrees(match, way, distance))
+        return agrees(match, way, far) & ((near == far) | throughout)
+
+    def outermost(match: Column, way: int) -> Column:
+        def advance(reach: Column, step: Column) -> Column:
+            return F.when(spans(match, way, reach + 1, reach + step), reach + step).otherwise(reach)
+
+        searched = F.aggregate(F.expr(_HALVING_STEPS), F.lit(0), advance)
+        reach = F.when(agrees(match, way, F.lit(1)), searched).otherwise(0)
+        return left[match["left"] + way * reach]["position"]
+
+    def passage(first: Column, last: Column) -> Column:
+        return _let(
+            outermost(first, -1),
+            lambda start: F.struct(
+                start.alias("left_start"),
+                (start + first["shift"]).alias("right_start"),
+                (outermost(last, 1) - start + k).alias("length"),
+            ),
+        )
+
+    def chained(matches: Column) -> Column:
+        def continues(before: Column, match: Column) -> Column:
+            unbroken = spans(before, 1, F.lit(1), match["left"] - before["left"])
+            return (before["shift"] == match["shift"]) & unbroken
+
+        return F.transform(
+            _groups(matches, continues),
+            lambda chain: passage(matches[chain["start"]], matches[chain["end"] - 1]),
+        )
+
+    return F.sort_array(_let(F.sort_array(_matches(left, right)), chained))
+
+
+def _matches(left: Column, right: Column) -> Column:
+    """(shift, index in left, index in right): a partner for each anchor whose hash both have."""
 
     def tagged(anchors: Column, side: int) -> Column:
         tag = F.lit(side).alias("side")
         return F.transform(
-            anchors,
-            lambda one: F.struct(one["hash"].alias("hash"), tag, one["position"].alias("position")),
+            anchors, lambda one, at: F.struct(one["hash"].alias("hash"), tag, at.alias("index"))
         )
 
-    def matches(merged: Column) -> Column:
-        def opens_pair(at: Column) -> Column:
-            before, first, second, after = (F.get(merged, at + step) for step in range(-1, 3))
-            paired = (first["hash"] == second["hash"]) & (first["side"] < second["side"])
-            is_same = first["hash"].eqNullSafe
-            return paired & ~is_same(before["hash"]) & ~is_same(after["hash"])
+    def is_repeat(before: Column, one: Column) -> Column:
+        return (before["hash"] == one["hash"]) & (before["side"] == one["side"])
+
+    def paired(merged: Column, groups: Column) -> Column:
+        def is_shared(at: Column) -> Column:
+            border = groups[at]["end"]
+            return merged[border - 1]["hash"] == merged[border]["hash"]
+
+        def in_turn(at: Column) -> Column:
+            sides = [(side["start"], side["end"] - side["start"]) for side in _run(groups, at, 2)]
+
+            def match(turn: Column) -> Column:
+                here, there = (merged[start + turn % count]["index"] for start, count in sides)
+                shift = right[there]["position"] - left[here]["position"]
+                return F.struct(shift.alias("shift"), here.alias("left"), there.alias("right"))
+
+            return F.transform(_range(F.greatest(*(count for _, count in sides))), match)
+
+        return F.flatten(F.transform(F.filter(_range(F.size(groups) - 1), is_shared), in_turn))
+
+    return _let(
+        F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))),
+        lambda merged: _let(_groups(merged, is_repeat), lambda groups: paired(merged, groups)),
+    )
+
+
+def _groups(values: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """(start, end) of the stretches in which each value ``continues`` the one before it."""
+
+    def is_border(at: Column) -> Column:
+        return (at == 0) | (at == F.size(values)) | ~continues(values[at - 1], values[at])
+
+    def between(borders: Column) -> Column:
+        return F.transform(
+            _range(F.size(borders) - 1),
+            lambda at: F.struct(borders[at].alias("start"), borders[at + 1].alias("end")),
+        )
 
-        def match(at: Column) -> Column:
-            here, there = merged[at]["position"], merged[at + 1]["position"]
-            return F.struct((there - here).alias("shift"), here.alias("position"))
+    return _let(F.filter(_range(F.size(values) + 1), is_border), between)
 
-        return F.transform(F.filter(F.sequence(F.lit(0), F.size(merged) - 2), opens_pair), match)
 
-    return _let(F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))), matches)
+def _range(count: Column) -> Column:
+    nothing = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(nothing)
 
 
 def _run(values: Column, at: Column, length: int) -> list[Column]:

@@ -1,5 +1,6 @@
 """Anchors equal the definition of closed syncmers, and locate shared passages."""
 
+import random
 import re
 import struct
 
@@ -72,6 +73,50 @@ def test_moved_passages_are_found_where_they_stand(spark):
         assert found.length == pytest.approx(length, abs=4)
 
 
+@pytest.mark.parametrize(
+    ("copies", "places"),
+    [
+        ((2, 1), [(10, 20), (80, 20)]),
+        ((1, 2), [(10, 20), (10, 100)]),
+        ((2, 2), [(10, 20), (80, 100)]),
+    ],
+)
+def test_every_copy_of_a_repeated_passage_is_found(spark, copies, places):
+    left = " ".join(f"{prose(10 + copy, 10)} {prose(1, 60)}" for copy in range(copies[0]))
+    right = " ".join(f"{prose(20 + copy, 20)} {prose(1, 60)}" for copy in range(copies[1]))
+    ((_, passages),) = compare(spark, (left, right))
+    assert len(passages) == len(places)
+    for found, (here, there) in zip(passages, places):
+        assert found.right_start - found.left_start == there - here
+        assert found.left_start == pytest.approx(here, abs=2)
+        assert found.length == pytest.approx(60, abs=4)
+
+
+def test_passages_are_true_and_unbroken_and_cover_every_common_anchor(spark):
+    chance, lines = random.Random(0), [prose(seed, 3 + 2 * seed) for seed in range(6)]
+    pairs = [tuple(" ".join(chance.choices(lines, k=size)) for size in (9, 14)) for _ in range(40)]
+    for pair, (_, passages) in zip(pairs, compare(spark, *pairs), strict=True):
+        left, right = (text.split() for text in pair)
+        ours, theirs = (dict(anchors_by_hand(text, WORDS, 5, 2)) for text in pair)
+        assert len(set(passages)) == len(passages)
+        for here, there, length, *_ in passages:
+            assert left[here : here + length] == right[there : there + length]
+            for at in ours.keys() - range(here, here + length - 4):
+                start, end, shift = min(at, here), max(at + 5, here + length), there - here
+                assert start + shift < 0 or left[start:end] != right[start + shift : end + shift]
+        for side, (own, other) in enumerate([(ours, theirs), (theirs, ours)]):
+            covered = {found[side] + step for found in passages for step in range(found.length - 4)}
+            assert {at for at, digest in own.items() if digest in other.values()} <= covered
+
+
+def test_thousands_of_repeats_make_few_passages(spark):
+    line = "many short words again "
+    equal, halved = compare(spark, (line * 12_000, line * 12_000), (line * 12_000, line * 6_001))
+    assert [found.length for found in equal[1]] == pytest.approx([48_000], abs=4)
+    assert sum(found.length for found in halved[1]) >= 47_996
+    assert len(halved[1]) < 10
+
+
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
     assert with_anchors(documents(spark, [])).collect() == []
     with_anchors(spark.range(3).selectExpr("string(id) AS text")).explain()
