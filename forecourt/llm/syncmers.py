@@ -4,10 +4,14 @@ A text is a row of symbols. A k-mer, a run of k of them, is a *closed syncmer* i
 hash of its inner runs of s symbols lies at its start or its end. That depends on the k-mer alone,
 so a passage has the same anchors wherever it stands, and any shared passage of 2k - s - 1 symbols
 shares one. About 2 in k - s + 1 k-mers are chosen.
+
+Words are too coarse for a text that has few of them, and for base64 or minified code, where one
+word is a whole passage. Those get syncmers of characters as well.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +20,44 @@ from forecourt.llm.tasks import whole_text
 
 # Scripts written without spaces: Thai and Lao, and the Chinese and Japanese characters.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
-WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_IN_WORD = rf"[^\s{_UNSPACED}]"
+WORDS = rf"{_IN_WORD}+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
+_LONG_WORD_LENGTH = 32
+_LONG_WORD = rf"{_IN_WORD}{{{_LONG_WORD_LENGTH}}}{_IN_WORD}*"
+_BEFORE_LONG_WORD = rf"(?<=[\s{_UNSPACED}])(?={_LONG_WORD})"
+_HASH_BITS = 32
 _HALVING_STEPS = f"array{tuple(1 << bit for bit in reversed(range(30)))}"
 
 
 @dataclass(frozen=True)
 class Scheme:
-    """The lengths of k-mers and of their inner runs, and the pattern of one symbol."""
+    """The lengths of k-mers and of their inner runs, and the pattern of one symbol.
+
+    Each of the ``finer`` schemes adds a level of anchors to texts that are short for the one before
+    it. The first also covers every word of 32 characters or more, in a text of any length.
+    """
 
     k: int = 5
     s: int = 2
     symbol: str = WORDS
+    finer: tuple["Scheme", ...] = ()
 
     def __post_init__(self):
         if not 0 < self.s < self.k:
             raise ValueError("s must be at least 1 and less than k.")
+        if any(scheme.symbol != CHARACTERS or scheme.finer for scheme in self.finer):
+            raise ValueError("Finer schemes must be plain schemes of characters.")
+        if self.finer and self.symbol != WORDS:
+            raise ValueError("Only a scheme of words can have finer ones.")
+
+
+LAYERED = Scheme(finer=(Scheme(8, 4, CHARACTERS), Scheme(2, 1, CHARACTERS)))
 
 
 def with_anchors(
-    rows: DataFrame, text: str = "text", output: str = "anchors", scheme: Scheme = Scheme()
+    rows: DataFrame, text: str = "text", output: str = "anchors", scheme: Scheme = LAYERED
 ) -> DataFrame:
     """Add the fingerprint of the whole text: its anchors (position, hash) in order of position.
 
@@ -44,10 +65,11 @@ def with_anchors(
     without any syncmer, as a null, empty or very short one, has a single anchor made of all its
     symbols, so that equal texts are always alike. A column named ``output`` is replaced. Every row
     is treated on its own, repeats too, and nothing is shuffled. An empty table stays empty.
+
+    With finer schemes, anchors also have a ``level`` and are ordered by it first. Level 0 is as
+    described; on the others, positions count the text's characters.
     """
-    symbols = F.regexp_extract_all(whole_text(text), F.lit(scheme.symbol), 0)
-    hashes = F.transform(symbols, lambda symbol: F.xxhash64(symbol))
-    return rows.withColumn(output, _let(hashes, lambda known: _anchors(known, scheme.k, scheme.s)))
+    return rows.withColumn(output, _let(whole_text(text), lambda own: _fingerprint(own, scheme)))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -60,33 +82,116 @@ def likeness(left: Column, right: Column) -> Column:
     return _let(F.array(F.array_distinct(left["hash"]), F.array_distinct(right["hash"])), share)
 
 
-def shared_passages(left: Column, right: Column, scheme: Scheme = Scheme()) -> Column:
+def shared_passages(left: Column, right: Column, scheme: Scheme = LAYERED) -> Column:
     """Positional matching: the passages (left_start, right_start, length) that two texts share.
 
     Every occurrence of an anchor that both texts have lies in a passage, and a passage runs as far
     as the anchors agree. Repeats are paired in their order, not each with each; the text with fewer
-    of them starts over. Lengths are in symbols.
+    of them starts over. Lengths are in symbols. With finer schemes, each ``level`` has passages of
+    its own, and those above 0 are measured in characters.
+    """
+
+    def between(ours: Column, theirs: Column, k: Column) -> Column:
+        return _let(F.array(ours, theirs), lambda sides: _passages(sides[0], sides[1], k))
+
+    def of_level(k: Column, level: Column) -> Column:
+        sides = (F.filter(side, lambda one: one["level"] == level) for side in (left, right))
+        return between(*sides, k)
+
+    if not scheme.finer:
+        return between(left, right, F.lit(scheme.k))
+    return _levelled(F.transform(F.lit([one.k for one in (scheme, *scheme.finer)]), of_level))
+
+
+def as_text(anchors: Column, scheme: Scheme = LAYERED) -> Column:
+    """A fingerprint as ``position:hash`` entries, the hash in hexadecimal, between spaces.
+
+    The positions of finer levels, which count characters, begin with ``c``.
+    """
+
+    def entry(one: Column) -> Column:
+        plain = F.concat_ws(":", one.position, F.hex(one.hash))
+        if not scheme.finer:
+            return plain
+        return F.when(one.level > 0, F.concat(F.lit("c"), plain)).otherwise(plain)
+
+    return F.array_join(F.transform(anchors, entry), " ")
+
+
+def _fingerprint(text: Column, scheme: Scheme) -> Column:
+    def of_symbols(words: Column, symbols: Column) -> Column:
+        whole = F.aggregate(symbols, F.expr("0L"), lambda so_far, one: F.xxhash64(so_far, one))
+        single = F.array(_anchor(F.lit(0), whole))
+        own = _let(
+            _syncmers(symbols, scheme),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(single),
+        )
+        if not scheme.finer:
+            return own
+        first, *others = (
+            _of_short_text(text, F.length(text) if level else F.size(symbols), coarse, fine)
+            for level, (coarse, fine) in enumerate(pairwise([scheme, *scheme.finer]))
+        )
+        spelled = _each_once(F.concat(first, _of_long_words(text, words, scheme.finer[0])))
+        return _levelled(F.array(own, spelled, *others))
+
+    return _let(
+        _symbols(text, scheme),
+        lambda words: _let(_hashed(words), lambda symbols: of_symbols(words, symbols)),
+    )
+
+
+def _of_short_text(text: Column, count: Column, coarse: Scheme, fine: Scheme) -> Column:
+    """The fine anchors that a text of ``count`` coarse symbols needs.
+
+    It gets all of them while one changed symbol could cost it every coarse anchor. From there to
+    twice that length they thin out by hash, as a sudden end would make near copies look unlike.
     """
-    return _let(F.array(left, right), lambda sides: _passages(sides[0], sides[1], scheme.k))
+    share = 2 - count / (2 * (2 * coarse.k - coarse.s - 1))
+    kept = F.filter(_spelled(text, fine), lambda one: one["hash"] < share * (1 << _HASH_BITS))
+    return F.when(share > 0, kept).otherwise(F.array())
+
+
+def _of_long_words(text: Column, words: Column, fine: Scheme) -> Column:
+    """The fine anchors within long words, at their places in the text."""
+
+    def of_part(part: Column, start: Column) -> Column:
+        found = _spelled(F.regexp_extract(part, f"^{_LONG_WORD}", 0), fine)
+        return F.transform(found, lambda one: one.withField("position", one["position"] + start))
+
+    def of_parts(parts: Column) -> Column:
+        # A running total would copy its array for every part; numbering the characters is linear.
+        within = F.flatten(F.transform(parts, lambda part: _range(F.length(part))))
+        starts = _let(within, lambda own: F.filter(_range(F.size(own)), lambda at: own[at] == 0))
+        return F.flatten(F.zip_with(parts, starts, of_part))
+
+    found = _let(F.split(text, _BEFORE_LONG_WORD), of_parts)
+    # Searching a text by pattern costs more than all the rest, and few texts need it.
+    may_have_any = F.exists(words, lambda word: F.octet_length(word) >= _LONG_WORD_LENGTH)
+    return F.when(may_have_any, found).otherwise(F.array())
+
+
+def _symbols(text: Column, scheme: Scheme) -> Column:
+    return F.regexp_extract_all(text, F.lit(scheme.symbol), 0)
+
+
+def _hashed(symbols: Column) -> Column:
+    return F.transform(symbols, lambda symbol: F.xxhash64(symbol))
 
 
-def as_text(anchors: Column) -> Column:
-    """A fingerprint as ``position:hash`` entries, the hash in hexadecimal, between spaces."""
-    entries = F.transform(anchors, lambda one: F.concat_ws(":", one.position, F.hex(one.hash)))
-    return F.array_join(entries, " ")
+def _spelled(text: Column, scheme: Scheme) -> Column:
+    return _let(_hashed(_symbols(text, scheme)), lambda symbols: _syncmers(symbols, scheme))
 
 
-def _anchors(symbols: Column, k: int, s: int) -> Column:
+def _syncmers(symbols: Column, scheme: Scheme) -> Column:
+    k, s = scheme.k, scheme.s
+
     def starts(length: int) -> Column:
-        last = F.size(symbols) - length
-        return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return _range(F.size(symbols) - length + 1)
 
     def run_hash(at: Column, length: int) -> Column:
         return F.xxhash64(*_run(symbols, at, length))
 
-    def anchor(position: Column, digest: Column) -> Column:
-        return F.struct(position.alias("position"), F.shiftrightunsigned(digest, 32).alias("hash"))
-
     def closed(inner: Column) -> Column:
         def is_closed(at: Column) -> Column:
             first, *middle, last = _run(inner, at, k - s + 1)
@@ -96,15 +201,33 @@ def _anchors(symbols: Column, k: int, s: int) -> Column:
 
         return F.filter(starts(k), is_closed)
 
-    def placed(chosen: Column) -> Column:
-        whole = F.aggregate(symbols, F.expr("0L"), lambda so_far, one: F.xxhash64(so_far, one))
-        found = F.transform(chosen, lambda at: anchor(at, run_hash(at, k)))
-        return F.when(F.size(chosen) > 0, found).otherwise(F.array(anchor(F.lit(0), whole)))
+    chosen = _let(F.transform(starts(s), lambda at: run_hash(at, s)), closed)
+    return F.transform(chosen, lambda at: _anchor(at, run_hash(at, k)))
+
+
+def _anchor(position: Column, digest: Column) -> Column:
+    short = F.shiftrightunsigned(digest, 64 - _HASH_BITS)
+    return F.struct(position.alias("position"), short.alias("hash"))
+
+
+def _each_once(values: Column) -> Column:
+    """The distinct values in order. On structs, ``array_distinct`` takes quadratic time."""
+    return _let(
+        F.sort_array(values),
+        lambda ordered: F.filter(ordered, lambda one, at: (at == 0) | (one != ordered[at - 1])),
+    )
+
+
+def _levelled(levels: Column) -> Column:
+    """One array of the structs of all levels, each with its ``level``."""
+
+    def marked(structs: Column, level: Column) -> Column:
+        return F.transform(structs, lambda one: one.withField("level", level))
 
-    return _let(_let(F.transform(starts(s), lambda at: run_hash(at, s)), closed), placed)
+    return F.flatten(F.transform(levels, marked))
 
 
-def _passages(left: Column, right: Column, k: int) -> Column:
+def _passages(left: Column, right: Column, k: Column) -> Column:
     """Chain the matches of one shift, also over and out to repeats that were paired elsewhere."""
 
     def agrees(match: Column, way: int, distance: Column) -> Column:

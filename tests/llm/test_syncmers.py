@@ -117,6 +117,55 @@ def test_thousands_of_repeats_make_few_passages(spark):
     assert len(halved[1]) < 10
 
 
+def blob(seed, length):
+    """Random hexadecimal digits, made up for the tests."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def test_every_level_matches_the_definition(spark):
+    rows = odd_rows() + [(seed, prose(seed, seed)) for seed in range(40)]
+    for words in (0, 5, 15, 200):
+        rows.append((words, f"😀{blob(1, 50)}\n{prose(1, words)} 語{blob(2, 32)} {blob(3, 30)}"))
+    for row in with_anchors(documents(spark, rows)).collect():
+        text = row.text or ""
+        words = list(re.finditer(WORDS, text))
+        long = {at for word in words if len(word[0]) >= 32 for at in range(*word.span())[:-7]}
+        below = [(2 - count / safe) * 2**32 for count, safe in [(len(words), 14), (len(text), 22)]]
+        eights, twos = (anchors_by_hand(text, "(?s).", k, k // 2) for k in (8, 2))
+        levels = [
+            anchors_by_hand(text, WORDS, 5, 2) or [(0, row.anchors[0].hash)],
+            [(at, digest) for at, digest in eights if at in long or digest < below[0]],
+            [(at, digest) for at, digest in twos if digest < below[1]],
+        ]
+        expected = [(*one, level) for level, anchors in enumerate(levels) for one in anchors]
+        assert list(map(tuple, row.anchors)) == expected
+
+
+def test_one_changed_character_leaves_short_and_unspaced_texts_alike(spark):
+    texts = [blob(1, 4000), "This.", *(prose(words, words) for words in range(2, 40))]
+    # The typos are made up for the test.
+    typos = [(text, f"{text[: len(text) // 2]}#{text[len(text) // 2 + 1 :]}") for text in texts]
+    unrelated, unspaced, *short = compare(spark, (blob(1, 4000), blob(2, 4000)), *typos)
+    assert unrelated[0] == 0
+    assert unspaced[0] > 0.98
+    assert all(likeness > 0 and passages for likeness, passages in short)
+
+
+def test_one_more_word_leaves_a_text_alike_at_any_length(spark):
+    pairs = [(" ".join(prose(1, 40).split()[:count]),) * 2 for count in range(8, 40)]
+    assert min(row[0] for row in compare(spark, *((a, f"{b} more") for a, b in pairs))) > 0.6
+
+
+def test_a_passage_inside_a_long_word_is_located_in_characters(spark):
+    common = blob(1, 400)
+    left, right = f"{prose(1, 50)} {blob(2, 60)}{common}", f"{blob(3, 40)} {common}! {prose(2, 90)}"
+    ((_, (found,)),) = compare(spark, (left, right))
+    assert found.level == 1
+    assert found.right_start - found.left_start == right.index(common) - left.index(common)
+    assert found.left_start == pytest.approx(left.index(common), abs=3)
+    assert found.length == pytest.approx(400, abs=6)
+
+
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
     assert with_anchors(documents(spark, [])).collect() == []
     with_anchors(spark.range(3).selectExpr("string(id) AS text")).explain()
