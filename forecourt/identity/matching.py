@@ -10,13 +10,14 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
-from itertools import count
+from itertools import count, permutations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.contacts import phone_digits, usable_email
 from forecourt.functions.times import day_of
+from forecourt.identity.typos import near_duplicate_emails
 from forecourt.operators.frames import side_by_side, stack
 from forecourt.operators.skew import lookup_join
 from forecourt.rules import MAX_CONTACT_HOLDERS
@@ -62,7 +63,8 @@ def match_profiles(sync: DataFrame, customers: DataFrame) -> DataFrame:
     end together with the birth date. Where more than ``MAX_CONTACT_HOLDERS`` master records share
     one, their block is split by longer fragments, birth date and state, and never dropped. Only a
     whole email or phone with that many holders is a placeholder and no evidence. Records that
-    share a block are compared whole.
+    share a block are compared whole, and so are those of split blocks whose emails are one edit
+    apart, wherever the edit lies.
 
     One row per ``sync_id`` and ``master_id``, with each field's agreement, ``match_probability``
     and ``is_match``.
@@ -152,7 +154,10 @@ def _comparable(sync: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """Each incoming record with each ``master`` of its blocks, which are split until small."""
+    """Each incoming record with each ``master`` of its blocks, which are split until small.
+
+    Splitting goes by equality and can part a mistyped email from its master, so those are added.
+    """
     is_master, pairs = F.col("sync_id").isNull(), []
     pending = records.select("*", F.explode(_clues()).alias("details"))
     for depth in count(1):
@@ -168,6 +173,22 @@ def _candidates(records: DataFrame) -> DataFrame:
         pending = marked.where(~is_final).drop("block", "count")
         if pending.isEmpty():
             return stack(pairs).distinct()
+        if depth == 1:
+            pairs.append(_one_edit_apart(pending.select(*records.columns).distinct()))
+
+
+def _one_edit_apart(records: DataFrame) -> DataFrame:
+    """Each incoming record with each ``master`` whose email differs in one character."""
+    records, is_master = materialize(records), F.col("sync_id").isNull()
+    near = near_duplicate_emails(records.dropDuplicates(["email"]))
+    both_orders = (
+        F.struct(F.col(own).alias("email"), F.col(other).alias("typed"))
+        for own, other in permutations(["email_a", "email_b"])
+    )
+    spellings = materialize(near.select(F.inline(F.array(*both_orders))))
+    held = records.where(is_master).join(spellings, "email")
+    held = held.select(F.struct(*records.columns).alias("master"), F.col("typed").alias("email"))
+    return lookup_join(records.where(~is_master), held, "email")
 
 
 def _clues() -> Column:

@@ -86,6 +86,22 @@ def test_a_true_pair_is_found_among_a_thousand_similar_names(spark):
     assert len(pairs) < 100
 
 
+@pytest.mark.parametrize("crowd", [20, 21, 1000])
+def test_a_mistyped_email_meets_its_master_in_a_block_of_any_size(spark, crowd):
+    email = "maria.da.silva.{}.dos.santos.neta@example.test".format
+    masters = [(f"c{n}", email(f"{n % 1000:03}")) for n in range(500, 500 + crowd)]
+    typed = [email(typo) for typo in ("50x0", "5x0", "50")]
+    sync = frame(spark, CUSTOMER_SYNC, [{"sync_id": n, "email": e} for n, e in enumerate(typed)])
+    found = rows_of(match_profiles(sync, frame(spark, CUSTOMERS, masters)), "sync_id", "master_id")
+    expected = {
+        (sync_id, master_id)
+        for (sync_id, own), (master_id, other) in product(enumerate(typed), masters)
+        if one_edit_apart(own, other)
+    }
+    assert {(0, "c500"), (1, "c500"), (2, "c500")} <= expected <= found.keys()
+    assert len(found) < 100
+
+
 def test_very_long_emails_are_compared_whole(spark):
     emails = ["ab" * 100_000 + middle + "c" * 100_000 for middle in ("", "x", "yz")]
     dimension = frame(spark, CUSTOMERS, [(str(len(email) % 10), email) for email in emails])
