@@ -1,11 +1,14 @@
 """Cutting texts into passages and describing each by its spelling, words and repetition."""
 
 import string
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from forecourt.llm.ragged import flatten, offsets_of, owners_of
+from forecourt.llm.tasks import stretch_size
 
 PASSAGE_BYTES = 512
 
@@ -36,13 +39,18 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 FEATURES = _KIND_COUNT**2 + _LONGEST_WORD + (1 << _WORD_BUCKET_BITS) + 2**3 + 1
 
 
-def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def describe(
+    texts: pa.Array, keep: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the offsets of each text's rows.
 
     A text is cut into equal passages of at most ``PASSAGE_BYTES`` that cover all of it; an empty
     text is one passage without features. The features are the square roots of shares: of pairs of
     byte kinds, of word lengths, of hashed words, and of ways in which words repeat. The last is
     how full the passage is.
+
+    Passages are described a stretch at a time, which changes no feature. Only what ``keep`` makes
+    of a stretch's rows is held and returned.
     """
     data, text_starts = flatten(texts)
     sizes = np.diff(text_starts)
@@ -50,46 +58,108 @@ def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text_of = owners_of(bags)
     within = (np.arange(bags[-1]) - bags[text_of]) * sizes[text_of] // np.diff(bags)[text_of]
     starts = np.append(text_starts[text_of] + within, len(data))
-    passage_at = owners_of(starts)
+    openings, history = text_starts[:-1][sizes > 0], _History()
+    cuts = np.flatnonzero(np.diff(starts[:-1] // stretch_size(), prepend=-1))
+    kept = []
+    for first, end in pairwise([*cuts, bags[-1]]):
+        reachable = data[: text_starts[text_of[end - 1] + 1]]
+        bounds, owners = starts[first : end + 1], text_of[first:end]
+        kept.append(keep(_features(reachable, openings, bounds, owners, history)))
+    return np.vstack(kept or [keep(np.zeros((0, FEATURES), np.float32))]), bags
+
+
+class _History:
+    """What a stretch must know of the earlier ones: the last two words and their text's triples."""
+
+    def __init__(self):
+        self._words = self._texts = self._triples = np.zeros(0, np.uint64)
+
+    def repetition(self, words: np.ndarray, passages: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Three bits a word: it equals the last, is known in its passage, ends a known triple."""
+        if not len(words):
+            return np.zeros(0, np.int64)
+        new = slice(len(self._words), None)
+        words, texts = np.append(self._words, words), np.append(self._texts, texts.astype("u8"))
+        last, last_but_one = np.zeros((2, len(words)), np.uint64)
+        last[1:] = words[:-1] * (texts[1:] == texts[:-1])
+        last_but_one[2:] = words[:-2] * (texts[2:] == texts[:-2])
+        triples = (((texts << 32 | last_but_one) * _MIXER + last) * _MIXER + words)[new]
+
+        known = _seen_before(triples)
+        if len(self._triples):
+            going_on = texts[new] == self._texts[-1]
+            places = np.searchsorted(self._triples, triples[going_on])
+            known[going_on] |= self._triples.take(places, mode="clip") == triples[going_on]
+        earlier = self._triples if texts[-1] in self._texts else self._triples[:0]
+        fresh = np.sort(triples[~known & (texts[new] == texts[-1])])
+        self._triples = np.insert(earlier, np.searchsorted(earlier, fresh), fresh)
+        self._words, self._texts = words[-2:], texts[-2:]
+
+        in_passage = _seen_before(passages.astype(np.uint64) << 32 | words[new])
+        return (words == last)[new] + 2 * in_passage + 4 * known
+
+
+def _features(
+    whole: np.ndarray,
+    openings: np.ndarray,
+    starts: np.ndarray,
+    text_of: np.ndarray,
+    history: _History,
+) -> np.ndarray:
+    """Describe the passages between ``starts`` in ``whole``, where texts begin at ``openings``."""
+    start, end = starts[0], starts[-1]
+    data, passage_at = whole[start:end], owners_of(starts)
 
     def shares(passages: np.ndarray, values: np.ndarray, kinds: int) -> np.ndarray:
-        counts = np.bincount(passages * kinds + values, minlength=bags[-1] * kinds)
+        counts = np.bincount(passages * kinds + values, minlength=len(text_of) * kinds)
         counts = counts.reshape(-1, kinds).astype(np.float32)
         return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
     previous, following = np.roll(data, 1), np.roll(data, -1)
-    previous[text_starts[:-1][sizes > 0]] = following[text_starts[1:][sizes > 0] - 1] = ord("\n")
+    if start:
+        previous[:1] = whole[start - 1]
+    opened = openings[slice(*np.searchsorted(openings, [start, end]))] - start
+    previous[opened] = following[opened - 1] = following[-1:] = ord("\n")
     kinds, previous_kinds = _KIND_OF[data], _KIND_OF[previous]
     in_word = _is_visible(kinds)
     firsts = np.flatnonzero(in_word & ~_is_visible(previous_kinds))
     lasts = np.flatnonzero(in_word & ~_is_visible(_KIND_OF[following]))
-    pair_hashes = _PAIR_HASHES[previous.astype(np.uint16) << 8 | data]
-    running = np.cumsum(pair_hashes, dtype=np.uint32)
+    # A word belongs, whole, to the stretch in which it begins.
+    lasts = lasts[len(lasts) - len(firsts) :]
+    running = np.cumsum(_pair_hashes(previous, data), dtype=np.uint32)
     words = running[lasts] - running[firsts] + _PAIR_HASHES[data[firsts]]
+    if len(words) and in_word[-1]:
+        for hashes in _rest_of_word(whole, end):
+            words[-1:] += hashes.sum(dtype=np.uint32)
+            lasts[-1] += len(hashes)
     passage_of = passage_at[firsts]
 
     features = [
         shares(passage_at, previous_kinds * _KIND_COUNT + kinds, _KIND_COUNT**2),
         shares(passage_of, np.minimum(lasts - firsts, _LONGEST_WORD - 1), _LONGEST_WORD),
         shares(passage_of, words >> (32 - _WORD_BUCKET_BITS), 1 << _WORD_BUCKET_BITS),
-        shares(passage_of, _repetition(words, passage_of, text_of[passage_of]), 2**3),
+        shares(passage_of, history.repetition(words, passage_of, text_of[passage_of]), 2**3),
         np.diff(starts)[:, None] / PASSAGE_BYTES,
     ]
-    return np.sqrt(np.hstack(features, dtype=np.float32)), bags
+    return np.sqrt(np.hstack(features, dtype=np.float32))
 
 
 def _is_visible(kinds: np.ndarray) -> np.ndarray:
     return (kinds != _BLANK) & (kinds != _LINE_BREAK)
 
 
-def _repetition(words: np.ndarray, passages: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Three bits a word: it equals the last one, is known in its passage, ends a known triple."""
-    words, passages, texts = (column.astype(np.uint64) for column in (words, passages, texts))
-    last, last_but_one = np.zeros((2, len(words)), np.uint64)
-    last[1:] = words[:-1] * (texts[1:] == texts[:-1])
-    last_but_one[2:] = words[:-2] * (texts[2:] == texts[:-2])
-    triples = ((texts << 32 | last_but_one) * _MIXER + last) * _MIXER + words
-    return (words == last) + 2 * _seen_before(passages << 32 | words) + 4 * _seen_before(triples)
+def _pair_hashes(previous: np.ndarray, data: np.ndarray) -> np.ndarray:
+    return _PAIR_HASHES[previous.astype(np.uint16) << 8 | data]
+
+
+def _rest_of_word(data: np.ndarray, start: int) -> Iterator[np.ndarray]:
+    """The pair hashes from ``start`` up to the next white space, piece by piece."""
+    for place in range(start, len(data), PASSAGE_BYTES):
+        piece = data[place : place + PASSAGE_BYTES]
+        length = np.logical_and.accumulate(_is_visible(_KIND_OF[piece])).sum()
+        yield _pair_hashes(data[place - 1 : place - 1 + length], piece[:length])
+        if length < len(piece):
+            return
 
 
 def _seen_before(keys: np.ndarray) -> np.ndarray:

@@ -7,8 +7,6 @@ by the attention-weighted mean of their encodings::
     h = tanh(x E + e)      a = softmax((tanh(h V) * sigmoid(h U)) w)      p = sigmoid((a h) c + b)
 """
 
-import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,9 +17,7 @@ from pyspark.sql import DataFrame
 from forecourt.llm.passages import FEATURES, describe
 from forecourt.llm.ragged import offsets_of, owners_of
 from forecourt.llm.samples import Bound, Sample, sample_by_table
-from forecourt.llm.tasks import apply_kernel, bounded_slices, in_stretches, whole_text
-
-_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
+from forecourt.llm.tasks import apply_kernel, bounded_slices, whole_text
 
 _ENCODING = 32
 _ATTENTION = 16
@@ -92,7 +88,7 @@ class QualityModel:
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score and the attention on each of its passages."""
-        encoded, bags = _passages(texts, self.encode)
+        encoded, bags = describe(texts, self.encode)
         result = self.attend(encoded, bags)
         attention = pa.ListArray.from_arrays(bags, result.attention.astype(np.float32))
         # Rounding hides the last bits, which depend on a text's place in a matrix product.
@@ -144,7 +140,7 @@ def fit(sample: Sample, steps: int) -> QualityModel:
 
     texts, documents = pa.array(sample.texts), []
     for rows in bounded_slices(texts):
-        features, bags = _passages(texts[rows], np.asarray)
+        features, bags = describe(texts[rows])
         documents += np.split(features, bags[1:-1])
     model = QualityModel(weights, sample.weights @ [bag.mean(axis=0) for bag in documents])
 
@@ -164,21 +160,5 @@ def fit(sample: Sample, steps: int) -> QualityModel:
     return model
 
 
-def _passages(
-    texts: pa.Array, keep: Callable[[np.ndarray], np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """What ``keep`` makes of every passage's features, and the offsets of each text's passages.
-
-    A very long text is described a stretch of half a megabyte at a time, which is thus as far as a
-    passage looks back for repeated words.
-    """
-    slices, offsets = in_stretches(texts, _CHARACTER_START)
-    kept, counts = [], []
-    for features, bags in map(describe, slices):
-        kept.append(keep(features))
-        counts.append(np.diff(bags))
-    return np.vstack(kept), offsets_of(np.concatenate(counts))[offsets]
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

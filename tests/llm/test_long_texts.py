@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm import language, quality, simhash, tasks, toxicity
+from forecourt.llm import language, passages, quality, simhash, tasks, toxicity
 from forecourt.llm.samples import Sample
 from forecourt.llm.tokenization import library_encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -49,7 +49,7 @@ def test_working_memory_stays_near_the_size_of_the_text(kernels, monkeypatch, na
     assert peak < 4 * texts.nbytes
 
 
-@pytest.mark.parametrize("name", ["toxicity", "simhash", "tokens"])
+@pytest.mark.parametrize("name", ["quality", "toxicity", "simhash", "tokens"])
 @pytest.mark.parametrize("slice_bytes", [4, 14, 100])
 def test_cutting_a_text_changes_no_result(kernels, monkeypatch, name, slice_bytes):
     uncut = kernels[name](pa.array(TEXTS))
@@ -64,6 +64,15 @@ def test_cutting_a_text_loses_no_subword(monkeypatch, slice_bytes):
     assert [sorted(language.subwords(text)) for text in TEXTS] == uncut
 
 
+@pytest.mark.parametrize("slice_bytes", [4, 3000, 10_000])
+def test_repeats_and_words_are_followed_across_stretches(monkeypatch, slice_bytes):
+    distant = " ".join([prose(1, 200), prose(2, 3000), " " * 2000, "ab" * 4000, prose(1, 200)])
+    texts = pa.array([*TEXTS, distant, "", distant, "x" * 1024, "y", ""])
+    uncut = passages.describe(texts)
+    monkeypatch.setattr(tasks, "SLICE_BYTES", slice_bytes)
+    assert all(map(np.array_equal, passages.describe(texts), uncut))
+
+
 def test_cutting_a_text_changes_no_confidence(kernels, monkeypatch):
     uncut = kernels["language"](pa.array(TEXTS)).to_pylist()
     monkeypatch.setattr(tasks, "SLICE_BYTES", 100)
