@@ -10,6 +10,7 @@ from forecourt.functions.columns import zero_if_null
 from forecourt.functions.events import is_purchase, is_test_drive
 from forecourt.functions.times import days, instant
 from forecourt.operators.frames import stack
+from forecourt.operators.sizing import tasks_for
 from forecourt.rules import ACTIVE_DAYS, AS_OF, INACTIVE_DAYS
 from forecourt.warehouse import features
 from forecourt.warehouse.services import service_days, with_service_gaps
@@ -30,7 +31,8 @@ def feature_snapshots(
     More snapshots cost no more passes over the facts. They are summed per customer and stretch of
     time between two boundaries that matter to any snapshot, and each snapshot adds up its
     stretches. A stretch lies on one side of every boundary, so its last event, ``until``, tells
-    which snapshots it belongs to.
+    which snapshots it belongs to. The ids are read once beforehand, so that more customers or more
+    snapshots make for more tasks, not larger ones.
     """
     instants = sorted(set(instants))
     if any(as_of.time() != time.min for as_of in instants):
@@ -52,7 +54,10 @@ def feature_snapshots(
             visits,
         ]
     )
-    return _add_up(stretches, instants, observed_until)
+    ids = stack(rows.select("customer_id") for rows in (dimension, interactions, transactions))
+    (customers,) = ids.agg(F.approx_count_distinct("customer_id")).first()
+    tasks = tasks_for(dimension.sparkSession, customers * len(instants))
+    return _add_up(stretches, instants, observed_until, tasks)
 
 
 def _stretch(moment: str, boundaries: Sequence[datetime]) -> Column:
@@ -84,7 +89,7 @@ def _sales_stretches(transactions: DataFrame, instants: Sequence[datetime]) -> D
 
 
 def _add_up(
-    stretches: DataFrame, instants: Sequence[datetime], observed_until: datetime
+    stretches: DataFrame, instants: Sequence[datetime], observed_until: datetime, tasks: int
 ) -> DataFrame:
     as_of, until, contacts = F.col("as_of"), F.col("until"), F.col("recent_interactions")
     label_end, is_past = F.col("label_end"), until < as_of
@@ -103,7 +108,7 @@ def _add_up(
     ]
     # Partitioned by customer first, the stretches are multiplied and summed within their task.
     totals = (
-        stretches.repartition("customer_id")
+        stretches.repartition(tasks, "customer_id")
         .select("*", F.inline(F.array(*snapshots)))
         .where(is_past | (contacts.isNotNull() & (until < label_end)))
         .withColumns(as_seen)
