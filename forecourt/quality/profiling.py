@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from forecourt.functions.columns import missing_cells, named, present_value, zero_if_null
+from forecourt.operators.frames import stack
+from forecourt.operators.sizing import task_rows, tasks_for
+from forecourt.sources.scratch import materialize
 
 # A profile compares values as one of three kinds.
 _KINDS = {"text": "string", "number": "double", "time": "timestamp_ntz"}
+_CELL = ("place", "exact", *_KINDS)
+
+# A value is frequent if a sample of one task's worth of cells holds it this often.
+_FREQUENT_HITS = 5
 
 
 def table_summary(rows: DataFrame) -> DataFrame:
@@ -18,11 +25,11 @@ def table_summary(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, and the least and greatest value.
 
-    The table is read once. Its cells are counted per value before the shuffle, so a column of
-    few values, or mostly of one, costs almost nothing.
+    Frequent values are counted before the shuffle, so a column of few values, or mostly of one,
+    costs almost nothing. The others are counted after it, by as many tasks as their number needs.
     """
     cells = [_cell(place, field) for place, field in enumerate(rows.schema)]
-    values = rows.select(F.inline(F.array(*cells))).groupBy("place", "exact", *_KINDS).count()
+    values = _count_values(rows, cells)
     # Without these rows an empty table would lose its columns.
     every_column = rows.sparkSession.range(0, len(cells), numPartitions=1).select(
         F.col("id").cast("int").alias("place"), F.lit(0).alias("count")
@@ -67,14 +74,37 @@ def key_integrity(rows: DataFrame, key: str, ignoring: str = "loaded_at") -> Dat
     )
 
 
-def _cell(place: int, field: StructField) -> Column:
+def _count_values(rows: DataFrame, cells: list[Column]) -> DataFrame:
+    """Each distinct cell with its ``count``. A larger table takes more tasks, not larger ones.
+
+    The sample only decides where a value is counted. Equal cells go the same way, and all count.
+    """
+    spark, size, each_cell = rows.sparkSession, rows.count(), F.inline(F.array(*cells))
+    if size * len(cells) <= task_rows(spark):
+        return rows.select(each_cell).groupBy(*_CELL).count()
+    sample = rows.sample(fraction=task_rows(spark) / (size * len(cells)), seed=0)
+    hits = sample.select(each_cell).groupBy(F.xxhash64(*_CELL).alias("digest")).count()
+    frequent = F.broadcast(materialize(hits.where(F.col("count") >= _FREQUENT_HITS)))
+    is_frequent = F.xxhash64(*_CELL) == F.col("digest")
+    parts = [rows.select(each_cell).join(frequent, is_frequent, "left_semi")]
+    # Column by column, as a task may buffer all that it sends into a shuffle.
+    for cell, kind in zip(cells, map(_kind, rows.schema)):
+        rare = rows.select(cell.alias("c")).select("c.*").join(frequent, is_frequent, "left_anti")
+        # Spark normalises a double before grouping by it, and would then shuffle it again.
+        parts.append(rare.repartition(tasks_for(spark, size), {"number": "exact"}.get(kind, kind)))
+    return stack(part.groupBy(*_CELL).count() for part in parts)
+
+
+def _kind(field: StructField) -> str:
     if isinstance(field.dataType, NumericType):
-        own_kind = "number"
-    elif isinstance(field.dataType, TimestampNTZType | TimestampType | DateType):
-        own_kind = "time"
-    else:
-        own_kind = "text"
-    value = present_value(field)
+        return "number"
+    if isinstance(field.dataType, TimestampNTZType | TimestampType | DateType):
+        return "time"
+    return "text"
+
+
+def _cell(place: int, field: StructField) -> Column:
+    value, own_kind = present_value(field), _kind(field)
     slots = [
         (value if kind == own_kind else F.lit(None)).cast(data_type).alias(kind)
         for kind, data_type in _KINDS.items()
