@@ -103,4 +103,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """The planner's own test against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size; for a stored table, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

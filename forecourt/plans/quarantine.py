@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.times import month_of
 from forecourt.operators.frames import stack
+from forecourt.operators.membership import filter_by_keys
 from forecourt.operators.skew import lookup_join
 from forecourt.plans.publish import EVENT_MONTH, refresh_manifest
 from forecourt.quality.losses import dropped_facts, fact_listing, profile_counts
@@ -45,10 +46,13 @@ def replay_quarantine(folder: str, dimension: DataFrame, records: DataFrame) ->
         if not moving.isEmpty():
             released = cleaner(held, members).withColumn(EVENT_MONTH, month_of(EVENT_DATES[name]))
             leaving = materialize(distinct_ids(moving.where("is_clean")))
-            staying = lookup_join(clean, leaving, "customer_id", "left_anti", null_safe=True)
-            rows = staying.union(released.to(clean.schema))
-            tables[f"clean_{name}"] = where_touched(clean, rows, EVENT_MONTH, moving)
-            held = held.union(drop_orphans(clean, leaving).to(held.schema))
+            staying = filter_by_keys(clean, leaving, "customer_id", "left_anti")
+            withdrawn = drop_orphans(clean, leaving)
+            # The rows that stay already lie together by month.
+            rows = staying.union(released.hint("rebalance", EVENT_MONTH).to(clean.schema))
+            touched = withdrawn.union(released.to(clean.schema))
+            tables[f"clean_{name}"] = where_touched(clean, rows, EVENT_MONTH, touched)
+            held = held.union(withdrawn.to(held.schema))
         tables[f"dropped_{name}"] = Replacement(dropped_facts(profiles, held), "reason")
     rewrite_tables(spark, folder, tables)
     refresh_manifest(spark, folder)
@@ -82,9 +86,9 @@ def _stored_facts(spark: SparkSession, folder: str, name: str) -> list[DataFrame
 
 
 def _census(spark: SparkSession, folder: str, members: DataFrame) -> DataFrame:
-    """Each table's rows per id and month, and whether they belong on the other side."""
+    """Each table's rows per id, and whether they belong on the other side."""
     counts = stack(
-        rows.groupBy("customer_id", month_of(EVENT_DATES[name]).alias(EVENT_MONTH))
+        rows.groupBy("customer_id")
         .count()
         .withColumns({"table_name": F.lit(name), "is_clean": F.lit(is_clean)})
         for name in CLEANERS

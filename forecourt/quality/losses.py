@@ -10,9 +10,11 @@ from forecourt.functions import events
 from forecourt.functions.columns import money_total, zero_if_null
 from forecourt.functions.times import days, instant, month_of
 from forecourt.operators.frames import null_safe_join, stack
+from forecourt.operators.membership import filter_by_keys, is_costly_to_join
 from forecourt.operators.skew import lookup_join
 from forecourt.rules import AS_OF, INACTIVE_DAYS
 from forecourt.sources.schemas import EVENT_DATES, with_optional_columns
+from forecourt.sources.scratch import materialize
 from forecourt.warehouse.cleaning import distinct_ids, registrations, with_known_flag
 from forecourt.warehouse.features import interaction_totals
 
@@ -59,6 +61,11 @@ def warn_of_orphans(summary: Row) -> None:
 
 def dropped_facts(profiles: DataFrame, facts: DataFrame) -> DataFrame:
     """The whole rows that cleaning discards, with the ``reason``. Takes ``surviving_profiles``."""
+    if is_costly_to_join(facts, profiles):
+        # Most facts are kept and need no reason, so they are left out before the join.
+        survives = F.col("profiles") > 0
+        facts = filter_by_keys(facts, profiles.where(survives), "customer_id", "left_anti")
+        profiles = materialize(profiles.where(~survives))
     marked = lookup_join(facts, profiles, "customer_id", "left", null_safe=True)
     reason = (
         F.when(F.col("customer_id").isNull(), "missing_id")

@@ -16,15 +16,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.operators.actions import concurrently
 from forecourt.operators.frames import empty_frame
+from forecourt.session import defaults
 from forecourt.sources import files
 from forecourt.sources.batches import BatchTable
 from forecourt.sources.tables import table_path, write_parquet
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task that keeps a file open for each of its few partitions has no need to sort its rows.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class Replacement(NamedTuple):
-    """A table's new rows: all of them, or those of the named ``partitions``."""
+    """A table's new rows: all of them, or those of the named ``partitions``.
+
+    They are stored as they lie, without a shuffle, so a partition's rows should lie together.
+    """
 
     rows: DataFrame
     partition_by: str | None = None
@@ -61,7 +68,7 @@ def finish_rewrite(spark: SparkSession, folder: str) -> None:
         if partitions is None:
             write_parquet(rows, path, [column] if column else [])
             return
-        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(column).parquet(path)
         filled = {name for (name,) in rows.select(_partition_name(column)).distinct().collect()}
         for emptied in set(partitions) - filled:
@@ -72,7 +79,8 @@ def finish_rewrite(spark: SparkSession, folder: str) -> None:
         write_parquet(empty_frame(spark, spark.read.parquet(path).schema), path)
 
     if entries := journal.read().collect():
-        concurrently(spark, *(partial(publish, *entry) for entry in entries))
+        with defaults(spark, _WITHOUT_SORTING):
+            concurrently(spark, *(partial(publish, *entry) for entry in entries))
         journal.write(journal.read([]), 0)
         concurrently(spark, *(partial(clear, entry.name) for entry in entries))
 

@@ -7,7 +7,7 @@ from forecourt.functions.columns import named, nulls_last
 from forecourt.functions.contacts import normalize_email, normalize_phone
 from forecourt.functions.events import is_purchase
 from forecourt.operators.frames import null_safe_join
-from forecourt.operators.skew import lookup_join
+from forecourt.operators.membership import filter_by_keys
 
 # The earliest registration survives. The other columns only make ties come out the same each run.
 _SURVIVOR_ORDER = ("created_at", "customer_id", "phone", "birth_date", "state", "segment")
@@ -82,7 +82,7 @@ def with_known_flag(summaries: DataFrame, customers: DataFrame) -> DataFrame:
 
 def drop_orphans(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The facts whose id is in the dimension, null matching null. No row is multiplied."""
-    return lookup_join(facts, distinct_ids(dimension), "customer_id", "left_semi", null_safe=True)
+    return filter_by_keys(facts, dimension, "customer_id", "left_semi")
 
 
 def valid_duration() -> Column:
