@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import zero_if_null
 from forecourt.operators.frames import stack
-from forecourt.operators.skew import lookup_join
+from forecourt.operators.membership import filter_by_keys
+from forecourt.operators.skew import lookup_join, narrowed
 from forecourt.plans.publish import EVENT_MONTH, refresh_manifest
 from forecourt.rules import OPT_OUT
 from forecourt.sources.rewrites import Replacement, finish_rewrite, rewrite_tables, where_touched
@@ -48,7 +49,7 @@ def erase_customers(folder: str, requests: DataFrame, clusters: DataFrame) -> Da
     tables = {RECEIPT: Replacement(receipt)}
     for (name,) in found.select("table_name").distinct().collect():
         stored, touched = read_parquet(spark, folder, name), found.where(found.table_name == name)
-        rest = lookup_join(stored, erased, "customer_id", "left_anti")
+        rest = filter_by_keys(stored, erased.dropna(), "customer_id", "left_anti")
         if name.startswith("dropped_"):
             tables[name] = Replacement(rest, "reason")
         else:
@@ -81,11 +82,13 @@ def _with_aliases(requests: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
-    """The ids' rows per table and month, counted before the ids are looked up."""
+    """The ids' rows per table and month. Few other ids are counted, and only counts shuffled."""
 
     def count(name: str) -> DataFrame:
         rows = read_parquet(spark, folder, name).withColumn("table_name", F.lit(name))
         keys = [key for key in ("table_name", "customer_id", EVENT_MONTH) if key in rows.columns]
-        return rows.groupBy(*keys).agg(F.count("*").alias(_COUNTED_AS[name]))
+        wanted = ids.select(F.col("customer_id").cast(rows.schema["customer_id"].dataType))
+        near = narrowed(rows, wanted, "customer_id")
+        return near.groupBy(*keys).agg(F.count("*").alias(_COUNTED_AS[name]))
 
     return stack(map(count, _COUNTED_AS)).join(ids.select("customer_id"), "customer_id")

@@ -69,3 +69,12 @@ def test_a_replay_shuffles_facts_only_to_store_them_by_month(spark, wordy_dir, t
     stored = read_parquet(spark, str(tmp_path), "clean_interactions")
     assert rows_of(stored, "notes") == rows_of(RawTables(spark, wordy_dir).interactions, "notes")
     assert 0.5 * ALL_NOTES < total.bytes < 1.5 * ALL_NOTES
+
+
+def test_an_erasure_shuffles_facts_only_to_store_them_by_month(spark, wordy_dir, tmp_path):
+    with shuffled(spark) as total:
+        receipt = queries.customer_erasure(spark, wordy_dir, str(tmp_path))
+    assert_rows(receipt, [("c1", True, 1, 20, 0, 1, 0)])
+    assert read_parquet(spark, str(tmp_path), "clean_interactions").count() == FACTS - 40
+    assert 0.5 * ALL_NOTES < total.bytes < 1.5 * ALL_NOTES
+    assert total.rows < 3 * FACTS
