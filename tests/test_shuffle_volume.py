@@ -8,7 +8,9 @@ import pytest
 from forecourt.functions.times import month_start
 from forecourt.operators import membership
 from forecourt.plans import queries
+from forecourt.plans.nightly import run_batch
 from forecourt.rules import AS_OF
+from forecourt.sources.csv import read_written, write_csv
 from forecourt.sources.tables import RawTables, read_parquet
 from tests import datasets
 from tests.helpers import assert_rows, frame, rows_of, settings
@@ -78,3 +80,12 @@ def test_an_erasure_shuffles_facts_only_to_store_them_by_month(spark, wordy_dir,
     assert read_parquet(spark, str(tmp_path), "clean_interactions").count() == FACTS - 40
     assert 0.5 * ALL_NOTES < total.bytes < 1.5 * ALL_NOTES
     assert total.rows < 3 * FACTS
+
+
+def test_the_nightly_batch_shuffles_no_whole_facts(spark, wordy_dir, tmp_path):
+    for name, rows in RawTables(spark, wordy_dir).extracts().items():
+        write_csv(rows, f"{tmp_path}/raw_{name}.csv")
+    with shuffled(spark) as total:
+        run_batch(spark, str(tmp_path), f"{tmp_path}/output")
+    assert read_written(spark, f"{tmp_path}/output/clean_interactions.csv").count() == FACTS - 20
+    assert 0 < total.bytes < 0.1 * ALL_NOTES
