@@ -51,7 +51,8 @@ def run_batch(
     """
     extracts = RawTables(spark, input_dir, ["csv"], lenient=True).extracts()
     # Text is parsed once. Every later step reads just its columns from the typed copies.
-    copies = concurrently(spark, *(partial(materialize, rows) for rows in extracts.values()))
+    jobs = (partial(materialize, rows, compact=True) for rows in extracts.values())
+    copies = concurrently(spark, *jobs)
     parsed, fits = dict(zip(extracts, copies)), F.col(SURPLUS_RECORD).isNull()
     raw = {name: rows.where(fits).drop(SURPLUS_RECORD) for name, rows in parsed.items()}
 

@@ -19,6 +19,7 @@ from forecourt.sources import files, large_csv
 SURPLUS_RECORD = "_surplus_record"
 MAX_TASK_BYTES = 32 * 1024**2
 _SMALLEST_TASK_BYTES = 4 * 1024**2
+_GZIP_FILE_ROWS = 250_000
 
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 _DIALECT = {"header": True, "escape": '"'}
@@ -44,13 +45,14 @@ def read_extract(
     schema = spark.read.csv(path, multiLine=True, **_DIALECT).schema
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
     is_large = (F.col("_metadata.file_size") > max_task_bytes) | is_compressed
-    records = _records(spark.read.text(path, wholetext=True).where(~is_large))
+    whole_files = spark.read.text(path, wholetext=True)
+    records = _records(whole_files.where(~is_large))
     lines = spark.read.text(path, lineSep="\n").where(is_large)
     if not lines.isEmpty():
         records = records.union(large_csv.records(lines))
-    # A table too small to occupy the cores is dealt out, as splitting fields is the larger work.
+    # A small table in too few files is dealt out, as splitting fields is the larger work.
     tasks = files.total_bytes(spark, path) // _SMALLEST_TASK_BYTES
-    if 1 < tasks <= spark.sparkContext.defaultParallelism:
+    if len(whole_files.inputFiles()) < tasks <= spark.sparkContext.defaultParallelism:
         records = records.repartition(tasks)
 
     rows = _split_fields(records, schema, path)
@@ -68,10 +70,15 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of headed CSV files. Outer spaces and microseconds stay."""
+def write_csv(rows: DataFrame, path: str, *, gzip: bool = False) -> None:
+    """Replace ``path`` with a folder of headed CSV files. Outer spaces and microseconds stay.
+
+    A ``gzip`` file cannot be shared between the tasks that read it, so each is kept short.
+    """
+    packing = {"compression": "gzip", "maxRecordsPerFile": _GZIP_FILE_ROWS} if gzip else {}
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
-    rows.withColumns({name: named(name).cast("string") for name in times}).write.csv(
+    printable = rows.withColumns({name: named(name).cast("string") for name in times})
+    printable.write.options(**packing).csv(
         path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,

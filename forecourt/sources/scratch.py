@@ -13,6 +13,9 @@ from forecourt.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Version 2 pages store ids and times as differences from the row before.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -39,15 +42,16 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to scratch space.
 
     A Parquet table is smaller than a checkpoint of the same rows, lets each reader skip columns
-    and tells the planner its true size.
+    and tells the planner its true size. A ``compact`` one is smaller still, which suits copies of
+    whole tables, but not rows whose size decides whether they are broadcast.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**(_COMPACT if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
